@@ -40,6 +40,9 @@ SYNC_SECTIONS = {
     "custom_fields": ("customfields",),
 }
 
+# The same sections as the API spells them in its expand parameter.
+SYNC_EXPAND = "reportedDemographics,customFields"
+
 
 def is_native(id_type: Column) -> Column:
     """Whether a lookup is by the CRM's own id rather than by another system's."""

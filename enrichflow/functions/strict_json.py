@@ -39,10 +39,14 @@ def parse_object(text: Column, schema: StructType) -> Column:
     Names are case-sensitive, the last of a repeated name counts and unknown members are ignored.
     A bare number or boolean in a text member means that text, as written.
     """
-    reread = _single_object(_normalised(_tagged(text), schema), schema)
-    return _let(
-        _single_object(text, schema),
-        lambda value: F.when(value.isNull() | _is_doubtful(value, schema), reread).otherwise(value),
+
+    def if_certain(value: Column) -> Column:
+        return F.when(_is_doubtful(value, schema), F.lit(None)).otherwise(value)
+
+    tokens = _single_object(_tagged(text), _token_schema(schema))
+    normalised = _let(tokens, lambda found: F.when(found.isNotNull(), _object_text(found, schema)))
+    return F.coalesce(
+        _let(_single_object(text, schema), if_certain), _single_object(normalised, schema)
     )
 
 
@@ -129,8 +133,8 @@ def _normalised(token: Column, data_type: DataType) -> Column:
     A token of the wrong type becomes ``?``, which makes the whole document malformed.
     """
     if isinstance(data_type, StructType):
-        tokens = record(**{f":{name}": TEXT for name in data_type.names})
-        text = _let(_single_object(token, tokens), lambda found: _object_text(found, data_type))
+        tokens = F.from_json(token, _token_schema(data_type))
+        text = F.when(token.startswith("{"), _object_text(tokens, data_type))
     elif isinstance(data_type, ArrayType):
         items = F.transform(
             F.from_json(token, ArrayType(TEXT)),
@@ -145,9 +149,13 @@ def _normalised(token: Column, data_type: DataType) -> Column:
     return F.when(token.isNull(), "null").otherwise(F.coalesce(text, F.lit("?")))
 
 
+def _token_schema(schema: StructType) -> StructType:
+    return record(**{f":{name}": TEXT for name in schema.names})
+
+
 def _object_text(tokens: Column, schema: StructType) -> Column:
     members = [
         F.concat(F.lit(f'"{f.name}":'), _normalised(tokens[f":{f.name}"], f.dataType))
         for f in schema
     ]
-    return F.when(tokens.isNotNull(), F.format_string("{%s}", F.concat_ws(",", *members)))
+    return F.format_string("{%s}", F.concat_ws(",", *members))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.models.classifier import fit_probability
-from enrichflow.operators.history import daily_rows, is_active
+from enrichflow.operators.history import active_is, daily_rows
 from enrichflow.session import run_together
 from enrichflow.sources.folders import stage_in_scratch
 
@@ -27,9 +27,9 @@ def predict_lapse(history: DataFrame, cutoff: date, folds: int = 5) -> DataFrame
         daily_rows(history)
         .groupBy("vanid")
         .agg(
-            F.max_by(is_active(), F.when(before, F.col("day"))).alias("was_active"),
+            F.max_by(active_is(True), F.when(before, F.col("day"))).alias("was_active"),
             F.bool_or(~before).alias("seen_since"),
-            F.max_by(_is_inactive(), "day").alias("lapsed"),
+            F.max_by(active_is(False), "day").alias("lapsed"),
             *(feature.cast("double").alias(name) for name, feature in features.items()),
         )
         .where(F.col("was_active") & F.col("seen_since"))
@@ -44,10 +44,6 @@ def predict_lapse(history: DataFrame, cutoff: date, folds: int = 5) -> DataFrame
     return members.select("vanid", "lapsed", F.get(scores, "fold").alias("score"))
 
 
-def _is_inactive() -> Column:
-    return F.lower("active").eqNullSafe("false")
-
-
 def _features(cutoff: date) -> dict[str, Column]:
     before = F.col("day") < cutoff
     day = F.when(before, F.col("day"))
@@ -55,7 +51,7 @@ def _features(cutoff: date) -> dict[str, Column]:
         **{
             f"has_{name}": F.max_by(F.coalesce(name, F.lit("")) != "", day) for name in INVOLVEMENT
         },
-        "lapsed_before": F.bool_or(before & _is_inactive()),
+        "lapsed_before": F.bool_or(before & active_is(False)),
         "syncs": F.log1p(F.count(day)),
         "recency": F.log1p(F.datediff(F.lit(cutoff), F.max(day))),
         "tenure": F.log1p(F.datediff(F.lit(cutoff), F.min(day))),

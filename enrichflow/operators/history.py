@@ -24,9 +24,9 @@ def is_usable() -> Column:
     return F.col("vanid").isNotNull() & sync_date(F.col("date_updated")).isNotNull()
 
 
-def is_active() -> Column:
-    """Whether a row's ``active`` flag is true, in any letter case."""
-    return F.lower("active").eqNullSafe("true")
+def active_is(flag: bool) -> Column:
+    """Whether a row's ``active`` text spells this value, in any letter case; null spells neither."""
+    return F.coalesce(F.col("active").rlike(rf"(?i)\A{flag}\z"), F.lit(False))
 
 
 def dated_rows(history: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.requests import (
     NATIVE_ID_TYPE,
+    SYNC_EXPAND,
     SYNC_SECTIONS,
     expand_parameter,
     is_native,
@@ -19,7 +20,7 @@ def sync_requests(ids: DataFrame, *keep: str) -> DataFrame:
     return ids.select(
         "vanid",
         person_path(F.col("vanid"), F.lit(NATIVE_ID_TYPE)).alias("path"),
-        expand_parameter(F.lit(list(SYNC_SECTIONS)), F.lit(None)).alias("expand"),
+        F.lit(SYNC_EXPAND).alias("expand"),
         *keep,
     )
 

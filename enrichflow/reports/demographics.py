@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import completed_years, iso_date
 from enrichflow.functions.labels import distinct_terms
-from enrichflow.operators.history import attributes_of, dated_rows, is_active
+from enrichflow.operators.history import active_is, attributes_of, dated_rows
 from enrichflow.operators.ranking import first_rows, greatest_row
 
 ROLE_COLUMNS = ("hub_role", "secondary_hub_role", "other_hub_role")
@@ -63,7 +63,7 @@ def age_bands(profiles: DataFrame, on: date, years: int = 5) -> DataFrame:
     band = F.when(born <= on, F.floor(completed_years(born, F.lit(on)) / years) * years)
     band = band.otherwise(UNKNOWN_AGE_BAND).cast("int").alias("age_band")
     return profiles.groupBy(_hub(), band).agg(
-        F.count("*").alias("contacts"), F.count_if(is_active()).alias("active_contacts")
+        F.count("*").alias("contacts"), F.count_if(active_is(True)).alias("active_contacts")
     )
 
 
@@ -78,7 +78,7 @@ def monthly_membership(history: DataFrame, first_month: date, last_month: date)
     rows = dated_rows(history).withColumn("month_start", month).where(F.col("month_start") <= last)
     month_ends = greatest_row(rows, ["vanid", "month_start"], ["day", *attributes_of(history)])
 
-    joined = F.when(is_active(), F.col("hub"))
+    joined = F.when(active_is(True), F.col("hub"))
     left = F.lag(joined).over(Window.partitionBy("vanid").orderBy("month_start"))
     moves = (
         month_ends.select("month_start", joined.alias("gained"), left.alias("lost"))
