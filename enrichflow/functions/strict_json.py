@@ -9,13 +9,13 @@ these cases is the text read again, level by level, with every token's JSON type
 """
 
 import operator
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from enrichflow.functions.evaluation import let
 from enrichflow.schemas import TEXT, record
 
 _ITEMS, _END, _CORRUPT = "_strict_items", "_strict_end", "_strict_corrupt"
@@ -44,35 +44,44 @@ def parse_object(text: Column, schema: StructType) -> Column:
         return F.when(_is_doubtful(value, schema), F.lit(None)).otherwise(value)
 
     tokens = _single_object(_tagged(text), _token_schema(schema))
-    normalised = _let(tokens, lambda found: F.when(found.isNotNull(), _object_text(found, schema)))
+    normalised = let(tokens, lambda found: F.when(found.isNotNull(), _object_text(found, schema)))
     return F.coalesce(
-        _let(_single_object(text, schema), if_certain), _single_object(normalised, schema)
+        let(_single_object(text, schema), if_certain), _single_object(normalised, schema)
     )
 
 
 def member_types(text: Column) -> Column:
-    """The ``member`` and ``json_type`` of each top-level member; null if the text is no object."""
+    """The ``member`` and ``json_type`` of each top-level member; null if the text is no object.
 
-    def described(members: Column) -> Column:
-        names, tokens = F.map_keys(members), F.map_values(members)
+    Values are read as text and told apart by their first character. Beforehand, a ``~`` is put at
+    the start of each string that begins like another type. No closing quote is followed by such a
+    character, so this cannot change the structure.
+    """
+    marked = F.regexp_replace(text, r'"(?=[-0-9{\[tf~])', '"~')
 
-        def last_token(name: Column) -> Column:
-            return F.element_at(tokens, -F.array_position(F.reverse(names), name).cast("int"))
+    def describe(members: Column) -> Column:
+        names, values = F.map_keys(members), F.map_values(members)
 
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(
-                _untagged(name).alias("member"),
-                _let(last_token(name), _json_type).alias("json_type"),
-            ),
-        )
+        def last_of(name: Column) -> Column:
+            value = F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
+            unmarked = F.regexp_replace(name, r'(\A|")~', "$1")
+            return F.struct(unmarked.alias("member"), let(value, _json_type).alias("json_type"))
+
+        return F.transform(F.array_distinct(names), last_of)
 
-    return _let(_single_object(_tagged(text), MapType(TEXT, TEXT)), described)
+    return let(_single_object(marked, MapType(TEXT, TEXT)), describe)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly expression once, however often the body refers to it."""
-    return F.get(F.transform(F.array(value), body), 0)
+def _json_type(value: Column) -> Column:
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(value.isNull(), "null")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .when(value.rlike(r'\A(?:[-0-9]|"-?Infinity"\z)'), "number")
+        .otherwise("string")
+    )
 
 
 def _single_object(text: Column, schema: StructType | MapType) -> Column:
@@ -90,7 +99,7 @@ def _single_object(text: Column, schema: StructType | MapType) -> Column:
         return F.when(complete, item.dropFields(_END) if is_struct else item)
 
     envelope_type = record(**{_ITEMS: ArrayType(item_type), _CORRUPT: TEXT})
-    return _let(F.from_json(envelope, envelope_type, _OPTIONS), first_item)
+    return let(F.from_json(envelope, envelope_type, _OPTIONS), first_item)
 
 
 def _is_doubtful(value: Column, data_type: DataType) -> Column:
@@ -116,17 +125,6 @@ def _untagged(token: Column) -> Column:
     )
 
 
-def _json_type(token: Column) -> Column:
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(":"), "string")
-        .when(token.startswith("{"), "object")
-        .when(token.startswith("["), "array")
-        .when(token.endswith(":"), "number")
-        .otherwise("boolean")
-    )
-
-
 def _normalised(token: Column, data_type: DataType) -> Column:
     """JSON that ``from_json`` reads exactly: each declared member once, and all text quoted.
 

@@ -1,58 +1,52 @@
 """Which active members are likely to become inactive, so that their hubs can reach out."""
 
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.models.classifier import fit_probability
 from enrichflow.operators.history import active_is, daily_rows
-from enrichflow.session import run_together
 from enrichflow.sources.folders import stage_in_scratch
 
 # Ties to the organisation. Birth date, race, gender and class are deliberately not used.
-INVOLVEMENT = ("hub", "hub_role", "secondary_hub_role", "other_hub_role")
+ROLES = ("hub_role", "secondary_hub_role", "other_hub_role")
 
 
-def predict_lapse(history: DataFrame, cutoff: date, folds: int = 5) -> DataFrame:
+def predict_lapse(history: DataFrame, cutoff: date, horizon_days: int = 180) -> DataFrame:
     """Score the members who were active at the cutoff and have been synced since.
 
-    Features come from before the cutoff, and ``lapsed`` from each member's latest row. Members are
-    dealt into folds and scored by a model of the other folds, so no score has seen its own outcome.
+    The model learns from the members who were active one horizon earlier and from what became of
+    them by the cutoff, so no later row affects any score. ``lapsed`` says whether a member's very
+    latest row is inactive, for judging the scores.
     """
-    before = F.col("day") < cutoff
-    features = _features(cutoff)
-    members = stage_in_scratch(
+    training_cutoff = cutoff - timedelta(horizon_days)
+    as_of = F.col("as_of")
+    earlier_day = F.when(F.col("day") < as_of, F.col("day"))
+    features = _features(earlier_day)
+    snapshots = stage_in_scratch(
         daily_rows(history)
-        .groupBy("vanid")
+        .withColumn("as_of", F.explode(F.lit([training_cutoff, cutoff])))
+        .where((as_of == cutoff) | (F.col("day") < cutoff))
+        .groupBy("vanid", "as_of")
         .agg(
-            F.max_by(active_is(True), F.when(before, F.col("day"))).alias("was_active"),
-            F.bool_or(~before).alias("seen_since"),
+            F.max_by(active_is(True), earlier_day).alias("was_active"),
+            F.bool_or(F.col("day") >= as_of).alias("seen_since"),
             F.max_by(active_is(False), "day").alias("lapsed"),
             *(feature.cast("double").alias(name) for name, feature in features.items()),
         )
-        .where(F.col("was_active") & F.col("seen_since"))
-        .withColumn("fold", F.pmod(F.xxhash64("vanid"), folds).cast("int")),
+        .where(F.col("was_active") & F.col("seen_since")),
         "member-features",
     )
-    fits = [
-        partial(fit_probability, members.where(F.col("fold") != fold), list(features), "lapsed")
-        for fold in range(folds)
-    ]
-    scores = F.array(*run_together(history.sparkSession, *fits))
-    return members.select("vanid", "lapsed", F.get(scores, "fold").alias("score"))
+    score = fit_probability(snapshots.where(as_of == training_cutoff), list(features), "lapsed")
+    return snapshots.where(as_of == cutoff).select("vanid", "lapsed", score.alias("score"))
 
 
-def _features(cutoff: date) -> dict[str, Column]:
-    before = F.col("day") < cutoff
-    day = F.when(before, F.col("day"))
+def _features(earlier_day: Column) -> dict[str, Column]:
+    """The roles last held, and how often, how lately and how long the member has been synced."""
     return {
-        **{
-            f"has_{name}": F.max_by(F.coalesce(name, F.lit("")) != "", day) for name in INVOLVEMENT
-        },
-        "lapsed_before": F.bool_or(before & active_is(False)),
-        "syncs": F.log1p(F.count(day)),
-        "recency": F.log1p(F.datediff(F.lit(cutoff), F.max(day))),
-        "tenure": F.log1p(F.datediff(F.lit(cutoff), F.min(day))),
+        **{f"has_{role}": F.max_by(F.coalesce(role, F.lit("")) != "", earlier_day) for role in ROLES},
+        "syncs": F.log1p(F.count(earlier_day)),
+        "recency": F.log1p(F.datediff("as_of", F.max(earlier_day))),
+        "tenure": F.log1p(F.datediff("as_of", F.min(earlier_day))),
     }

@@ -15,6 +15,7 @@ from enrichflow.functions.custom_fields import (
     raw_value,
 )
 from enrichflow.functions.dates import date_prefix, sync_stamp
+from enrichflow.functions.evaluation import computed_once
 from enrichflow.functions.labels import join_labels, replace_terms
 from enrichflow.functions.statuses import is_failure
 from enrichflow.functions.strict_json import parse_object
@@ -35,10 +36,8 @@ def parse_answers(answers: DataFrame) -> DataFrame:
         .when(parsed["vanId"].isNull(), "no_id")
         .otherwise("valid")
     )
-    # Spark copies a plain projection into the filters above it, which would parse each payload
-    # again. It cannot move a filter below the generator that produces the column.
-    parsed_once = F.explode_outer(F.array(_parsed_payload(answers.sparkSession.sparkContext)))
-    return answers.select("*", parsed_once.alias("_parsed")).select(
+    payload = computed_once(_parsed_payload(answers.sparkSession.sparkContext))
+    return answers.select("*", payload.alias("_parsed")).select(
         *answers.columns,
         verdict.alias("verdict"),
         F.when(parsed["vanId"].isNotNull(), parsed).alias("document"),

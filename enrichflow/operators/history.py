@@ -7,10 +7,11 @@ contact and calendar day for the windows below, however many the table holds.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import sync_date
+from enrichflow.functions.evaluation import computed_once
 from enrichflow.operators.ranking import greatest_row
 
 
@@ -31,7 +32,7 @@ def active_is(flag: bool) -> Column:
 
 def dated_rows(history: DataFrame) -> DataFrame:
     """The usable rows, with their date as ``day``."""
-    dated = history.withColumn("day", sync_date(F.col("date_updated")))
+    dated = history.withColumn("day", computed_once(sync_date(F.col("date_updated"))))
     return dated.dropna(subset=["vanid", "day"])
 
 
@@ -96,7 +97,7 @@ def differences(old: Column, new: Column, attributes: Sequence[str]) -> Column:
     )
 
 
-def _by_day():
+def _by_day() -> WindowSpec:
     return Window.partitionBy("vanid").orderBy("day")
 
 

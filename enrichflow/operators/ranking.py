@@ -21,9 +21,13 @@ def first_rows(
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Each group's greatest row, comparing the columns ``by`` in order, with null lowest."""
-    order = [F.desc_nulls_last(name) for name in by]
-    return first_rows(rows, keys, order, 1, "_place").drop("_place")
+    """Each group's greatest row, comparing the columns ``by`` in order, with null lowest.
+
+    This is an aggregate, so a hot group sends one row per task through the shuffle.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *by)]
+    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*by, *others)).alias("_row"))
+    return greatest.select(*keys, "_row.*").select(rows.columns)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -7,7 +7,7 @@ meet the result by contact *and* day or slot.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import time_slot
@@ -24,7 +24,9 @@ def with_latest_value(rows: DataFrame, values: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("vanid").orderBy("day", F.col("value").isNull())
     filled = F.last("value", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     known = (
-        _days_of(rows)
+        rows.select("vanid", "day")
+        .dropna()
+        .distinct()
         .unionByName(values, allowMissingColumns=True)
         .select("vanid", "day", F.col("value").isNull().alias("asked"), filled.alias("value"))
         .where(F.col("asked") & F.col("value").isNotNull())
@@ -51,18 +53,15 @@ def with_nearest_days(rows: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def match_next_event(starts: DataFrame, events: DataFrame, within: timedelta) -> DataFrame:
-    """Pair each distinct start with its contact's first event from then to ``within`` later.
+    """Pair each start with its contact's first event from then to ``within`` later.
 
-    Both inputs have ``vanid`` and a non-null ``time``. The result adds ``matched``, null without
-    such an event.
+    Both inputs have ``vanid`` and a non-null ``time``, and must already be rid of mass repeats.
+    The result is the starts with ``matched``, which is null without such an event.
     """
-    slot = time_slot(F.col("time"), MATCH_SLOT_SECONDS).alias("slot")
     moments = (
-        starts.select("vanid", "time")
+        starts.withColumn("is_start", F.lit(True))
         .unionByName(events.select("vanid", "time", F.col("time").alias("event")), True)
-        .groupBy("vanid", "time")
-        .agg(F.max("event").alias("event"), F.bool_or(F.col("event").isNull()).alias("is_start"))
-        .select("*", slot)
+        .withColumn("slot", time_slot(F.col("time"), MATCH_SLOT_SECONDS))
     )
 
     # Each slot with a start gets one more row: the first event of any later slot.
@@ -78,14 +77,13 @@ def match_next_event(starts: DataFrame, events: DataFrame, within: timedelta) ->
         .select("vanid", "slot", "event", F.col("event").alias("time"))
     )
 
-    backwards = Window.partitionBy("vanid", "slot").orderBy(F.desc("time"))
-    next_event = F.min("event").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    next_event = F.min("event").over(Window.partitionBy("vanid", "slot").orderBy(F.desc("time")))
     in_time = F.col("next_event") - F.col("time") <= _interval(within)
     return (
         moments.unionByName(carried, allowMissingColumns=True)
         .withColumn("next_event", next_event)
         .where("is_start")
-        .select("vanid", "time", F.when(in_time, F.col("next_event")).alias("matched"))
+        .select(*starts.columns, F.when(in_time, F.col("next_event")).alias("matched"))
     )
 
 
@@ -121,9 +119,5 @@ def join_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _days_of(rows: DataFrame) -> DataFrame:
-    return rows.select("vanid", "day").dropna().distinct()
-
-
-def _interval(length: timedelta):
+def _interval(length: timedelta) -> Column:
     return F.make_dt_interval(secs=F.lit(int(length.total_seconds())))

@@ -14,7 +14,7 @@ from enrichflow.operators.outcomes import error_rows, is_synced
 from enrichflow.operators.responses import latest_calls, response_outcomes
 from enrichflow.schemas import DOCUMENTS
 from enrichflow.session import run_together, task_slots
-from enrichflow.sources.folders import Folder, stage_in_scratch, stage_once
+from enrichflow.sources.folders import Folder, stage_in_scratch, stage_once, stage_routed
 from enrichflow.sources.tables import Table
 
 
@@ -26,26 +26,23 @@ class ParsedArchive(NamedTuple):
 
 
 def parse_archive(responses: DataFrame, output: Folder) -> ParsedArchive:
-    """Write each successful response once: to ``documents`` if valid, else to ``quarantine``."""
+    """Write each successful response once to ``output/parsed``, in a folder for its verdict.
+
+    ``verdict=valid`` is the table of typed documents. The other verdicts make up the quarantine,
+    and only they keep the raw payload.
+    """
     successes = responses.where(~is_failure(F.col("status"))).dropDuplicates(["response_id"])
     valid = F.col("verdict") == "valid"
-    parsed = stage_in_scratch(
-        parse_answers(successes).select(
-            "response_id",
-            F.col("vanid").alias("requested_id"),
-            "verdict",
-            F.col("document").cast(DOCUMENTS),
-            F.when(~valid, F.col("payload")).alias("payload"),
-        ),
-        "parsed",
+    origin = ("response_id", F.col("vanid").alias("requested_id"))
+    parsed = parse_answers(successes).withColumn("document", F.col("document").cast(DOCUMENTS))
+    rows = parsed.select(
+        *origin, "document.*", F.when(~valid, F.col("payload")).alias("payload"), "verdict"
     )
-    documents = parsed.where(valid).select("response_id", "requested_id", "document.*")
-    written = run_together(
-        output.spark,
-        partial(stage_once, output / "documents", lambda: documents),
-        partial(stage_once, output / "quarantine", lambda: parsed.where(~valid).drop("document")),
+    written = stage_routed(rows, "verdict", output / "parsed")
+    return ParsedArchive(
+        documents=written.where(valid).drop("payload", "verdict"),
+        quarantine=written.where(~valid).select("response_id", "requested_id", "verdict", "payload"),
     )
-    return ParsedArchive(*written)
 
 
 def split_failures(

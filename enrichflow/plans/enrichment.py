@@ -11,7 +11,7 @@ from enrichflow.operators.lookups import resolve_ids
 from enrichflow.operators.outcomes import is_synced
 from enrichflow.plans.run import Run
 from enrichflow.sources.api import Api
-from enrichflow.sources.folders import Folder, checked_name, marked_writer, stage_once
+from enrichflow.sources.folders import Folder, checked_name, stage_once, stage_routed
 
 
 def enrich_lookups(
@@ -41,6 +41,4 @@ def enrich_lookups(
         *(name for name in mapping.columns if name != "date_updated"),
     )
     routed = answered.withColumn("result", F.when(is_synced(), "enriched").otherwise("unanswered"))
-    path = (folder / "lookups").path
-    marked_writer(routed).partitionBy("result").parquet(path)
-    return output.spark.read.schema(routed.schema).parquet(path).drop("result")
+    return stage_routed(routed, "result", folder / "lookups").drop("result")

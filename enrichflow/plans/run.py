@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
-from enrichflow.operators.balance import spread
 from enrichflow.operators.lookups import sync_requests
 from enrichflow.operators.outcomes import error_rows, history_rows, outcome_counts, to_outcomes
+from enrichflow.schemas import ANSWERS
+from enrichflow.session import task_slots
 from enrichflow.sources.api import Api
 from enrichflow.sources.folders import Folder, checked_name, stage_once
 
+# Requests are tiny and their answers are not, so Spark cannot size these tasks by their input.
+MIN_REQUESTS_PER_TASK = 500
+MAX_REQUESTS_PER_TASK = 500_000
+
 
 class RunCounts(NamedTuple):
     """How a run's requests turned out."""
@@ -67,17 +72,19 @@ class Run:
         return stage_once(self.folder / "requests", lambda: sync_requests(self._select()))
 
     @cached_property
+    def size(self) -> int:
+        """How many contacts the run requests."""
+        return self.requests.count()
+
+    @property
     def answers(self) -> DataFrame:
-        """What the API said to each request."""
-        return stage_once(self.folder / "answers", lambda: self._api.answer(self.requests))
+        """What the API said to each request: ``vanid``, ``status``, ``payload`` and ``error``."""
+        return self._fetched.select("answer.*")
 
-    @cached_property
+    @property
     def outcomes(self) -> DataFrame:
         """Each answer, validated and flattened."""
-        return stage_once(
-            self.folder / "outcomes",
-            lambda: to_outcomes(spread(self.answers, "vanid"), F.lit(self.date), self.mapping),
-        )
+        return self._fetched.drop("answer")
 
     @property
     def results(self) -> DataFrame:
@@ -93,3 +100,16 @@ class Run:
     def counts(self) -> RunCounts:
         """How many requests had each outcome."""
         return RunCounts(*self.outcomes.agg(*outcome_counts()).first())
+
+    @cached_property
+    def _fetched(self) -> DataFrame:
+        """Outcomes and raw answers share one columnar table, so that fetching is a single pass."""
+
+        def fetch() -> DataFrame:
+            slots = task_slots(self.folder.spark)
+            per_task = min(max(self.size / slots, MIN_REQUESTS_PER_TASK), MAX_REQUESTS_PER_TASK)
+            requests = self.requests.repartition(max(1, round(self.size / per_task)), "vanid")
+            answers = self._api.answer(requests).withColumn("answer", F.struct(*ANSWERS.names))
+            return to_outcomes(answers, F.lit(self.date), self.mapping, keep=["answer"])
+
+        return stage_once(self.folder / "outcomes", fetch)

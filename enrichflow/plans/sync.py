@@ -81,7 +81,9 @@ class Sync:
         log.info("Run %s synced %d contacts; %d failed", run.id, counts.synced, counts.failed)
         return run
 
-    def drain(self, contacts: DataFrame, job_id: str, run_date: date, cap: int) -> list[Run]:
+    def drain(
+        self, contacts: DataFrame, job_id: str, run_date: date, cap: int | None = RUN_CAP
+    ) -> list[Run]:
         """Repeat capped runs until one finds nothing to request.
 
         A contact can stay due after its sync, for instance when it was edited today. So each id is
@@ -100,7 +102,7 @@ class Sync:
 
         for number in itertools.count(1):
             run = self.start(next_batch, f"{job_id}-{number}", run_date)
-            if run.requests.isEmpty():
+            if run.size == 0:
                 return finished
             finished.append(self.finish(run))
 

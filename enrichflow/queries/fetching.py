@@ -16,7 +16,6 @@ from enrichflow.operators.documents import list_lengths
 from enrichflow.operators.lookups import lookup_requests, serve_sections, sync_requests
 from enrichflow.operators.responses import latest_calls, recorded_calls
 from enrichflow.plans.enrichment import enrich_lookups
-from enrichflow.plans.run import Run
 from enrichflow.queries.changes import backlog
 from enrichflow.queries.workspace import RUN_DATE, RUN_ID, Workspace
 from enrichflow.session import task_slots
@@ -89,9 +88,9 @@ def fetch_from_live_api(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         rate = float(spark.conf.get(f"{API_SETTING}.callsPerSecond", "0"))
         api = ReplayedApi(ClientApi(ReplayClient, tasks, calls_per_second=rate), work.api())
-    run = Run(work.folder / "runs", RUN_ID, RUN_DATE, partial(backlog, work), api)
+    answers = stage(api.answer(sync_requests(backlog(work))), work.folder / "answers")
     source = F.lit("live" if url else "rehearsal").alias("source")
-    return run.answers.select("vanid", "path", "status", "payload", "error", "calls", source)
+    return answers.select("vanid", "path", "status", "payload", "error", "calls", source)
 
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from enrichflow.operators.balance import spread
 from enrichflow.operators.outcomes import HTTP_ERROR, SYNCED
 from enrichflow.queries.workspace import RUN_DATE, Workspace
 from enrichflow.schemas import CONTACTS, HISTORY, HISTORY_COLUMNS, ID, RESPONSES, TEXT, record
+from enrichflow.session import run_together, task_slots
 from enrichflow.sources.tables import FolderTable
 from enrichflow.streaming.edits import EditBursts, sync_edits
 from enrichflow.streaming.jobs import StreamJob, file_stream
@@ -16,6 +16,10 @@ from enrichflow.streaming.responses import LiveProfiles, load_responses, watch_e
 
 DELIVERIES = 3
 
+# The declared columns of the streams whose jobs need no more than these.
+_EDITS = StructType([CONTACTS[name] for name in ("vanid", "datemodified")])
+_CALLS = StructType([RESPONSES[name] for name in ("response_id", "vanid", "fetched_at", "status")])
+
 
 class _Feed:
     """A table cut into deliveries in the order of its rows, and the stream of those delivered."""
@@ -23,10 +27,12 @@ class _Feed:
     def __init__(self, work: Workspace, name: str, schema: StructType) -> None:
         self._waiting = work.folder / "waiting" / name
         self._inbox = work.folder / "inbox" / name
-        rows = work[name].withColumn("row", F.col("_metadata.row_index"))
+        rows = work[name].select(*schema.names, F.col("_metadata.row_index").alias("row"))
         length = rows.agg(F.max("row") + 1).scalar()
-        cut = spread(rows, "row").withColumn("delivery", F.floor(F.col("row") * DELIVERIES / length))
-        cut.drop("row").write.partitionBy("delivery").parquet(self._waiting.path)
+        cut = rows.withColumn("delivery", F.floor(F.col("row") * DELIVERIES / length))
+        # Each delivery needs enough files of its own to keep the cluster busy.
+        files = cut.repartition(task_slots(work.spark), "row").drop("row")
+        files.write.partitionBy("delivery").parquet(self._waiting.path)
         self._inbox.make()
         self.stream = file_stream(self._inbox, schema)
 
@@ -46,7 +52,7 @@ def _replay(work: Workspace, job: StreamJob, *feeds: _Feed) -> None:
 def stream_sync_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync continuously, fetching each contact once an edit makes it due; returns the outcomes."""
     work = Workspace(spark, data_dir)
-    edits, sync = _Feed(work, "contacts", CONTACTS), work.installation()
+    edits, sync = run_together(spark, lambda: _Feed(work, "contacts", _EDITS), work.installation)
     _replay(work, sync_edits(edits.stream, sync, RUN_DATE, work.folder / "state"), edits)
     outcomes = [(sync.runs / run_id / "outcomes").path for run_id in sync.runs.names()]
     schema = StructType([*record(requested_id=ID, outcome=TEXT, error=TEXT), *HISTORY])
@@ -80,7 +86,7 @@ def stream_current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's failure and throttling rates over a day that slides by six hours."""
     work = Workspace(spark, data_dir)
-    responses = _Feed(work, "person_responses", RESPONSES)
+    responses = _Feed(work, "person_responses", _CALLS)
     rates = FolderTable(work.folder / "rates", key="window_start", buckets=1)
     _replay(work, watch_error_rates(responses.stream, rates), responses)
     return rates.read()
@@ -89,7 +95,7 @@ def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's edits collapsed into bursts, each of which one fetch could serve."""
     work = Workspace(spark, data_dir)
-    edits = _Feed(work, "contacts", CONTACTS)
+    edits = _Feed(work, "contacts", _EDITS)
     bursts = EditBursts(work.table("bursts"))
     _replay(work, bursts.follow(edits.stream), edits)
     return bursts.read()
@@ -98,8 +104,11 @@ def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_edits_to_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edit with the first successful fetch in the 24 hours after it, if there was one."""
     work = Workspace(spark, data_dir)
-    edits = _Feed(work, "contacts", CONTACTS)
-    responses = _Feed(work, "person_responses", RESPONSES)
+    edits, responses = run_together(
+        spark,
+        lambda: _Feed(work, "contacts", _EDITS),
+        lambda: _Feed(work, "person_responses", _CALLS),
+    )
     matches = FetchMatches(work.folder / "matches")
     _replay(work, matches.follow(edits.stream, responses.stream), edits, responses)
     return matches.read()

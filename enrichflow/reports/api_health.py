@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichflow.functions.evaluation import computed_once
 from enrichflow.functions.statuses import is_failure, message_status
 from enrichflow.functions.strict_json import member_types
 from enrichflow.operators.outcomes import outcome_counts
@@ -61,17 +62,16 @@ def error_summary(errors: DataFrame, waiting: DataFrame) -> DataFrame:
 def payload_members(responses: DataFrame) -> DataFrame:
     """Which top-level members the successful responses have, with which JSON types and when."""
     # Payloads are reduced to their members before repeated deliveries are shuffled away.
-    shapes = responses.where(~is_failure(F.col("status"))).select(
-        "response_id", "fetched_at", member_types(F.col("payload")).alias("members")
-    )
+    members = computed_once(member_types(F.col("payload"))).alias("members")
     return (
-        shapes.distinct()
-        .select("fetched_at", F.inline_outer("members"))
+        responses.where(~is_failure(F.col("status")))
+        .select("response_id", "fetched_at", members)
+        .distinct()
+        .select("fetched_at", F.inline("members"))
         .groupBy("member", "json_type")
         .agg(
-            F.count("member").alias("responses"),
+            F.count("*").alias("responses"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
-        .where(F.col("responses") > 0)
     )

@@ -13,17 +13,24 @@ from enrichflow.functions.custom_fields import (
     entries_of,
     options_of,
 )
+from enrichflow.functions.evaluation import let
 
 
 def decode_failures(documents: DataFrame, field_ids: Sequence[int]) -> DataFrame:
     """One row for each document and coded field that decodes to nothing, with the ``reason``."""
-    wanted = F.explode(F.lit(list(field_ids)).cast("array<bigint>")).alias("field_id")
-    found = documents.select("vanid", "customfields", wanted).withColumn(
-        "found", entries_of(F.col("customfields"), F.col("field_id"))
-    )
-    reason = F.explode(F.array_compact(F.array(decode_failure(F.col("found"))))).alias("reason")
-    entries = F.coalesce(F.array_size("found"), F.lit(0)).alias("entries")
-    return found.select("vanid", "field_id", reason, entries)
+
+    def examine(field_id: Column) -> Column:
+        return let(
+            entries_of(F.col("customfields"), field_id),
+            lambda entries: F.struct(
+                field_id.alias("field_id"),
+                decode_failure(entries).alias("reason"),
+                F.coalesce(F.array_size(entries), F.lit(0)).alias("entries"),
+            ),
+        )
+
+    fields = F.transform(F.lit(list(field_ids)).cast("array<bigint>"), examine)
+    return documents.select("vanid", F.inline(fields)).where(F.col("reason").isNotNull())
 
 
 def option_catalog(documents: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ class Folder:
             stream.close()
 
     def _resolve(self) -> tuple:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -150,3 +150,10 @@ def stage_once(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
     if folder.is_complete():
         return folder.spark.read.parquet(folder.path)
     return stage(compute(), folder)
+
+
+def stage_routed(rows: DataFrame, route: str, folder: Folder) -> DataFrame:
+    """``stage`` into one subfolder per value of a column: several outputs from a single pass."""
+    writer = marked_writer(rows).option("partitionOverwriteMode", "static")
+    writer.partitionBy(route).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from enrichflow.operators.changes import exclude_failed, is_due, last_modified, last_synced
+from enrichflow.operators.changes import is_due, last_modified, last_synced
 from enrichflow.operators.timelines import join_bursts, partial_bursts
 from enrichflow.plans.sync import Sync
 from enrichflow.schemas import ID, record
@@ -24,23 +24,23 @@ def sync_edits(edits: DataFrame, sync: Sync, run_date: date, state: Folder) -> S
     requested would then depend on the order of arrival.
     """
     synced = FolderTable(state / "synced")
-    closed = FolderTable(state / "closed")
+    closed = MergedTable(FolderTable(state / "closed"), lambda ids: ids.distinct())
     sync.create_tables()
-    closed.create(record(vanid=ID))
+    closed.table.create(record(vanid=ID))
     snapshots = [lambda: synced.append(last_synced(sync.history.read()), "start")]
     if sync.errors is not None:
         failed = sync.errors.read().select("vanid").dropna().distinct()
-        snapshots.append(lambda: closed.append(failed, "start"))
+        snapshots.append(lambda: closed.table.append(failed, "start"))
     run_together(state.spark, *snapshots)
 
     def write(batch: Batch) -> None:
         def newly_due() -> DataFrame:
             edited = last_modified(batch.rows).join(synced.read_by_key(), "vanid", "left")
-            return exclude_failed(edited.where(is_due()), closed.read_by_key())
+            return edited.where(is_due()).join(closed.read(), "vanid", "left_anti")
 
         run = sync.start(newly_due, batch.load_id, run_date)
         requested = run.requests.select("vanid")
-        run_together(state.spark, lambda: sync.finish(run), lambda: closed.append(requested, run.id))
+        run_together(state.spark, lambda: sync.finish(run), lambda: closed.merge(requested, batch))
 
     return StreamJob(edits.select("vanid", "datemodified"), write)
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -35,9 +35,13 @@ class Batch(NamedTuple):
     load_id: str
     checkpoint: Folder
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute rows that the batch needs several times once; they last until the next batch."""
-        return stage(rows, self.checkpoint / "batch")
+    def stage(self, rows: DataFrame, *summaries: Column) -> tuple[DataFrame, dict]:
+        """Compute rows that are needed several times once, and named aggregates of them with it.
+
+        The rows last until the next batch.
+        """
+        seen = Observation()
+        return stage(rows.observe(seen, *summaries), self.checkpoint / "batch"), seen.get
 
 
 @dataclass(frozen=True)

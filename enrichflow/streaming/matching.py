@@ -3,7 +3,7 @@
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.functions.statuses import is_failure
@@ -12,6 +12,7 @@ from enrichflow.schemas import ID, INT, TIME, record
 from enrichflow.session import run_together
 from enrichflow.sources.folders import Folder
 from enrichflow.sources.tables import FolderTable
+from enrichflow.streaming.days import day_number, on_days
 from enrichflow.streaming.jobs import Batch, StreamJob
 from enrichflow.streaming.merging import MergedTable
 
@@ -32,8 +33,8 @@ class FetchMatches:
 
     def follow(self, edits: DataFrame, responses: DataFrame) -> StreamJob:
         """The job that merges both streams into the table."""
-        self._edits.table.create(record(vanid=ID, time=TIME, day=INT, matched=TIME))
-        self._fetches.table.create(record(vanid=ID, time=TIME, day=INT))
+        self._edits.table.create(record(vanid=ID, time=TIME, day_no=INT, matched=TIME))
+        self._fetches.table.create(record(vanid=ID, time=TIME, day_no=INT))
         fetches = responses.where(~is_failure(F.col("status")))
         events = edits.select("vanid", "datemodified", F.lit(False)).union(
             fetches.select("vanid", "fetched_at", F.lit(True))
@@ -50,39 +51,29 @@ class FetchMatches:
         )
 
     def _write(self, batch: Batch) -> None:
-        events = batch.stage(batch.rows.distinct().withColumn("day", _day_number()))
-        is_fetch = F.col("is_fetch")
-        new_edits, new_fetches = events.where(~is_fetch), events.where(is_fetch).drop("is_fetch")
+        is_fetch, day = F.col("is_fetch"), F.col("day_no")
+        new, days = batch.stage(
+            batch.rows.distinct().select("*", day_number("time")),
+            F.collect_set(F.when(~is_fetch, day)).alias("edited"),
+            F.collect_set(F.when(is_fetch, day)).alias("fetched"),
+        )
+        new_edits, new_fetches = (new.where(kind).drop("is_fetch") for kind in (~is_fetch, is_fetch))
 
-        # The calendar bounds both sets of days.
-        edit_days, fetch_days = events.agg(
-            F.collect_set(F.when(~is_fetch, F.col("day"))),
-            F.collect_set(F.when(is_fetch, F.col("day"))),
-        ).first()
         reach = range(math.ceil(self._within / timedelta(days=1)) + 1)
-        edits = _with_stored(new_edits, self._edits, {d - n for d in fetch_days for n in reach})
-        fetches = _with_stored(new_fetches, self._fetches, {d + n for d in edit_days for n in reach})
-
-        matches = match_next_event(edits, fetches, self._within).withColumn("day", _day_number())
+        before_fetches = (fetched - offset for fetched in days["fetched"] for offset in reach)
+        after_edits = (edited + offset for edited in days["edited"] for offset in reach)
+        old_edits = on_days(self._edits.table.read(), before_fetches).drop("matched")
+        old_fetches = on_days(self._fetches.table.read(), after_edits)
+
+        edits = new_edits.withColumn("is_new", F.lit(True)).unionByName(old_edits, True)
+        matches = match_next_event(edits, new_fetches.unionByName(old_fetches), self._within)
+        changes = matches.where(F.col("is_new") | F.col("matched").isNotNull()).drop("is_new")
         run_together(
-            events.sparkSession,
-            lambda: self._edits.merge(matches, batch),
+            new.sparkSession,
+            lambda: self._edits.merge(changes, batch),
             lambda: self._fetches.merge(new_fetches, batch),
         )
 
 
-def _day_number() -> Column:
-    return F.unix_date(F.to_date("time"))
-
-
 def _earliest_matches(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("vanid", "time", "day").agg(F.min("matched").alias("matched"))
-
-
-def _with_stored(new: DataFrame, stored: MergedTable, days: set[int]) -> DataFrame:
-    """New rows and the stored rows of some days. Parquet skips the row groups of other days."""
-    rows = new.select("vanid", "time")
-    if not days:
-        return rows
-    on_days = stored.table.read().where(f"day IN ({', '.join(map(str, sorted(days)))})")
-    return rows.unionByName(on_days.select("vanid", "time"))
+    return rows.groupBy("vanid", "time", "day_no").agg(F.min("matched").alias("matched"))

@@ -9,39 +9,58 @@ from enrichflow.operators.outcomes import error_rows, is_synced
 from enrichflow.operators.responses import CALL_ORDER, latest_calls, response_outcomes
 from enrichflow.session import run_together
 from enrichflow.sources.tables import FolderTable, Table
+from enrichflow.streaming.days import day_number, on_days
 from enrichflow.streaming.jobs import Batch, StreamJob
 from enrichflow.streaming.merging import MergedTable
 
-
-def first_deliveries(responses: DataFrame) -> DataFrame:
-    """Each response once. A repeat may come at any time, so the state keeps every id for good."""
-    return responses.dropDuplicates(["response_id"])
+COPY_SALTS = 256
 
 
 def load_responses(
     responses: DataFrame, history: Table, errors: Table, mapping: ProfileMapping = STANDARD_MAPPING
 ) -> StreamJob:
-    """Append each response exactly once, to the history or the errors, with its ``response_id``."""
+    """Append each response exactly once, to the history or the errors, with its ``response_id``.
+
+    A repeat may come at any time, so no streaming state could ever forget an id. The tables are the
+    memory instead: a batch is checked against their rows for the days on which its calls were made.
+    """
 
     def synced(outcomes: DataFrame) -> DataFrame:
-        return outcomes.where(is_synced()).select(*mapping.columns, "response_id", "requested_id")
+        origin = ("response_id", "requested_id", "day_no")
+        return outcomes.where(is_synced()).select(*mapping.columns, *origin)
 
     def failed(outcomes: DataFrame) -> DataFrame:
-        return error_rows(outcomes, keep=["response_id", "outcome"])
+        return error_rows(outcomes, keep=["response_id", "outcome", "day_no"])
 
     def write(batch: Batch) -> None:
-        outcomes = batch.stage(batch.rows)
+        outcomes, seen = batch.stage(batch.rows.distinct(), F.collect_set("day_no").alias("days"))
+
+        def append_unseen(table: Table, rows: DataFrame) -> None:
+            loaded = on_days(table.read(), seen["days"])
+            table.append(rows.join(loaded, "response_id", "left_anti"), batch.load_id)
+
         run_together(
             outcomes.sparkSession,
-            lambda: history.append(synced(outcomes), batch.load_id),
-            lambda: errors.append(failed(outcomes), batch.load_id),
+            lambda: append_unseen(history, synced(outcomes)),
+            lambda: append_unseen(errors, failed(outcomes)),
         )
 
     # Flattening comes first, so that the shuffle carries short rows and not payloads.
-    flattened = response_outcomes(responses, mapping)
+    flattened = response_outcomes(responses, mapping).select("*", day_number("fetched_at"))
     history.create(synced(flattened).schema)
     errors.create(failed(flattened).schema)
-    return StreamJob(first_deliveries(flattened), write)
+    return StreamJob(flattened, write)
+
+
+def first_deliveries(responses: DataFrame) -> DataFrame:
+    """Each response of a stream once; the state keeps every id for good.
+
+    Streaming deduplication does not combine rows before its shuffle. So it is done twice: the first
+    pass shares a response's copies among several tasks, and the second sees one from each at most.
+    """
+    salted = responses.withColumn("_salt", F.pmod(F.spark_partition_id(), COPY_SALTS))
+    few_copies = salted.dropDuplicates(["response_id", "_salt"]).drop("_salt")
+    return few_copies.dropDuplicates(["response_id"])
 
 
 def watch_error_rates(
