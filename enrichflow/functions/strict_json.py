@@ -54,20 +54,22 @@ def member_types(text: Column) -> Column:
     """The ``member`` and ``json_type`` of each top-level member; null if the text is no object.
 
     Values are read as text and told apart by their first character. Beforehand, a ``~`` is put at
-    the start of each string that begins like another type. No closing quote is followed by such a
-    character, so this cannot change the structure.
+    the start of each string that may begin like another type. No closing quote is followed by such
+    a character, so this cannot change the structure.
     """
-    marked = F.regexp_replace(text, r'"(?=[-0-9{\[tf~])', '"~')
+    marked = F.regexp_replace(text, r'"(?=[-0-9{\[tf~\\])(?<!\\")', '"~')
 
     def describe(members: Column) -> Column:
-        names, values = F.map_keys(members), F.map_values(members)
+        names = F.transform(F.map_keys(members), lambda name: F.regexp_replace(name, "^~", ""))
+        types = F.transform(F.map_values(members), _json_type)
+        return let(F.arrays_zip(names.alias("member"), types.alias("json_type")), last_of_each)
 
-        def last_of(name: Column) -> Column:
-            value = F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
-            unmarked = F.regexp_replace(name, r'(\A|")~', "$1")
-            return F.struct(unmarked.alias("member"), let(value, _json_type).alias("json_type"))
+    def last_of_each(found: Column) -> Column:
+        def is_last(item: Column, index: Column) -> Column:
+            place_from_end = F.array_position(F.reverse(found["member"]), item["member"])
+            return index + place_from_end == F.array_size(found)
 
-        return F.transform(F.array_distinct(names), last_of)
+        return F.filter(found, is_last)
 
     return let(_single_object(marked, MapType(TEXT, TEXT)), describe)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,6 +48,13 @@ STANDARD_FIELDS = (
 
 _FIXED_COLUMNS = ("vanid", "dob", "race", "gender", "date_updated")
 
+# The columns that jobs carry alongside the mapped ones.
+_RESERVED_COLUMNS = (
+    *("requested_id", "answer", "status", "outcome", "error", "verdict"),
+    *("response_id", "fetched_at", "day", "day_no", "deleted", "last_sync", "load_id"),
+    *("request_id", "resolved_id", "problem", "result"),
+)
+
 
 @dataclass(frozen=True)
 class ProfileMapping:
@@ -57,10 +65,13 @@ class ProfileMapping:
     gender_rules: LabelRules = ()
 
     def __post_init__(self) -> None:
-        names = [*_FIXED_COLUMNS, *(field.column.lower() for field in self.fields)]
-        repeated = sorted({name for name in names if names.count(name) > 1})
-        if repeated:
-            raise ValueError(f"Columns are mapped more than once: {', '.join(repeated)}")
+        taken = {*_FIXED_COLUMNS, *_RESERVED_COLUMNS}
+        for column, *_ in self.fields:
+            if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", column):
+                raise ValueError(f"The column name {column!r} must be letters, digits and _")
+            if column.lower() in taken:
+                raise ValueError(f"The column name {column!r} is already taken")
+            taken.add(column.lower())
 
     @property
     def columns(self) -> list[str]:

@@ -49,8 +49,8 @@ def current_profiles(history: DataFrame) -> DataFrame:
 
 def without_repeats(history: DataFrame) -> DataFrame:
     """Each contact's first row, last row and every row that differs from the one before."""
-    steps = _steps(history).withColumn("is_last", F.lead("day").over(_by_day()).isNull())
-    return steps.where(F.col("changed") | F.col("is_last")).select(history.columns)
+    steps = _steps(history).withColumn("_is_last", F.lead("day").over(_by_day()).isNull())
+    return steps.where(F.col("_changed") | F.col("_is_last")).select(history.columns)
 
 
 def profile_versions(history: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def profile_versions(history: DataFrame) -> DataFrame:
     attributes = attributes_of(history)
     versions = (
         _steps(history)
-        .withColumn("version_no", F.count_if("changed").over(_by_day()).cast("int"))
+        .withColumn("version_no", F.count_if("_changed").over(_by_day()).cast("int"))
         .groupBy("vanid", "version_no", *attributes)
         .agg(F.min("day").alias("valid_from"), F.count("*").alias("sync_days"))
     )
@@ -71,11 +71,11 @@ def profile_versions(history: DataFrame) -> DataFrame:
 def attribute_changes(history: DataFrame) -> DataFrame:
     """One row per attribute that differs between two consecutive syncs of a contact."""
     steps = _steps(history).withColumn("previous_sync", F.lag("day").over(_by_day()))
-    changes = steps.where(F.col("changed") & F.col("previous_sync").isNotNull()).select(
+    changes = steps.where(F.col("_changed") & F.col("previous_sync").isNotNull()).select(
         "vanid",
         F.col("day").alias("changed_on"),
         "previous_sync",
-        differences(F.col("previous"), F.col("current"), attributes_of(history)),
+        differences(F.col("_previous"), F.col("_current"), attributes_of(history)),
     )
     return changes.select(
         "vanid", "changed_on", "attribute", "previous_sync", "old_value", "new_value"
@@ -102,10 +102,10 @@ def _by_day() -> WindowSpec:
 
 
 def _steps(history: DataFrame) -> DataFrame:
-    """Daily rows with their ``current`` and ``previous`` attributes and whether they ``changed``."""
+    """Daily rows with ``_current`` and ``_previous`` attributes and whether they ``_changed``."""
     return (
         daily_rows(history)
-        .withColumn("current", F.struct(*attributes_of(history)))
-        .withColumn("previous", F.lag("current").over(_by_day()))
-        .withColumn("changed", ~F.col("current").eqNullSafe(F.col("previous")))
+        .withColumn("_current", F.struct(*attributes_of(history)))
+        .withColumn("_previous", F.lag("_current").over(_by_day()))
+        .withColumn("_changed", ~F.col("_current").eqNullSafe(F.col("_previous")))
     )

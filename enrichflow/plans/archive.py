@@ -14,7 +14,7 @@ from enrichflow.operators.outcomes import error_rows, is_synced
 from enrichflow.operators.responses import latest_calls, response_outcomes
 from enrichflow.schemas import DOCUMENTS
 from enrichflow.session import run_together, task_slots
-from enrichflow.sources.folders import Folder, stage_in_scratch, stage_once, stage_routed
+from enrichflow.sources.folders import Folder, stage, stage_in_scratch, stage_once, stage_routed
 from enrichflow.sources.tables import Table
 
 
@@ -80,7 +80,8 @@ def rebuild_history(
     """Write each contact's latest valid response of each day to ``history``, and return that table.
 
     Failed and invalid responses go to ``quarantine``. Both tables are partitioned by ``day``. With
-    a first and last of ``days``, only those are read from the archive, and only they are replaced.
+    a first and last of ``days``, only those are read from the archive. Exactly the days of the
+    responses read are replaced.
     """
     if days:
         start, end = (F.lit(day).cast("timestamp_ntz") for day in days)
@@ -94,15 +95,23 @@ def rebuild_history(
     quarantine = error_rows(outcomes, keep=["response_id", "day"]).distinct()
     run_together(
         output.spark,
-        partial(_replace_days, history, output / "history"),
-        partial(_replace_days, quarantine, output / "quarantine"),
+        partial(_replace_days, history, outcomes, output / "history"),
+        partial(_replace_days, quarantine, outcomes, output / "quarantine"),
     )
     return output.spark.read.schema(history.schema).parquet((output / "history").path)
 
 
-def _replace_days(rows: DataFrame, table: Folder) -> None:
-    """Ranges give each task a few whole days, and share a very busy day among several tasks."""
-    spark = rows.sparkSession
-    tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _replace_days(rows: DataFrame, covered: DataFrame, table: Folder) -> None:
+    """Make ``rows`` the table's content on the days that occur in ``covered``."""
+    stored = set(table.names())
+    tasks = max(task_slots(table.spark), int(table.spark.conf.get("spark.sql.shuffle.partitions")))
+    # Ranges give each task a few whole days, and share a very busy day among several tasks.
     writer = rows.repartitionByRange(tasks, "day", "response_id").write.partitionBy("day")
     writer.option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite")
+    if not stored:
+        return
+
+    # The write above leaves those days as they were that no longer have any rows.
+    emptied = covered.select("day").distinct().subtract(rows.select("day").distinct())
+    for partition in stored.intersection(f"day={day}" for (day,) in emptied.collect()):
+        stage(rows.drop("day").limit(0), table / partition)

@@ -62,12 +62,12 @@ def read_csv(folder: Folder, schema: StructType, **options: str) -> DataFrame:
     """Read CSV whose header matches the schema. By default, a bad record fails the job."""
     # Spark reads an unquoted empty value as nullValue and then turns every equal text into null.
     # With a nullValue that no text has, "" and texts such as \N stay what they are.
-    defaults = {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "lineSep": "\n"}
+    defaults = {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
     reader = folder.spark.read.options(**_CSV_OPTIONS, **{**defaults, **options})
     return reader.csv(folder.path, schema, multiLine=True, enforceSchema=False)
 
 
-def read_delivered_csv(folder: Folder, needed: StructType, line_end: str = "\n") -> DataFrame:
+def read_delivered_csv(folder: Folder, needed: StructType) -> DataFrame:
     """Read the needed columns, wherever they stand in the header, plus ``UNPARSED``."""
     header = folder.spark.read.options(**_CSV_OPTIONS).csv(folder.path).columns
     if missing := [name for name in needed.names if name not in header]:
@@ -75,9 +75,7 @@ def read_delivered_csv(folder: Folder, needed: StructType, line_end: str = "\n")
     declared = StructType(
         [needed[name] if name in needed.names else StructField(name, TEXT) for name in header]
     ).add(UNPARSED, TEXT)
-    rows = read_csv(
-        folder, declared, mode="PERMISSIVE", columnNameOfCorruptRecord=UNPARSED, lineSep=line_end
-    )
+    rows = read_csv(folder, declared, mode="PERMISSIVE", columnNameOfCorruptRecord=UNPARSED)
     return rows.select(*needed.names, UNPARSED)
 
 

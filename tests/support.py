@@ -1,10 +1,18 @@
 """Helpers that the tests share."""
 
+import json
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from enrichflow.schemas import HISTORY_COLUMNS
 
 # DuckDB's names for the Spark types that queries return.
 SQL_TYPES = {
@@ -41,3 +49,46 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     got, wanted = bag(result), bag(expected.fetchall())
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
+
+
+def evaluate(spark: SparkSession, expression, values: list, data_type: str = "string") -> list:
+    """An expression's result for each of the values, in order."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    return [row[0] for row in rows.select(expression(F.col("value"))).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings that were unset, for a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def person(vanid: int, hub: str | None = None, **members: object) -> str:
+    """A person document as JSON. The people in the tests are made up."""
+    options = {"availableValues": [{"id": 1, "name": hub}]}
+    fields = [{"customFieldId": 12, "assignedValue": "1", "customField": options}]
+    return json.dumps({"vanId": vanid, "customFields": fields, **members})
+
+
+def history_row(vanid: int | None, date_updated: str | None, **attributes: str | None) -> tuple:
+    """A row of the history table, with null in the attributes not given."""
+    values = {"vanid": vanid, "date_updated": date_updated, **attributes}
+    return tuple(values.get(name) for name in HISTORY_COLUMNS)
+
+
+def at(text: str) -> datetime:
+    """A time without zone."""
+    return datetime.fromisoformat(text)
