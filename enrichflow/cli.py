@@ -192,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (*syncs, redrive, files, compact, purge):
         sub.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-        sub.add_argument("--run-id", help="repeat it to resume; by default the command and the date")
+        sub.add_argument("--run-id", help="repeat it to resume; default: command and date")
     for sub in (*syncs, redrive, files, relabel, rebuild):
         sub.add_argument(
             "--mapping",

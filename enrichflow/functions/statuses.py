@@ -21,6 +21,21 @@ def is_transient(status: Column) -> Column:
     return (status == THROTTLED) | status.between(500, 599)
 
 
+def call_outcome(status: Column) -> Column:
+    """How a request ended, by the status of its last call: fetched, gave_up or refused."""
+    failure = F.when(is_transient(status), "gave_up").otherwise("refused")
+    return F.when(is_failure(status), failure).otherwise("fetched")
+
+
+def not_found_if_unanswered() -> dict[str, Column]:
+    """``status`` and ``error`` after an outer join with answers, with a 404 for each miss."""
+    missing = F.col("status").isNull()
+    return {
+        "status": F.when(missing, NOT_FOUND).otherwise(F.col("status")),
+        "error": F.when(missing, NOT_FOUND_MESSAGE).otherwise(F.col("error")),
+    }
+
+
 def truncate_error(message: Column) -> Column:
     """A message cut to fit the error table."""
     return F.substring(message, 1, MAX_ERROR_LENGTH)

@@ -38,14 +38,10 @@ def learn_templates(messages: DataFrame) -> DataFrame:
         "masked-messages",
     )
 
-    words = F.split("masked", " ")
-    variable_places = F.coalesce("variable_places", F.array())
-    template = F.transform(
-        words,
-        lambda word, place: F.when(F.array_contains(variable_places, place), WILDCARD).otherwise(
-            word
-        ),
-    )
+    def generalised(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("variable_places", place), WILDCARD).otherwise(word)
+
+    template = F.transform(F.split("masked", " "), generalised)
     return (
         masked.join(_variable_places(masked), "text_id", "left")
         .groupBy(F.array_join(template, " ").alias("template"))
@@ -61,7 +57,7 @@ def learn_templates(messages: DataFrame) -> DataFrame:
 
 
 def _masked(text: Column) -> Column:
-    """Mask quoted passages, even if cut off, and all numbers but the status that opens a message."""
+    """Mask quoted passages, even if cut off, and all numbers but an opening status."""
     unquoted = F.regexp_replace(text, r'"[^"]*+"?', f'"{WILDCARD}"')
     numberless = F.regexp_replace(unquoted, r"(?!\A[0-9]{3} )(?<![0-9])[0-9]+", WILDCARD)
     return F.trim(F.regexp_replace(numberless, r"[ \t]+", " "))

@@ -44,8 +44,9 @@ def predict_lapse(history: DataFrame, cutoff: date, horizon_days: int = 180) ->
 
 def _features(earlier_day: Column) -> dict[str, Column]:
     """The roles last held, and how often, how lately and how long the member has been synced."""
+    held = {f"has_{role}": F.coalesce(role, F.lit("")) != "" for role in ROLES}
     return {
-        **{f"has_{role}": F.max_by(F.coalesce(role, F.lit("")) != "", earlier_day) for role in ROLES},
+        **{name: F.max_by(holds, earlier_day) for name, holds in held.items()},
         "syncs": F.log1p(F.count(earlier_day)),
         "recency": F.log1p(F.datediff("as_of", F.max(earlier_day))),
         "tenure": F.log1p(F.datediff("as_of", F.min(earlier_day))),

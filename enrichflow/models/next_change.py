@@ -5,10 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from enrichflow.functions.nulls import filled
 from enrichflow.models.classifier import fit_probability
 from enrichflow.sources.folders import stage_in_scratch
 
-RECENT_SPANS_DAYS = (30, 90, 180, 365)
+# The lengths in days of the recent periods in which days with edits are counted.
+RECENT_SPANS = (30, 90, 180, 365)
 
 
 def predict_next_change(contacts: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
@@ -18,7 +20,8 @@ def predict_next_change(contacts: DataFrame, cutoff: date, horizon_days: int = 9
     cutoff. ``changed`` is what really happened, for judging the scores.
     """
     training_cutoff = cutoff - timedelta(horizon_days)
-    edit_days = contacts.select("vanid", F.to_date("datemodified").alias("day")).dropna().distinct()
+    edits = contacts.where(filled("vanid", "datemodified"))
+    edit_days = edits.select("vanid", F.to_date("datemodified").alias("day")).distinct()
     features = _features()
     age = F.col("age")
     snapshots = stage_in_scratch(
@@ -34,8 +37,8 @@ def predict_next_change(contacts: DataFrame, cutoff: date, horizon_days: int = 9
         "edit-features",
     )
     examples = snapshots.where(F.col("as_of") == training_cutoff)
-    score = fit_probability(examples, list(features), "changed")
-    return snapshots.where(F.col("as_of") == cutoff).select("vanid", "changed", score.alias("score"))
+    score = fit_probability(examples, list(features), "changed").alias("score")
+    return snapshots.where(F.col("as_of") == cutoff).select("vanid", "changed", score)
 
 
 def _features() -> dict[str, Column]:
@@ -45,5 +48,5 @@ def _features() -> dict[str, Column]:
         "recency": F.log1p(F.min(past_age)),
         "tenure": F.log1p(F.max(past_age)),
         "edit_days": F.log1p(F.count(past_age)),
-        **{f"edit_days_{span}": F.log1p(F.count_if(past_age <= span)) for span in RECENT_SPANS_DAYS},
+        **{f"edit_days_{span}": F.log1p(F.count_if(past_age <= span)) for span in RECENT_SPANS},
     }

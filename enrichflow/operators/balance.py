@@ -12,6 +12,10 @@ ROWS_PER_SALT = 200_000
 # Bounds the broadcast list of hot keys at 160 KB. Any further keys are joined without salt.
 MAX_HOT_KEYS = 10_000
 
+# Fewer documents than the first are not worth a task. More than the second fill one by their bytes.
+FEW_DOCUMENTS = 500
+MANY_DOCUMENTS = 20_000
+
 
 def salted_join(
     rows: DataFrame,
@@ -66,3 +70,12 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     slots = task_slots(scan.sparkSession)
     return scan.repartition(slots, key) if 2 * scan.rdd.getNumPartitions() <= slots else scan
+
+
+def spread_counted(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """``spread`` for the result of a shuffle, whose tasks Spark sizes by compressed bytes too."""
+    slots = task_slots(rows.sparkSession)
+    tasks = min(slots, row_count // FEW_DOCUMENTS)
+    if tasks < 2 or row_count > slots * MANY_DOCUMENTS:
+        return rows
+    return rows.repartition(tasks, F.xxhash64(key))

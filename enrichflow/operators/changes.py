@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import midnight, sync_date
+from enrichflow.functions.nulls import filled
+from enrichflow.operators.history import dated_rows
 from enrichflow.operators.ranking import number_rows
 
 # How many contacts one scheduled run requests.
@@ -20,16 +22,21 @@ MAX_TOP_K = 50_000
 URGENCY = ("last_sync", "vanid")
 
 
+def distinct_ids(rows: DataFrame) -> DataFrame:
+    """Every non-null ``vanid`` of a table, once."""
+    return rows.where(filled("vanid")).select("vanid").distinct()
+
+
 def last_modified(contacts: DataFrame) -> DataFrame:
     """Each contact's greatest ``datemodified``, as ``last_modified``."""
-    known = contacts.where(F.col("vanid").isNotNull())
-    return known.groupBy("vanid").agg(F.max("datemodified").alias("last_modified"))
+    latest = F.max("datemodified").alias("last_modified")
+    return contacts.where(filled("vanid")).groupBy("vanid").agg(latest)
 
 
 def last_synced(history: DataFrame) -> DataFrame:
     """Each contact's latest readable sync date, as ``last_sync``."""
-    known = history.where(F.col("vanid").isNotNull())
-    return known.groupBy("vanid").agg(F.max(sync_date(F.col("date_updated"))).alias("last_sync"))
+    latest = F.max(sync_date(F.col("date_updated"))).alias("last_sync")
+    return history.where(filled("vanid")).groupBy("vanid").agg(latest)
 
 
 def sync_state(contacts: DataFrame, history: DataFrame) -> DataFrame:
@@ -75,10 +82,8 @@ def due_by_text_order(
 
     ``needless`` marks the contacts that would not be due by the calendar.
     """
-    day = sync_date(F.col("date_updated"))
     synced = (
-        history.select("vanid", "date_updated", day.alias("day"))
-        .dropna()
+        dated_rows(history)
         .groupBy("vanid")
         .agg(F.max("date_updated").alias("text_sync"), F.max("day").alias("last_sync"))
     )

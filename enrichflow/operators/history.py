@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import sync_date
 from enrichflow.functions.evaluation import computed_once
+from enrichflow.functions.nulls import filled
 from enrichflow.operators.ranking import greatest_row
 
 
@@ -26,14 +27,14 @@ def is_usable() -> Column:
 
 
 def active_is(flag: bool) -> Column:
-    """Whether a row's ``active`` text spells this value, in any letter case; null spells neither."""
+    """Whether a row's ``active`` text spells this value in any letter case; null spells neither."""
     return F.coalesce(F.col("active").rlike(rf"(?i)\A{flag}\z"), F.lit(False))
 
 
 def dated_rows(history: DataFrame) -> DataFrame:
     """The usable rows, with their date as ``day``."""
     dated = history.withColumn("day", computed_once(sync_date(F.col("date_updated"))))
-    return dated.dropna(subset=["vanid", "day"])
+    return dated.where(filled("vanid", "day"))
 
 
 def daily_rows(history: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichflow.functions.nulls import filled
 from enrichflow.operators.balance import salted_join
+from enrichflow.operators.changes import distinct_ids
 from enrichflow.operators.documents import parse_answers
 from enrichflow.sources.folders import scratch_folder, stage, stage_and_count
 
@@ -25,7 +27,7 @@ def merge_pointers(answers: DataFrame) -> DataFrame:
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
-    """Follow each pointer to its ``survivor_id``, counting ``hops``, or find that it is ``endless``.
+    """Follow each pointer for some ``hops`` to its ``survivor_id``, or find it ``endless``.
 
     In each pass an unfinished path takes over the whole path of the id that it has reached. If a
     pass finishes none, there are no longer finite paths, so the rest lead into loops.
@@ -67,7 +69,7 @@ def shared_id_links(external_ids: DataFrame) -> DataFrame:
     Each holder is linked to the lowest one only, so n holders give n - 1 links and not all pairs.
     """
     key = ["id_type", "external_id"]
-    held = external_ids.select("vanid", *key).dropna()
+    held = external_ids.select("vanid", *key).where(filled("vanid", *key))
     held = held.where((F.trim("external_id") != "") & (F.col("external_id") != PLACEHOLDER_ID))
     shared = (
         held.groupBy(*key)
@@ -108,8 +110,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 def duplicate_groups(external_ids: DataFrame) -> DataFrame:
     """Group the contacts that share external ids, directly or through others."""
-    contacts = external_ids.select("vanid").dropna().distinct()
-    return contacts.join(connected_groups(shared_id_links(external_ids)), "vanid", "left").select(
+    groups = connected_groups(shared_id_links(external_ids))
+    return distinct_ids(external_ids).join(groups, "vanid", "left").select(
         "vanid",
         F.coalesce("group_id", "vanid").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichflow.functions.statuses import not_found_if_unanswered
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
 from enrichflow.operators.outcomes import to_outcomes
 from enrichflow.operators.ranking import first_rows, greatest_row
@@ -25,8 +26,17 @@ def latest_calls(rows: DataFrame, *keys: str) -> DataFrame:
     return greatest_row(rows, keys, CALL_ORDER)
 
 
+def answer_from_archive(due: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each due contact's latest response, or a 404, and whether an edit has ``outdated`` it."""
+    latest = latest_calls(responses, "vanid").hint("merge")
+    answered = due.join(latest, "vanid", "left").withColumns(not_found_if_unanswered())
+    outdated = F.coalesce(F.col("last_modified") > F.col("fetched_at"), F.lit(False))
+    response = ("response_id", "fetched_at", "status", "payload", "error")
+    return answered.select("vanid", *response, outdated.alias("outdated"))
+
+
 def recorded_calls(responses: DataFrame, max_calls: int) -> DataFrame:
-    """For each contact, the statuses and errors that its first calls got, in a ``recorded`` list."""
+    """For each contact, the statuses and errors of its first calls, in a ``recorded`` list."""
     calls = responses.select("vanid", *CALL_ORDER, "status", "error").distinct()
     first = first_rows(calls, ["vanid"], CALL_ORDER, max_calls, "call_no")
     numbered = F.struct("call_no", F.struct("response_id", "status", "error").alias("answer"))

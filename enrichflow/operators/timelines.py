@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import time_slot
+from enrichflow.functions.nulls import filled
 from enrichflow.operators.balance import salted_join
 
 MATCH_SLOT_SECONDS = 60
@@ -21,15 +22,19 @@ def with_latest_value(rows: DataFrame, values: DataFrame) -> DataFrame:
 
     ``values`` has ``vanid``, ``day`` and a non-null ``value``, at most once per contact and day.
     """
-    so_far = Window.partitionBy("vanid").orderBy("day", F.col("value").isNull())
-    filled = F.last("value", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = (
+        Window.partitionBy("vanid")
+        .orderBy("day", F.col("value").isNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    latest = F.last("value", ignorenulls=True).over(so_far)
     known = (
-        rows.select("vanid", "day")
-        .dropna()
+        rows.where(filled("vanid", "day"))
+        .select("vanid", "day")
         .distinct()
         .unionByName(values, allowMissingColumns=True)
-        .select("vanid", "day", F.col("value").isNull().alias("asked"), filled.alias("value"))
-        .where(F.col("asked") & F.col("value").isNotNull())
+        .select("vanid", "day", F.col("value").isNull().alias("asked"), latest.alias("value"))
+        .where(F.col("asked") & filled("value"))
         .drop("asked")
     )
     return salted_join(rows, known, ["vanid", "day"])
@@ -38,8 +43,8 @@ def with_latest_value(rows: DataFrame, values: DataFrame) -> DataFrame:
 def with_nearest_days(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the contact's nearest marked days: ``day_before`` its ``day``, and ``day_from`` it on."""
     timeline = (
-        rows.select("vanid", "day")
-        .unionByName(marks.select("vanid", "day", F.col("day").alias("mark")), True)
+        marks.select("vanid", "day", F.col("day").alias("mark"))
+        .unionByName(rows.select("vanid", "day"), allowMissingColumns=True)
         .groupBy("vanid", "day")
         .agg(F.max("mark").alias("mark"), F.bool_or(F.col("mark").isNull()).alias("asked"))
     )
@@ -59,8 +64,8 @@ def match_next_event(starts: DataFrame, events: DataFrame, within: timedelta) ->
     The result is the starts with ``matched``, which is null without such an event.
     """
     moments = (
-        starts.withColumn("is_start", F.lit(True))
-        .unionByName(events.select("vanid", "time", F.col("time").alias("event")), True)
+        events.select("vanid", "time", F.col("time").alias("event"))
+        .unionByName(starts.withColumn("is_start", F.lit(True)), allowMissingColumns=True)
         .withColumn("slot", time_slot(F.col("time"), MATCH_SLOT_SECONDS))
     )
 
@@ -91,7 +96,7 @@ def partial_bursts(edits: DataFrame, gap: timedelta) -> DataFrame:
     """Sum edits up per contact and slot of length ``gap``, inside which no burst can end."""
     slot = time_slot(F.col("datemodified"), int(gap.total_seconds())).alias("slot")
     return (
-        edits.dropna(subset=["vanid", "datemodified"])
+        edits.where(filled("vanid", "datemodified"))
         .groupBy("vanid", slot)
         .agg(
             F.min("datemodified").alias("first_edit"),

@@ -39,10 +39,8 @@ def parse_archive(responses: DataFrame, output: Folder) -> ParsedArchive:
         *origin, "document.*", F.when(~valid, F.col("payload")).alias("payload"), "verdict"
     )
     written = stage_routed(rows, "verdict", output / "parsed")
-    return ParsedArchive(
-        documents=written.where(valid).drop("payload", "verdict"),
-        quarantine=written.where(~valid).select("response_id", "requested_id", "verdict", "payload"),
-    )
+    quarantine = written.where(~valid).select("response_id", "requested_id", "verdict", "payload")
+    return ParsedArchive(written.where(valid).drop("payload", "verdict"), quarantine)
 
 
 def split_failures(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
 from enrichflow.operators.balance import salted_join
+from enrichflow.operators.changes import distinct_ids
 from enrichflow.operators.lookups import resolve_ids
 from enrichflow.operators.outcomes import is_synced
 from enrichflow.plans.run import Run
@@ -30,8 +31,8 @@ def enrich_lookups(
     """
     folder = output / checked_name(run_id)
     resolved = stage_once(folder / "resolved", lambda: resolve_ids(lookups, external_ids))
-    contacts = resolved.select(F.col("resolved_id").alias("vanid")).dropna()
-    run = Run(output, run_id, run_date, contacts.distinct, api, mapping)
+    contacts = distinct_ids(resolved.withColumnRenamed("resolved_id", "vanid"))
+    run = Run(output, run_id, run_date, lambda: contacts, api, mapping)
 
     outcomes = run.outcomes.withColumnRenamed("requested_id", "resolved_id")
     answered = salted_join(resolved, outcomes, ["resolved_id"]).select(

@@ -44,7 +44,7 @@ def compact_history(history: FolderTable, quarantine: Table, job_id: str) -> Non
 
 
 def relabel_history(history: FolderTable, rules: LabelRules = HOUSE_RACE_TERMS) -> DataFrame:
-    """Bring stored race names up to the house terms; returns the new rows, flagged if ``changed``."""
+    """Bring stored race names up to the house terms; returns the rows, flagged if ``changed``."""
     race = replace_whole_terms(F.col("race"), rules)
     relabelled = history.read().withColumns(
         {"race": race, "changed": ~race.eqNullSafe(F.col("race"))}
@@ -115,6 +115,7 @@ def upsert_profiles(profiles: FolderTable, run: Run) -> DataFrame:
 
     profiles.create(batch.schema)
     stored = profiles.read_by_key()
-    profiles.rewrite(stored.join(batch, "vanid", "left_anti").unionByName(batch, True))
+    kept = stored.join(batch, "vanid", "left_anti")
+    profiles.rewrite(kept.unionByName(batch, allowMissingColumns=True))
     existing = stored.select("vanid", F.lit("updated").alias("action"))
     return batch.select("vanid").join(existing, "vanid", "left").fillna({"action": "inserted"})

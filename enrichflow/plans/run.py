@@ -9,17 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
+from enrichflow.operators.balance import spread_counted
 from enrichflow.operators.lookups import sync_requests
 from enrichflow.operators.outcomes import error_rows, history_rows, outcome_counts, to_outcomes
 from enrichflow.schemas import ANSWERS
-from enrichflow.session import task_slots
 from enrichflow.sources.api import Api
 from enrichflow.sources.folders import Folder, checked_name, stage_once
 
-# Requests are tiny and their answers are not, so Spark cannot size these tasks by their input.
-MIN_REQUESTS_PER_TASK = 500
-MAX_REQUESTS_PER_TASK = 500_000
-
 
 class RunCounts(NamedTuple):
     """How a run's requests turned out."""
@@ -106,10 +102,8 @@ class Run:
         """Outcomes and raw answers share one columnar table, so that fetching is a single pass."""
 
         def fetch() -> DataFrame:
-            slots = task_slots(self.folder.spark)
-            per_task = min(max(self.size / slots, MIN_REQUESTS_PER_TASK), MAX_REQUESTS_PER_TASK)
-            requests = self.requests.repartition(max(1, round(self.size / per_task)), "vanid")
-            answers = self._api.answer(requests).withColumn("answer", F.struct(*ANSWERS.names))
+            answers = spread_counted(self._api.answer(self.requests), "vanid", self.size)
+            answers = answers.withColumn("answer", F.struct(*ANSWERS.names))
             return to_outcomes(answers, F.lit(self.date), self.mapping, keep=["answer"])
 
         return stage_once(self.folder / "outcomes", fetch)

@@ -1,4 +1,4 @@
-"""The incremental sync, whose two output tables are also the state that the next run starts from."""
+"""The incremental sync, whose two output tables are also the next run's state."""
 
 import itertools
 import logging
@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichflow.functions.nulls import filled
 from enrichflow.functions.statuses import is_transient, message_status
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
 from enrichflow.operators.balance import salted_join
@@ -129,7 +130,7 @@ class Sync:
 
         def only_transient_errors() -> DataFrame:
             transient = F.bool_and(is_transient(message_status(F.col("error")))).alias("transient")
-            failed = self.errors.read_by_key().dropna(subset="vanid")
+            failed = self.errors.read_by_key().where(filled("vanid"))
             return failed.groupBy("vanid").agg(transient).where("transient")
 
         run = self.finish(self.start(only_transient_errors, run_id, run_date))

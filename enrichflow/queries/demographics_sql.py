@@ -7,7 +7,10 @@ def _terms(attribute: str) -> str:
     return f"""
     SELECT vanid, '{attribute}' AS attribute,
         unnest(CASE WHEN len(pieces) > 0 THEN list_distinct(pieces) ELSE [''] END) AS term
-    FROM (SELECT vanid, [p FOR p IN string_split({attribute}, ',') IF p <> ''] AS pieces FROM profiles)
+    FROM (
+        SELECT vanid, [piece FOR piece IN string_split({attribute}, ',') IF piece <> ''] AS pieces
+        FROM profiles
+    )
     """
 
 

@@ -5,17 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichflow.functions.statuses import (
-    NOT_FOUND,
-    NOT_FOUND_MESSAGE,
-    is_failure,
-    is_transient,
-    truncate_error,
-)
+from enrichflow.functions.statuses import call_outcome, is_failure, truncate_error
+from enrichflow.operators.changes import distinct_ids
 from enrichflow.operators.documents import list_lengths
 from enrichflow.operators.lookups import lookup_requests, serve_sections, sync_requests
-from enrichflow.operators.responses import latest_calls, recorded_calls
+from enrichflow.operators.responses import answer_from_archive, recorded_calls
 from enrichflow.plans.enrichment import enrich_lookups
+from enrichflow.plans.fetching import fetch_answers
 from enrichflow.queries.changes import backlog
 from enrichflow.queries.workspace import RUN_DATE, RUN_ID, Workspace
 from enrichflow.session import task_slots
@@ -28,7 +24,7 @@ API_SETTING = "spark.enrichflow.api"
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lookup as an API request: a path by native or external id, and the sections to expand."""
+    """Each lookup as a request: a path by native or external id, and the sections to expand."""
     return lookup_requests(Dataset(spark, data_dir)["lookup_requests"])
 
 
@@ -44,8 +40,8 @@ def fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch and store every contact's raw answer, through a client that replays ``person_api``."""
     work = Workspace(spark, data_dir)
     api = ReplayedApi(ClientApi(ReplayClient, task_slots(spark)), work.api())
-    contacts = work["contacts"].select("vanid").dropna().distinct()
-    answers = stage(api.answer(sync_requests(contacts)), work.folder / "answers")
+    contacts = distinct_ids(work["contacts"])
+    answers = fetch_answers(sync_requests(contacts), api, work.folder, RUN_ID)
     return answers.select("vanid", "path", "status", "payload", "error")
 
 
@@ -53,22 +49,20 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call up to three times for each archived contact, replaying its responses in their order."""
     work = Workspace(spark, data_dir)
     retries = RetryPolicy(max_calls=3, wait_seconds=0)
-    requests = sync_requests(recorded_calls(work["person_responses"], retries.max_calls), "recorded")
+    recorded = recorded_calls(work["person_responses"], retries.max_calls)
     api = ClientApi(ReplayClient, task_slots(spark), retries)
-    answers = stage(api.answer(requests), work.folder / "answers")
-
+    answers = fetch_answers(
+        sync_requests(recorded, "recorded"), api, work.folder, RUN_ID, work.table("errors")
+    )
     status = F.col("status")
-    outcome = F.when(is_transient(status), "gave_up").when(is_failure(status), "refused")
-    results = answers.select(
+    return answers.select(
         "vanid",
         "calls",
         "response_id",
         "status",
-        outcome.otherwise("fetched").alias("outcome"),
+        call_outcome(status).alias("outcome"),
         F.when(is_failure(status), truncate_error(F.col("error"))).alias("error"),
     )
-    work.table("errors").append(results.where(is_failure(status)).select("vanid", "error"), RUN_ID)
-    return results
 
 
 def fetch_from_live_api(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +82,7 @@ def fetch_from_live_api(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         rate = float(spark.conf.get(f"{API_SETTING}.callsPerSecond", "0"))
         api = ReplayedApi(ClientApi(ReplayClient, tasks, calls_per_second=rate), work.api())
-    answers = stage(api.answer(sync_requests(backlog(work))), work.folder / "answers")
+    answers = fetch_answers(sync_requests(backlog(work)), api, work.folder, RUN_ID)
     source = F.lit("live" if url else "rehearsal").alias("source")
     return answers.select("vanid", "path", "status", "payload", "error", "calls", source)
 
@@ -102,18 +96,7 @@ def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_stored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each due contact with its latest archived response, ``outdated`` if an edit came after it."""
     data = Dataset(spark, data_dir)
-    latest = latest_calls(data["person_responses"].drop("elapsed_ms"), "vanid").hint("merge")
-    missing = F.col("response_id").isNull()
-    answered = backlog(data).join(latest, "vanid", "left")
-    return answered.select(
-        "vanid",
-        "response_id",
-        "fetched_at",
-        F.when(missing, NOT_FOUND).otherwise(F.col("status")).alias("status"),
-        "payload",
-        F.when(missing, NOT_FOUND_MESSAGE).otherwise(F.col("error")).alias("error"),
-        F.coalesce(F.col("last_modified") > F.col("fetched_at"), F.lit(False)).alias("outdated"),
-    )
+    return answer_from_archive(backlog(data), data["person_responses"])
 
 
 def enrich_by_any_id(spark: SparkSession, data_dir: str) -> DataFrame:

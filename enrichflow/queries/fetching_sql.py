@@ -38,7 +38,8 @@ WITH wanted AS (
 SELECT request_id,
     'people/' || CASE WHEN {_IS_NATIVE} THEN '' ELSE id_type || ':' END || id AS path,
     coalesce(array_to_string([
-        words[1] || coalesce(array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN words[2:]], ''), '')
+        words[1]
+            || coalesce(array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN words[2:]], ''), '')
         FOR words IN names
     ], ','), '') AS expand
 FROM split
@@ -72,7 +73,8 @@ WITH numbered AS (
     FROM {DISTINCT_RESPONSES}
 )
 SELECT vanid, calls, response_id, status,
-    CASE WHEN status < 400 THEN 'fetched' WHEN transient THEN 'gave_up' ELSE 'refused' END AS outcome,
+    CASE WHEN status < 400 THEN 'fetched' WHEN transient THEN 'gave_up'
+        ELSE 'refused' END AS outcome,
     CASE WHEN status >= 400 THEN error[1:999] END AS error
 FROM numbered
 WHERE NOT transient OR calls IN (3, recorded)

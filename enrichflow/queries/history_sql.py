@@ -10,6 +10,7 @@ from enrichflow.queries.shared_sql import (
 )
 
 _ATTRIBUTE_NAMES = str(ATTRIBUTES.split(", "))
+_REPORTED_DAYS = "generate_series(DATE '2019-07-01', DATE '2021-07-01', INTERVAL 1 DAY)"
 
 CURRENT_PROFILES = f"SELECT {HISTORY_COLUMNS} FROM {PROFILES}"
 
@@ -68,20 +69,24 @@ GROUP BY vanid, datemodified
 """
 
 DAILY_BACKLOG = f"""
-WITH calendar AS (
-    SELECT unnest(generate_series(DATE '2019-07-01', DATE '2021-07-01', INTERVAL 1 DAY)) AS midnight
-), edits AS (
-    SELECT vanid, datemodified FROM contacts ANTI JOIN sync_errors USING (vanid)
+WITH edits AS (
+    SELECT vanid, datemodified::DATE AS day, max(datemodified) AS edited
+    FROM contacts ANTI JOIN sync_errors USING (vanid) WHERE vanid IS NOT NULL GROUP BY ALL
+), moments AS (
+    SELECT vanid, unnest({_REPORTED_DAYS})::DATE AS day, true AS asked
+    FROM (SELECT DISTINCT vanid FROM edits)
+    UNION ALL BY NAME FROM edits
+    UNION ALL BY NAME SELECT vanid, day, day AS synced FROM {DAILY_ROWS}
 ), states AS (
-    SELECT midnight, datemodified, day
-    FROM (SELECT midnight, unnest((SELECT list(DISTINCT vanid) FROM edits)) AS vanid FROM calendar) ids
-    ASOF JOIN edits ON edits.vanid = ids.vanid AND datemodified < midnight
-    ASOF LEFT JOIN {DAILY_ROWS} syncs ON syncs.vanid = ids.vanid AND day::TIMESTAMP < midnight
+    SELECT day, max(edited) OVER earlier AS last_modified, max(synced) OVER earlier AS last_sync
+    FROM moments
+    WINDOW earlier AS (PARTITION BY vanid ORDER BY day, asked NULLS LAST ROWS UNBOUNDED PRECEDING)
+    QUALIFY asked
 )
-SELECT midnight::DATE AS backlog_date, count(datemodified) FILTER (day IS NULL) AS never_synced,
-    count(*) FILTER (datemodified > day::TIMESTAMP) AS stale
-FROM calendar LEFT JOIN states USING (midnight)
-GROUP BY midnight
+SELECT day AS backlog_date, count(last_modified) FILTER (last_sync IS NULL) AS never_synced,
+    count(*) FILTER (last_modified > last_sync::TIMESTAMP) AS stale
+FROM (SELECT unnest({_REPORTED_DAYS})::DATE AS day) LEFT JOIN states USING (day)
+GROUP BY day
 """
 
 DIFFERENCES_FROM_SOURCE = f"""

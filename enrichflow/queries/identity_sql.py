@@ -10,7 +10,8 @@ WITH RECURSIVE pointers AS MATERIALIZED (
     SELECT vanid, points_to AS survivor_id, 1 AS hops FROM pointers
     WHERE points_to NOT IN (SELECT vanid FROM pointers)
     UNION ALL
-    SELECT pointers.vanid, survivor_id, hops + 1 FROM pointers JOIN finite ON points_to = finite.vanid
+    SELECT pointers.vanid, survivor_id, hops + 1
+    FROM pointers JOIN finite ON points_to = finite.vanid
 )
 SELECT vanid, points_to, survivor_id, hops, hops IS NULL AS endless
 FROM pointers LEFT JOIN finite USING (vanid)

@@ -67,7 +67,7 @@ def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_sync_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archived response with its day written as a sync stamp, for joining it to the history."""
+    """Each archived response with its day as a sync stamp, for joining it to the history."""
     stamp = sync_stamp(F.to_date("fetched_at")).alias("date_updated")
     responses = Dataset(spark, data_dir)["person_responses"]
     return responses.select("response_id", "vanid", stamp).distinct()

@@ -79,7 +79,8 @@ def with_rules(source: str) -> str:
     """A source with the usable label rules as the lists ``race_rules`` and ``gender_rules``."""
     lists = ", ".join(
         f"""(SELECT list([old_text, new_text] ORDER BY rule_no) FROM label_rules
-            WHERE applies_to = '{name}' AND old_text <> '' AND new_text IS NOT NULL) AS {name}_rules"""
+            WHERE applies_to = '{name}' AND old_text <> '' AND new_text IS NOT NULL
+        ) AS {name}_rules"""
         for name in ("race", "gender")
     )
     return f"(SELECT *, {lists} FROM {source})"

@@ -6,54 +6,21 @@ from pyspark.sql.types import StructType
 
 from enrichflow.operators.outcomes import HTTP_ERROR, SYNCED
 from enrichflow.queries.workspace import RUN_DATE, Workspace
-from enrichflow.schemas import CONTACTS, HISTORY, HISTORY_COLUMNS, ID, RESPONSES, TEXT, record
-from enrichflow.session import run_together, task_slots
-from enrichflow.sources.tables import FolderTable
+from enrichflow.schemas import CALLS, EDITS, HISTORY, HISTORY_COLUMNS, ID, RESPONSES, TEXT, record
+from enrichflow.session import run_together
 from enrichflow.streaming.edits import EditBursts, sync_edits
-from enrichflow.streaming.jobs import StreamJob, file_stream
 from enrichflow.streaming.matching import FetchMatches
-from enrichflow.streaming.responses import LiveProfiles, load_responses, watch_error_rates
-
-DELIVERIES = 3
-
-# The declared columns of the streams whose jobs need no more than these.
-_EDITS = StructType([CONTACTS[name] for name in ("vanid", "datemodified")])
-_CALLS = StructType([RESPONSES[name] for name in ("response_id", "vanid", "fetched_at", "status")])
-
-
-class _Feed:
-    """A table cut into deliveries in the order of its rows, and the stream of those delivered."""
-
-    def __init__(self, work: Workspace, name: str, schema: StructType) -> None:
-        self._waiting = work.folder / "waiting" / name
-        self._inbox = work.folder / "inbox" / name
-        rows = work[name].select(*schema.names, F.col("_metadata.row_index").alias("row"))
-        length = rows.agg(F.max("row") + 1).scalar()
-        cut = rows.withColumn("delivery", F.floor(F.col("row") * DELIVERIES / length))
-        # Each delivery needs enough files of its own to keep the cluster busy.
-        files = cut.repartition(task_slots(work.spark), "row").drop("row")
-        files.write.partitionBy("delivery").parquet(self._waiting.path)
-        self._inbox.make()
-        self.stream = file_stream(self._inbox, schema)
-
-    def deliver(self, number: int) -> None:
-        files = self._waiting / f"delivery={number}"
-        if files.exists():
-            files.rename(self._inbox / str(number))
-
-
-def _replay(work: Workspace, job: StreamJob, *feeds: _Feed) -> None:
-    for number in range(DELIVERIES):
-        for feed in feeds:
-            feed.deliver(number)
-        job.catch_up(work.folder / "checkpoint")
+from enrichflow.streaming.replay import Feed, replay
+from enrichflow.streaming.responses import ErrorRates, LiveProfiles, load_responses
 
 
 def stream_sync_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync continuously, fetching each contact once an edit makes it due; returns the outcomes."""
     work = Workspace(spark, data_dir)
-    edits, sync = run_together(spark, lambda: _Feed(work, "contacts", _EDITS), work.installation)
-    _replay(work, sync_edits(edits.stream, sync, RUN_DATE, work.folder / "state"), edits)
+    edits, sync = run_together(spark, lambda: _feed(work, "contacts", EDITS), work.installation)
+    job = sync_edits(edits.stream, sync, RUN_DATE, work.folder / "state")
+    replay(job, work.folder / "checkpoint", edits)
+
     outcomes = [(sync.runs / run_id / "outcomes").path for run_id in sync.runs.names()]
     schema = StructType([*record(requested_id=ID, outcome=TEXT, error=TEXT), *HISTORY])
     return spark.read.schema(schema).parquet(*outcomes)
@@ -62,9 +29,9 @@ def stream_sync_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load responses into a history and an error table exactly once; returns the rows of both."""
     work = Workspace(spark, data_dir)
-    responses = _Feed(work, "person_responses", RESPONSES)
+    responses = _feed(work, "person_responses", RESPONSES)
     history, errors = work.table("history"), work.table("errors")
-    _replay(work, load_responses(responses.stream, history, errors), responses)
+    replay(load_responses(responses.stream, history, errors), work.folder / "checkpoint", responses)
 
     synced = history.read().withColumn("outcome", F.lit(SYNCED))
     failed = errors.read().withColumnRenamed("vanid", "requested_id")
@@ -77,27 +44,27 @@ def stream_load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current profiles kept from the stream of responses, with updates, deletions and late rows."""
     work = Workspace(spark, data_dir)
-    responses = _Feed(work, "person_responses", RESPONSES)
-    profiles = LiveProfiles(work.table("profiles"))
-    _replay(work, profiles.follow(responses.stream), responses)
+    responses = _feed(work, "person_responses", RESPONSES)
+    profiles = LiveProfiles(work.folder / "profiles")
+    replay(profiles.follow(responses.stream), work.folder / "checkpoint", responses)
     return profiles.read()
 
 
 def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's failure and throttling rates over a day that slides by six hours."""
     work = Workspace(spark, data_dir)
-    responses = _Feed(work, "person_responses", _CALLS)
-    rates = FolderTable(work.folder / "rates", key="window_start", buckets=1)
-    _replay(work, watch_error_rates(responses.stream, rates), responses)
+    responses = _feed(work, "person_responses", CALLS)
+    rates = ErrorRates(work.folder / "rates")
+    replay(rates.follow(responses.stream), work.folder / "checkpoint", responses)
     return rates.read()
 
 
 def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's edits collapsed into bursts, each of which one fetch could serve."""
     work = Workspace(spark, data_dir)
-    edits = _Feed(work, "contacts", _EDITS)
-    bursts = EditBursts(work.table("bursts"))
-    _replay(work, bursts.follow(edits.stream), edits)
+    edits = _feed(work, "contacts", EDITS)
+    bursts = EditBursts(work.folder / "bursts")
+    replay(bursts.follow(edits.stream), work.folder / "checkpoint", edits)
     return bursts.read()
 
 
@@ -106,9 +73,14 @@ def stream_match_edits_to_fetches(spark: SparkSession, data_dir: str) -> DataFra
     work = Workspace(spark, data_dir)
     edits, responses = run_together(
         spark,
-        lambda: _Feed(work, "contacts", _EDITS),
-        lambda: _Feed(work, "person_responses", _CALLS),
+        lambda: _feed(work, "contacts", EDITS),
+        lambda: _feed(work, "person_responses", CALLS),
     )
     matches = FetchMatches(work.folder / "matches")
-    _replay(work, matches.follow(edits.stream, responses.stream), edits, responses)
+    job = matches.follow(edits.stream, responses.stream)
+    replay(job, work.folder / "checkpoint", edits, responses)
     return matches.read()
+
+
+def _feed(work: Workspace, name: str, schema: StructType) -> Feed:
+    return Feed(work[name], schema, work.folder / "feeds" / name)

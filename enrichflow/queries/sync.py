@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import sync_date
 from enrichflow.mapping import STANDARD_FIELDS, CustomField, ProfileMapping
-from enrichflow.operators.changes import due_contacts
+from enrichflow.operators.changes import distinct_ids, due_contacts
 from enrichflow.operators.history import current_profiles
 from enrichflow.operators.outcomes import is_synced
 from enrichflow.plans.file_sync import Delivery, sync_files
@@ -99,7 +99,7 @@ def sync_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync against a SQL warehouse, for which an embedded database stands in; returns its history."""
+    """Sync against a SQL warehouse, here an embedded stand-in, and return its history."""
     work = Workspace(spark, data_dir)
     names = ("contacts", "sync_history", "sync_errors")
     with embedded_database(spark) as warehouse:
@@ -111,7 +111,7 @@ def sync_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_until_drained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the backlog in runs of a quarter of it, and list which run requested each contact."""
+    """Work off the backlog a quarter at a time, and list which run requested each contact."""
     work = Workspace(spark, data_dir)
     sync, contacts = work.installation(), work["contacts"]
     cap = max(1, math.ceil(sync.due(contacts).count() / 4))
@@ -136,16 +136,16 @@ def sync_consecutive_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redrive_failed_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retry the contacts that only transient errors exclude, and show what became of each failed id."""
+    """Retry the contacts that only transient errors exclude; show what became of each failed id."""
     work = Workspace(spark, data_dir)
     sync = work.installation()
     retried = sync.redrive(RUN_ID, RUN_DATE).outcomes.select(
         F.col("requested_id").alias("vanid"),
         F.when(is_synced(), "recovered").otherwise("failed_again").alias("action"),
     )
-    failed_before = work["sync_errors"].select("vanid").dropna().distinct()
     return (
-        failed_before.join(retried, "vanid", "left")
+        distinct_ids(work["sync_errors"])
+        .join(retried, "vanid", "left")
         .join(_rows_per_id(sync).drop("last_sync"), "vanid", "left")
         .fillna({"action": "not_retried", "error_rows": 0, "history_rows": 0})
         .select("vanid", "action", "error_rows", "history_rows")

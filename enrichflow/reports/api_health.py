@@ -16,9 +16,10 @@ PERCENTILE_ACCURACY = 2_000
 def daily_outcomes(responses: DataFrame) -> DataFrame:
     """Each day's distinct responses by outcome, and the number of contacts that they were for."""
     fetch_date = F.to_date("fetched_at").alias("fetch_date")
-    calls = response_outcomes(responses).select("response_id", fetch_date, "requested_id", "outcome")
     return (
-        calls.distinct()
+        response_outcomes(responses)
+        .select("response_id", fetch_date, "requested_id", "outcome")
+        .distinct()
         .groupBy("fetch_date")
         .agg(
             F.count("*").alias("responses"),

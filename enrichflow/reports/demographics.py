@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import completed_years, iso_date
 from enrichflow.functions.labels import distinct_terms
+from enrichflow.functions.nulls import filled
 from enrichflow.operators.history import active_is, attributes_of, dated_rows
 from enrichflow.operators.ranking import first_rows, greatest_row
 
@@ -84,7 +85,7 @@ def monthly_membership(history: DataFrame, first_month: date, last_month: date)
         month_ends.select("month_start", joined.alias("gained"), left.alias("lost"))
         .where(~F.col("gained").eqNullSafe(F.col("lost")))
         .unpivot("month_start", ["gained", "lost"], "move", "hub")
-        .dropna(subset="hub")
+        .where(filled("hub"))
         .groupBy("month_start", "hub")
         .agg(*(F.count_if(F.col("move") == move).alias(move) for move in ("gained", "lost")))
     )

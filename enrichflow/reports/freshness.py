@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import midnight
+from enrichflow.functions.nulls import filled
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
 from enrichflow.operators.changes import exclude_failed, is_due, last_modified
 from enrichflow.operators.history import dated_rows, differences
@@ -14,9 +15,9 @@ from enrichflow.operators.timelines import with_nearest_days
 
 
 def enriched_contacts(contacts: DataFrame, profiles: DataFrame, errors: DataFrame) -> DataFrame:
-    """Every contact with its profile and its ``sync_state``: excluded, never_synced, stale or fresh."""
+    """Every contact with its profile and ``sync_state``: excluded, never_synced, stale or fresh."""
     exported = (
-        contacts.dropna(subset="vanid")
+        contacts.where(filled("vanid"))
         .groupBy("vanid")
         .agg(F.min("datecreated").alias("created"), F.max("datemodified").alias("last_modified"))
     )
@@ -37,8 +38,12 @@ def edit_sync_lag(contacts: DataFrame, history: DataFrame) -> DataFrame:
     edited_on = F.to_date("datemodified")
     # A sync stands for 00:00 of its date, so only one of a later day is sure to have seen the edit.
     after_midnight = F.col("datemodified") > midnight(edited_on)
-    edits = contacts.select("vanid", "datemodified").dropna().distinct()
-    edits = edits.withColumn("day", F.date_add(edited_on, after_midnight.cast("int")))
+    edits = (
+        contacts.where(filled("vanid", "datemodified"))
+        .select("vanid", "datemodified")
+        .distinct()
+        .withColumn("day", F.date_add(edited_on, after_midnight.cast("int")))
+    )
     return with_nearest_days(edits, dated_rows(history)).select(
         "vanid",
         "datemodified",
@@ -56,7 +61,9 @@ def daily_backlog(
     A contact's state can change only on the day after an edit or a sync. Those changes are added
     up per day, so contacts are not multiplied by days.
     """
-    edits = contacts.select("vanid", "datemodified", F.to_date("datemodified").alias("day")).dropna()
+    edits = contacts.where(filled("vanid", "datemodified")).select(
+        "vanid", "datemodified", F.to_date("datemodified").alias("day")
+    )
     syncs = dated_rows(history).select("vanid", "day", F.col("day").alias("synced_on"))
     known_from = F.greatest(F.date_add("day", 1), F.lit(first)).alias("backlog_date")
     days = (

@@ -67,7 +67,8 @@ def option_catalog(documents: DataFrame) -> DataFrame:
             F.sum(F.when(is_chosen, F.col("documents")).otherwise(0)).alias("chosen"),
         )
     )
-    return catalog.withColumn("names", F.count("*").over(Window.partitionBy("field_id", "option_id")))
+    same_id = Window.partitionBy("field_id", "option_id")
+    return catalog.withColumn("names", F.count("*").over(same_id))
 
 
 def text_column_profile(table: DataFrame) -> DataFrame:

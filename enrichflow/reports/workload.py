@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import sync_date
+from enrichflow.functions.nulls import filled
 from enrichflow.operators.ranking import first_rows
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
@@ -33,7 +34,7 @@ def rolling_contact_counts(contacts: DataFrame, spans: Sequence[int] = (1, 7, 30
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
         .groupBy(F.date_add("day", age).alias("edit_date"))
         .agg(F.sum(F.when(age == 0, F.col("rows"))).alias("edit_rows"), *estimates)
-        .dropna(subset="edit_rows")
+        .where(filled("edit_rows"))
     )
 
 
@@ -58,7 +59,7 @@ def rows_per_contact(contacts: DataFrame, history: DataFrame) -> DataFrame:
     ``joined_rows`` is a product of counts; the pairs themselves are never formed.
     """
     exported = (
-        contacts.dropna(subset="vanid")
+        contacts.where(filled("vanid"))
         .groupBy("vanid")
         .agg(F.count("*").alias("contact_rows"), F.max("datemodified").alias("last_modified"))
     )
@@ -77,4 +78,4 @@ def rows_per_contact(contacts: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _edits(contacts: DataFrame) -> DataFrame:
-    return contacts.where(F.col("vanid").isNotNull() & F.col("datemodified").isNotNull())
+    return contacts.where(filled("vanid", "datemodified"))

@@ -45,7 +45,8 @@ BASIC_HISTORY = record(vanid=ID, dob=TEXT, race=TEXT, active=TEXT, date_updated=
 
 ERRORS = record(vanid=ID, error=TEXT)
 
-CONTACTS = record(vanid=ID, datemodified=TIME, datecreated=TIME, channel=TEXT, loaded_at=TIME)
+# The columns of the contact export that say what changed when.
+EDITS = record(vanid=ID, datemodified=TIME)
 
 # What the API answered for a requested id.
 ANSWERS = record(vanid=ID, status=INT, payload=TEXT, error=TEXT)
@@ -55,6 +56,9 @@ RESPONSES = record(
     response_id=ID, vanid=ID, fetched_at=TIME, status=INT, elapsed_ms=INT, payload=TEXT, error=TEXT
 )
 
+# A response without its content.
+CALLS = record(response_id=ID, vanid=ID, fetched_at=TIME, status=INT)
+
 # The members of a person document that the sync reads, spelled as in the API's JSON.
 PERSON = record(
     vanId=ID,

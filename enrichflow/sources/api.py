@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from enrichflow.functions.statuses import NOT_FOUND, NOT_FOUND_MESSAGE
+from enrichflow.functions.statuses import not_found_if_unanswered
 from enrichflow.schemas import ANSWERS, ID, INT, TEXT, record
 from enrichflow.sources import clients
 from enrichflow.sources.clients import Client, Quota, RetryPolicy
@@ -44,17 +44,10 @@ class StoredApi:
         # The semi join lets a small batch filter the table in place. The hint keeps Spark from
         # broadcasting payloads, whose size it can only guess from their compressed files.
         found = answers.join(requests, "vanid", "left_semi").hint("merge")
-        missing = F.col("status").isNull()
+        answered = requests.join(found, "vanid", "left").withColumns(not_found_if_unanswered())
         repeated = F.row_number().over(Window.partitionBy("vanid").orderBy("vanid")) > 1
-        status = (
-            F.when(repeated, F.raise_error(F.format_string("Several answers for id %d", "vanid")))
-            .when(missing, NOT_FOUND)
-            .otherwise(F.col("status"))
-        )
-        error = F.when(missing, NOT_FOUND_MESSAGE).otherwise(F.col("error"))
-        return requests.join(found, "vanid", "left").select(
-            *requests.columns, status.alias("status"), "payload", error.alias("error")
-        )
+        refusal = F.raise_error(F.format_string("Several answers for id %d", "vanid"))
+        return answered.withColumn("status", F.when(repeated, refusal).otherwise(F.col("status")))
 
 
 @dataclass(frozen=True)

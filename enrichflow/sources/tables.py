@@ -88,14 +88,15 @@ class FolderTable(Table):
     """
 
     def __init__(self, location: Folder, key: str = "vanid", buckets: int | None = None) -> None:
-        """``key`` and ``buckets`` apply when the table is created; an existing one keeps its own."""
+        """``key`` and ``buckets`` apply to a new table; an existing one keeps its own."""
         self.spark = location.spark
         self.location = location
+        self._layouts = location / "_layout"
         self._key = key
         self._buckets = buckets
 
     def exists(self) -> bool:
-        return bool(self._layout_names())
+        return self._has_version(1)
 
     def create(self, schema: StructType) -> None:
         if self.exists():
@@ -186,17 +187,23 @@ class FolderTable(Table):
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def _layout_names(self) -> list[str]:
-        return [name for name in (self.location / "_layout").names() if name.endswith(".json")]
+    def _has_version(self, version: int) -> bool:
+        return (self._layouts / f"{version}.json").exists()
 
     def _layout(self) -> _Layout:
-        names = self._layout_names()
-        if not names:
+        """The newest layout. Versions have no gaps, so it is found without listing them all."""
+        newest, stride = 0, 1
+        while stride:
+            if self._has_version(newest + stride):
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
+        if not newest:
             raise FileNotFoundError(f"There is no table at {self.location}")
-        return _Layout(**(self.location / "_layout").read_note(names[-1]))
+        return _Layout(**self._layouts.read_note(f"{newest}.json"))
 
     def _publish(self, layout: _Layout) -> None:
-        (self.location / "_layout").write_note(f"{layout.version:010d}.json", asdict(layout))
+        self._layouts.write_note(f"{layout.version}.json", asdict(layout))
 
 
 def _buckets_fit_tasks(files: Folder) -> bool:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from enrichflow.operators.changes import is_due, last_modified, last_synced
+from enrichflow.operators.changes import distinct_ids, is_due, last_modified, last_synced
 from enrichflow.operators.timelines import join_bursts, partial_bursts
 from enrichflow.plans.sync import Sync
 from enrichflow.schemas import ID, record
@@ -29,7 +29,7 @@ def sync_edits(edits: DataFrame, sync: Sync, run_date: date, state: Folder) -> S
     closed.table.create(record(vanid=ID))
     snapshots = [lambda: synced.append(last_synced(sync.history.read()), "start")]
     if sync.errors is not None:
-        failed = sync.errors.read().select("vanid").dropna().distinct()
+        failed = distinct_ids(sync.errors.read())
         snapshots.append(lambda: closed.table.append(failed, "start"))
     run_together(state.spark, *snapshots)
 
@@ -52,8 +52,8 @@ class EditBursts:
     each batch adds partial bursts to a table, which joins those that touch.
     """
 
-    def __init__(self, table: FolderTable, gap: timedelta = timedelta(minutes=30)) -> None:
-        self._table = MergedTable(table, partial(join_bursts, gap=gap))
+    def __init__(self, location: Folder, gap: timedelta = timedelta(minutes=30)) -> None:
+        self._table = MergedTable(FolderTable(location), partial(join_bursts, gap=gap))
         self._gap = gap
 
     def follow(self, edits: DataFrame) -> StreamJob:

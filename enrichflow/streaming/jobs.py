@@ -10,21 +10,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from enrichflow.session import task_slots
 from enrichflow.sources.folders import Folder, stage
 
-# State without a watermark only grows, so it belongs on disk and not on the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def file_stream(inbox: Folder, schema: StructType, max_bytes: int = 64 << 30) -> DataFrame:
     """The Parquet files that arrive below a folder, at most ``max_bytes`` of them per batch."""
-    reader = inbox.spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes).parquet(inbox.path)
+    reader = inbox.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
+    return reader.parquet(inbox.path, recursiveFileLookup=True)
 
 
 class Batch(NamedTuple):
@@ -46,11 +42,10 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream and what to do with each of its batches; ``write`` must be safe to repeat."""
+    """A stream, and how to write each batch's new or changed rows. That must be safe to repeat."""
 
     rows: DataFrame
     write: Callable[[Batch], None]
-    output_mode: str = "append"
 
     def start(self, checkpoint: Folder, **trigger: object) -> StreamingQuery:
         """Start or resume the job; ``trigger`` is as for ``DataStreamWriter.trigger``."""
@@ -62,10 +57,10 @@ class StreamJob:
         def write(rows: DataFrame, number: int) -> None:
             self.write(Batch(rows, number, f"stream-{stream_id}-{number}", checkpoint))
 
-        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(write)
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(write)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _defaults(self.rows.sparkSession, _STATE_ON_DISK):
+        with _state_settings(self.rows.sparkSession):
             return writer.start(checkpointLocation=(checkpoint / "progress").path)
 
     def catch_up(self, checkpoint: Folder) -> None:
@@ -74,13 +69,26 @@ class StreamJob:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has left unset, just while a query copies the session."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Change the session just while a starting query copies it.
+
+    State without a watermark only grows, so it goes to disk unless the user has chosen a store.
+    Each state partition costs a commit per batch and Spark cannot merge them, so there is one per
+    task slot. The checkpoint keeps both choices for later starts.
+    """
+    wanted = {
+        f"{_STATE_STORE}.providerClass": spark.conf.get(f"{_STATE_STORE}.providerClass", _ROCKSDB),
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(task_slots(spark)),
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichflow.functions.nulls import filled
 from enrichflow.functions.statuses import is_failure
 from enrichflow.operators.timelines import match_next_event
 from enrichflow.schemas import ID, INT, TIME, record
@@ -36,10 +37,10 @@ class FetchMatches:
         self._edits.table.create(record(vanid=ID, time=TIME, day_no=INT, matched=TIME))
         self._fetches.table.create(record(vanid=ID, time=TIME, day_no=INT))
         fetches = responses.where(~is_failure(F.col("status")))
-        events = edits.select("vanid", "datemodified", F.lit(False)).union(
-            fetches.select("vanid", "fetched_at", F.lit(True))
-        )
-        return StreamJob(events.toDF("vanid", "time", "is_fetch").dropna(), self._write)
+        edited = edits.select("vanid", "datemodified", F.lit(False))
+        fetched = fetches.select("vanid", "fetched_at", F.lit(True))
+        events = edited.union(fetched).toDF("vanid", "time", "is_fetch")
+        return StreamJob(events.where(filled("vanid", "time")), self._write)
 
     def read(self) -> DataFrame:
         """Every distinct edit so far, with its ``first_fetch`` and whether it was ``missed``."""
@@ -57,7 +58,8 @@ class FetchMatches:
             F.collect_set(F.when(~is_fetch, day)).alias("edited"),
             F.collect_set(F.when(is_fetch, day)).alias("fetched"),
         )
-        new_edits, new_fetches = (new.where(kind).drop("is_fetch") for kind in (~is_fetch, is_fetch))
+        new_edits = new.where(~is_fetch).drop("is_fetch")
+        new_fetches = new.where(is_fetch).drop("is_fetch")
 
         reach = range(math.ceil(self._within / timedelta(days=1)) + 1)
         before_fetches = (fetched - offset for fetched in days["fetched"] for offset in reach)
@@ -65,7 +67,8 @@ class FetchMatches:
         old_edits = on_days(self._edits.table.read(), before_fetches).drop("matched")
         old_fetches = on_days(self._fetches.table.read(), after_edits)
 
-        edits = new_edits.withColumn("is_new", F.lit(True)).unionByName(old_edits, True)
+        edits = new_edits.withColumn("is_new", F.lit(True))
+        edits = edits.unionByName(old_edits, allowMissingColumns=True)
         matches = match_next_event(edits, new_fetches.unionByName(old_fetches), self._within)
         changes = matches.where(F.col("is_new") | F.col("matched").isNotNull()).drop("is_new")
         run_together(

@@ -1,13 +1,17 @@
 """Jobs on the stream of raw API responses, which may arrive late, out of order and repeatedly."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.functions.statuses import NOT_FOUND, THROTTLED, is_failure
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
 from enrichflow.operators.outcomes import error_rows, is_synced
+from enrichflow.operators.ranking import greatest_row
 from enrichflow.operators.responses import CALL_ORDER, latest_calls, response_outcomes
 from enrichflow.session import run_together
+from enrichflow.sources.folders import Folder
 from enrichflow.sources.tables import FolderTable, Table
 from enrichflow.streaming.days import day_number, on_days
 from enrichflow.streaming.jobs import Batch, StreamJob
@@ -63,27 +67,35 @@ def first_deliveries(responses: DataFrame) -> DataFrame:
     return few_copies.dropDuplicates(["response_id"])
 
 
-def watch_error_rates(
-    responses: DataFrame, rates: FolderTable, length: str = "24 hours", slide: str = "6 hours"
-) -> StreamJob:
-    """Keep a table of responses, failures and throttled calls in sliding windows.
+class ErrorRates:
+    """Responses, failures and throttled calls in sliding windows.
 
-    A late response may change any window. There are only a few per day, so all stay open and each
-    batch replaces the whole table.
+    A late response may change any window. There are only a few per day, so all stay in the state.
     """
-    status = F.col("status")
-    windows = (
-        first_deliveries(responses.select("response_id", "fetched_at", "status"))
-        .groupBy(F.window("fetched_at", length, slide)["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(is_failure(status)).alias("failures"),
-            F.count_if(status == THROTTLED).alias("throttled"),
+
+    def __init__(self, location: Folder, length: str = "24 hours", slide: str = "6 hours") -> None:
+        # A window's counts only grow, so its row with the most responses is its latest.
+        latest = partial(greatest_row, keys=["window_start"], by=["responses"])
+        self._table = MergedTable(FolderTable(location, key="window_start", buckets=1), latest)
+        self._window = F.window("fetched_at", length, slide)
+
+    def follow(self, responses: DataFrame) -> StreamJob:
+        """The job that merges the windows that each batch has changed into the table."""
+        status = F.col("status")
+        windows = (
+            first_deliveries(responses.select("response_id", "fetched_at", "status"))
+            .groupBy(self._window["start"].alias("window_start"))
+            .agg(
+                F.count("*").alias("responses"),
+                F.count_if(is_failure(status)).alias("failures"),
+                F.count_if(status == THROTTLED).alias("throttled"),
+            )
         )
-        .withColumn("failure_rate", F.col("failures") / F.col("responses"))
-    )
-    rates.create(windows.schema)
-    return StreamJob(windows, lambda batch: rates.rewrite(batch.rows), "complete")
+        return self._table.follow(windows, lambda changed: changed)
+
+    def read(self) -> DataFrame:
+        """Every window that has a response so far, with its ``failure_rate``."""
+        return self._table.read().withColumn("failure_rate", F.col("failures") / F.col("responses"))
 
 
 class LiveProfiles:
@@ -92,8 +104,8 @@ class LiveProfiles:
     A deletion stays in the table as a marker, so that an older document cannot revive the profile.
     """
 
-    def __init__(self, table: FolderTable, mapping: ProfileMapping = STANDARD_MAPPING) -> None:
-        self._table = MergedTable(table, lambda rows: latest_calls(rows, "vanid"))
+    def __init__(self, location: Folder, mapping: ProfileMapping = STANDARD_MAPPING) -> None:
+        self._table = MergedTable(FolderTable(location), lambda rows: latest_calls(rows, "vanid"))
         self._mapping = mapping
 
     def follow(self, responses: DataFrame) -> StreamJob:

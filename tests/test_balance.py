@@ -30,7 +30,8 @@ def skewed(spark, monkeypatch):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(skewed, how):
     rows, lookup = skewed
-    assert bag(balance.salted_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
+    salted = balance.salted_join(rows, lookup, ["key"], how)
+    assert bag(salted) == bag(rows.join(lookup, "key", how))
 
 
 def test_keys_beyond_the_hot_list_are_still_joined(skewed, monkeypatch):

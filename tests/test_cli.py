@@ -21,13 +21,14 @@ def command(spark, capsys):
 
 
 def test_an_installation_is_loaded_and_maintained(command, small_tables, folder, tmp_path):
-    (tmp_path / "mapping.json").write_text('{"race_rules": []}')
+    mapping = tmp_path / "mapping.json"
+    mapping.write_text('{"race_rules": []}')
     history, answers = folder / "history", f"{small_tables}/person_api.parquet"
     tables = {"history": history, "errors": folder / "errors", "answers": answers}
     installation = {**tables, "runs": folder / "runs", "run_date": "2021-07-01"}
     contacts = f"{small_tables}/contacts.parquet"
 
-    runs = command("sync", contacts=contacts, cap=50, mapping=folder / "mapping.json", **installation)
+    runs = command("sync", contacts=contacts, cap=50, mapping=mapping, **installation)
     assert runs[0]["run_id"] == "sync-2021-07-01"
     assert runs[0]["synced"] + runs[0]["http_errors"] + runs[0]["invalid"] == 50
     runs += command("drain", contacts=contacts, **installation)

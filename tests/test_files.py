@@ -38,7 +38,8 @@ def test_json_lines_read_back_exactly(spark, folder):
 
 
 def test_other_tools_can_read_the_csv(spark, folder):
-    files.write_csv(spark.createDataFrame([(1, 'a,"b"\n\\', None, "é")], SCHEMA).coalesce(1), folder)
+    rows = spark.createDataFrame([(1, 'a,"b"\n\\', None, "é")], SCHEMA)
+    files.write_csv(rows.coalesce(1), folder)
     (path,) = Path(folder.path).glob("*.csv")
     with path.open(newline="", encoding="utf-8") as file:
         assert list(csv.reader(file)) == [SCHEMA.names, ["1", 'a,"b"\n\\', "", "é"]]

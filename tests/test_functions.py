@@ -148,4 +148,5 @@ def test_voter_file_mode_drops_its_missing_sections(spark, db_code, expected):
 
 def test_messages_are_cut_by_characters_and_give_their_status(spark):
     check(spark, statuses.truncate_error, {"🌱" * 1200: "🌱" * 999, None: None})
-    check(spark, statuses.message_status, {"503 x": 503, "5030 x": 0, "503": 0, "\n503 ": 0, None: 0})
+    without_status = dict.fromkeys(["5030 x", "503", "\n503 ", None], 0)
+    check(spark, statuses.message_status, {"503 x": 503, **without_status})

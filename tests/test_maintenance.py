@@ -75,14 +75,16 @@ def test_purge_leaves_no_trace_in_any_file(spark, table):
 
     assert maintenance.purge_deleted(history, errors, answers, "first") == (2, 3)
     files = Path(history.location.path).rglob("*.parquet")
-    assert {vanid for file in files for vanid in pq.read_table(file)["vanid"].to_pylist()} == {4, None}
+    stored = {vanid for file in files for vanid in pq.read_table(file)["vanid"].to_pylist()}
+    assert stored == {4, None}
     assert maintenance.purge_deleted(history, errors, answers, "second") == (0, 0)
     assert bag(errors.read().select("vanid")) == bag([(1,), (2,), (3,), (None,)])
 
 
 def test_upsert_prefers_the_own_request_and_can_be_repeated(spark, folder, table):
-    documents = {1: person(5, "merged"), 5: person(5, "own"), 2: person(6, "low"), 3: person(6, "high")}
-    answers = spark.createDataFrame([(i, 200, doc, None) for i, doc in documents.items()], ANSWERS)
+    answered = {1: (5, "merged"), 5: (5, "own"), 2: (6, "low"), 3: (6, "high")}
+    rows = [(vanid, 200, person(*document), None) for vanid, document in answered.items()]
+    answers = spark.createDataFrame(rows, ANSWERS)
     run = Run(folder / "runs", "run", date(2021, 7, 1), lambda: answers, StoredApi(answers))
     profiles = table("profiles", [history_row(vanid, "01/01/2021", dob="old") for vanid in (5, 7)])
 

@@ -29,7 +29,8 @@ def test_json_overrides_only_what_it_names():
 
 
 def test_rule_table_is_ordered_and_skips_unusable_rules(spark):
-    rows = [(2, "race", "b", ""), (1, "race", "a", "b"), (3, "race", "", "x"), (4, "race", "c", None)]
+    rules = {2: ("b", ""), 1: ("a", "b"), 3: ("", "x"), 4: ("c", None)}
+    rows = [(number, "race", *texts) for number, texts in rules.items()]
     chosen = STANDARD_MAPPING.with_rule_table(spark.createDataFrame(rows, RULES))
     assert (chosen.race_rules, chosen.gender_rules) == ((("a", "b"), ("b", "")), ())
 

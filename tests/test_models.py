@@ -13,6 +13,7 @@ from enrichflow.models.lapse import predict_lapse
 from enrichflow.models.next_change import predict_next_change
 from enrichflow.queries import planning
 from enrichflow.queries.shared_sql import DAILY_ROWS
+from enrichflow.schemas import EDITS
 from enrichflow.sources.dataset import Dataset
 from tests.support import at, bag, run_sql
 
@@ -69,7 +70,7 @@ def test_change_scores_ignore_later_edits(spark, small_tables):
 
 
 def test_without_training_examples_every_score_is_one_half(spark):
-    contacts = spark.createDataFrame([(1, at("2021-03-30"))], "vanid long, datemodified timestamp_ntz")
+    contacts = spark.createDataFrame([(1, at("2021-03-30"))], EDITS)
     assert bag(predict_next_change(contacts, date(2021, 4, 1))) == bag([(1, False, 0.5)])
 
 
@@ -112,7 +113,8 @@ def test_templates_learn_variable_words_and_keep_rare_messages(spark):
     # The messages are made up for the test.
     hosts = [f"host-{a}{b}" for a in "abcde" for b in "abcde"]
     texts = [f"502 gateway {host} timed out after {n} ms" for n, host in enumerate(hosts)]
-    texts += ['400 bad input\n  "some words"', '400 bad input\n  "words that were cut', "odd one", None]
+    texts += ['400 bad input\n  "some words"', '400 bad input\n  "words that were cut']
+    texts += ["odd one", None]
     templates = learn_templates(spark.createDataFrame([(text,) for text in texts], "error string"))
     assert bag(templates.drop("example")) == bag(
         [

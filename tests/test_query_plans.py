@@ -66,7 +66,8 @@ def test_bucketed_tables_are_joined_without_a_shuffle(spark, small_tables):
 
 
 def test_sample_is_cut_down_in_every_task_before_the_shuffle(spark, small_tables):
-    assert "row_number(), 20, Partial" in physical_plan(demographics.audit_sample(spark, small_tables))
+    plan = physical_plan(demographics.audit_sample(spark, small_tables))
+    assert "row_number(), 20, Partial" in plan
 
 
 @pytest.mark.parametrize(

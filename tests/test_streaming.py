@@ -8,14 +8,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from enrichflow.plans.sync import Sync
-from enrichflow.schemas import ANSWERS, ID, RESPONSES, TIME, record
+from enrichflow.schemas import ANSWERS, EDITS, RESPONSES
 from enrichflow.sources.api import StoredApi
 from enrichflow.sources.tables import FolderTable
 from enrichflow.streaming.edits import EditBursts, sync_edits
 from enrichflow.streaming.jobs import file_stream
 from enrichflow.streaming.matching import FetchMatches
 from enrichflow.streaming.merging import MergedTable
-from enrichflow.streaming.responses import LiveProfiles, load_responses, watch_error_rates
+from enrichflow.streaming.responses import ErrorRates, LiveProfiles, load_responses
 from tests.support import at, bag, person
 
 
@@ -31,7 +31,7 @@ class Inbox:
 
 @pytest.fixture
 def edits(folder):
-    return Inbox(folder / "edits", record(vanid=ID, datemodified=TIME))
+    return Inbox(folder / "edits", EDITS)
 
 
 @pytest.fixture
@@ -63,8 +63,8 @@ def test_responses_load_once_however_late_their_repeats(folder, responses, proce
     history, errors = FolderTable(folder / "history"), FolderTable(folder / "errors")
     job = load_responses(responses.stream, history, errors)
     early = [response(1, "2020-01-01"), response(2, "2020-01-01", 500)]
-    for delivery in ([*early, *early, response(3, "2021-06-01")], [*early, response(4, "2019-01-01")]):
-        responses.receive(*delivery)
+    for other in (response(3, "2021-06-01"), response(4, "2019-01-01")):
+        responses.receive(*early, *early, other)
         process(job)
     job.catch_up(folder / "replacement-for-a-lost-checkpoint")
     assert bag(history.read().select("response_id")) == bag([(1,), (3,), (4,)])
@@ -72,7 +72,7 @@ def test_responses_load_once_however_late_their_repeats(folder, responses, proce
 
 
 def test_late_document_neither_overwrites_nor_revives_a_profile(folder, responses, process):
-    profiles = LiveProfiles(FolderTable(folder / "profiles"))
+    profiles = LiveProfiles(folder / "profiles")
     job = profiles.follow(responses.stream)
     responses.receive(response(5, "2021-02-01", 404), response(6, "2021-02-01", vanid=2, hub="new"))
     process(job)
@@ -83,8 +83,8 @@ def test_late_document_neither_overwrites_nor_revives_a_profile(folder, response
 
 
 def test_late_response_counts_once_in_its_four_windows(folder, responses, process):
-    rates = FolderTable(folder / "rates", key="window_start", buckets=1)
-    job = watch_error_rates(responses.stream, rates)
+    rates = ErrorRates(folder / "rates")
+    job = rates.follow(responses.stream)
     responses.receive(response(1, "2021-01-02 00:00"), response(2, "2021-06-01"))
     process(job)
     responses.receive(response(1, "2021-01-02 00:00"), *[response(3, "2021-01-02 05:59", 429)] * 2)
@@ -95,7 +95,7 @@ def test_late_response_counts_once_in_its_four_windows(folder, responses, proces
 
 
 def test_late_edit_joins_two_bursts(folder, edits, process):
-    bursts = EditBursts(FolderTable(folder / "bursts"))
+    bursts = EditBursts(folder / "bursts")
     job = bursts.follow(edits.stream)
     edits.receive((1, at("2021-01-01 10:00")), (1, at("2021-01-01 11:00")), (1, at("2030-01-01")))
     process(job)
@@ -126,7 +126,7 @@ def test_edits_and_fetches_meet_whichever_arrives_first(folder, edits, responses
     )
 
 
-def test_streamed_sync_requests_each_id_once_and_ignores_its_own_rows(spark, folder, edits, process):
+def test_streamed_sync_asks_once_per_id_and_ignores_its_own_rows(spark, folder, edits, process):
     answers = spark.createDataFrame([(vanid, 200, person(2), None) for vanid in (1, 2)], ANSWERS)
     history, errors = FolderTable(folder / "history"), FolderTable(folder / "errors")
     sync = Sync(history, errors, StoredApi(answers), folder / "runs")

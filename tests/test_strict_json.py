@@ -85,8 +85,9 @@ def random_json(chance, data_type):
     for field in chance.choices(data_type.fields, k=chance.randint(0, len(data_type) + 1)):
         odd_names = [escaped(field.name), field.name.upper(), "~t", '1\\"2', ""]
         name = chance.choice([field.name] * 9 + odd_names)
-        members.append(f'"{name}"{chance.choice([":", " : "])}{random_json(chance, field.dataType)}')
-    return f"{{{chance.choice([',', ',\n\t']).join(members)}}}"
+        colon = chance.choice([":", " : "])
+        members.append(f'"{name}"{colon}{random_json(chance, field.dataType)}')
+    return "{" + chance.choice([",", ",\n\t"]).join(members) + "}"
 
 
 def random_texts(count=4000):
@@ -118,6 +119,14 @@ def test_cases_that_from_json_alone_gets_wrong(spark):
     assert dict(zip(cases, parsed)) == cases
 
 
+def test_very_long_text_is_read_whole_on_the_second_reading_too(spark):
+    name = '{"quoted" \\ 1.50 🌱\n' * 100_000
+    text = json.dumps({"id": 1, "name": name})
+    schema = record(id=ID, name=TEXT)
+    parsed = evaluate(spark, lambda value: parse_object(value, schema), [text, text[:-9]])
+    assert parsed == [(1, name), None]
+
+
 def test_random_documents_parse_as_in_python(spark):
     texts = list(random_texts())
     parsed = evaluate(spark, lambda text: parse_object(text, PERSON), texts)

@@ -126,11 +126,12 @@ def test_redrive_readmits_only_recovered_contacts(spark, sync, calls):
 def test_lookups_fetch_each_contact_once_and_land_in_two_outputs(spark, folder, sync, calls):
     named = [("1", None), ("01", "vanid"), ("A", "dwid"), ("B", "dwid"), ("3", None), ("1.0", None)]
     lookups = spark.createDataFrame(
-        [(n, *lookup) for n, lookup in enumerate(named)], "request_id long, id string, id_type string"
+        [(number, *lookup) for number, lookup in enumerate(named)],
+        "request_id bigint, id string, id_type string",
     )
+    owners = [(1, "A"), (1, "A"), (None, "A"), (1, "B"), (2, "B")]
     external_ids = spark.createDataFrame(
-        [(1, "dwid", "A"), (1, "dwid", "A"), (None, "dwid", "A"), (1, "dwid", "B"), (2, "dwid", "B")],
-        "vanid bigint, id_type string, external_id string",
+        [(*owner, "dwid") for owner in owners], "vanid bigint, external_id string, id_type string"
     )
     enrich_lookups(lookups, external_ids, sync.api, folder, "run", DAY)
 
@@ -163,7 +164,8 @@ def test_file_sync_writes_one_folder_and_quarantines_bad_records(folder, deliver
     sync_files(delivery, folder / "out", "run", DAY)
     assert bag(read_csv(folder / "out/run/results", HISTORY)) == bag(RESULTS[:1])
     assert bag(read_csv(folder / "out/run/failures", ERRORS)) == bag([(5, "404 Not Found")])
-    quarantine = read_csv(folder / "out/run/quarantine", record(input=TEXT, defect=TEXT, record=TEXT))
+    columns = record(input=TEXT, defect=TEXT, record=TEXT)
+    quarantine = read_csv(folder / "out/run/quarantine", columns)
     assert bag(quarantine.drop("record")) == bag(
         [("contacts", "no_vanid"), ("contacts", "unparseable"), ("answers", "unparseable")]
     )

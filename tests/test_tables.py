@@ -52,8 +52,9 @@ def test_repeated_load_and_repeated_create_change_nothing(spark, table):
 
 
 def test_changed_type_is_refused_before_anything_is_written(spark, table):
-    with pytest.raises(SchemaConflict, match="race is string, not int"):
-        table.append(spark.createDataFrame([(2, 3, "h")], "vanid long, race int, hub string"), "bad")
+    batch = spark.createDataFrame([(2, 3, "h")], "vanid bigint, race bigint, hub string")
+    with pytest.raises(SchemaConflict, match="race is string, not bigint"):
+        table.append(batch, "bad")
     assert bag(table.read()) == bag(OLD_ROWS)
 
 
@@ -63,6 +64,15 @@ def test_load_id_must_be_a_plain_name(spark, folder, load_id):
         FolderTable(folder).append(spark.createDataFrame(OLD_ROWS, NARROW), load_id)
 
 
+def test_warehouse_table_with_narrow_columns_is_altered_to_fit(spark, database):
+    database.execute('CREATE TABLE history ("vanid" INTEGER, "race" VARCHAR(3), "dob" VARCHAR(10))')
+    rows = [(1, "a long answer 🌱", None, "North"), (2, "", "1999", None)]
+    table = DatabaseTable(database, "history")
+    table.append(spark.createDataFrame(rows, f"{NARROW}, dob string, hub string"), "first")
+    assert bag(table.read()) == bag(rows)
+    assert database.text_widths("history") == {"race": 18, "dob": 10}
+
+
 def test_rows_repeated_by_a_retried_task_never_reach_the_warehouse(spark, database, monkeypatch):
     write, repeats = Database.write, [2]
 

@@ -12,8 +12,8 @@ CONTACTS = [1, 1, 1, 2, 3, 4]
 
 def random_days(seed, count):
     chance = random.Random(seed)
-    first = date(2021, 1, 1)
-    return [(chance.choice(CONTACTS), first + timedelta(chance.randrange(60))) for _ in range(count)]
+    days = (date(2021, 1, 1) + timedelta(chance.randrange(60)) for _ in range(count))
+    return [(chance.choice(CONTACTS), day) for day in days]
 
 
 def random_times(seed, count):
@@ -30,10 +30,11 @@ def test_latest_value_is_the_last_one_on_or_before_the_day(spark, monkeypatch):
     monkeypatch.setattr(balance, "ROWS_PER_SALT", 2)
     rows = [*random_days(1, 300), (None, date(2021, 2, 1)), (1, None)]
     values = [(vanid, day, str(day)) for vanid, day in set(random_days(2, 30))]
-    expected = [
-        (vanid, day, max((v for i, d, v in values if i == vanid and day and d <= day), default=None))
-        for vanid, day in rows
-    ]
+
+    def latest(vanid, day):
+        return max((v for i, d, v in values if i == vanid and day and d <= day), default=None)
+
+    expected = [(*row, latest(*row)) for row in rows]
     found = timelines.with_latest_value(
         spark.createDataFrame(rows, "vanid bigint, day date"),
         spark.createDataFrame(values, "vanid bigint, day date, value string"),
@@ -62,7 +63,8 @@ def test_next_event_includes_both_ends_of_its_range(spark):
         (vanid, t, min((e for i, e in events if i == vanid and t <= e <= t + within), default=None))
         for vanid, t in starts
     ]
-    tables = (spark.createDataFrame(t, "vanid bigint, time timestamp_ntz") for t in (starts, events))
+    schema = "vanid bigint, time timestamp_ntz"
+    tables = (spark.createDataFrame(times, schema) for times in (starts, events))
     assert bag(timelines.match_next_event(*tables, within)) == bag(expected)
 
 
