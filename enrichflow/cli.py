@@ -18,14 +18,19 @@ from enrichflow.plans.file_sync import Delivery, sync_files
 from enrichflow.plans.run import Run
 from enrichflow.plans.sync import Sync
 from enrichflow.queries.catalog import all_queries
+from enrichflow.schemas import EDITS, RESPONSES
 from enrichflow.session import build_session
 from enrichflow.sources.api import Api, ClientApi, StoredApi
 from enrichflow.sources.clients import HttpClient, RetryPolicy
 from enrichflow.sources.database import Database, DatabaseTable
-from enrichflow.sources.folders import Folder
+from enrichflow.sources.folders import Folder, checked_name
 from enrichflow.sources.tables import CatalogTable, FolderTable, Table
+from enrichflow.streaming.edits import sync_edits
+from enrichflow.streaming.jobs import StreamJob, file_stream
+from enrichflow.streaming.responses import load_responses
 
 Arguments = argparse.Namespace
+Parser = argparse.ArgumentParser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,6 +64,27 @@ def _redrive(spark: SparkSession, args: Arguments) -> None:
     _report(_installation(spark, args).redrive(_run_id(args), args.run_date))
 
 
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Sync each contact once for the run date, as its edits arrive in the --contacts folder."""
+    sync = _installation(spark, args)
+    state = sync.runs / checked_name(_run_id(args))
+    edits = file_stream(Folder(spark, args.contacts), EDITS)
+    _keep_running(sync_edits(edits, sync, args.run_date, state), state / "checkpoint", args)
+
+
+def _load_stream(spark: SparkSession, args: Arguments) -> None:
+    """Load the responses that arrive in a folder into a history and an error table."""
+    responses = file_stream(Folder(spark, args.responses), RESPONSES)
+    job = load_responses(responses, *_folder_tables(spark, args.history, args.errors), args.mapping)
+    _keep_running(job, Folder(spark, args.checkpoint), args)
+
+
+def _append(spark: SparkSession, args: Arguments) -> None:
+    """Append Parquet rows to a table, for instance to bring in an existing history."""
+    table = FolderTable(Folder(spark, args.table), buckets=args.buckets)
+    table.append(spark.read.parquet(args.rows), args.load_id)
+
+
 def _sync_files(spark: SparkSession, args: Arguments) -> None:
     """Sync from folders of CSV and JSON lines to one output folder per run."""
     inputs = (args.contacts, args.history, args.errors, args.answers)
@@ -69,8 +95,7 @@ def _sync_files(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Drop the history rows that brought nothing new."""
-    history, quarantine = _folder_tables(spark, args.history, args.quarantine)
-    maintenance.compact_history(history, quarantine, _run_id(args))
+    maintenance.compact_history(*_folder_tables(spark, args.history, args.quarantine))
 
 
 def _relabel(spark: SparkSession, args: Arguments) -> None:
@@ -89,7 +114,7 @@ def _purge(spark: SparkSession, args: Arguments) -> None:
     """Erase the contacts that the CRM has deleted."""
     history, errors = _folder_tables(spark, args.history, args.errors)
     answers = spark.read.parquet(args.answers)
-    print(json.dumps(maintenance.purge_deleted(history, errors, answers, _run_id(args))._asdict()))
+    print(json.dumps(maintenance.purge_deleted(history, errors, answers)._asdict()))
 
 
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
@@ -142,6 +167,13 @@ def _api(spark: SparkSession, args: Arguments) -> Api:
     return ClientApi(connect, args.simultaneous_calls, retries, args.calls_per_second)
 
 
+def _keep_running(job: StreamJob, checkpoint: Folder, args: Arguments) -> None:
+    if args.every:
+        job.start(checkpoint, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(checkpoint)
+
+
 def _run_id(args: Arguments) -> str:
     return args.run_id or f"{args.command}-{args.run_date}"
 
@@ -151,62 +183,81 @@ def _report(*runs: Run) -> None:
         print(json.dumps({"run_id": run.id, **run.counts._asdict()}))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="enrichflow", description=__doc__)
+def _parser() -> Parser:
+    parser = Parser(prog="enrichflow", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, job: Callable, *locations: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, required: str, *groups: Callable) -> Parser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         sub.set_defaults(job=job)
-        for location in locations:
-            sub.add_argument(f"--{location}", required=True)
+        for option in required.split():
+            sub.add_argument(f"--{option}", required=True)
+        for add_options in groups:
+            add_options(sub)
         return sub
 
-    syncs = [
-        command(name, job, "contacts", "history", "runs")
-        for name, job in (("sync", _sync), ("drain", _drain), ("catch-up", _catch_up))
-    ]
-    syncs[-1].add_argument("--first-date", type=date.fromisoformat, required=True)
-    for sub in syncs:
-        sub.add_argument("--errors", help="the error table; without it, failures exclude nobody")
-        sub.add_argument("--cap", type=int, default=RUN_CAP, help="contacts per run; 0 for all")
-    redrive = command("redrive", _redrive, "history", "errors", "runs")
-    for sub in (*syncs, redrive):
-        _add_installation_options(sub)
-
-    files = command("sync-files", _sync_files, "contacts", "history", "errors", "answers", "output")
-    compact = command("compact", _compact, "history", "quarantine")
-    purge = command("purge", _purge, "history", "errors", "answers")
-    relabel = command("relabel", _relabel, "history")
-
-    rebuild = command("rebuild", _rebuild, "responses", "output")
-    rebuild.add_argument("--days", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"))
-
-    backfill = command("backfill", _backfill, "history", "responses", "column")
-    backfill.add_argument("--field-id", type=int, required=True)
-    backfill.add_argument("--raw", action="store_true", help="keep the value undecoded")
-
-    query = command("query", _query, "data", "output")
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-
-    for sub in (*syncs, redrive, files, compact, purge):
-        sub.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-        sub.add_argument("--run-id", help="repeat it to resume; default: command and date")
-    for sub in (*syncs, redrive, files, relabel, rebuild):
-        sub.add_argument(
-            "--mapping",
-            type=lambda path: ProfileMapping.from_json(Path(path).read_text("utf-8")),
-            default=STANDARD_MAPPING,
-            help="a JSON file with your own fields, race_rules and gender_rules",
-        )
+    installed = (_run_options, _mapping_option, _installation_options)
+    command("sync", _sync, "contacts", *installed, _cap_option)
+    command("drain", _drain, "contacts", *installed, _cap_option)
+    sub = command("catch-up", _catch_up, "contacts", *installed, _cap_option)
+    sub.add_argument("--first-date", type=date.fromisoformat, required=True)
+    command("redrive", _redrive, "", *installed)
+    command("follow", _follow, "contacts", *installed, _trigger_option)
+
+    folders = "contacts history errors answers output"
+    command("sync-files", _sync_files, folders, _run_options, _mapping_option)
+    folders = "responses history errors checkpoint"
+    command("load-stream", _load_stream, folders, _mapping_option, _trigger_option)
+    sub = command("rebuild", _rebuild, "responses output", _mapping_option)
+    sub.add_argument("--days", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"))
+
+    command("append", _append, "rows table load-id", _buckets_option)
+    command("compact", _compact, "history quarantine")
+    command("purge", _purge, "history errors answers")
+    command("relabel", _relabel, "history", _mapping_option)
+    sub = command("backfill", _backfill, "history responses column")
+    sub.add_argument("--field-id", type=int, required=True)
+    sub.add_argument("--raw", action="store_true", help="keep the value undecoded")
+
+    sub = command("query", _query, "data output")
+    sub.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     return parser
 
 
-def _add_installation_options(sub: argparse.ArgumentParser) -> None:
-    sub.add_argument("--exports", help="a folder for CSV copies of each run's rows")
+def _run_options(sub: Parser) -> None:
+    sub.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    sub.add_argument("--run-id", help="repeat it to resume; by default the command and the date")
+
+
+def _cap_option(sub: Parser) -> None:
+    sub.add_argument("--cap", type=int, default=RUN_CAP, help="contacts per run; 0 for all")
+
+
+def _buckets_option(sub: Parser) -> None:
     sub.add_argument("--buckets", type=int, help="the bucket count of tables that are created")
 
+
+def _trigger_option(sub: Parser) -> None:
+    sub.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
+
+
+def _mapping_option(sub: Parser) -> None:
+    sub.add_argument(
+        "--mapping",
+        type=lambda path: ProfileMapping.from_json(Path(path).read_text("utf-8")),
+        default=STANDARD_MAPPING,
+        help="a JSON file with your own fields, race_rules and gender_rules",
+    )
+
+
+def _installation_options(sub: Parser) -> None:
+    sub.add_argument("--history", required=True)
+    sub.add_argument("--errors", help="the error table; without it, failures exclude nobody")
+    sub.add_argument("--runs", required=True, help="the folder in which runs keep their progress")
+    sub.add_argument("--exports", help="a folder for CSV copies of each run's rows")
+    _buckets_option(sub)
+
     store = sub.add_mutually_exclusive_group()
     store.add_argument("--catalog", action="store_true", help="tables are in Spark's catalog")
     store.add_argument(

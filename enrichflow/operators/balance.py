@@ -62,14 +62,15 @@ def salted_join(
     return left.join(hinted(right), [*on, "_salt"], how).drop("_salt")
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, key: str, splits_per_slot: float = 0.5) -> DataFrame:
     """Let the whole cluster work on a file scan whose rows are costly to process.
 
     Documents compress so well that a scan can have too few splits to keep the cluster busy. Only
-    then are its rows shuffled; a large table is read as it lies.
+    then are its rows shuffled; with more than ``splits_per_slot``, a table is read as it lies.
     """
     slots = task_slots(scan.sparkSession)
-    return scan.repartition(slots, key) if 2 * scan.rdd.getNumPartitions() <= slots else scan
+    has_enough = scan.rdd.getNumPartitions() > splits_per_slot * slots
+    return scan if has_enough else scan.repartition(slots, key)
 
 
 def spread_counted(rows: DataFrame, key: str, row_count: int) -> DataFrame:

@@ -20,7 +20,7 @@ from enrichflow.functions.labels import join_labels, replace_terms
 from enrichflow.functions.statuses import is_failure
 from enrichflow.functions.strict_json import parse_object
 from enrichflow.mapping import STANDARD_MAPPING, CustomField, LabelRules, ProfileMapping
-from enrichflow.schemas import PERSON
+from enrichflow.schemas import DOCUMENTS, PERSON
 
 
 def parse_answers(answers: DataFrame) -> DataFrame:
@@ -33,14 +33,14 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     verdict = (
         F.when(is_failure(F.col("status")), F.lit(None))
         .when(parsed.isNull(), "malformed")
-        .when(parsed["vanId"].isNull(), "no_id")
+        .when(parsed["vanid"].isNull(), "no_id")
         .otherwise("valid")
     )
     payload = computed_once(_parsed_payload(answers.sparkSession.sparkContext))
     return answers.select("*", payload.alias("_parsed")).select(
         *answers.columns,
         verdict.alias("verdict"),
-        F.when(parsed["vanId"].isNotNull(), parsed).alias("document"),
+        F.when(parsed["vanid"].isNotNull(), parsed).alias("document"),
     )
 
 
@@ -116,7 +116,8 @@ def option_count() -> Column:
 # JVM that they were built in, hence the context in the cache key.
 @lru_cache(maxsize=4)
 def _parsed_payload(context: SparkContext) -> Column:
-    return F.when(~is_failure(F.col("status")), parse_object(F.col("payload"), PERSON))
+    document = parse_object(F.col("payload"), PERSON).cast(DOCUMENTS)
+    return F.when(~is_failure(F.col("status")), document)
 
 
 @lru_cache(maxsize=16)

@@ -22,7 +22,7 @@ PLACEHOLDER_ID = "0"
 
 def merge_pointers(answers: DataFrame) -> DataFrame:
     """The requested ids that the API answers under another id, which each ``points_to``."""
-    answered = parse_answers(answers).select("vanid", F.col("document.vanId").alias("points_to"))
+    answered = parse_answers(answers).select("vanid", F.col("document.vanid").alias("points_to"))
     return answered.where(F.col("points_to") != F.col("vanid"))
 
 
@@ -69,8 +69,8 @@ def shared_id_links(external_ids: DataFrame) -> DataFrame:
     Each holder is linked to the lowest one only, so n holders give n - 1 links and not all pairs.
     """
     key = ["id_type", "external_id"]
-    held = external_ids.select("vanid", *key).where(filled("vanid", *key))
-    held = held.where((F.trim("external_id") != "") & (F.col("external_id") != PLACEHOLDER_ID))
+    meaningful = (F.trim("external_id") != "") & (F.col("external_id") != PLACEHOLDER_ID)
+    held = external_ids.where(filled("vanid", *key) & meaningful).select("vanid", *key).distinct()
     shared = (
         held.groupBy(*key)
         .agg(F.min("vanid").alias("a"), F.max("vanid").alias("highest"))

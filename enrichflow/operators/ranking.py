@@ -13,8 +13,8 @@ def first_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``name``.
 
-    Spark applies such a limit in every task before the shuffle, so a hot group sends at most
-    ``count`` rows per task.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a hot group sends at
+    most ``count`` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)

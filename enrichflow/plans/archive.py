@@ -12,9 +12,15 @@ from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
 from enrichflow.operators.documents import parse_answers
 from enrichflow.operators.outcomes import error_rows, is_synced
 from enrichflow.operators.responses import latest_calls, response_outcomes
-from enrichflow.schemas import DOCUMENTS
 from enrichflow.session import run_together, task_slots
-from enrichflow.sources.folders import Folder, stage, stage_in_scratch, stage_once, stage_routed
+from enrichflow.sources.folders import (
+    Folder,
+    checked_name,
+    stage,
+    stage_in_scratch,
+    stage_once,
+    stage_routed,
+)
 from enrichflow.sources.tables import Table
 
 
@@ -25,20 +31,22 @@ class ParsedArchive(NamedTuple):
     quarantine: DataFrame
 
 
-def parse_archive(responses: DataFrame, output: Folder) -> ParsedArchive:
-    """Write each successful response once to ``output/parsed``, in a folder for its verdict.
+def parse_archive(responses: DataFrame, output: Folder, load_id: str) -> ParsedArchive:
+    """Write each successful response once to ``output/<load id>``, in a folder for its verdict.
 
     ``verdict=valid`` is the table of typed documents. The other verdicts make up the quarantine,
     and only they keep the raw payload.
     """
     successes = responses.where(~is_failure(F.col("status"))).dropDuplicates(["response_id"])
     valid = F.col("verdict") == "valid"
-    origin = ("response_id", F.col("vanid").alias("requested_id"))
-    parsed = parse_answers(successes).withColumn("document", F.col("document").cast(DOCUMENTS))
-    rows = parsed.select(
-        *origin, "document.*", F.when(~valid, F.col("payload")).alias("payload"), "verdict"
+    rows = parse_answers(successes).select(
+        "response_id",
+        F.col("vanid").alias("requested_id"),
+        "document.*",
+        F.when(~valid, F.col("payload")).alias("payload"),
+        "verdict",
     )
-    written = stage_routed(rows, "verdict", output / "parsed")
+    written = stage_routed(rows, "verdict", output / checked_name(load_id))
     quarantine = written.where(~valid).select("response_id", "requested_id", "verdict", "payload")
     return ParsedArchive(written.where(valid).drop("payload", "verdict"), quarantine)
 
@@ -64,7 +72,7 @@ def split_failures(
     run_together(
         passed.spark,
         partial(dead_letters.append, failures.select("vanid", "error"), load_id),
-        partial(stage_once, passed / load_id, responses.where(~failed).distinct),
+        partial(stage_once, passed / checked_name(load_id), responses.where(~failed).distinct),
     )
     return failures
 

@@ -1,14 +1,17 @@
 """Jobs that rewrite a table. Each is atomic, and running it again changes nothing."""
 
+import hashlib
 import logging
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from enrichflow.functions.custom_fields import field_value
 from enrichflow.functions.dates import sync_date
-from enrichflow.functions.labels import replace_whole_terms
+from enrichflow.functions.labels import SEPARATOR, replace_whole_terms
 from enrichflow.functions.statuses import NOT_FOUND, NOT_FOUND_MESSAGE, truncate_error
 from enrichflow.mapping import HOUSE_RACE_TERMS, CustomField, LabelRules
 from enrichflow.operators.balance import salted_join
@@ -20,8 +23,9 @@ from enrichflow.operators.ranking import first_rows
 from enrichflow.operators.responses import CALL_ORDER, latest_calls
 from enrichflow.operators.timelines import with_latest_value
 from enrichflow.plans.run import Run
+from enrichflow.schemas import ID, TEXT, record
 from enrichflow.session import run_together
-from enrichflow.sources.tables import FolderTable, Table
+from enrichflow.sources.tables import FolderTable, Table, added_columns
 
 log = logging.getLogger(__name__)
 
@@ -33,18 +37,23 @@ class PurgeCounts(NamedTuple):
     rows: int
 
 
-def compact_history(history: FolderTable, quarantine: Table, job_id: str) -> None:
+def compact_history(history: FolderTable, quarantine: Table) -> None:
     """Drop the fetches that brought nothing new; sync dates and current profiles stay the same.
 
-    Rows without an id or a readable date go to the quarantine first, so a stop loses none.
+    Rows without an id or a readable date go to the quarantine first, so a stop loses none. That
+    load is named after the files read, so a repeat on the same files does not add them again.
     """
     rows = history.read()
-    quarantine.append(rows.where(~is_usable()), job_id)
+    files_read = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+    quarantine.append(rows.where(~is_usable()), f"compaction-{files_read}")
     history.rewrite(without_repeats(rows))
 
 
 def relabel_history(history: FolderTable, rules: LabelRules = HOUSE_RACE_TERMS) -> DataFrame:
     """Bring stored race names up to the house terms; returns the rows, flagged if ``changed``."""
+    results = {term for old, new in rules if new != old for term in new.split(SEPARATOR)}
+    if results & dict(rules).keys():
+        raise ValueError("A rule's result is replaced by a rule, so a second pass would change it")
     race = replace_whole_terms(F.col("race"), rules)
     relabelled = history.read().withColumns(
         {"race": race, "changed": ~race.eqNullSafe(F.col("race"))}
@@ -56,31 +65,35 @@ def relabel_history(history: FolderTable, rules: LabelRules = HOUSE_RACE_TERMS)
 def backfill_field(history: FolderTable, responses: DataFrame, field: CustomField) -> None:
     """Add a custom field to every history row, as the archive knew it on that row's date.
 
-    The column ``response_id`` names the archived response that each value came from.
+    The column ``response_id`` names the archived response that each value came from. A row that
+    already has a value for the field keeps it.
     """
     archived = (
         parse_answers(responses)
         .where(F.col("verdict") == "valid")
         .select(
-            F.col("document.vanId").alias("vanid"),
+            F.col("document.vanid").alias("vanid"),
             F.to_date("fetched_at").alias("day"),
             *CALL_ORDER,
-            field_value(F.col("document.customFields"), field).alias("field"),
+            field_value(F.col("document.customfields"), field).alias("field"),
         )
     )
     values = latest_calls(archived, "vanid", "day").select(
         "vanid", "day", F.struct("field", "response_id").alias("value")
     )
-    dated = history.read().withColumn("day", sync_date(F.col("date_updated")))
-    filled = with_latest_value(dated, values).withColumns(
-        {field.column: F.col("value.field"), "response_id": F.col("value.response_id")}
-    )
-    history.rewrite(filled.drop("day", "value"))
-
-
-def purge_deleted(
-    history: FolderTable, errors: Table, answers: DataFrame, job_id: str
-) -> PurgeCounts:
+    stored = history.read()
+    added = added_columns(stored.schema, record(**{field.column: TEXT}, response_id=ID))
+    widened = stored.to(StructType([*stored.schema, *added]))
+    dated = widened.withColumn("day", sync_date(F.col("date_updated")))
+    is_gap = F.col(field.column).isNull()
+    fills = {
+        field.column: F.coalesce(field.column, "value.field"),
+        "response_id": F.when(is_gap, F.col("value.response_id")).otherwise(F.col("response_id")),
+    }
+    history.rewrite(with_latest_value(dated, values).withColumns(fills).select(widened.columns))
+
+
+def purge_deleted(history: FolderTable, errors: Table, answers: DataFrame) -> PurgeCounts:
     """Erase the contacts that the API reports as deleted from all of the history's files.
 
     They enter the error table first. Otherwise a stop in between would leave them looking never
@@ -93,7 +106,7 @@ def purge_deleted(
     removed, _ = run_together(
         history.spark,
         lambda: held.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first(),
-        lambda: errors.append(exclude_failed(deleted, errors.read()), job_id),
+        lambda: errors.append(exclude_failed(deleted, errors.read()), f"purge-{uuid.uuid4().hex}"),
     )
     history.rewrite(salted_join(rows, deleted.select("vanid"), ["vanid"], "left_anti"))
     # The table keeps its previous content for readers, so a second rewrite has to replace that too.

@@ -20,7 +20,8 @@ from enrichflow.sources.clients import HttpClient, ReplayClient, RetryPolicy
 from enrichflow.sources.dataset import Dataset
 from enrichflow.sources.folders import stage
 
-API_SETTING = "spark.enrichflow.api"
+API_SETTINGS = "spark.enrichflow.api"
+REHEARSED_CALLS_PER_TASK_SECOND = 5_000
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +74,16 @@ def fetch_from_live_api(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing is called: the job is rehearsed on ``person_api``, and the column ``source`` says so.
     """
     work = Workspace(spark, data_dir)
-    url = spark.conf.get(f"{API_SETTING}.url", None)
-    tasks = int(spark.conf.get(f"{API_SETTING}.simultaneousCalls", str(task_slots(spark))))
+
+    def setting(name: str, *default: str) -> str:
+        return spark.conf.get(f"{API_SETTINGS}.{name}", *default)
+
+    url, tasks = setting("url", ""), int(setting("simultaneousCalls", str(task_slots(spark))))
     if url:
-        connect = partial(HttpClient, url, spark.conf.get(f"{API_SETTING}.credentialsVariable"))
-        rate = float(spark.conf.get(f"{API_SETTING}.callsPerSecond"))
-        api = ClientApi(connect, tasks, RetryPolicy(max_calls=3), rate)
+        connect = partial(HttpClient, url, setting("credentialsVariable"))
+        api = ClientApi(connect, tasks, RetryPolicy(max_calls=3), float(setting("callsPerSecond")))
     else:
-        rate = float(spark.conf.get(f"{API_SETTING}.callsPerSecond", "0"))
+        rate = float(setting("callsPerSecond", str(tasks * REHEARSED_CALLS_PER_TASK_SECOND)))
         api = ReplayedApi(ClientApi(ReplayClient, tasks, calls_per_second=rate), work.api())
     answers = fetch_answers(sync_requests(backlog(work)), api, work.folder, RUN_ID)
     source = F.lit("live" if url else "rehearsal").alias("source")

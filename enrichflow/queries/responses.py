@@ -17,7 +17,7 @@ from enrichflow.sources.dataset import Dataset
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive as typed documents and a quarantine, and give each response's verdict."""
     work = Workspace(spark, data_dir)
-    parsed = archive.parse_archive(_payloads(work), work.folder)
+    parsed = archive.parse_archive(_payloads(work), work.folder, RUN_ID)
     valid = parsed.documents.select(
         "response_id",
         "requested_id",

@@ -15,10 +15,11 @@ from enrichflow.sources.folders import Folder
 # The column that holds the text of a delivered record that could not be read.
 UNPARSED = "_unparsed"
 
-# CSV with line breaks inside values cannot be split, so file size decides a reader's task size.
-ROWS_PER_FILE = 1_000_000
-
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_WRITE_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # CSV with line breaks inside values cannot be split, so a file's size is a reading task's size.
+    "maxRecordsPerFile": 1_000_000,
+}
 
 # Quoting as in RFC 4180. Null is written as nothing and the empty text as "".
 _CSV_OPTIONS = {
@@ -40,9 +41,8 @@ class MissingColumns(ValueError):
 
 def write_csv(rows: DataFrame, folder: Folder) -> None:
     """Write rows as UTF-8 CSV with a header, in place of an earlier export to the same folder."""
-    _refuse_foreign_files(folder)
-    writer = rows.write.options(**_CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.option("timestampNTZFormat", _TIME_FORMAT).csv(folder.path, "overwrite", lineSep="\n")
+    writer = rows.write.options(**_CSV_OPTIONS, **_WRITE_OPTIONS)
+    writer.csv(folder.for_output(), "overwrite", lineSep="\n")
 
 
 def export_tables(tables: Mapping[str, DataFrame], folder: Folder) -> None:
@@ -53,9 +53,8 @@ def export_tables(tables: Mapping[str, DataFrame], folder: Folder) -> None:
 
 def write_json_lines(rows: DataFrame, folder: Folder) -> None:
     """Write one JSON object per row, nulls included, in place of an earlier export."""
-    _refuse_foreign_files(folder)
-    writer = rows.write.option("timestampNTZFormat", _TIME_FORMAT)
-    writer.json(folder.path, "overwrite", ignoreNullFields=False)
+    writer = rows.write.options(**_WRITE_OPTIONS)
+    writer.json(folder.for_output(), "overwrite", ignoreNullFields=False)
 
 
 def read_csv(folder: Folder, schema: StructType, **options: str) -> DataFrame:
@@ -90,9 +89,3 @@ def read_delivered_json(folder: Folder, needed: StructType) -> DataFrame:
             raise MissingColumns(folder, missing)
     declared = StructType([*needed, StructField(UNPARSED, TEXT)])
     return folder.spark.read.json(folder.path, declared, columnNameOfCorruptRecord=UNPARSED)
-
-
-def _refuse_foreign_files(folder: Folder) -> None:
-    """An export takes the place of its folder's content, so that must be an earlier export."""
-    if any(not name.startswith(("part-", "_SUCCESS", "_temporary")) for name in folder.names()):
-        raise FileExistsError(f"{folder} holds files that are not part of an export")

@@ -52,6 +52,12 @@ class Folder:
         listing = files.listStatus(path) if files.exists(path) else []
         return sorted(status.getPath().getName() for status in listing)
 
+    def for_output(self) -> str:
+        """The path, for a job's output to take its place; it must hold nothing but such output."""
+        if any(not re.match(r"part-|_SUCCESS|_temporary|\w+=", name) for name in self.names()):
+            raise FileExistsError(f"{self} holds files that no Spark job wrote")
+        return self.path
+
     def size(self) -> int:
         """The bytes in all files below this folder."""
         files, path = self._resolve()
@@ -128,7 +134,7 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
 
 def stage(rows: DataFrame, folder: Folder) -> DataFrame:
     """Compute rows once into a folder and read them from there, which also cuts their lineage."""
-    marked_writer(rows).parquet(folder.path)
+    marked_writer(rows).parquet(folder.for_output())
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -152,7 +158,8 @@ def stage_once(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
 
 
 def stage_routed(rows: DataFrame, route: str, folder: Folder) -> DataFrame:
-    """``stage`` into one subfolder per value of a column: several outputs from a single pass."""
-    writer = marked_writer(rows).option("partitionOverwriteMode", "static")
-    writer.partitionBy(route).parquet(folder.path)
+    """``stage_once`` with a subfolder per value of a column: several outputs from one pass."""
+    if not folder.is_complete():
+        writer = marked_writer(rows).option("partitionOverwriteMode", "static")
+        writer.partitionBy(route).parquet(folder.for_output())
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -17,7 +17,7 @@ from enrichflow.sources.folders import Folder, checked_name, marked_writer
 
 # A bucketed scan gives each bucket to one task. A bucket is always small enough below the first
 # size. Up to the second, it is if it holds at most MAX_BUCKET_SKEW times the mean.
-SMALL_BUCKET_BYTES = 64 << 20
+SMALL_BUCKET_BYTES = 16 << 20
 MAX_BUCKET_BYTES = 2 << 30
 MAX_BUCKET_SKEW = 2
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from enrichflow.session import task_slots
+from enrichflow.operators.balance import spread
 from enrichflow.sources.folders import Folder
 from enrichflow.streaming.jobs import StreamJob, file_stream
 
@@ -20,10 +20,11 @@ class Feed:
 
         rows = scan.select(*schema.names, F.col("_metadata.row_index").alias("_row"))
         longest_file = rows.agg(F.max("_row") + 1).scalar()
-        cut = rows.withColumn("delivery", F.floor(F.col("_row") * deliveries / longest_file))
         # Each delivery needs enough files of its own to keep the cluster busy.
-        files = cut.repartition(task_slots(folder.spark), "_row").drop("_row")
-        files.write.partitionBy("delivery").parquet(self._waiting.path)
+        cut = spread(rows, "_row", splits_per_slot=deliveries).select(
+            *schema.names, F.floor(F.col("_row") * deliveries / longest_file).alias("delivery")
+        )
+        cut.write.partitionBy("delivery").parquet(self._waiting.path)
 
         self._inbox.make()
         self.stream = file_stream(self._inbox, schema)

@@ -33,7 +33,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     if not session.conf.get(CHECKPOINT_DIR, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("OFF")

@@ -6,8 +6,9 @@ import pytest
 
 from enrichflow.cli import main
 from enrichflow.queries.changes_sql import DUE_CONTACTS
+from enrichflow.queries.sync_sql import HISTORY_AFTER_UNCAPPED_RUN
 from enrichflow.sources.tables import FolderTable
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, bag
 
 
 @pytest.fixture
@@ -63,6 +64,34 @@ def test_sync_works_on_catalog_tables(spark, command, small_tables, folder):
     assert spark.table("synced").count() == sum(run["synced"] for run in runs)
 
 
+def test_streams_and_rebuild_start_from_folders(spark, command, small_tables, folder):
+    for name in ("contacts", "person_responses"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").write.parquet(f"{folder}/{name}")
+    responses, history = folder / "person_responses", FolderTable(folder / "history")
+
+    for name, table in (("sync_history", history.location), ("sync_errors", folder / "errors")):
+        command("append", rows=f"{small_tables}/{name}.parquet", table=table, load_id="import")
+    command(
+        "follow",
+        contacts=folder / "contacts",
+        history=history.location,
+        errors=folder / "errors",
+        answers=f"{small_tables}/person_api.parquet",
+        runs=folder / "runs",
+        run_date="2021-07-01",
+    )
+    assert_matches_sql(history.read(), HISTORY_AFTER_UNCAPPED_RUN, small_tables)
+
+    tables = {"history": folder / "loaded", "errors": folder / "rejected"}
+    command("load-stream", responses=responses, checkpoint=folder / "checkpoint", **tables)
+    days = ("--days", "2021-03-01", "2021-03-09")
+    command("rebuild", *days, responses=responses, output=folder / "new")
+    loaded = FolderTable(tables["history"]).read().where("date_updated LIKE '03/0_/2021'")
+    rebuilt = spark.read.parquet(f"{folder}/new/history")
+    key = ["vanid", "date_updated"]
+    assert bag(rebuilt.select(key)) == bag(loaded.select(key).distinct())
+
+
 def test_query_is_run_by_name(spark, command, small_tables, folder):
     command("query", "detect_changes", data=small_tables, output=folder / "due")
     assert_matches_sql(spark.read.parquet(f"{folder}/due"), DUE_CONTACTS, small_tables)

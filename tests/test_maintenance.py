@@ -43,17 +43,34 @@ def test_compaction_keeps_changes_and_both_ends_and_quarantines_the_unusable(tab
     rows = [history_row(1, f"01/0{day}/2021", hub=hub) for day, hub in enumerate(hubs, 1)]
     unusable = [history_row(None, "01/01/2021"), history_row(1, "soon"), history_row(1, None)]
     history, quarantine = table("history", rows * 2 + unusable), table("quarantine", [])
-    for job_id in ("first", "second"):
-        maintenance.compact_history(history, quarantine, job_id)
+    for _ in range(2):
+        maintenance.compact_history(history, quarantine)
         assert bag(history.read()) == bag(rows[index] for index in (0, 2, 3, 4, 6))
         assert bag(quarantine.read()) == bag(unusable)
 
 
+def test_compaction_quarantines_each_row_once_across_stops_and_appends(spark, table, monkeypatch):
+    def stop(rows):
+        raise KeyboardInterrupt
+
+    unusable = [history_row(1, "soon")]
+    history, quarantine = table("history", unusable), table("quarantine", [])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(history, "rewrite", stop)
+        maintenance.compact_history(history, quarantine)
+    maintenance.compact_history(history, quarantine)
+    history.append(spark.createDataFrame(unusable, HISTORY), "later")
+    maintenance.compact_history(history, quarantine)
+    assert bag(quarantine.read()) == bag(unusable * 2)
+
+
 def test_second_relabelling_changes_nothing(table):
     history = table("history", [history_row(1, None, race="Asian,Other"), history_row(2, None)])
     assert maintenance.relabel_history(history).where("changed").count() == 1
     assert maintenance.relabel_history(history).where("changed").count() == 0
     assert bag(history.read().select("race")) == bag([("Asian/Asian American,Other",), (None,)])
+    with pytest.raises(ValueError, match="second pass"):
+        maintenance.relabel_history(history, (("a", "b"), ("b", "c")))
 
 
 def test_backfill_uses_what_was_known_on_each_date(table, responses):
@@ -67,17 +84,23 @@ def test_backfill_uses_what_was_known_on_each_date(table, responses):
         )
 
 
+def test_backfill_keeps_the_values_that_rows_already_have(table, responses):
+    history = table("history", [history_row(1, "01/01/2021", hub=hub) for hub in ("own", None)])
+    maintenance.backfill_field(history, responses, CustomField("hub", 12))
+    assert bag(history.read().select("hub", "response_id")) == bag([("own", None), ("South", 2)])
+
+
 def test_purge_leaves_no_trace_in_any_file(spark, table):
     history = table("history", [history_row(vanid, "01/01/2021") for vanid in (1, 1, 2, 4, None)])
     errors = table("errors", [(2, "earlier"), (None, "earlier")], ERRORS)
     statuses = {1: 404, 2: 404, 3: 404, 4: 500}
     answers = spark.createDataFrame([(*pair, None, None) for pair in statuses.items()], ANSWERS)
 
-    assert maintenance.purge_deleted(history, errors, answers, "first") == (2, 3)
+    assert maintenance.purge_deleted(history, errors, answers) == (2, 3)
     files = Path(history.location.path).rglob("*.parquet")
     stored = {vanid for file in files for vanid in pq.read_table(file)["vanid"].to_pylist()}
     assert stored == {4, None}
-    assert maintenance.purge_deleted(history, errors, answers, "second") == (0, 0)
+    assert maintenance.purge_deleted(history, errors, answers) == (0, 0)
     assert bag(errors.read().select("vanid")) == bag([(1,), (2,), (3,), (None,)])
 
 
@@ -97,7 +120,7 @@ def test_upsert_prefers_the_own_request_and_can_be_repeated(spark, folder, table
 
 
 def test_parsing_writes_typed_documents_and_quarantines_raw_payloads(folder, responses):
-    parsed = archive.parse_archive(responses, folder)
+    parsed = archive.parse_archive(responses, folder, "load")
     assert parsed.documents.drop("response_id", "requested_id").schema == DOCUMENTS
     assert bag(parsed.documents.select("response_id")) == bag([(1,), (2,), (5,)])
     assert bag(parsed.quarantine) == bag([(4, 1, "malformed", '{"vanId":1')])

@@ -1,12 +1,14 @@
 """Whole runs of the sync: what they write, and how they recover."""
 
 import json
+import os
 from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from enrichflow.mapping import STANDARD_FIELDS, CustomField, ProfileMapping
 from enrichflow.plans.enrichment import enrich_lookups
@@ -93,6 +95,19 @@ def test_restart_between_the_appends_repeats_nothing(spark, folder, sync, calls,
     assert calls() == {1: 1, 2: 1, 3: 1, 4: 1}
 
 
+def test_task_lost_in_the_middle_of_fetching_loses_and_repeats_no_row(spark, sync, tmp_path):
+    def client(request, call_no):
+        if request["vanid"] == 2900 and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "lost").touch()
+            os._exit(1)
+        return Answer(200, json.dumps({"vanId": request["vanid"]}))
+
+    ids = range(3000)
+    replace(sync, api=ClientApi(lambda: client, 2)).run(edits(spark, ids), "run", DAY)
+    assert (tmp_path / "lost").exists()
+    assert bag(sync.history.read().select("vanid")) == bag((vanid,) for vanid in ids)
+
+
 def test_run_id_cannot_be_reused_with_another_date(spark, sync):
     sync.start(lambda: edits(spark, [1]), "run", DAY)
     with pytest.raises(ValueError, match="other settings"):
