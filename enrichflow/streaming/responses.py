@@ -37,7 +37,8 @@ def load_responses(
         return error_rows(outcomes, keep=["response_id", "outcome", "day_no"])
 
     def write(batch: Batch) -> None:
-        outcomes, seen = batch.stage(batch.rows.distinct(), F.collect_set("day_no").alias("days"))
+        once_each = batch.rows.dropDuplicates(["response_id"])
+        outcomes, seen = batch.stage(once_each, F.collect_set("day_no").alias("days"))
 
         def append_unseen(table: Table, rows: DataFrame) -> None:
             loaded = on_days(table.read(), seen["days"])
