@@ -16,6 +16,9 @@ from enrichflow.schemas import ANSWERS
 from enrichflow.sources.api import Api
 from enrichflow.sources.folders import Folder, checked_name, stage_once
 
+# Keeps a small run from leaving many tiny files in the tables and exports.
+MIN_ROWS_PER_WRITER = 20_000
+
 
 class RunCounts(NamedTuple):
     """How a run's requests turned out."""
@@ -85,18 +88,22 @@ class Run:
     @property
     def results(self) -> DataFrame:
         """The run's history rows."""
-        return history_rows(self.outcomes, self.mapping)
+        return history_rows(self.outcomes, self.mapping).coalesce(self._writers)
 
     @property
     def failures(self) -> DataFrame:
         """The run's error rows."""
-        return error_rows(self.outcomes)
+        return error_rows(self.outcomes).coalesce(self._writers)
 
     @cached_property
     def counts(self) -> RunCounts:
         """How many requests had each outcome."""
         return RunCounts(*self.outcomes.agg(*outcome_counts()).first())
 
+    @property
+    def _writers(self) -> int:
+        return self.size // MIN_ROWS_PER_WRITER + 1
+
     @cached_property
     def _fetched(self) -> DataFrame:
         """Outcomes and raw answers share one columnar table, so that fetching is a single pass."""

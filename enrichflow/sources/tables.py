@@ -21,6 +21,8 @@ SMALL_BUCKET_BYTES = 16 << 20
 MAX_BUCKET_BYTES = 2 << 30
 MAX_BUCKET_SKEW = 2
 
+FEW_BUCKETS = 16
+
 
 class SchemaConflict(ValueError):
     """A batch does not fit its table, and adding columns would not make it fit."""
@@ -57,8 +59,12 @@ def added_columns(table: StructType, batch: StructType) -> list[StructField]:
 
 
 def by_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Gather each bucket's rows for writing; a hot key's bucket is split over several tasks."""
-    return rows.hint("rebalance", buckets, key)
+    """Arrange rows for a bucketed write, in which each task makes a file per bucket that it holds.
+
+    With few buckets those files are large enough, and nothing is shuffled. With many, each bucket's
+    rows are gathered first, and adaptive execution splits a hot key's bucket over several tasks.
+    """
+    return rows if buckets <= FEW_BUCKETS else rows.hint("rebalance", buckets, key)
 
 
 @dataclass(frozen=True)

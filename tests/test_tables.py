@@ -107,14 +107,16 @@ def test_later_appends_keep_the_distribution_and_need_no_shuffle(spark, folder):
     assert bag(counts) == bag((vanid, 2) for vanid in range(200))
 
 
-def test_hot_bucket_is_written_and_read_by_several_tasks(spark, folder, monkeypatch):
+@pytest.mark.parametrize("count", [8, 32])
+def test_hot_bucket_is_written_and_read_by_several_tasks(spark, folder, monkeypatch, count):
     hot_third = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("vanid")
     rows = spark.range(0, 60_000, 1, 16).select(hot_third, F.sha1(F.col("id").cast("string")))
-    table = FolderTable(folder, buckets=8)
+    table = FolderTable(folder, buckets=count)
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"}):
         table.append(rows.toDF("vanid", "text"), "first")
     buckets = [re.search(r"_(\d{5})\.c", name)[1] for name in table.read().inputFiles()]
     assert max(map(buckets.count, buckets)) >= 3
+    assert count <= tables.FEW_BUCKETS or len(buckets) < 2 * count
 
     monkeypatch.setattr(tables, "SMALL_BUCKET_BYTES", 1000)
     assert "Exchange" in physical_plan(table.read_by_key().groupBy("vanid").count())
