@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import midnight, sync_date
 from enrichflow.functions.nulls import filled
+from enrichflow.operators.balance import salted_join
 from enrichflow.operators.history import dated_rows
 from enrichflow.operators.ranking import number_rows
 
@@ -92,6 +93,20 @@ def due_by_text_order(
     return due.select("vanid", "text_sync", "last_sync", (~is_due()).alias("needless"))
 
 
+def due_despite_merges(due: DataFrame, history: DataFrame, pointers: DataFrame) -> DataFrame:
+    """The due contacts that stay due once a merged id gets credit for the syncs it is filed under.
+
+    A merged id's row goes into the history under the id that it ``points_to``. Without that credit
+    it never looks synced, and every run requests it again.
+    """
+    filed = last_synced(history).toDF("points_to", "filed_on")
+    credits = salted_join(pointers, filed, ["points_to"])
+    credited = due.join(credits, "vanid", "left").withColumn(
+        "last_sync", F.greatest("last_sync", "filed_on")
+    )
+    return credited.where(is_due()).select(*due.columns, "points_to")
+
+
 def plan_batches(due: DataFrame, batch_size: int = RUN_CAP) -> DataFrame:
     """Give every due contact its ``queue_position`` and ``batch_no``, most urgent first."""
     queue = number_rows(due.select("vanid", "last_sync"), URGENCY, "queue_position")

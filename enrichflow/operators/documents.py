@@ -44,6 +44,11 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     )
 
 
+def valid_documents(answers: DataFrame) -> DataFrame:
+    """The typed document of each valid answer."""
+    return parse_answers(answers).where(F.col("verdict") == "valid").select("document.*")
+
+
 def flatten_documents(
     documents: DataFrame,
     synced_on: Column,

@@ -32,6 +32,12 @@ def monthly_hub_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return demographics.monthly_membership(history, FIRST_DAY, last_completed)
 
 
+def monthly_hub_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits per month and channel, counted for the hub that the contact was in at the time."""
+    data = Dataset(spark, data_dir)
+    return demographics.hub_activity(data["contacts"], data["sync_history"])
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 20 profiles per hub, for checking by hand against the CRM."""
     return demographics.audit_sample(_profiles(spark, data_dir))

@@ -78,3 +78,12 @@ FULL JOIN (SELECT opens + INTERVAL 1 MONTH AS opens, vanid, hub, true AS was_mem
 WHERE opens BETWEEN DATE '2019-07-01' AND DATE '2021-06-01'
 GROUP BY ALL
 """
+
+HUB_ACTIVITY = f"""
+SELECT date_trunc('month', datemodified)::DATE AS month_start, coalesce(hub, '') AS hub, channel,
+    count(*) AS edits, count(DISTINCT edits.vanid) AS contacts
+FROM (SELECT DISTINCT vanid, datemodified, channel FROM contacts) edits
+ASOF LEFT JOIN {DAILY_ROWS} syncs ON syncs.vanid = edits.vanid AND day::TIMESTAMP <= datemodified
+WHERE edits.vanid IS NOT NULL AND datemodified IS NOT NULL
+GROUP BY ALL
+"""

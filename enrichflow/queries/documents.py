@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from enrichflow.mapping import HOUSE_RACE_TERMS, STANDARD_FIELDS, STANDARD_MAPPING, CustomField
 from enrichflow.operators import documents
 from enrichflow.operators.balance import spread
+from enrichflow.operators.history import current_profiles
 from enrichflow.queries.workspace import RUN_DATE
-from enrichflow.reports import quality
+from enrichflow.reports import quality, vocabulary
 from enrichflow.sources.dataset import Dataset
 
+_CODED_FIELDS = [field for field in STANDARD_FIELDS if field.decoded]
+
 
 def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored document as a history row, with fields decoded and race names relabelled."""
@@ -48,8 +51,8 @@ def apply_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each of the history's coded fields decodes to nothing, so that staff can repair it."""
-    coded = [field.field_id for field in STANDARD_FIELDS if field.decoded]
-    return quality.decode_failures(_spread_store(spark, data_dir), coded)
+    field_ids = [field.field_id for field in _CODED_FIELDS]
+    return quality.decode_failures(_spread_store(spark, data_dir), field_ids)
 
 
 def custom_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +60,22 @@ def custom_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.option_catalog(_spread_store(spark, data_dir))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual spellings of race and gender names, each of which calls for a label rule."""
+    return vocabulary.spelling_variants(_store(spark, data_dir))
+
+
+def renamed_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renamed hubs, roles and classes whose old names current profiles still hold, with counts."""
+    data = Dataset(spark, data_dir)
+    return vocabulary.renamed_options(
+        earlier=_spread_store(spark, data_dir),
+        current=documents.valid_documents(spread(data["person_api"], "vanid")),
+        profiles=current_profiles(data["sync_history"]),
+        fields=_CODED_FIELDS,
+    )
+
+
 def date_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's birth date alone, read without touching the other sensitive columns."""
     return _one_attribute(spark, data_dir, "dob")

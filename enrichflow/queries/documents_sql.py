@@ -1,6 +1,7 @@
 """What the document queries return, in DuckDB SQL."""
 
 from enrichflow.queries.shared_sql import (
+    PROFILES,
     any_entry,
     bad_options,
     code,
@@ -10,10 +11,28 @@ from enrichflow.queries.shared_sql import (
     house_race,
     joined_by_rules,
     matches,
+    parsed,
     raw,
     with_rules,
 )
 
+
+def _catalog_of(documents: str) -> str:
+    return f"""
+    WITH listed AS (
+        SELECT vanid, entry.customfieldid AS field_id, {code("entry")} AS code,
+            unnest(entry.customfield.availablevalues) AS choice
+        FROM (SELECT vanid, unnest(customfields) AS entry FROM {documents})
+    )
+    SELECT field_id, choice.id AS option_id, choice.name AS option_name,
+        count(DISTINCT vanid) AS offered, count(DISTINCT vanid) FILTER (code = choice.id) AS chosen,
+        count(*) OVER (PARTITION BY field_id, choice.id) AS names
+    FROM listed
+    WHERE field_id IS NOT NULL AND choice.id IS NOT NULL AND choice.name IS NOT NULL
+    GROUP BY field_id, choice.id, choice.name
+    """
+
+
 FLAT_DOCUMENTS = f"SELECT {flat_columns()} FROM person_documents"
 
 BIRTH_DATES = f"SELECT vanid, dob FROM ({FLAT_DOCUMENTS})"
@@ -74,16 +93,42 @@ SELECT * FROM (
 WHERE reason IS NOT NULL
 """
 
-OPTION_CATALOG = f"""
-WITH listed AS (
-    SELECT vanid, entry.customfieldid AS field_id, {code("entry")} AS code,
-        unnest(entry.customfield.availablevalues) AS choice
-    FROM (SELECT vanid, unnest(customfields) AS entry FROM person_documents)
+OPTION_CATALOG = _catalog_of("person_documents")
+
+RENAMED_OPTIONS = f"""
+WITH names_now AS (
+    SELECT field_id, option_id, first(option_name ORDER BY offered DESC, option_name DESC) AS name
+    FROM ({_catalog_of(parsed("person_api"))}) GROUP BY ALL
+), held AS (
+    UNPIVOT (SELECT class, hub, hub_role, secondary_hub_role, other_hub_role FROM {PROFILES})
+    ON COLUMNS(*) INTO NAME held_in VALUE held_name
+), renamed AS (
+    SELECT CASE field_id WHEN 19 THEN 'class' WHEN 12 THEN 'hub' WHEN 7 THEN 'hub_role'
+            WHEN 8 THEN 'secondary_hub_role' WHEN 9 THEN 'other_hub_role' END AS attribute,
+        option_id, option_name AS old_name, name AS current_name
+    FROM ({OPTION_CATALOG}) JOIN names_now USING (field_id, option_id)
+    WHERE option_name <> name AND attribute IS NOT NULL
+)
+SELECT renamed.*, count(*) AS profiles
+FROM renamed JOIN held ON held_in = attribute AND held_name = old_name
+GROUP BY ALL
+"""
+
+SPELLING_VARIANTS = """
+WITH spellings AS (
+    SELECT attribute, name, count(*) AS mentions FROM (
+        SELECT 'race' AS attribute, unnest(selfreportedraces).reportedracename AS name
+        FROM person_documents
+        UNION ALL
+        SELECT 'gender', unnest(selfreportedgenders).reportedgendername FROM person_documents
+    )
+    GROUP BY ALL
+)
+SELECT *, first(name) OVER alike AS usual, first(mentions) OVER alike AS usual_mentions
+FROM spellings
+WINDOW alike AS (
+    PARTITION BY attribute, lower(trim(regexp_replace(name, ' +', ' ', 'g'), ' '))
+    ORDER BY mentions DESC, name DESC
 )
-SELECT field_id, choice.id AS option_id, choice.name AS option_name,
-    count(DISTINCT vanid) AS offered, count(DISTINCT vanid) FILTER (code = choice.id) AS chosen,
-    count(*) OVER (PARTITION BY field_id, choice.id) AS names
-FROM listed
-WHERE field_id IS NOT NULL AND choice.id IS NOT NULL AND choice.name IS NOT NULL
-GROUP BY field_id, choice.id, choice.name
+QUALIFY name <> usual
 """

@@ -3,16 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from enrichflow.operators.balance import spread
+from enrichflow.operators.changes import due_despite_merges
 from enrichflow.operators.identity import duplicate_groups, follow_pointers, merge_pointers
+from enrichflow.queries.changes import backlog
 from enrichflow.sources.dataset import Dataset
+from enrichflow.sources.folders import stage_in_scratch
 
 
 def resolve_merged_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving contact behind each merged id, which would otherwise never look synced."""
-    answers = spread(Dataset(spark, data_dir)["person_api"], "vanid")
-    return follow_pointers(merge_pointers(answers))
+    return follow_pointers(_pointers(Dataset(spark, data_dir)))
+
+
+def detect_changes_after_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog without the merged ids whose changes are already synced under another id."""
+    data = Dataset(spark, data_dir)
+    pointers = stage_in_scratch(_pointers(data), "pointers")
+    return due_despite_merges(backlog(data), data["sync_history"], pointers)
 
 
 def link_duplicate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of contacts that share external ids, which makes lookups by those ids ambiguous."""
     return duplicate_groups(Dataset(spark, data_dir)["external_ids"])
+
+
+def _pointers(data: Dataset) -> DataFrame:
+    return merge_pointers(spread(data["person_api"], "vanid"))

@@ -1,6 +1,6 @@
 """What the identity queries return, in DuckDB SQL."""
 
-from enrichflow.queries.shared_sql import parsed
+from enrichflow.queries.shared_sql import DAILY_ROWS, due, parsed
 
 SURVIVORS = f"""
 WITH RECURSIVE pointers AS MATERIALIZED (
@@ -17,6 +17,20 @@ SELECT vanid, points_to, survivor_id, hops, hops IS NULL AS endless
 FROM pointers LEFT JOIN finite USING (vanid)
 """
 
+DUE_AFTER_MERGES = f"""
+WITH pointers AS (
+    SELECT requested_id, vanid AS points_to FROM {parsed("person_api")} WHERE vanid <> requested_id
+), credited AS (
+    SELECT vanid, last_modified, greatest(last_sync, filed_on) AS last_sync, points_to
+    FROM {due()}
+    LEFT JOIN pointers ON requested_id = vanid
+    LEFT JOIN (
+        SELECT vanid AS points_to, max(day) AS filed_on FROM {DAILY_ROWS} GROUP BY vanid
+    ) USING (points_to)
+)
+SELECT * FROM credited WHERE last_sync IS NULL OR last_modified > last_sync::TIMESTAMP
+"""
+
 DUPLICATE_GROUPS = """
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT DISTINCT one.vanid AS a, other.vanid AS b

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from enrichflow.functions.dates import completed_years, iso_date
 from enrichflow.functions.labels import distinct_terms
 from enrichflow.functions.nulls import filled
-from enrichflow.operators.history import active_is, attributes_of, dated_rows
+from enrichflow.operators.history import active_is, attributes_of, daily_rows, dated_rows
 from enrichflow.operators.ranking import first_rows, greatest_row
+from enrichflow.operators.timelines import with_latest_value
+from enrichflow.sources.folders import stage_in_scratch
 
 ROLE_COLUMNS = ("hub_role", "secondary_hub_role", "other_hub_role")
 UNKNOWN_AGE_BAND = -1
@@ -106,6 +108,26 @@ def monthly_membership(history: DataFrame, first_month: date, last_month: date)
     )
 
 
+def hub_activity(contacts: DataFrame, history: DataFrame) -> DataFrame:
+    """Each month's distinct edits and edited contacts, by channel and by the hub *at the time*.
+
+    An edit counts for the hub of the contact's latest sync up to its day. With current profiles,
+    a contact who moves would take all earlier activity along to the new hub.
+    """
+    edit_days = (
+        contacts.where(filled("vanid", "datemodified"))
+        .groupBy("vanid", F.to_date("datemodified").alias("day"), "channel")
+        .agg(F.count_distinct("datemodified").alias("edits"))
+    )
+    hubs = daily_rows(history).select("vanid", "day", _hub().alias("value"))
+    return (
+        with_latest_value(stage_in_scratch(edit_days, "edit-days"), hubs)
+        .withColumnRenamed("value", "hub")
+        .groupBy(F.trunc("day", "month").alias("month_start"), _hub(), "channel")
+        .agg(F.sum("edits").alias("edits"), F.count_distinct("vanid").alias("contacts"))
+    )
+
+
 def audit_sample(profiles: DataFrame, per_hub: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of each hub's profiles, which depends only on the ids and the seed."""
     candidates = profiles.select(_hub(), "vanid", "dob", "race", "gender")

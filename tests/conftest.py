@@ -28,7 +28,9 @@ LIBERTIES = {
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",

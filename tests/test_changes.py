@@ -49,6 +49,12 @@ def test_text_order_fetches_needlessly_across_new_year(tables):
     assert (ids(due.where("needless")), ids(due.where("NOT needless"))) == ([7], [1, 2, 5, 9])
 
 
+def test_merged_id_is_credited_with_the_sync_that_it_is_filed_under(spark, tables):
+    pointers = spark.createDataFrame([(1, 3), (2, 7), (9, 99)], "vanid bigint, points_to bigint")
+    due = changes.due_despite_merges(changes.due_contacts(*tables), tables[1], pointers)
+    assert ids(due) == [2, 5, 9]
+
+
 @pytest.mark.parametrize("failed", [[], [2], [2, None]])
 def test_null_aware_exclusion_equals_not_in(spark, failed):
     contacts = spark.createDataFrame([(1,), (2,), (None,)], "vanid bigint")
