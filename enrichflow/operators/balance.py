@@ -29,8 +29,8 @@ def salted_join(
 
     Keys are counted first. The rows of a hot key, null included, are dealt out over as many salts
     as they need, and only that key's lookup rows are repeated for each. A row's salt is a hash of
-    its values, so a task that is run again deals its rows out in the same way. Identical rows share
-    a salt; both sides are freshly shuffled, so adaptive execution can still split those.
+    its values and its partition. That separates even identical rows, and unlike a random number it
+    is the same when a lost task is run again.
 
     ``how`` is inner, left, left_semi or left_anti. A known ``row_count`` that leaves no room for a
     hot key saves the counting. ``hint`` is a join strategy for the lookup side.
@@ -55,7 +55,7 @@ def salted_join(
         return side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
 
     salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     left = with_salts(rows).select(*rows.columns, one_salt.alias("_salt"))
     right = with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
@@ -79,4 +79,5 @@ def spread_counted(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     tasks = min(slots, row_count // FEW_DOCUMENTS)
     if tasks < 2 or row_count > slots * MANY_DOCUMENTS:
         return rows
+    # Spark would skip a repartition by the key itself as redundant, and then merge the tasks.
     return rows.repartition(tasks, F.xxhash64(key))

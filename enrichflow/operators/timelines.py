@@ -69,29 +69,39 @@ def match_next_event(starts: DataFrame, events: DataFrame, within: timedelta) ->
         .withColumn("slot", time_slot(F.col("time"), MATCH_SLOT_SECONDS))
     )
 
-    # Each slot with a start gets one more row: the first event of any later slot.
-    slots = moments.groupBy("vanid", "slot").agg(
-        F.min("event").alias("event"), F.bool_or("is_start").alias("has_start")
-    )
-    later_slots = Window.partitionBy("vanid").orderBy(F.desc("slot"))
-    carried = (
-        slots.withColumn(
-            "event", F.min("event").over(later_slots.rowsBetween(Window.unboundedPreceding, -1))
-        )
-        .where(F.col("has_start") & F.col("event").isNotNull())
-        .select("vanid", "slot", "event", F.col("event").alias("time"))
-    )
-
     next_event = F.min("event").over(Window.partitionBy("vanid", "slot").orderBy(F.desc("time")))
     in_time = F.col("next_event") - F.col("time") <= _interval(within)
     return (
-        moments.unionByName(carried, allowMissingColumns=True)
+        moments.unionByName(_events_after_slots(moments, within), allowMissingColumns=True)
         .withColumn("next_event", next_event)
         .where("is_start")
         .select(*starts.columns, F.when(in_time, F.col("next_event")).alias("matched"))
     )
 
 
+def _events_after_slots(moments: DataFrame, within: timedelta) -> DataFrame:
+    """For each slot with a start, the first event of a later slot that may still be in time.
+
+    Time is cut into periods of at least ``within``, so a slot need only see its own and the next.
+    """
+    slots = moments.groupBy("vanid", "slot").agg(
+        F.min("event").alias("event"), F.bool_or("is_start").alias("has_start")
+    )
+    own = F.floor(F.col("slot") / (int(within.total_seconds()) // MATCH_SLOT_SECONDS + 1))
+    seen_from = F.when(filled("event"), F.array(own, own - 1)).otherwise(F.array(own))
+    later_slots = (
+        Window.partitionBy("vanid", "period")
+        .orderBy(F.desc("slot"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        slots.withColumn("period", F.explode(seen_from))
+        .withColumn("event", F.min("event").over(later_slots))
+        .where(F.col("has_start") & (F.col("period") == own) & filled("event"))
+        .select("vanid", "slot", "event", F.col("event").alias("time"))
+    )
+
+
 def partial_bursts(edits: DataFrame, gap: timedelta) -> DataFrame:
     """Sum edits up per contact and slot of length ``gap``, inside which no burst can end."""
     slot = time_slot(F.col("datemodified"), int(gap.total_seconds())).alias("slot")

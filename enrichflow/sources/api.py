@@ -80,7 +80,9 @@ class ClientApi:
                         rows.append({**request, **answer._asdict(), "calls": calls})
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-        return requests.repartition(self.simultaneous_calls, "vanid").mapInArrow(call_all, _CALLED)
+        # After a shuffle by id, Spark could skip a repartition by id and choose its own task count.
+        tasks = requests.repartition(self.simultaneous_calls, F.xxhash64("vanid"))
+        return tasks.mapInArrow(call_all, _CALLED)
 
 
 @dataclass(frozen=True)

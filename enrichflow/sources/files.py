@@ -81,11 +81,11 @@ def read_delivered_csv(folder: Folder, needed: StructType) -> DataFrame:
 def read_delivered_json(folder: Folder, needed: StructType) -> DataFrame:
     """Read the needed members of JSON lines, plus ``UNPARSED``. Each must occur in some line."""
     members = folder.spark.read.text(folder.path).select(F.json_object_keys("value").alias("names"))
-    present = [F.array_contains("names", name).alias(name) for name in needed.names]
     has_all = F.array_size(F.array_except(F.lit(needed.names), "names")) == 0
-    if members.where(has_all).isEmpty():
-        seen = members.select(present).agg(*(F.bool_or(name) for name in needed.names)).first()
-        if missing := [name for name, found in zip(needed.names, seen) if found is False]:
+    # The first line normally settles it, without a pass over the rest.
+    if members.where(has_all).isEmpty() and not members.isEmpty():
+        seen = members.agg(*(F.bool_or(F.array_contains("names", n)) for n in needed.names)).first()
+        if missing := [name for name, found in zip(needed.names, seen) if not found]:
             raise MissingColumns(folder, missing)
     declared = StructType([*needed, StructField(UNPARSED, TEXT)])
     return folder.spark.read.json(folder.path, declared, columnNameOfCorruptRecord=UNPARSED)

@@ -93,13 +93,23 @@ class FolderTable(Table):
     One job at a time may write. A reader's rows stay valid through one rewrite, but not two.
     """
 
-    def __init__(self, location: Folder, key: str = "vanid", buckets: int | None = None) -> None:
-        """``key`` and ``buckets`` apply to a new table; an existing one keeps its own."""
+    def __init__(
+        self,
+        location: Folder,
+        key: str = "vanid",
+        buckets: int | None = None,
+        sort_by: str | None = None,
+    ) -> None:
+        """``key`` and ``buckets`` apply to a new table; an existing one keeps its own.
+
+        Files are written in the order of ``sort_by``, so that a filter on it can skip most of each.
+        """
         self.spark = location.spark
         self.location = location
         self._layouts = location / "_layout"
         self._key = key
         self._buckets = buckets
+        self._sort_by = sort_by
 
     def exists(self) -> bool:
         return self._has_version(1)
@@ -171,10 +181,11 @@ class FolderTable(Table):
 
     def _write(self, rows: DataFrame, layout: _Layout, folder: Folder) -> None:
         writer = marked_writer(by_bucket(rows.to(layout.columns), layout.key, layout.buckets))
+        writer = writer.bucketBy(layout.buckets, layout.key)
+        if self._sort_by:
+            writer = writer.sortBy(self._sort_by)
         with self._catalog_name() as name:
-            writer.bucketBy(layout.buckets, layout.key).saveAsTable(
-                name, format="parquet", mode="overwrite", path=folder.uri
-            )
+            writer.saveAsTable(name, format="parquet", path=folder.uri)
 
     def _remember_loads(self, files: Folder) -> None:
         """Keep the ids of loads that a rewrite absorbs, so that a late retry still adds nothing."""

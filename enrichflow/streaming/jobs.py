@@ -1,5 +1,6 @@
 """Reading, starting and resuming streams."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from enrichflow.sources.folders import Folder, stage
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_STARTING = threading.Lock()
+
 
 def file_stream(inbox: Folder, schema: StructType, max_bytes: int = 64 << 30) -> DataFrame:
     """The Parquet files that arrive below a folder, at most ``max_bytes`` of them per batch."""
@@ -60,7 +63,7 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode("update").foreachBatch(write)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _state_settings(self.rows.sparkSession):
+        with _STARTING, _state_settings(self.rows.sparkSession):
             return writer.start(checkpointLocation=(checkpoint / "progress").path)
 
     def catch_up(self, checkpoint: Folder) -> None:

@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ class FetchMatches:
     """
 
     def __init__(self, location: Folder, within: timedelta = timedelta(hours=24)) -> None:
-        self._edits = MergedTable(FolderTable(location / "edits"), _earliest_matches)
-        self._fetches = MergedTable(FolderTable(location / "fetches"), lambda rows: rows.distinct())
+        by_day = partial(FolderTable, sort_by="day_no")
+        self._edits = MergedTable(by_day(location / "edits"), _earliest_matches)
+        self._fetches = MergedTable(by_day(location / "fetches"), lambda rows: rows.distinct())
         self._within = within
 
     def follow(self, edits: DataFrame, responses: DataFrame) -> StreamJob:

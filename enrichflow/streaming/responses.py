@@ -17,6 +17,7 @@ from enrichflow.streaming.days import day_number, on_days
 from enrichflow.streaming.jobs import Batch, StreamJob
 from enrichflow.streaming.merging import MergedTable
 
+# How many tasks the copies of one response can be shared among.
 COPY_SALTS = 256
 
 

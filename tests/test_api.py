@@ -7,6 +7,7 @@ from email.message import Message
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from enrichflow.operators.lookups import sync_requests
 from enrichflow.schemas import ANSWERS
@@ -37,6 +38,12 @@ def test_http_failure_becomes_a_row_whatever_the_parallelism(spark):
         )
 
 
+def test_task_count_holds_for_requests_that_were_just_shuffled(spark):
+    ids = spark.range(100).selectExpr("id DIV 2 AS vanid").distinct()
+    answers = ClientApi(lambda: lambda *_: Answer(200), 8).answer(sync_requests(ids))
+    assert answers.select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_any_other_client_failure_fails_the_job(spark):
     def client(request, call_no):
         raise ConnectionError("cable cut")

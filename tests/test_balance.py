@@ -48,6 +48,8 @@ def test_salted_join_spreads_hot_keys_over_the_tasks(spark, skewed):
     with settings(spark, NO_SHORTCUTS):
         assert largest_share(skewed[0].join(skewed[1], "key", "left")) > 1 / 3
         assert largest_share(balance.salted_join(*skewed, ["key"])) < 1 / 5
+        copies = spark.range(0, 3000, 1, 100).selectExpr("7L AS key", "1L AS n")
+        assert largest_share(balance.salted_join(copies, skewed[1], ["key"])) < 1 / 3
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark):

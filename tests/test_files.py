@@ -71,3 +71,5 @@ def test_delivery_without_a_needed_column_is_refused(folder, tmp_path):
         files.read_delivered_csv(folder / "a.csv", SCHEMA)
     with pytest.raises(files.MissingColumns, match="time, last"):
         files.read_delivered_json(folder / "a.json", SCHEMA)
+    with pytest.raises(files.MissingColumns, match="vanid, first"):
+        files.read_delivered_json(folder / "a.csv", SCHEMA)

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +123,14 @@ def test_hot_bucket_is_written_and_read_by_several_tasks(spark, folder, monkeypa
     assert "Exchange" in physical_plan(table.read_by_key().groupBy("vanid").count())
 
 
+def test_files_stay_sorted_through_a_rewrite(spark, folder):
+    table = FolderTable(folder, sort_by="day_no")
+    table.append(spark.range(500).selectExpr("id AS vanid", "hash(id) AS day_no"), "first")
+    table.rewrite(table.read().distinct())
+    days = [pq.read_table(file)["day_no"].to_pylist() for file in table.read().inputFiles()]
+    assert days and all(in_file == sorted(in_file) for in_file in days)
+
+
 def test_failed_rewrite_leaves_the_old_table(spark, folder):
     table = FolderTable(folder)
     table.append(spark.createDataFrame(OLD_ROWS, NARROW), "first")
