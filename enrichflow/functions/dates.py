@@ -17,7 +17,8 @@ def sync_stamp(day: Column) -> Column:
 def sync_date(stamp: Column) -> Column:
     """The date of a readable stamp, which is a real date written exactly MM/DD/YYYY; else null."""
     exact = stamp.rlike(rf"\A[0-9]{{2}}/[0-9]{{2}}/{_YEAR}\z")
-    return F.when(exact, F.try_to_date(stamp, SYNC_STAMP_FORMAT))
+    month, day, year = stamp.substr(1, 2), stamp.substr(4, 2), stamp.substr(7, 4)
+    return F.when(exact, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def date_prefix(date_time: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from enrichflow.session import task_slots
-from enrichflow.sources.folders import Folder, stage
+from enrichflow.sources.folders import Folder, scratch_folder, stage
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,7 +32,7 @@ class Batch(NamedTuple):
     rows: DataFrame
     number: int
     load_id: str
-    checkpoint: Folder
+    scratch: Folder
 
     def stage(self, rows: DataFrame, *summaries: Column) -> tuple[DataFrame, dict]:
         """Compute rows that are needed several times once, and named aggregates of them with it.
@@ -40,7 +40,7 @@ class Batch(NamedTuple):
         The rows last until the next batch.
         """
         seen = Observation()
-        return stage(rows.observe(seen, *summaries), self.checkpoint / "batch"), seen.get
+        return stage(rows.observe(seen, *summaries), self.scratch / "batch"), seen.get
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,10 @@ class StreamJob:
         if checkpoint.read_note("stream.json") is None:
             checkpoint.write_note("stream.json", {"id": uuid.uuid4().hex[:12]})
         stream_id = checkpoint.read_note("stream.json")["id"]
+        scratch = scratch_folder(checkpoint.spark, "stream")
 
         def write(rows: DataFrame, number: int) -> None:
-            self.write(Batch(rows, number, f"stream-{stream_id}-{number}", checkpoint))
+            self.write(Batch(rows, number, f"stream-{stream_id}-{number}", scratch))
 
         writer = self.rows.writeStream.outputMode("update").foreachBatch(write)
         if trigger:
