@@ -118,7 +118,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root and not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-    parent = Folder(spark, root or Path(tempfile.gettempdir()).as_uri())
+    parent = Folder(spark, root or f"file:{tempfile.gettempdir()}")
     folder = parent / f"{checked_name(label)}-{uuid.uuid4().hex}"
     files, path = folder._resolve()
     files.mkdirs(path)

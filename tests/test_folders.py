@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from enrichflow.sources import folders
 from enrichflow.sources.folders import CHECKPOINT_DIR, scratch_folder, stage_once
 from tests.support import bag
 
@@ -14,6 +15,14 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.path != second.path and first.path.startswith(shared.rstrip("/"))
 
 
+def test_single_machine_without_a_shared_folder_uses_a_temporary_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "CHECKPOINT_DIR", "a.setting.that.is.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(folders.tempfile, "gettempdir", lambda: str(tmp_path / "temp files"))
+    assert bag(folders.stage_in_scratch(spark.range(3), "test")) == bag(spark.range(3))
+    assert list((tmp_path / "temp files").glob("test-*/rows/*.parquet"))
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
