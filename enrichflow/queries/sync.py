@@ -78,6 +78,8 @@ def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stopped = sync.start(lambda: sync.due(contacts), RUN_ID, RUN_DATE)
     sync.history.append(stopped.results, stopped.id)
+
+    # The first submission completes the stopped run, and the second finds it finished.
     sync.run(contacts, RUN_ID, RUN_DATE, cap=None)
     sync.run(contacts, RUN_ID, RUN_DATE, cap=None)
     return _rows_per_id(sync)

@@ -65,7 +65,7 @@ class StreamJob:
         if trigger:
             writer = writer.trigger(**trigger)
         with _STARTING, _state_settings(self.rows.sparkSession):
-            return writer.start(checkpointLocation=(checkpoint / "progress").path)
+            return writer.start(checkpointLocation=checkpoint.path)
 
     def catch_up(self, checkpoint: Folder) -> None:
         """Process all that has arrived since the last stop, then stop again."""
