@@ -9,8 +9,9 @@ from enrichflow.session import task_slots
 
 ROWS_PER_SALT = 200_000
 
-# Bounds the broadcast list of hot keys at 160 KB. Any further keys are joined without salt.
-MAX_HOT_KEYS = 10_000
+# A hot key holds more than one in this many rows. So there are fewer hot keys than this at any
+# size, and their broadcast list stays below 160 KB.
+HOT_KEY_DIVISOR = 10_000
 
 # Fewer documents than the first are not worth a task. More than the second fill one by their bytes.
 FEW_DOCUMENTS = 500
@@ -43,12 +44,11 @@ def salted_join(
         return rows.join(hinted(lookup), list(on), how)
 
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    hot_keys = (
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
+    # A key that fits one salt is never hot, so only the others count towards the total.
+    large_keys = rows.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT)
+    total = large_keys.agg(F.sum("count")).scalar()
+    hot_keys = large_keys.where(F.col("count") > total / HOT_KEY_DIVISOR).select(
+        "_key_hash", F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")
     )
 
     def with_salts(side: DataFrame) -> DataFrame:

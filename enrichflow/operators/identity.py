@@ -14,6 +14,7 @@ from enrichflow.functions.nulls import filled
 from enrichflow.operators.balance import salted_join
 from enrichflow.operators.changes import distinct_ids
 from enrichflow.operators.documents import parse_answers
+from enrichflow.operators.graphs import find_roots
 from enrichflow.sources.folders import scratch_folder, stage, stage_and_count
 
 # What other systems store when they have no id for a contact.
@@ -81,31 +82,12 @@ def shared_id_links(external_ids: DataFrame) -> DataFrame:
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """For each linked ``vanid``, the lowest id of its group and the group's size.
-
-    In each pass every node joins the first of its neighbours and itself, in an order shuffled anew,
-    and the links are redrawn between the nodes that were joined. A group that has shrunk to one
-    node drops out. The passes are then replayed backwards to label the original ids.
-    """
-    folder = scratch_folder(links.sparkSession, "groups")
-    links, size = stage_and_count(_simplified(links), folder / "links-0")
-    passes = []
-    while size or not passes:
-        number = len(passes) + 1
-        leaders = _leaders(links, seed=number)
-        passes.append((leaders, 2 * size))
-        for end in ("a", "b"):
-            links = _replace_nodes(links, end, leaders, size)
-        links, size = stage_and_count(_simplified(links), folder / f"links-{number}")
-
-    labels, nodes = passes.pop()
-    for leaders, nodes in reversed(passes):
-        labels = _replace_nodes(leaders, "leader", labels, nodes)
-    labels = stage(labels.withColumnRenamed("node", "vanid"), folder / "labels")
-    groups = labels.groupBy("leader").agg(
+    """For each linked ``vanid``, the lowest id of its group and the group's size."""
+    labels = find_roots(links).withColumnRenamed("node", "vanid")
+    groups = labels.groupBy("root").agg(
         F.min("vanid").alias("group_id"), F.count("*").alias("group_size")
     )
-    return salted_join(labels, groups, ["leader"], row_count=nodes).drop("leader")
+    return salted_join(labels, groups, ["root"]).drop("root")
 
 
 def duplicate_groups(external_ids: DataFrame) -> DataFrame:
@@ -116,24 +98,3 @@ def duplicate_groups(external_ids: DataFrame) -> DataFrame:
         F.coalesce("group_id", "vanid").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
-
-
-def _simplified(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") < F.col("b")).distinct()
-
-
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """The ``leader`` that each ``node`` joins."""
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"
-    )
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
-
-
-def _replace_nodes(rows: DataFrame, column: str, leaders: DataFrame, row_count: int) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_replacement"))
-    joined = salted_join(rows, lookup, [column], row_count=row_count)
-    return joined.withColumn(column, F.coalesce("_replacement", column)).drop("_replacement")

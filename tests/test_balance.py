@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.operators import balance
 from enrichflow.operators.ranking import greatest_row, number_rows
-from tests.support import bag, settings
+from tests.support import bag, physical_plan, settings
 
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,10 +34,12 @@ def test_salted_join_equals_the_plain_join(skewed, how):
     assert bag(salted) == bag(rows.join(lookup, "key", how))
 
 
-def test_keys_beyond_the_hot_list_are_still_joined(skewed, monkeypatch):
-    monkeypatch.setattr(balance, "MAX_HOT_KEYS", 1)
+def test_the_hot_list_is_bounded_by_a_share_and_not_cut(skewed, monkeypatch):
+    monkeypatch.setattr(balance, "HOT_KEY_DIVISOR", 1)
     rows, lookup = skewed
-    assert bag(balance.salted_join(rows, lookup, ["key"])) == bag(rows.join(lookup, "key", "left"))
+    joined = balance.salted_join(rows, lookup, ["key"])
+    assert "TakeOrdered" not in physical_plan(joined) and "Limit" not in physical_plan(joined)
+    assert bag(joined) == bag(rows.join(lookup, "key", "left"))
 
 
 def test_salted_join_spreads_hot_keys_over_the_tasks(spark, skewed):
