@@ -5,7 +5,8 @@ uniform, independent symbols of that alphabet: chi-squared for their frequencies
 below the middle of the alphabet, and the correlation of neighbours.
 
 Passing them is not enough, because a short word passes too. The *evidence* for a token is how
-unlikely readable text of the same length is to be as uniform. It can only be high for long tokens.
+unlikely readable text of the same length is to be as uniform, and to have as many runs of digits,
+capitals and small letters. It can only be high for long tokens.
 """
 
 from functools import reduce
@@ -24,27 +25,34 @@ MAX_DEVIATION = 3.6
 # Evidence is -10 log10 of a p-value, rounded down, and at most this.
 MAX_EVIDENCE = 200
 
+_RUN = "[a-z]+|[A-Z]+|[^A-Za-z]+"
+
 
 class Encoding(NamedTuple):
-    """``text_coincidence`` is how often two symbols of a readable token are equal, at least."""
+    """An alphabet, and what readable tokens in it are like.
+
+    Two of their symbols are equal at least as often as ``text_coincidence``. Neighbours differ in
+    class at most as often as ``text_switching``, which is 0 where the alphabet has only one class.
+    """
 
     name: str
     alphabet: str
     text_coincidence: float
+    text_switching: float
 
 
 # Narrowest first.
 ENCODINGS = (
-    Encoding("decimal", digits, 0.2),
-    Encoding("hex", digits + "abcdef", 0.125),
-    Encoding("hex", digits + "ABCDEF", 0.125),
-    Encoding("letters", ascii_lowercase, 0.06),
-    Encoding("letters", ascii_uppercase, 0.06),
-    Encoding("base32", ascii_uppercase + "234567", 0.06),
-    Encoding("base36", digits + ascii_lowercase, 0.055),
-    Encoding("base36", digits + ascii_uppercase, 0.055),
-    Encoding("base62", digits + ascii_uppercase + ascii_lowercase, 0.045),
-    Encoding("base64", ascii_uppercase + ascii_lowercase + digits + "+/", 0.045),
+    Encoding("decimal", digits, 0.2, 0.0),
+    Encoding("hex", digits + "abcdef", 0.125, 0.2),
+    Encoding("hex", digits + "ABCDEF", 0.125, 0.2),
+    Encoding("letters", ascii_lowercase, 0.06, 0.0),
+    Encoding("letters", ascii_uppercase, 0.06, 0.0),
+    Encoding("base32", ascii_uppercase + "234567", 0.06, 0.12),
+    Encoding("base36", digits + ascii_lowercase, 0.055, 0.12),
+    Encoding("base36", digits + ascii_uppercase, 0.055, 0.12),
+    Encoding("base62", digits + ascii_uppercase + ascii_lowercase, 0.045, 0.35),
+    Encoding("base64", ascii_uppercase + ascii_lowercase + digits + "+/", 0.045, 0.35),
 )
 
 
@@ -89,8 +97,7 @@ def _verdict(token: Column, encoding: Column) -> Column:
             _serial_deviation(stats["neighbours"], size),
         )
         passes = F.greatest(*map(F.abs, deviations)) <= MAX_DEVIATION
-        against_text = _evidence(stats["equal_pairs"], length, encoding["text_coincidence"])
-        return F.when(passes, against_text).otherwise(0)
+        return F.when(passes, _evidence(token, stats["equal_pairs"], encoding)).otherwise(0)
 
     stats = F.struct(equal_pairs.alias("equal_pairs"), neighbours.alias("neighbours"))
     return F.struct(encoding["name"].alias("encoding"), let(stats, evidence).alias("evidence"))
@@ -117,18 +124,28 @@ def _serial_deviation(neighbours: Column, size: Column) -> Column:
     return _total(neighbours) / ((size * size - 1) / 12) / F.sqrt(F.size(neighbours))
 
 
-def _evidence(equal_pairs: Column, length: Column, coincidence: Column) -> Column:
-    """How unlikely a readable token is to have so few pairs of equal symbols."""
+def _evidence(token: Column, equal_pairs: Column, encoding: Column) -> Column:
+    """How unlikely a readable token is to have so few equal symbols and so many runs.
+
+    The two normal deviates are combined by Stouffer's rule.
+    """
+    length, coincidence = F.octet_length(token).cast("double"), encoding["text_coincidence"]
     expected = coincidence * length * (length - 1) / 2
     # Pairs that share a symbol vary together, since letters differ in frequency.
     relative_variance = (1 - coincidence) / expected + (length - 2) / (length * (length - 1))
+    by_uniformity = -_cube_root_deviation(equal_pairs / expected, relative_variance)
+
+    # In text, switches come in pairs around a capital or a number, which doubles their variance.
+    switches, rate = F.regexp_count(token, F.lit(_RUN)) - 1, encoding["text_switching"]
+    spread = F.sqrt(2 * (length - 1) * rate * (1 - rate))
+    by_runs = F.try_divide(switches - rate * (length - 1), spread)
 
     def decibans(z: Column) -> Column:
-        # The normal distribution function is close to 1 / (1 + exp(-1.5976 z - 0.070566 z^3)).
-        return 10 * F.log10(1 + F.exp(-1.5976 * z - 0.070566 * z * z * z))
+        # The normal distribution's tail is close to 1 / (1 + exp(1.5976 z + 0.070566 z^3)).
+        return 10 * F.log10(1 + F.exp(1.5976 * z + 0.070566 * z * z * z))
 
-    found = let(_cube_root_deviation(equal_pairs / expected, relative_variance), decibans)
-    return F.least(found, F.lit(MAX_EVIDENCE)).cast("int")
+    combined = F.coalesce((by_uniformity + by_runs) / 2**0.5, by_uniformity)
+    return F.least(let(combined, decibans), F.lit(MAX_EVIDENCE)).cast("int")
 
 
 def _cube_root_deviation(ratio: Column, relative_variance: Column) -> Column:
