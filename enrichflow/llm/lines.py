@@ -2,15 +2,18 @@
 
 1. Equal lines are merged by a 64-bit digest, in the aggregate that takes their MinHash signature.
 2. Lines that agree on a whole band of the signature share a bucket.
-3. Each line of a bucket is compared with one pivot, by exact Jaccard similarity, and a distributed
-   union-find joins the matches. That settles most buckets, however large, in linear time.
-4. Lines still outside their bucket's main component are compared with the rest of that bucket, so
-   no link is lost to an unlucky pivot.
-5. The first line of each component stays.
+3. Each line of a bucket is compared with the bucket's most central line, its pivot, by exact Jaccard
+   similarity. That settles a group of near copies, however large, in linear time.
+4. A line that fails is still compared with the pivot's other lines, so no link is lost. This needs
+   only what each of the two differs from the pivot in, not their texts.
+5. A distributed union-find joins the matches, and the first line of each component stays.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +28,9 @@ from enrichflow.session import task_slots
 _CHAR_BYTES = 4
 _SHINGLES_PER_ROW = 24
 _PAIRS_PER_TASK = 20_000
+_LINES_PER_TILE = 1000
+
+_WHITE_SPACE = " \t\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -108,7 +114,9 @@ def _cut(docs: DataFrame, rule: LineRule, keep: Sequence[str]) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every ``line`` that is not blank, trimmed, with its place and its ``digest``."""
-    line = F.btrim("line", F.lit(" \t\v\f\r"))
+    # Trimming walks the whole line, so it is done only where an end needs it.
+    ends = (test("line", F.lit(one)) for one in _WHITE_SPACE for test in (F.startswith, F.endswith))
+    line = F.when(reduce(or_, ends), F.btrim("line", F.lit(_WHITE_SPACE))).otherwise(F.col("line"))
     return (
         docs.where(F.col("doc_id").isNotNull())
         .select(*document_key(), "text")
@@ -170,75 +178,103 @@ def _min_hash(hashes: Iterable[str], band: int, row: int, rule: LineRule) -> Col
 
 def _components(lines: DataFrame, distinct: DataFrame, rule: LineRule) -> Step:
     """The ``root`` of each ``digest`` that matches another."""
-    banded = distinct.select("digest", "doc_id", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("digest").alias("pivot"), F.count("*").alias("size"))
-    shared = run_step(shared.where("size > 1"), "buckets")
-    members = run_step(banded.join(shared.as_lookup(), "bucket"), "members").rows
-
-    wanted = run_step(members.select("digest", "doc_id").distinct(), "wanted")
-    texts = lines.join(wanted.as_lookup(), ["digest", "doc_id"]).select("digest", "line").distinct()
-    texts = run_step(texts, "lines").rows
-
-    with_pivot = members.select(F.col("pivot").alias("a"), F.col("digest").alias("b"))
-    links = _matching(with_pivot, texts, rule).rows
-    roots = find_roots(links).withColumnRenamed("node", "digest")
-    more = _matching(_unsettled_pairs(members, roots), texts, rule)
-    if more.size:
-        settled = roots.select(F.col("root").alias("a"), F.col("digest").alias("b"))
-        roots = find_roots(settled.union(more.rows)).withColumnRenamed("node", "digest")
-    return Step(roots, roots.count())
+    candidates = _candidates(distinct)
+    wanted = candidates._replace(rows=candidates.rows.select("digest", "doc_id")).as_lookup()
+    texts = lines.join(wanted, ["digest", "doc_id"]).select("digest", "line").distinct()
+    compared = _compared(_with_pivots(candidates.rows), run_step(texts, "lines").rows, rule)
 
+    links = compared.where("matches").select("pivot", "digest").union(_stray_links(compared, rule))
+    roots = find_roots(links.toDF("a", "b")).withColumnRenamed("node", "digest")
+    return Step(roots, roots.count())
 
-def _unsettled_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs of a bucket that are neither compared nor connected yet.
 
-    One of the two always lies outside the bucket's largest component, so only those are joined.
-    """
-    placed = (
-        members.where("size > 2 AND digest != pivot")
-        .join(roots, "digest", "left")
-        .select("bucket", "digest", F.coalesce("root", "digest").alias("root"))
-    )
-    placed = run_step(placed, "placed").rows
-    mixed = (
-        placed.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("root", "count").alias("main"), F.count("*").alias("components"))
-        .where("components > 1")
-    )
-    unsettled = placed.join(run_step(mixed, "mixed").as_lookup(), "bucket")
-    strays = unsettled.where("root != main").select(
-        "bucket", F.col("digest").alias("stray"), F.col("root").alias("stray_root")
-    )
-    return (
-        unsettled.join(strays, "bucket")
-        .where("root = main OR root < stray_root")
-        .select(F.least("digest", "stray").alias("a"), F.greatest("digest", "stray").alias("b"))
+def _candidates(distinct: DataFrame) -> Step:
+    """The lines that share ``buckets``, and with how many ``mates`` in all."""
+    banded = distinct.select("digest", "doc_id", "copies", F.explode("buckets").alias("bucket"))
+    shared = run_step(banded.groupBy("bucket").count().where("count > 1"), "buckets")
+    candidates = (
+        banded.join(shared.as_lookup(), "bucket")
+        .groupBy("digest", "doc_id", "copies")
+        .agg(F.sum(F.col("count") - 1).alias("mates"), F.collect_list("bucket").alias("buckets"))
     )
+    return run_step(candidates, "candidates")
+
 
+def _with_pivots(candidates: DataFrame) -> Step:
+    """Each ``digest`` with each ``pivot`` of its buckets: the line there with the most mates."""
+    members = candidates.withColumn("bucket", F.explode("buckets"))
+    most_central = F.max(F.struct("mates", "copies", "digest"))["digest"].alias("pivot")
+    pivots = run_step(members.groupBy("bucket").agg(most_central), "pivots")
+    pairs = members.join(pivots.as_lookup(), "bucket").where("digest != pivot")
+    return run_step(pairs.select("pivot", "digest").distinct(), "pairs")
 
-def _matching(pairs: DataFrame, texts: DataFrame, rule: LineRule) -> Step:
-    """The distinct pairs of digests ``a`` < ``b`` whose lines are similar enough."""
-    pairs = run_step(pairs.where("a < b").distinct(), "pairs")
-    if not pairs.size:
-        return pairs
+
+def _compared(pairs: Step, texts: DataFrame, rule: LineRule) -> DataFrame:
+    """Whether each line ``matches`` its pivot, which has so many ``followers``.
+
+    Where it has several, each keeps the ``size`` of its shingle set and its ``changes``: the
+    shingles that either it or the pivot has, but not both.
+    """
 
     def shingles(characters: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(characters, rule), F.lit(_CHAR_BYTES))
-        return F.array_distinct(F.transform(starts, lambda at: _shingle(characters, at, rule)))
+        return F.transform(starts, lambda start: _shingle(characters, start, rule))
 
-    def similar(sets: Column) -> Column:
-        both = F.size(sets[0]) + F.size(sets[1])
-        common = F.size(F.array_intersect(sets[0], sets[1]))
-        return let(common, lambda count: count / (both - count) >= rule.similarity)
-
-    compared = pairs.rows
-    for end in "ab":
-        compared = compared.join(texts.toDF(end, f"line_{end}"), end)
+    followers = pairs.rows.groupBy("pivot").agg(F.count("*").alias("followers"))
+    ends = {"digest": "own", "pivot": "other"}
+    rows = pairs.rows.join(run_step(followers, "followers").as_lookup(), "pivot")
+    for end, name in ends.items():
+        rows = rows.join(texts.toDF(end, name), end)
     # Comparing costs far more than the bytes suggest, by which Spark would size the tasks.
     tasks = max(task_slots(texts.sparkSession), pairs.size // _PAIRS_PER_TASK)
-    sets = F.array(*(let(F.encode(f"line_{end}", "UTF-32"), shingles) for end in "ab"))
-    judged = compared.repartition(tasks).select("a", "b", let(sets, similar).alias("matches"))
-    links = run_step(judged, "compared").rows.where("matches").select("a", "b")
-    return Step(links, links.count())
+    size, added, removed = F.col("size"), F.size("added"), F.size("removed")
+    compared = (
+        rows.repartition(tasks)
+        .withColumns({name: let(F.encode(name, "UTF-32"), shingles) for name in ends.values()})
+        .select(
+            *ends,
+            "followers",
+            F.size(F.array_distinct("own")).alias("size"),
+            F.array_except("own", "other").alias("added"),
+            F.array_except("other", "own").alias("removed"),
+        )
+        .withColumn("matches", _is_similar(2 * size - added + removed, added + removed, rule))
+        .withColumn("changes", F.when(F.col("followers") > 1, F.concat("added", "removed")))
+    )
+    return run_step(compared.drop("added", "removed"), "compared").rows
+
+
+def _stray_links(compared: DataFrame, rule: LineRule) -> DataFrame:
+    """The links between two followers of a pivot, at least one of which does not match it.
+
+    Lines that match the same pivot elsewhere are connected already, and are not compared. The
+    others differ in just those changes that they do not share. A pivot with many followers is
+    worked off in tiles, so that no task gets more than a bounded share of them.
+    """
+    best_match = F.max(F.struct("followers", "pivot"))["pivot"].alias("group")
+    groups = compared.where("matches").groupBy("digest").agg(best_match)
+    tiles = F.ceil(F.col("followers") / _LINES_PER_TILE)
+    followers = (
+        compared.where("followers > 1")
+        .join(run_step(groups, "groups").as_lookup(), "digest", "left")
+        .withColumn("group", F.coalesce("group", "digest"))
+        .withColumn("tile", F.pmod("digest", tiles))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    )
+    shared = F.size(F.array_intersect("stray.changes", "mate.changes"))
+    different = F.size("stray.changes") + F.size("mate.changes") - 2 * shared
+    sizes = F.col("stray.size") + F.col("mate.size")
+    is_open = F.expr("stray.group != mate.group AND (mate.matches OR mate.digest < stray.digest)")
+    may_be_similar = _is_similar(sizes, F.abs(F.size("stray.changes") - F.size("mate.changes")), rule)
+    same_tile = F.expr(
+        "stray.pivot = mate.pivot AND stray.tile = mate.other_tile AND stray.other_tile = mate.tile"
+    )
+    linked = same_tile & is_open & may_be_similar & _is_similar(sizes, different, rule)
+    strays = followers.where("NOT matches").alias("stray")
+    return strays.join(followers.alias("mate").hint("merge"), linked).select("stray.group", "mate.group")
+
+
+def _is_similar(sizes: Column, different: Column, rule: LineRule) -> Column:
+    """Jaccard similarity, from two sets' total size and how many elements are in only one."""
+    part, whole = Fraction(rule.similarity).limit_denominator().as_integer_ratio()
+    return different.cast("bigint") * (whole + part) <= sizes.cast("bigint") * (whole - part)
