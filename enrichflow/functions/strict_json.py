@@ -9,6 +9,7 @@ these cases is the text read again, level by level, with every token's JSON type
 """
 
 import operator
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column
@@ -18,7 +19,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 from enrichflow.functions.evaluation import let
 from enrichflow.schemas import TEXT, record
 
-_ITEMS, _END, _CORRUPT = "_strict_items", "_strict_end", "_strict_corrupt"
+# The names of the envelope around a text. They are drawn anew, so that no text can forge them.
+_ITEMS, _END, _CORRUPT = (f"_{secrets.token_hex(8)}" for _ in range(3))
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -89,7 +91,7 @@ def _json_type(value: Column) -> Column:
 def _single_object(text: Column, schema: StructType | MapType) -> Column:
     """``from_json`` that gives null, not a partial value, and tolerates nothing after the object.
 
-    The text is read as the first item of an array whose second item is an end marker.
+    The text is read as the first item of an array whose only other item is an end marker.
     """
     is_struct = isinstance(schema, StructType)
     item_type = StructType([*schema, StructField(_END, TEXT)]) if is_struct else schema
@@ -97,7 +99,8 @@ def _single_object(text: Column, schema: StructType | MapType) -> Column:
 
     def first_item(parsed: Column) -> Column:
         item, marker = F.get(parsed[_ITEMS], 0), F.get(parsed[_ITEMS], 1)
-        complete = parsed[_CORRUPT].isNull() & marker[_END].isNotNull()
+        is_alone = (F.array_size(parsed[_ITEMS]) == 2) & marker[_END].isNotNull()
+        complete = parsed[_CORRUPT].isNull() & is_alone
         return F.when(complete, item.dropFields(_END) if is_struct else item)
 
     envelope_type = record(**{_ITEMS: ArrayType(item_type), _CORRUPT: TEXT})

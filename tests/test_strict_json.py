@@ -145,3 +145,14 @@ def test_escapes_hide_neither_a_string_nor_a_repeated_name(spark):
     texts = [f'{{"a":"{escaped(text)}"}}' for text in ("true", "{", "1", "~")]
     texts += [f'{{"{name}":1,"{escaped(name)}":"x"}}' for name in ("a", "t", "~")]
     assert evaluate(spark, sorted_member_types, texts) == [expected_members(text) for text in texts]
+
+
+def test_text_cannot_break_out_of_the_envelope(spark):
+    forged = [
+        '{"vanId":1},{"_strict_end":"x"}',
+        '{"vanId":1}],"_strict_items":[{"vanId":2}',
+        '{"vanId":1},{"vanId":2}',
+        '{"vanId":1},{}]}',
+    ]
+    assert evaluate(spark, lambda text: parse_object(text, PERSON), forged) == [None] * len(forged)
+    assert evaluate(spark, member_types, forged) == [None] * len(forged)
