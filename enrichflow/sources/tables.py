@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from typing import Protocol
@@ -31,6 +31,9 @@ class SchemaConflict(ValueError):
 class Table(Protocol):
     """What the sync needs of its history and error tables."""
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+
     def create(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
 
@@ -41,6 +44,14 @@ class Table(Protocol):
         """All rows, already distributed by key where the table can deliver them so."""
         return self.read()
 
+    def read_ids(self) -> DataFrame:
+        """Every key at least once. A remote table sends nothing else."""
+        return self.read_by_key()
+
+    def read_stamps(self, column: str) -> DataFrame:
+        """Every pair of a key and a readable stamp at least once. A remote table sends no more."""
+        return self.read_by_key()
+
     def append(self, batch: DataFrame, load_id: str) -> None:
         """Add the batch's new columns, then its rows. A load id never adds its rows twice."""
 
@@ -74,6 +85,11 @@ class _Layout:
     key: str
     buckets: int
     live: str = "blue"
+    retracted: Sequence[str] = ()
+
+    @property
+    def spare(self) -> str:
+        return "green" if self.live == "blue" else "blue"
 
     @property
     def columns(self) -> StructType:
@@ -87,8 +103,10 @@ class FolderTable(Table):
     """A bucketed Parquet table that is known by its location and needs no metastore.
 
     The location has two data folders, ``blue`` and ``green``, one of which is live. An append is
-    a subfolder of the live one, named by its load id. A rewrite fills the other and then switches.
-    The newest note in ``_layout`` says which is live, and holds the schema and the bucket count.
+    a subfolder of the live one, named by its load id. It is published by the marker that follows
+    its last file, and no reader sees any of it before. A rewrite fills the other folder and then
+    switches. The newest note in ``_layout`` says which is live, and holds the schema, the bucket
+    count and the loads that were taken back.
 
     One job at a time may write. A reader's rows stay valid through one rewrite, but not two.
     """
@@ -107,6 +125,7 @@ class FolderTable(Table):
         self.spark = location.spark
         self.location = location
         self._layouts = location / "_layout"
+        self._absorbed = location / "_rewritten"
         self._key = key
         self._buckets = buckets
         self._sort_by = sort_by
@@ -126,20 +145,22 @@ class FolderTable(Table):
         """All rows, split into tasks by size, so that a hot key slows down none of them."""
         layout = self._layout()
         files = self.location / layout.live
-        if not files.exists():
-            return self.spark.range(0).select().to(layout.columns)
-        reader = self.spark.read.schema(layout.columns).option("recursiveFileLookup", "true")
-        return reader.parquet(files.path)
+        paths = [(files / load).path for load in self._published_loads(layout)]
+        if any(_is_data_file(name) for name in files.names()):
+            paths.append(f"{files}/part-*.parquet")
+        return _read_files(self.spark, layout.columns, paths)
 
     def read_by_key(self) -> DataFrame:
         """All rows, one task per bucket, so that grouping and joining by key need no shuffle.
 
-        If a bucket has grown too large for one task, this is the same as ``read``.
+        If a bucket has grown too large for one task, this is the same as ``read``. So it is while
+        an unfinished or retracted load lies among the others, since buckets span a whole folder.
         """
         layout = self._layout()
         files = self.location / layout.live
         if not files.exists() or not _buckets_fit_tasks(files):
             return self.read()
+        published = self._published_loads(layout)
         with self._catalog_name() as name:
             location = files.uri.replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(
@@ -147,14 +168,35 @@ class FolderTable(Table):
                 "OPTIONS (recursiveFileLookup 'true') "
                 f"CLUSTERED BY (`{layout.key}`) INTO {layout.buckets} BUCKETS LOCATION '{location}'"
             )
-            return self.spark.table(name)
+            bucketed = self.spark.table(name)
+        # The files are listed by now, so this also notices a load that has begun meanwhile.
+        return bucketed if _load_folders(files) == published else self.read()
+
+    def read_keys(self, keys: Sequence[int]) -> DataFrame:
+        """The rows of a few keys. Other buckets and, in sorted files, other pages are skipped."""
+        listed = ", ".join(map(str, keys))
+        wanted = f"`{self._layout().key}` IN ({listed})" if keys else "false"
+        return self.read_by_key().where(wanted)
 
     def has_load(self, load_id: str) -> bool:
-        """Whether an append under this id has completed."""
+        """Whether an append under this id has completed, or has been taken back."""
         if not self.exists():
             return False
-        live_load = self.location / self._layout().live / checked_name(load_id)
-        return live_load.is_complete() or (self.location / "_rewritten" / load_id).exists()
+        layout = self._layout()
+        live_load = self.location / layout.live / checked_name(load_id)
+        return live_load.is_complete() or self._is_absorbed(load_id) or load_id in layout.retracted
+
+    def can_retract(self, load_id: str) -> bool:
+        """Whether no rewrite has mixed this load's rows with the others."""
+        return not self._is_absorbed(checked_name(load_id))
+
+    def retract(self, load_id: str) -> None:
+        """Take exactly one load's rows out, at once and for good, without rewriting the others."""
+        if not self.can_retract(load_id):
+            raise ValueError(f"{self.location} has been rewritten since the load {load_id}")
+        layout = self._layout()
+        if load_id not in layout.retracted:
+            self._publish(layout.next(retracted=[*layout.retracted, load_id]))
 
     def append(self, batch: DataFrame, load_id: str) -> None:
         if self.has_load(checked_name(load_id)):
@@ -166,19 +208,29 @@ class FolderTable(Table):
             self._publish(layout)
         self._write(batch, layout, self.location / layout.live / load_id)
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Make ``rows``, which may be computed from the table, its whole content.
 
-        A stop at any point leaves the old content or the new one, never a mix.
+        A stop at any point leaves the old content or the new one, never a mix. ``buckets`` gives a
+        table that has outgrown its bucket count a new one.
         """
         self.create(rows.schema)
         old = self._layout()
         columns = StructType([*old.columns, *added_columns(old.columns, rows.schema)])
-        new = old.next(schema=columns.jsonValue(), live="green" if old.live == "blue" else "blue")
+        new = old.next(schema=columns.jsonValue(), live=old.spare, buckets=buckets or old.buckets)
         self._write(rows, new, self.location / new.live)
-        self._remember_loads(self.location / old.live)
+        # The ids of absorbed loads are kept, so that a late retry still adds nothing.
+        for load_id in self._published_loads(old):
+            if not self._is_absorbed(load_id):
+                self._absorbed.write_note(load_id, {})
         self._publish(new)
 
+    def clear_superseded(self) -> None:
+        """Put no rows in place of the content from before the last rewrite, kept for readers."""
+        layout = self._layout()
+        nothing = _read_files(self.spark, layout.columns, [])
+        self._write(nothing, layout, self.location / layout.spare)
+
     def _write(self, rows: DataFrame, layout: _Layout, folder: Folder) -> None:
         writer = marked_writer(by_bucket(rows.to(layout.columns), layout.key, layout.buckets))
         writer = writer.bucketBy(layout.buckets, layout.key)
@@ -187,13 +239,13 @@ class FolderTable(Table):
         with self._catalog_name() as name:
             writer.saveAsTable(name, format="parquet", path=folder.uri)
 
-    def _remember_loads(self, files: Folder) -> None:
-        """Keep the ids of loads that a rewrite absorbs, so that a late retry still adds nothing."""
-        ledger = self.location / "_rewritten"
-        for name in files.names():
-            is_load = not name.endswith(".parquet") and (files / name).is_complete()
-            if is_load and not (ledger / name).exists():
-                ledger.write_note(name, {})
+    def _published_loads(self, layout: _Layout) -> list[str]:
+        files = self.location / layout.live
+        kept = (load for load in _load_folders(files) if load not in layout.retracted)
+        return [load for load in kept if (files / load).is_complete()]
+
+    def _is_absorbed(self, load_id: str) -> bool:
+        return (self._absorbed / load_id).exists()
 
     @contextmanager
     def _catalog_name(self) -> Iterator[str]:
@@ -223,6 +275,20 @@ class FolderTable(Table):
         self._layouts.write_note(f"{layout.version}.json", asdict(layout))
 
 
+def _is_data_file(name: str) -> bool:
+    return name.startswith("part-") and name.endswith(".parquet")
+
+
+def _load_folders(files: Folder) -> list[str]:
+    return [name for name in files.names() if name[0] not in "_." and not _is_data_file(name)]
+
+
+def _read_files(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return spark.range(0).select().to(schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 def _buckets_fit_tasks(files: Folder) -> bool:
     if files.size() <= SMALL_BUCKET_BYTES:
         return True
@@ -230,6 +296,8 @@ def _buckets_fit_tasks(files: Folder) -> bool:
     bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
     sizes = listing.groupBy(bucket).agg(F.sum("length").alias("bytes"))
     largest, mean = sizes.agg(F.max("bytes"), F.avg("bytes")).first()
+    if largest is None:
+        return True
     return largest <= max(SMALL_BUCKET_BYTES, min(MAX_BUCKET_BYTES, MAX_BUCKET_SKEW * mean))
 
 
@@ -252,6 +320,9 @@ class CatalogTable(Table):
         self._buckets = buckets
         self._location = location
 
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
     def create(self, schema: StructType) -> None:
         columns = StructType(added_columns(StructType(), schema)).add(self.LOAD_COLUMN, "string")
         writer = self.spark.range(0).select().to(columns).write.format("parquet").mode("ignore")
@@ -261,17 +332,60 @@ class CatalogTable(Table):
         writer.partitionBy(self.LOAD_COLUMN).bucketBy(buckets, self._key).saveAsTable(self.name)
 
     def read(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).drop(self.LOAD_COLUMN)
+        """All rows, by bucket. If one is too large for a task, the files are split by size."""
+        rows, location = self._bucketed(), Folder(self.spark, self._detail("Location"))
+        if _buckets_fit_tasks(location):
+            return rows
+        loads = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return _read_files(self.spark, rows.schema, [(location / load).path for (load,) in loads])
 
     def append(self, batch: DataFrame, load_id: str) -> None:
         partition = f"{self.LOAD_COLUMN} = '{checked_name(load_id)}'"
         self.create(batch.schema)
-        if added := added_columns(self.read().schema, batch.schema):
+        if added := added_columns(self._bucketed().schema, batch.schema):
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name}")
-        buckets = int(described.where("col_name = 'Num Buckets'").first()["data_type"])
+        buckets = int(self._detail("Num Buckets"))
         batch.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT * FROM {{rows}}",
-            rows=by_bucket(batch.to(self.read().schema), self._key, buckets),
+            rows=by_bucket(batch.to(self._bucketed().schema), self._key, buckets),
         )
+
+    def _bucketed(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name).drop(self.LOAD_COLUMN)
+
+    def _detail(self, name: str) -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+        return {row["col_name"]: row["data_type"] for row in described}[name]
+
+
+class RenamedTable(Table):
+    """A table whose owner calls some columns otherwise; ``names`` maps ours to theirs."""
+
+    def __init__(self, stored: Table, names: Mapping[str, str]) -> None:
+        self.stored = stored
+        self._theirs = dict(names)
+        self._ours = {theirs: ours for ours, theirs in names.items()}
+
+    def exists(self) -> bool:
+        return self.stored.exists()
+
+    def create(self, schema: StructType) -> None:
+        renamed = [StructField(self._theirs.get(f.name, f.name), f.dataType) for f in schema]
+        self.stored.create(StructType(renamed))
+
+    def read(self) -> DataFrame:
+        return self.stored.read().withColumnsRenamed(self._ours)
+
+    def read_by_key(self) -> DataFrame:
+        return self.stored.read_by_key().withColumnsRenamed(self._ours)
+
+    def read_ids(self) -> DataFrame:
+        return self.stored.read_ids().withColumnsRenamed(self._ours)
+
+    def read_stamps(self, column: str) -> DataFrame:
+        stamps = self.stored.read_stamps(self._theirs.get(column, column))
+        return stamps.withColumnsRenamed(self._ours)
+
+    def append(self, batch: DataFrame, load_id: str) -> None:
+        self.stored.append(batch.withColumnsRenamed(self._theirs), load_id)

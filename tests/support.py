@@ -92,3 +92,10 @@ def history_row(vanid: int | None, date_updated: str | None, **attributes: str |
 def at(text: str) -> datetime:
     """A time without zone."""
     return datetime.fromisoformat(text)
+
+
+def leave_half_written(load: object) -> None:
+    """Make a finished load look as if its job had stopped while committing its files."""
+    files = sorted(Path(str(load)).glob("part-*"))
+    for lost in [*files[1::2], Path(str(load), "_SUCCESS")]:
+        lost.unlink()

@@ -11,7 +11,7 @@ from enrichflow.sources import tables
 from enrichflow.sources.database import Database, DatabaseTable
 from enrichflow.sources.embedded import embedded_database
 from enrichflow.sources.tables import CatalogTable, FolderTable, SchemaConflict
-from tests.support import bag, physical_plan, settings
+from tests.support import bag, leave_half_written, physical_plan, settings
 
 NARROW = "vanid bigint, race string"
 OLD_ROWS = [(1, ""), (1, ""), (None, None), (-(2**40), " 🌱\n" * 20_000)]
@@ -164,3 +164,52 @@ def test_rewrites_remember_loads_and_keep_two_copies_at_most(spark, folder):
     assert len(list(Path(folder.path).rglob("*.parquet"))) == 2
     table.rewrite(rows.limit(0))
     assert table.read().isEmpty() and table.read_by_key().groupBy("vanid").count().isEmpty()
+
+
+def test_half_written_load_is_invisible_and_its_retry_adds_each_row_once(spark, folder):
+    table, rows = FolderTable(folder, buckets=4), spark.range(1000).toDF("vanid")
+    table.append(rows.where("vanid < 10"), "first")
+    table.append(rows.where("vanid >= 10"), "second")
+    leave_half_written(folder / "blue/second")
+    assert not table.has_load("second")
+    assert table.read().count() == table.read_by_key().count() == 10
+
+    table.rewrite(table.read())
+    for _ in range(2):
+        table.append(rows.where("vanid >= 10"), "second")
+    assert bag(table.read()) == bag(table.read_by_key()) == bag(rows)
+
+
+def test_rewrite_can_rebucket_and_lookups_read_only_their_buckets(spark, folder):
+    table = FolderTable(folder, buckets=2)
+    table.append(spark.range(100).toDF("vanid"), "first")
+    table.rewrite(table.read(), buckets=8)
+    table.append(spark.range(100).toDF("vanid"), "second")
+    found = table.read_keys([7]).groupBy("vanid").count()
+    assert "SelectedBucketsCount: 1 out of 8" in physical_plan(found)
+    assert bag(found) == bag([(7, 2)]) and table.read_keys([]).isEmpty()
+
+
+def test_hot_catalog_bucket_is_read_by_several_tasks(spark, folder, monkeypatch, request):
+    table = CatalogTable(spark, "skewed", buckets=4, location=folder / "skewed")
+    assert not table.exists()
+    request.addfinalizer(lambda: spark.sql("DROP TABLE skewed"))
+    columns = ("IF(id % 3 > 0, 7, id) AS vanid", "md5(string(id)) AS text")
+    rows = spark.range(0, 9000, 1, 4).selectExpr(*columns)
+    table.append(rows, "first")
+    assert "Exchange" not in physical_plan(table.read_by_key().groupBy("vanid").count())
+
+    monkeypatch.setattr(tables, "SMALL_BUCKET_BYTES", 1000)
+    assert "Exchange" in physical_plan(table.read_by_key().groupBy("vanid").count())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        assert table.read().where("vanid = 7").select(F.spark_partition_id()).distinct().count() > 1
+    assert bag(table.read()) == bag(rows)
+
+
+def test_warehouse_sends_each_id_and_readable_stamp_once(spark, database):
+    stamps = [(1, "07/01/2021 "), *[(1, "07/01/2021")] * 50, (1, None), (2, "06/30/2021x")]
+    table = DatabaseTable(database, "history")
+    assert not table.exists()
+    table.append(spark.createDataFrame(stamps, "vanid bigint, date_updated string"), "first")
+    assert table.exists() and bag(table.read_ids()) == bag([(1,), (2,)])
+    assert bag(table.read_stamps("date_updated")) == bag([(1, "07/01/2021")])
