@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 
 from enrichflow.schemas import HISTORY_COLUMNS, ID, TEXT, record
 
-MAX_LABEL_RULES = 10_000
-
 # Pairs of literal text and its replacement, applied in order.
 LabelRules = tuple[tuple[str, str], ...]
 
@@ -27,6 +25,22 @@ class CustomField(NamedTuple):
     decoded: bool = True
 
 
+class ColumnNames(NamedTuple):
+    """What an installation's tables call the id, the time of an edit and the date of a sync."""
+
+    vanid: str = "vanid"
+    datemodified: str = "datemodified"
+    date_updated: str = "date_updated"
+
+    def to_standard(self, rows: DataFrame) -> DataFrame:
+        """Rows of such a table, under the names that the jobs use."""
+        return rows.withColumnsRenamed(dict(zip(self, self._fields)))
+
+    def from_standard(self, rows: DataFrame) -> DataFrame:
+        """The inverse of ``to_standard``."""
+        return rows.withColumnsRenamed(self._asdict())
+
+
 # The CRM's race names and the house terms that replace them.
 HOUSE_RACE_TERMS: LabelRules = (
     ("Asian", "Asian/Asian American"),
@@ -95,21 +109,21 @@ class ProfileMapping:
             settings[name] = tuple((old, new) for old, new in settings[name])
         return cls(**settings)
 
-    def with_rule_table(self, label_rules: DataFrame) -> ProfileMapping:
+    def with_rule_table(self, label_rules: DataFrame, max_rules: int = 10_000) -> ProfileMapping:
         """Take the race and gender rules from a table instead.
 
         The table has ``rule_no``, ``applies_to``, ``old_text`` and ``new_text``. Rules without a
         text to find or a replacement are skipped. Rules are configuration that becomes part of the
-        query, so more than ``MAX_LABEL_RULES`` of them are refused.
+        query, so a table with more than ``max_rules`` is refused, never cut; raise it if need be.
         """
         usable = label_rules.where(
             F.col("applies_to").isin("race", "gender")
             & (F.col("old_text") != "")
             & F.col("new_text").isNotNull()
         )
-        rules = usable.orderBy("rule_no").take(MAX_LABEL_RULES + 1)
-        if len(rules) > MAX_LABEL_RULES:
-            raise ValueError(f"The rule table has more than {MAX_LABEL_RULES} rules")
+        rules = usable.orderBy("rule_no").take(max_rules + 1)
+        if len(rules) > max_rules:
+            raise ValueError(f"The rule table has more than {max_rules} rules")
 
         def rules_for(attribute: str) -> LabelRules:
             return tuple((r.old_text, r.new_text) for r in rules if r.applies_to == attribute)

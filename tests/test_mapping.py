@@ -2,7 +2,6 @@
 
 import pytest
 
-from enrichflow import mapping
 from enrichflow.mapping import STANDARD_FIELDS, STANDARD_MAPPING, CustomField, ProfileMapping
 from enrichflow.schemas import HISTORY, HISTORY_COLUMNS
 
@@ -35,8 +34,8 @@ def test_rule_table_is_ordered_and_skips_unusable_rules(spark):
     assert (chosen.race_rules, chosen.gender_rules) == ((("a", "b"), ("b", "")), ())
 
 
-def test_oversized_rule_table_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(mapping, "MAX_LABEL_RULES", 2)
+def test_oversized_rule_table_is_refused_rather_than_cut(spark):
     rules = spark.createDataFrame([(n, "race", "a", "b") for n in range(3)], RULES)
     with pytest.raises(ValueError, match="more than 2"):
-        STANDARD_MAPPING.with_rule_table(rules)
+        STANDARD_MAPPING.with_rule_table(rules, max_rules=2)
+    assert len(STANDARD_MAPPING.with_rule_table(rules, max_rules=3).race_rules) == 3
