@@ -27,11 +27,11 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     """Add ``verdict`` and the typed ``document`` to rows that have a ``status`` and a ``payload``.
 
     The verdict is ``valid``, ``malformed`` or ``no_id``, and only a valid answer has a document.
-    An HTTP failure is not parsed and has neither.
+    An HTTP failure is not parsed and has neither, nor has a row without a status.
     """
     parsed = F.col("_parsed")
     verdict = (
-        F.when(is_failure(F.col("status")), F.lit(None))
+        F.when(F.isnull("status") | is_failure(F.col("status")), F.lit(None))
         .when(parsed.isNull(), "malformed")
         .when(parsed["vanid"].isNull(), "no_id")
         .otherwise("valid")

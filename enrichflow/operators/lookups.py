@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.requests import (
     NATIVE_ID_TYPE,
+    PEOPLE_PATH,
     SYNC_EXPAND,
     SYNC_SECTIONS,
     expand_parameter,
@@ -54,9 +55,7 @@ def serve_sections(lookups: DataFrame, documents: DataFrame) -> DataFrame:
 
 def resolve_ids(lookups: DataFrame, external_ids: DataFrame) -> DataFrame:
     """Each lookup's ``resolved_id``, or its ``problem``: the id is ``unknown`` or ``ambiguous``."""
-    owners = external_ids.groupBy("id_type", F.col("external_id").alias("id")).agg(
-        F.min("vanid").alias("lowest"), F.max("vanid").alias("highest")
-    )
+    owners = _owners(external_ids)
     lookups = lookups.select("request_id", "id_type", "id")
     native = is_native(F.col("id_type"))
     own_number = native_id(F.col("id"))
@@ -71,3 +70,21 @@ def resolve_ids(lookups: DataFrame, external_ids: DataFrame) -> DataFrame:
         F.when(single, F.col("lowest")).alias("resolved_id"),
         F.when(single.isNull(), "unknown").when(~single, "ambiguous").alias("problem"),
     )
+
+
+def resolve_paths(requests: DataFrame, external_ids: DataFrame) -> DataFrame:
+    """Add the ``resolved_id`` of each request's ``path``; null unless it names just one contact."""
+    person = F.substr("path", F.lit(len(PEOPLE_PATH) + 1))
+    parts, is_external = F.split(person, ":", 2), F.coalesce(person.contains(":"), F.lit(False))
+    external = requests.where(is_external).withColumns({"_type": parts[0], "_id": F.get(parts, 1)})
+    sole_owners = _owners(external_ids).where("lowest = highest").drop("highest")
+    owned = salted_join(external, sole_owners.toDF("_type", "_id", "resolved_id"), ["_type", "_id"])
+    native = requests.where(~is_external).withColumn("resolved_id", native_id(person))
+    return native.unionByName(owned.drop("_type", "_id"))
+
+
+def _owners(external_ids: DataFrame) -> DataFrame:
+    """The ``lowest`` and ``highest`` contact that has each ``id_type`` and ``id``."""
+    return external_ids.groupBy("id_type", F.col("external_id").alias("id")).agg(
+        F.min("vanid").alias("lowest"), F.max("vanid").alias("highest")
+    )

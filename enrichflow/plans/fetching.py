@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.functions.statuses import is_failure, truncate_error
+from enrichflow.operators.balance import salted_join
 from enrichflow.sources.api import Api
 from enrichflow.sources.folders import Folder, checked_name, stage_once
 from enrichflow.sources.tables import Table
@@ -12,12 +13,34 @@ from enrichflow.sources.tables import Table
 def fetch_answers(
     requests: DataFrame, api: Api, output: Folder, run_id: str, errors: Table | None = None
 ) -> DataFrame:
-    """Store each request's final answer in ``output/<run id>``, so that reading it makes no call.
+    """Store each request's final answer under ``output/<run id>``, so reading it makes no call.
 
     With ``errors``, those that are still failures after any retries are also appended there.
     """
-    answers = stage_once(output / checked_name(run_id), lambda: api.answer(requests))
+    folder = output / checked_name(run_id)
+    answers = stage_once(
+        folder / "answers",
+        lambda: api.answer_resumably(requests, requests.count(), folder / "calls"),
+    )
     if errors is not None:
         message = truncate_error(F.col("error")).alias("error")
         errors.append(answers.where(is_failure(F.col("status"))).select("vanid", message), run_id)
     return answers
+
+
+def fetch_requests(requests: DataFrame, api: Api, output: Folder, run_id: str) -> DataFrame:
+    """Answer any table with ``path`` and ``expand``, and store it in ``output/<run id>/answered``.
+
+    Each row gains ``status``, ``payload`` and ``error``. Requests with the same path and sections
+    share one call, and one without a path makes none and gains nulls. Null sections are empty.
+    """
+    folder = output / checked_name(run_id)
+    call, added = ["path", "expand"], ["status", "payload", "error"]
+    wanted = requests.fillna({"expand": ""})
+
+    def answered() -> DataFrame:
+        calls = stage_once(folder / "requests", wanted.select(call).dropna().distinct)
+        answers = fetch_answers(calls, api, output, run_id)
+        return salted_join(wanted, answers.select(*call, *added), call, hint="merge")
+
+    return stage_once(folder / "answered", answered).select(*requests.columns, *added)

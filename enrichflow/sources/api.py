@@ -1,5 +1,6 @@
 """The CRM's API as a distributed source: a table of requests in, a table of answers out."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -10,31 +11,37 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from enrichflow.functions.statuses import not_found_if_unanswered
+from enrichflow.operators.balance import salted_join
+from enrichflow.operators.lookups import resolve_paths
 from enrichflow.schemas import ANSWERS, ID, INT, TEXT, record
 from enrichflow.sources import clients
 from enrichflow.sources.clients import Client, Quota, RetryPolicy
+from enrichflow.sources.folders import Folder, stage_once, stage_routed
 
 cloudpickle.register_pickle_by_value(clients)
 
 # A task hands its answers to Spark in batches of this many, which bounds its memory.
 ANSWERS_PER_BATCH = 500
 
-_CALLED = record(
-    vanid=ID, path=TEXT, status=INT, payload=TEXT, error=TEXT, response_id=ID, calls=INT
-)
+_ANSWER = record(status=INT, payload=TEXT, error=TEXT, response_id=ID, calls=INT)
 
 
 class Api(Protocol):
     """Anything that answers requests for person documents."""
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """``vanid``, ``status``, ``payload`` and ``error`` for each request; ids are unique."""
+        """Each of some distinct requests, with ``status``, ``payload`` and ``error``."""
+
+    def answer_resumably(self, requests: DataFrame, count: int, progress: Folder) -> DataFrame:
+        """``answer`` for ``count`` requests, keeping in a folder what would be costly to repeat."""
+        return self.answer(requests)
 
 
 @dataclass(frozen=True)
-class StoredApi:
+class StoredApi(Api):
     """Answers by a join with a table of answers. A miss is a 404; a repeated id fails the job."""
 
     answers: DataFrame
@@ -51,50 +58,99 @@ class StoredApi:
 
 
 @dataclass(frozen=True)
-class ClientApi:
+class ClientApi(Api):
     """Answers by calling a client from ``simultaneous_calls`` tasks.
 
-    ``connect`` makes each task's client. An HTTP failure becomes a row, and any other exception
-    fails the job. Every action on the result calls again, so stage it before using it twice. A
-    retried task repeats its calls, which is harmless since they only read.
+    A request needs a ``path`` and an ``expand``; its other columns are carried through. ``connect``
+    makes each task's client. An HTTP failure becomes a row, and any other exception fails the job.
+    Every action on the result calls again, so stage it before using it twice. A retried task
+    repeats its calls, which is harmless since they only read.
     """
 
     connect: Callable[[], Client]
     simultaneous_calls: int
     retries: RetryPolicy = RetryPolicy()
     calls_per_second: float | None = None
+    requests_per_chunk: int = 1_000
 
     def answer(self, requests: DataFrame) -> DataFrame:
         connect, retries, batch_size = self.connect, self.retries, ANSWERS_PER_BATCH
         quota = Quota(self.calls_per_second, self.simultaneous_calls)
-        arrow_schema = to_arrow_schema(_CALLED)
+        carried = requests.drop("recorded", *_ANSWER.names).schema
+        names, answer_schema = carried.names, to_arrow_schema(_ANSWER)
 
         def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             client = connect()
             await_turn = partial(quota.await_turn, TaskContext.get().partitionId())
             for batch in batches:
                 for start in range(0, batch.num_rows, batch_size):
-                    rows = []
-                    for request in batch.slice(start, batch_size).to_pylist():
+                    asked, rows = batch.slice(start, batch_size), []
+                    for request in asked.to_pylist():
                         answer, calls = retries.ask(client, request, await_turn)
-                        rows.append({**request, **answer._asdict(), "calls": calls})
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                        rows.append({**answer._asdict(), "calls": calls})
+                    answers = pa.RecordBatch.from_pylist(rows, answer_schema)
+                    columns = asked.select(names).columns + answers.columns
+                    yield pa.record_batch(columns, names + answer_schema.names)
+
+        # After a shuffle by path, Spark could skip a repartition by it and choose the task count.
+        tasks = requests.repartition(self.simultaneous_calls, F.xxhash64("path", "expand"))
+        return tasks.mapInArrow(call_all, StructType([*carried, *_ANSWER]))
+
+    def answer_resumably(self, requests: DataFrame, count: int, progress: Folder) -> DataFrame:
+        """Answer chunks of about ``requests_per_chunk`` in turn, committing each one's answers.
+
+        A failure so repeats one chunk at most, while the limits on calls hold as for a single one.
+        """
+        planned = progress.read_note("chunks.json")
+        chunks = planned["chunks"] if planned else math.ceil(count / self.requests_per_chunk)
+        if chunks <= 1:
+            return self.answer(requests)
+        if not planned:
+            progress.write_note("chunks.json", {"chunks": chunks})
+
+        numbered = requests.withColumn("chunk_no", F.pmod(F.hash("path", "expand"), F.lit(chunks)))
+        numbered = numbered.hint("rebalance", "chunk_no")
+        listed = stage_routed(numbered, "chunk_no", progress / "requests")
+        folders = [progress / "answers" / str(number) for number in range(chunks)]
+        for number, folder in enumerate(folders):
+            chunk = listed.where(F.col("chunk_no") == number).drop("chunk_no")
+            stage_once(folder, partial(self.answer, chunk))
+        return progress.spark.read.parquet(*map(str, folders))
+
+
+@dataclass(frozen=True)
+class StoredLookups(Api):
+    """Answers by ``path`` from stored answers, finding external ids in a table as the API would.
 
-        # After a shuffle by id, Spark could skip a repartition by id and choose its own task count.
-        tasks = requests.repartition(self.simultaneous_calls, F.xxhash64("vanid"))
-        return tasks.mapInArrow(call_all, _CALLED)
+    A path that does not name exactly one contact is a 404.
+    """
+
+    answers: DataFrame
+    external_ids: DataFrame
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        resolved = resolve_paths(requests, self.external_ids)
+        answers = self.answers.select(ANSWERS.names).withColumnRenamed("vanid", "resolved_id")
+        answered = salted_join(resolved, answers, ["resolved_id"], hint="merge")
+        return answered.withColumns(not_found_if_unanswered()).drop("resolved_id")
 
 
 @dataclass(frozen=True)
-class ReplayedApi:
+class ReplayedApi(Api):
     """Rehearses a ``ClientApi`` that connects a ``ReplayClient``, on stored answers.
 
     Spark joins each request with its own stored answer, so no task holds the whole table.
     """
 
     calls: ClientApi
-    stored: StoredApi
+    stored: Api
 
     def answer(self, requests: DataFrame) -> DataFrame:
+        return self.calls.answer(self._with_recorded(requests))
+
+    def answer_resumably(self, requests: DataFrame, count: int, progress: Folder) -> DataFrame:
+        return self.calls.answer_resumably(self._with_recorded(requests), count, progress)
+
+    def _with_recorded(self, requests: DataFrame) -> DataFrame:
         recorded = F.array(F.struct("status", "payload", "error")).alias("recorded")
-        return self.calls.answer(self.stored.answer(requests).select(*requests.columns, recorded))
+        return self.stored.answer(requests).select(*requests.columns, recorded)

@@ -1,20 +1,33 @@
 """API clients, and how often they may be called.
 
-This is the only module that runs on executors. It uses the standard library alone and is sent
+Of the sync, only this module runs on executors. It uses the standard library alone and is sent
 along with each job, so the package need not be installed there.
 """
 
 import base64
+import email.utils
+import http.client
+import io
+import json
 import math
 import os
+import re
 import time
 import urllib.error
 import urllib.parse
-import urllib.request
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
+# The members of a person document that the API delivers only if a section is expanded.
+SECTION_OF_MEMBER = {
+    "selfReportedRaces": "reportedDemographics",
+    "selfReportedGenders": "reportedDemographics",
+    "customFields": "customFields",
+}
+
+_BETWEEN_VALUES = re.compile(r"[ \t\n\r]*[{:,][ \t\n\r]*")
+
 
 class Answer(NamedTuple):
     """What one call returned. ``retry_after`` is the wait in seconds that the API asked for."""
@@ -33,7 +46,10 @@ Client = Callable[[Mapping[str, Any], int], Answer | None]
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """Repeat throttled and failed calls up to ``max_calls`` in all, doubling the wait each time."""
+    """Repeat throttled and failed calls up to ``max_calls`` in all, doubling the wait each time.
+
+    That wait stops growing at ``max_wait_seconds``. A longer one that the API asks for is kept.
+    """
 
     max_calls: int = 1
     wait_seconds: float = 1.0
@@ -49,8 +65,8 @@ class RetryPolicy:
         """The last answer to a request and the number of calls that it took."""
         answer, calls = _call(client, request, 1, await_turn), 1
         while calls < self.max_calls and (answer.status == 429 or 500 <= answer.status <= 599):
-            wait = max(answer.retry_after, self.wait_seconds * 2 ** (calls - 1))
-            time.sleep(min(wait, self.max_wait_seconds))
+            backoff = min(self.wait_seconds * 2 ** (calls - 1), self.max_wait_seconds)
+            time.sleep(max(answer.retry_after, backoff))
             repeated = _call(client, request, calls + 1, await_turn)
             if repeated is None:
                 break
@@ -81,10 +97,10 @@ class Quota:
 
 
 class HttpClient:
-    """Calls the CRM over HTTPS with basic authentication.
+    """Calls the CRM with basic authentication, over one HTTPS connection that it keeps open.
 
     The ``user:key`` pair is read from the named environment variable on the executor, so it is
-    never part of a plan, a log or a stored request.
+    never part of a plan, a log or a stored request. A redirect is not followed: it fails the job.
     """
 
     def __init__(
@@ -92,25 +108,38 @@ class HttpClient:
         base_url: str,
         credentials_variable: str,
         timeout_seconds: float = 30.0,
-        open_url: Callable = urllib.request.urlopen,
+        connect: Callable = http.client.HTTPSConnection,
     ) -> None:
         if not base_url.startswith("https://"):
             raise ValueError("Credentials are only sent over https")
         token = base64.b64encode(os.environ[credentials_variable].encode()).decode()
-        self._authorization = f"Basic {token}"
-        self._base_url = base_url.rstrip("/")
-        self._timeout_seconds = timeout_seconds
-        self._open_url = open_url
+        self._headers = {"Accept": "application/json", "Authorization": f"Basic {token}"}
+        address = urllib.parse.urlsplit(base_url)
+        self._base_path = address.path.rstrip("/")
+        self._connection = connect(address.netloc, timeout=timeout_seconds)
 
     def __call__(self, request: Mapping[str, Any], call_no: int) -> Answer:
         resource, _, person = request["path"].partition("/")
         person = urllib.parse.quote(person, safe=":")
         query = urllib.parse.urlencode({"$expand": request["expand"]}, safe="$,")
-        call = urllib.request.Request(f"{self._base_url}/{resource}/{person}?{query}")
-        call.add_header("Accept", "application/json")
-        call.add_unredirected_header("Authorization", self._authorization)
-        with self._open_url(call, timeout=self._timeout_seconds) as response:
-            return Answer(response.status, response.read().decode("utf-8", "replace"))
+        target = f"{self._base_path}/{resource}/{person}?{query}"
+        try:
+            response = self._get(target)
+        except ConnectionError:
+            # The server may close an idle connection at any time. The next request opens another.
+            self._connection.close()
+            response = self._get(target)
+        status, body = response.status, response.read()
+        if status >= 400:
+            detail = io.BytesIO(body)
+            raise urllib.error.HTTPError(target, status, response.reason, response.headers, detail)
+        if status >= 300:
+            raise RuntimeError(f"The API redirects to {response.headers.get('Location')}")
+        return Answer(status, body.decode("utf-8", "replace"))
+
+    def _get(self, target: str) -> http.client.HTTPResponse:
+        self._connection.request("GET", target, headers=self._headers)
+        return self._connection.getresponse()
 
 
 class ReplayClient:
@@ -121,6 +150,38 @@ class ReplayClient:
         return Answer(**recorded[call_no - 1]) if call_no <= len(recorded) else None
 
 
+class SectionReplayClient(ReplayClient):
+    """Replays whole documents as the API would deliver them: with only the sections asked for."""
+
+    def __call__(self, request: Mapping[str, Any], call_no: int) -> Answer | None:
+        answer, wanted = super().__call__(request, call_no), (request["expand"] or "").split(",")
+        withheld = {name for name, section in SECTION_OF_MEMBER.items() if section not in wanted}
+        if not (answer and answer.payload and withheld):
+            return answer
+        return answer._replace(payload=_with_nulls(answer.payload, withheld))
+
+
+def _with_nulls(text: str, members: Collection[str]) -> str:
+    """A JSON object with null for some members and all else as written; other text is unchanged."""
+    # Numbers stay text, and int refuses NaN and Infinity, which are not JSON.
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int)
+    try:
+        document = decoder.decode(text)
+    except (ValueError, RecursionError):
+        return text
+    if not document or not isinstance(document, dict):
+        return text
+    parts, copied, end = [], 0, 0
+    while before_name := _BETWEEN_VALUES.match(text, end):
+        name, end = decoder.raw_decode(text, before_name.end())
+        start = _BETWEEN_VALUES.match(text, end).end()
+        _, end = decoder.raw_decode(text, start)
+        if name in members:
+            parts += [text[copied:start], "null"]
+            copied = end
+    return "".join([*parts, text[copied:]])
+
+
 def _call(
     client: Client, request: Mapping[str, Any], call_no: int, await_turn: Callable[[], None]
 ) -> Answer | None:
@@ -131,5 +192,13 @@ def _call(
         with failure:
             detail = failure.read().decode("utf-8", "replace")
         message = f"{failure.code} {failure.reason}" + (f": {detail}" if detail else "")
-        wait = (failure.headers or {}).get("Retry-After", "")
-        return Answer(failure.code, error=message, retry_after=int(wait) if wait.isdecimal() else 0)
+        wait = _seconds_to_wait((failure.headers or {}).get("Retry-After", ""))
+        return Answer(failure.code, error=message, retry_after=wait)
+
+
+def _seconds_to_wait(retry_after: str) -> float:
+    """The header gives seconds or a date."""
+    if retry_after.isdecimal():
+        return int(retry_after)
+    moment = email.utils.parsedate_tz(retry_after)
+    return max(0.0, email.utils.mktime_tz(moment) - time.time()) if moment else 0.0

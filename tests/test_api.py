@@ -2,18 +2,21 @@
 
 import base64
 import io
+import json
 import time
+from collections import Counter
 from email.message import Message
 from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
 
-from enrichflow.operators.lookups import sync_requests
+from enrichflow.operators.lookups import lookup_requests, sync_requests
+from enrichflow.plans.fetching import fetch_answers, fetch_requests
 from enrichflow.schemas import ANSWERS
 from enrichflow.sources import clients
 from enrichflow.sources.api import ClientApi, StoredApi
-from enrichflow.sources.clients import Answer, HttpClient, Quota, RetryPolicy
+from enrichflow.sources.clients import Answer, HttpClient, Quota, RetryPolicy, SectionReplayClient
 from tests.support import bag
 
 
@@ -64,7 +67,7 @@ def test_stored_answers_must_be_unique(spark):
         ([Answer(200)], 200, []),
         ([Answer(404), Answer(200)], 404, []),
         ([Answer(500), Answer(503), Answer(502), Answer(200)], 502, [2, 4]),
-        ([Answer(429, retry_after=9), Answer(429, retry_after=999), Answer(200)], 200, [9, 60]),
+        ([Answer(429, retry_after=9), Answer(429, retry_after=999), Answer(200)], 200, [9, 999]),
     ],
 )
 def test_only_transient_failures_are_retried(monkeypatch, answers, last_status, waits):
@@ -91,21 +94,117 @@ def test_quota_holds_across_tasks(spark):
     assert all(later - earlier > 1 for earlier, later in zip(times, times[40 + 4 :]))
 
 
-def test_http_client_sends_credentials_to_the_escaped_address_only(monkeypatch):
-    sent = []
+def test_own_backoff_is_capped(monkeypatch):
+    waited = []
+    monkeypatch.setattr(clients.time, "sleep", waited.append)
+    RetryPolicy(4, wait_seconds=2, max_wait_seconds=5).ask(lambda *_: Answer(503), {}, lambda: None)
+    assert waited == [2, 4, 5]
+
+
+def test_late_failure_repeats_only_the_unfinished_chunk(spark, folder, tmp_path):
+    log, repaired = tmp_path / "calls", tmp_path / "repaired"
+
+    def client(request, call_no):
+        if (tmp_path / "run/calls/answers/2/_SUCCESS").exists() and not repaired.exists():
+            if request["vanid"] % 10 == 9:
+                raise TimeoutError("no answer")
+        with log.open("a") as calls:
+            calls.write(f"{request['vanid']}\n")
+        return Answer(200)
+
+    api = ClientApi(lambda: client, 2, requests_per_chunk=100)
+    with pytest.raises(Exception, match="no answer"):
+        fetch_answers(requests_for(spark, 400), api, folder, "run")
+    repaired.touch()
+    answers = fetch_answers(requests_for(spark, 400), api, folder, "run")
+
+    assert bag(answers.select("vanid")) == bag(spark.range(400))
+    unfinished = spark.read.parquet(f"{folder}/run/calls/answers/3")
+    last_chunk = {row.vanid for row in unfinished.collect()}
+    repeated = {int(vanid) for vanid, n in Counter(log.read_text().split()).items() if n > 1}
+    assert repeated <= last_chunk and len(last_chunk) < 130
+
+
+def test_any_request_table_is_fetched_with_one_call_per_path_and_sections(spark, folder, tmp_path):
+    def client(request, call_no):
+        with (tmp_path / "calls").open("a") as calls:
+            calls.write(f"{json.dumps(request)}\n")
+        return Answer(200, f"{request['path']}?{request['expand']}")
+
+    sections = ["codes", "custom_fields"]
+    rows = [*[("D7", "dwid", 1)] * 2, ("D7", "dwid", 0), ("5", None, 1), (None, None, 1)]
+    lookups = spark.createDataFrame(
+        [(number, sections, *row) for number, row in enumerate(rows)],
+        "request_id bigint, expand_fields array<string>, id string, id_type string, db_code int",
+    )
+    for _ in range(2):
+        api = ClientApi(lambda: client, 2)
+        answered = fetch_requests(lookup_requests(lookups), api, folder, "run")
+        assert dict(answered.select("request_id", "payload").collect()) == {
+            0: "people/dwid:D7?codes,customFields",
+            1: "people/dwid:D7?codes,customFields",
+            2: "people/dwid:D7?customFields",
+            3: "people/5?codes,customFields",
+            4: None,
+        }
+    calls = [json.loads(line) for line in (tmp_path / "calls").read_text().splitlines()]
+    assert [list(call) for call in calls] == [["path", "expand"]] * 3
+
+
+@pytest.mark.parametrize(
+    ("stored", "delivered"),
+    [
+        (
+            '{ "a":1.50 , "customFields" : [{}], "customFields":7}',
+            '{ "a":1.50 , "customFields" : null, "customFields":null}',
+        ),
+        ('{"a":{"customFields":1},"selfReportedRaces":[]}', None),
+        ('{"customFields":[1],"a":NaN}', None),
+        ('{"customFields":[1]', None),
+        ('[{"customFields":[1]}]', None),
+    ],
+)
+def test_replay_withholds_sections_only_from_whole_objects(stored, delivered):
+    request = {"expand": "reportedDemographics", "recorded": [{"status": 200, "payload": stored}]}
+    assert SectionReplayClient()(request, 1).payload == (delivered or stored)
+
+
+class Connection:
+    """Stands in for an HTTPS connection: it records requests and gives prepared responses."""
 
-    def open_url(call, timeout):
-        sent.append(call)
+    def __init__(self, *statuses):
+        self.statuses, self.sent, self.closed = list(statuses), [], 0
+
+    def request(self, method, target, headers):
+        self.sent.append((target, headers["Authorization"]))
+
+    def getresponse(self):
         response = io.BytesIO('{"name":"é"}'.encode())
-        response.status = 200
+        response.status, response.reason = self.statuses.pop(0), "Slow down"
+        response.headers = {"Retry-After": "300"}
+        if response.status is None:
+            raise ConnectionResetError
         return response
 
+    def close(self):
+        self.closed += 1
+
+
+def test_http_client_keeps_one_connection_to_the_escaped_address(monkeypatch):
     monkeypatch.setenv("CRM_LOGIN", "user:key")
-    client = HttpClient("https://crm.invalid/v1/", "CRM_LOGIN", open_url=open_url)
-    answer = client({"path": "people/dwid:a/b?", "expand": "codes,notes"}, 1)
-    assert answer == Answer(200, '{"name":"é"}')
-    assert sent[0].full_url == "https://crm.invalid/v1/people/dwid:a%2Fb%3F?$expand=codes,notes"
+    connection = Connection(200, None, 429, 302)
+    hosts = {"crm.invalid": connection}
+    client = HttpClient(
+        "https://crm.invalid/v1/", "CRM_LOGIN", connect=lambda host, **_: hosts.pop(host)
+    )
+    request = {"path": "people/dwid:a/b?", "expand": "codes,notes"}
+    assert client(request, 1) == Answer(200, '{"name":"é"}')
     token = base64.b64encode(b"user:key").decode()
-    assert sent[0].unredirected_hdrs == {"Authorization": f"Basic {token}"}
+    assert connection.sent == [("/v1/people/dwid:a%2Fb%3F?$expand=codes,notes", f"Basic {token}")]
+
+    throttled, _ = RetryPolicy().ask(client, request, lambda: None)
+    assert (throttled.status, throttled.retry_after, connection.closed) == (429, 300, 1)
+    with pytest.raises(RuntimeError, match="redirects"):
+        client(request, 1)
     with pytest.raises(ValueError, match="https"):
         HttpClient("http://crm.invalid", "CRM_LOGIN")
