@@ -9,6 +9,7 @@ from enrichflow.functions.statuses import not_found_if_unanswered
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
 from enrichflow.operators.outcomes import to_outcomes
 from enrichflow.operators.ranking import first_rows, greatest_row
+from enrichflow.sources.folders import stage_in_scratch
 
 # The order in which calls were made. The id separates retries within one clock tick.
 CALL_ORDER = ("fetched_at", "response_id")
@@ -27,9 +28,16 @@ def latest_calls(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def answer_from_archive(due: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each due contact's latest response, or a 404, and whether an edit has ``outdated`` it."""
-    latest = latest_calls(responses, "vanid").hint("merge")
-    answered = due.join(latest, "vanid", "left").withColumns(not_found_if_unanswered())
+    """Each due contact's latest response, or a 404, and whether an edit has ``outdated`` it.
+
+    Responses are chosen by three narrow columns, and only the chosen ones' payloads are joined.
+    """
+    latest = latest_calls(responses.select("vanid", *CALL_ORDER), "vanid")
+    chosen = stage_in_scratch(due.join(latest, "vanid", "left"), "chosen")
+    contents = responses.select("vanid", "response_id", "status", "payload", "error")
+    found = contents.join(chosen, "response_id", "left_semi").drop("response_id").distinct()
+    answered = chosen.join(found.hint("merge"), "vanid", "left")
+    answered = answered.withColumns(not_found_if_unanswered())
     outdated = F.coalesce(F.col("last_modified") > F.col("fetched_at"), F.lit(False))
     response = ("response_id", "fetched_at", "status", "payload", "error")
     return answered.select("vanid", *response, outdated.alias("outdated"))

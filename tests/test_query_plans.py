@@ -65,6 +65,18 @@ def test_bucketed_tables_are_joined_without_a_shuffle(spark, small_tables):
     assert "Exchange" not in operators(tables.distribute_by_key(spark, small_tables))
 
 
+def test_latest_response_is_chosen_without_its_payload(spark, small_tables, monkeypatch):
+    plans = []
+
+    def stage(rows, label):
+        plans.append(physical_plan(rows))
+        return rows
+
+    monkeypatch.setattr("enrichflow.operators.responses.stage_in_scratch", stage)
+    fetching.lookup_stored_responses(spark, small_tables)
+    assert "max(struct" in plans[0] and "payload" not in plans[0]
+
+
 def test_sample_is_cut_down_in_every_task_before_the_shuffle(spark, small_tables):
     plan = physical_plan(demographics.audit_sample(spark, small_tables))
     assert "row_number(), 20, Partial" in plan
