@@ -76,6 +76,14 @@ def due_contacts(
     return exclude_failed(sync_state(contacts, history).where(is_due()), errors)
 
 
+def still_due(due: DataFrame, requested: DataFrame, results: DataFrame) -> DataFrame:
+    """What a run leaves of a backlog. Its results can settle ids that it did not request."""
+    stamps = last_synced(results).withColumnRenamed("last_sync", "just_synced")
+    others = due.join(requested, "vanid", "left_anti").join(stamps, "vanid", "left")
+    updated = others.withColumn("last_sync", F.greatest("last_sync", "just_synced"))
+    return updated.where(is_due()).select(due.columns)
+
+
 def due_by_text_order(
     contacts: DataFrame, history: DataFrame, errors: DataFrame | None = None
 ) -> DataFrame:

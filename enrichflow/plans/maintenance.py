@@ -1,4 +1,4 @@
-"""Jobs that rewrite a table. Each is atomic, and running it again changes nothing."""
+"""Jobs that change a table's rows. Each is atomic, and running it again changes nothing."""
 
 import hashlib
 import logging
@@ -22,9 +22,10 @@ from enrichflow.operators.outcomes import is_synced
 from enrichflow.operators.ranking import first_rows
 from enrichflow.operators.responses import CALL_ORDER, latest_calls
 from enrichflow.operators.timelines import with_latest_value
-from enrichflow.plans.run import Run
+from enrichflow.plans.run import STARTED, Run
 from enrichflow.schemas import ID, TEXT, record
 from enrichflow.session import run_together
+from enrichflow.sources.folders import Folder, checked_name, stage_in_scratch
 from enrichflow.sources.tables import FolderTable, Table, added_columns
 
 log = logging.getLogger(__name__)
@@ -50,16 +51,18 @@ def compact_history(history: FolderTable, quarantine: Table) -> None:
 
 
 def relabel_history(history: FolderTable, rules: LabelRules = HOUSE_RACE_TERMS) -> DataFrame:
-    """Bring stored race names up to the house terms; returns the rows, flagged if ``changed``."""
+    """Bring stored race names up to the house terms; read the rows back, flagged if ``changed``."""
     results = {term for old, new in rules if new != old for term in new.split(SEPARATOR)}
     if results & dict(rules).keys():
         raise ValueError("A rule's result is replaced by a rule, so a second pass would change it")
     race = replace_whole_terms(F.col("race"), rules)
-    relabelled = history.read().withColumns(
-        {"race": race, "changed": ~race.eqNullSafe(F.col("race"))}
-    )
-    history.rewrite(relabelled.drop("changed"))
-    return relabelled
+    before = history.read()
+    changes = before.where(race != F.col("race")).withColumn("race", race)
+    changes = stage_in_scratch(changes, "changes")
+    history.rewrite(before.withColumn("race", race))
+    stored = history.read()
+    changed = stored.intersectAll(changes).withColumn("changed", F.lit(True))
+    return changed.union(stored.exceptAll(changes).withColumn("changed", F.lit(False)))
 
 
 def backfill_field(history: FolderTable, responses: DataFrame, field: CustomField) -> None:
@@ -109,13 +112,29 @@ def purge_deleted(history: FolderTable, errors: Table, answers: DataFrame) -> Pu
         lambda: errors.append(exclude_failed(deleted, errors.read()), f"purge-{uuid.uuid4().hex}"),
     )
     history.rewrite(salted_join(rows, deleted.select("vanid"), ["vanid"], "left_anti"))
-    # The table keeps its previous content for readers, so a second rewrite has to replace that too.
-    history.rewrite(history.read())
+    history.clear_superseded()
     counts = PurgeCounts(*removed)
     log.info("Purged %d rows of %d deleted contacts", counts.rows, counts.ids)
     return counts
 
 
+def undo_run(runs: Folder, run_id: str, *tables: FolderTable) -> None:
+    """Take the rows that one run appended out of its tables, and leave all others, even equal ones.
+
+    Nothing is called or rewritten, so the cost does not depend on the tables' size. An unknown run
+    is refused before any change, and so is one whose rows a later rewrite has mixed with others.
+    """
+    if (runs / checked_name(run_id)).read_note(STARTED) is None:
+        raise ValueError(f"There is no run {run_id} in {runs}")
+    if not any(table.has_load(run_id) for table in tables):
+        raise ValueError(f"Run {run_id} has appended to none of these tables")
+    for table in tables:
+        if not table.exists() or not table.can_retract(run_id):
+            raise ValueError(f"{table.location} is missing or has been rewritten since {run_id}")
+    for table in tables:
+        table.retract(run_id)
+
+
 def upsert_profiles(profiles: FolderTable, run: Run) -> DataFrame:
     """Merge a run's results into a table with one row per contact, replacing whole rows.
 

@@ -1,6 +1,9 @@
 """One run's requests, answers and outcomes, each kept under the run's id as soon as it exists."""
 
+import itertools
+import json
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
 from enrichflow.operators.balance import spread_counted
+from enrichflow.operators.changes import most_urgent
 from enrichflow.operators.lookups import sync_requests
 from enrichflow.operators.outcomes import error_rows, history_rows, outcome_counts, to_outcomes
 from enrichflow.schemas import ANSWERS
@@ -19,6 +23,31 @@ from enrichflow.sources.folders import Folder, checked_name, stage_once
 # Keeps a small run from leaving many tiny files in the tables and exports.
 MIN_ROWS_PER_WRITER = 20_000
 
+# The notes in a job's folder.
+STARTED, FINISHED = "started.json", "finished.json"
+
+
+def open_job(folder: Folder, **settings: object) -> None:
+    """Note the settings that a job starts with; refuse to go on with it under other ones."""
+    settings = json.loads(json.dumps(settings, default=str))
+    earlier = folder.read_note(STARTED)
+    if earlier is None:
+        folder.write_note(STARTED, settings)
+    elif changed := [name for name in settings if earlier.get(name) != settings[name]]:
+        raise ValueError(f"{folder} was started with other settings: {', '.join(changed)}")
+
+
+def close_job(folder: Folder, **summary: object) -> None:
+    """Note that a job has finished, unless an earlier attempt has."""
+    if folder.read_note(FINISHED) is None:
+        folder.write_note(FINISHED, summary)
+
+
+def next_job_id(runs: Folder, name: str) -> str:
+    """The first of ``name``, ``name.2``, ``name.3`` and so on that is unfinished or new."""
+    ids = itertools.chain([name], (f"{name}.{number}" for number in itertools.count(2)))
+    return next(job_id for job_id in ids if (runs / job_id).read_note(FINISHED) is None)
+
 
 class RunCounts(NamedTuple):
     """How a run's requests turned out."""
@@ -49,26 +78,41 @@ class Run:
         select: Callable[[], DataFrame],
         api: Api,
         mapping: ProfileMapping = STANDARD_MAPPING,
+        cap: int | None = None,
+        selection: str = "",
     ) -> None:
-        """``select`` gives the distinct, non-null ``vanid`` values to request."""
+        """``select`` gives the distinct, non-null ``vanid`` values to request.
+
+        With a ``cap`` it must also give their ``last_sync``, and the most urgent are taken.
+        ``selection`` describes any unusual choice. An id cannot be reused with other settings.
+        """
         self.id = checked_name(run_id)
         self.date = run_date
         self.folder = runs / run_id
         self.mapping = mapping
+        self.cap = cap
         self._select = select
         self._api = api
+        open_job(self.folder, run_date=run_date, cap=cap, selection=selection, **asdict(mapping))
 
-        settings = {"run_date": run_date.isoformat(), "columns": mapping.columns}
-        earlier = self.folder.read_note("started.json")
-        if earlier is None:
-            self.folder.write_note("started.json", settings)
-        elif earlier != settings:
-            raise ValueError(f"Run {run_id} was started with other settings: {earlier}")
+    @cached_property
+    def backlog(self) -> DataFrame:
+        """All that was selected, before any cap."""
+        return stage_once(self.folder / "backlog", self._select)
 
     @cached_property
     def requests(self) -> DataFrame:
         """The work list: ``vanid``, ``path`` and ``expand``."""
-        return stage_once(self.folder / "requests", lambda: sync_requests(self._select()))
+
+        def chosen() -> DataFrame:
+            return self._select() if self.cap is None else most_urgent(self.backlog, self.cap)
+
+        return stage_once(self.folder / "requests", lambda: sync_requests(chosen()))
+
+    @cached_property
+    def left_over(self) -> int:
+        """How many selected contacts the cap has left for later runs."""
+        return self.backlog.count() - self.size if self.size == self.cap else 0
 
     @cached_property
     def size(self) -> int:
@@ -109,7 +153,8 @@ class Run:
         """Outcomes and raw answers share one columnar table, so that fetching is a single pass."""
 
         def fetch() -> DataFrame:
-            answers = spread_counted(self._api.answer(self.requests), "vanid", self.size)
+            answers = self._api.answer_resumably(self.requests, self.size, self.folder / "calls")
+            answers = spread_counted(answers, "vanid", self.size)
             answers = answers.withColumn("answer", F.struct(*ANSWERS.names))
             return to_outcomes(answers, F.lit(self.date), self.mapping, keep=["answer"])
 

@@ -2,10 +2,10 @@
 
 import itertools
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,14 @@ from enrichflow.functions.nulls import filled
 from enrichflow.functions.statuses import is_transient, message_status
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
 from enrichflow.operators.balance import salted_join
-from enrichflow.operators.changes import RUN_CAP, due_contacts, last_modified, most_urgent
+from enrichflow.operators.changes import RUN_CAP, due_contacts, still_due
 from enrichflow.operators.outcomes import is_synced
-from enrichflow.plans.run import Run
+from enrichflow.plans.run import FINISHED, Run, close_job
 from enrichflow.schemas import ERRORS
 from enrichflow.session import run_together
 from enrichflow.sources.api import Api
 from enrichflow.sources.files import write_csv
-from enrichflow.sources.folders import Folder, stage_in_scratch
+from enrichflow.sources.folders import Folder
 from enrichflow.sources.tables import FolderTable, Table
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,7 @@ class Sync:
         self, contacts: DataFrame, run_id: str, run_date: date, cap: int | None = RUN_CAP
     ) -> Run:
         """Sync the ``cap`` most urgent of the due contacts, or all of them without a cap."""
-        run = self.start(lambda: most_urgent(self.due(contacts), cap), run_id, run_date)
-        return self.finish(run)
+        return self.finish(self.start(partial(self.due, contacts), run_id, run_date, cap))
 
     def create_tables(self) -> None:
         """Create whichever of the two tables does not exist yet, empty."""
@@ -59,16 +58,23 @@ class Sync:
     def due(self, contacts: DataFrame) -> DataFrame:
         """The current backlog, which in a new installation is every contact."""
         self.create_tables()
-        errors = None if self.errors is None else self.errors.read_by_key()
-        return due_contacts(contacts, self.history.read_by_key(), errors)
+        errors = None if self.errors is None else self.errors.read_ids()
+        return due_contacts(contacts, self.history.read_stamps("date_updated"), errors)
 
-    def start(self, select: Callable[[], DataFrame], run_id: str, run_date: date) -> Run:
-        """Open a run for any choice of contacts."""
-        return Run(self.runs, run_id, run_date, select, self.api, self.mapping)
+    def start(
+        self,
+        select: Callable[[], DataFrame],
+        run_id: str,
+        run_date: date,
+        cap: int | None = None,
+        selection: str = "",
+    ) -> Run:
+        """Open a run for any choice of contacts; the arguments are as for ``Run``."""
+        return Run(self.runs, run_id, run_date, select, self.api, self.mapping, cap, selection)
 
-    def finish(self, run: Run) -> Run:
+    def finish(self, run: Run, last_step: Callable[[], None] = lambda: None) -> Run:
         """Take a run's remaining steps, append and export its rows, and log its counts."""
-        if run.folder.read_note("finished.json") is not None:
+        if run.folder.read_note(FINISHED) is not None:
             log.info("Run %s has already finished", run.id)
             return run
         writes = [partial(self.history.append, run.results, run.id)]
@@ -77,9 +83,13 @@ class Sync:
         if self.exports is not None:
             writes.append(partial(write_csv, run.results, self.exports / run.id / "results"))
             writes.append(partial(write_csv, run.failures, self.exports / run.id / "failures"))
-        counts, *_ = run_together(self.runs.spark, lambda: run.counts, *writes)
-        run.folder.write_note("finished.json", counts._asdict())
+        tallies = (lambda: run.counts, lambda: run.left_over)
+        counts, *_ = run_together(self.runs.spark, *tallies, *writes)
+        last_step()
+        close_job(run.folder, **counts._asdict(), left_over=run.left_over)
         log.info("Run %s synced %d contacts; %d failed", run.id, counts.synced, counts.failed)
+        if run.left_over:
+            log.warning("Its cap of %d has left %d due contacts waiting", run.cap, run.left_over)
         return run
 
     def drain(
@@ -88,24 +98,19 @@ class Sync:
         """Repeat capped runs until one finds nothing to request.
 
         A contact can stay due after its sync, for instance when it was edited today. So each id is
-        requested only once in the job, which is what makes the job end.
+        requested only once in the job, which is what makes it end. Only the first run reads the
+        tables; each later one updates the backlog before it with the rows just appended.
         """
-        latest_edits = last_modified(contacts).withColumnRenamed("last_modified", "datemodified")
-        latest_edits = stage_in_scratch(latest_edits, "latest-edits")
         finished: list[Run] = []
-
-        def next_batch() -> DataFrame:
-            due = self.due(latest_edits)
-            if finished:
-                requested = reduce(DataFrame.unionByName, (run.requests for run in finished))
-                due = due.join(requested, "vanid", "left_anti")
-            return most_urgent(due, cap)
-
+        select = partial(self.due, contacts)
         for number in itertools.count(1):
-            run = self.start(next_batch, f"{job_id}-{number}", run_date)
-            if run.size == 0:
+            run = self.start(select, f"{job_id}-{number}", run_date, cap)
+            if run.size:
+                finished.append(self.finish(run))
+            if not run.size or not run.left_over:
+                close_job(self.runs / job_id, runs=len(finished))
                 return finished
-            finished.append(self.finish(run))
+            select = partial(still_due, run.backlog, run.requests, run.results)
 
     def catch_up(
         self,
@@ -123,19 +128,24 @@ class Sync:
             runs.append(self.run(contacts.where(F.col("loaded_at") <= start), str(day), day, cap))
         return runs
 
-    def redrive(self, run_id: str, run_date: date) -> Run:
-        """Request the contacts that have only transient errors, and readmit those that recover."""
+    def redrive(self, run_id: str, run_date: date, statuses: Sequence[int] = ()) -> Run:
+        """Request the contacts that have only transient errors, and readmit those that recover.
+
+        ``statuses`` count as transient too, such as 401 after a run with a wrong key.
+        """
         if not isinstance(self.errors, FolderTable):
             raise TypeError("Redriving needs an error table that can be rewritten atomically")
 
         def only_transient_errors() -> DataFrame:
-            transient = F.bool_and(is_transient(message_status(F.col("error")))).alias("transient")
+            status = message_status(F.col("error"))
+            transient = F.bool_and(is_transient(status) | status.isin(*statuses)).alias("transient")
             failed = self.errors.read_by_key().where(filled("vanid"))
             return failed.groupBy("vanid").agg(transient).where("transient")
 
-        run = self.finish(self.start(only_transient_errors, run_id, run_date))
-        if run.folder.read_note("readmitted.json") is None:
+        def readmit() -> None:
             recovered = run.outcomes.where(is_synced()).select(F.col("requested_id").alias("vanid"))
             self.errors.rewrite(salted_join(self.errors.read(), recovered, ["vanid"], "left_anti"))
-            run.folder.write_note("readmitted.json", {})
-        return run
+
+        selection = f"transient errors and {sorted(statuses)}"
+        run = self.start(only_transient_errors, run_id, run_date, selection=selection)
+        return self.finish(run, readmit)

@@ -39,9 +39,9 @@ class MissingColumns(ValueError):
         super().__init__(f"{folder} lacks the columns {', '.join(missing)}")
 
 
-def write_csv(rows: DataFrame, folder: Folder) -> None:
+def write_csv(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
     """Write rows as UTF-8 CSV with a header, in place of an earlier export to the same folder."""
-    writer = rows.write.options(**_CSV_OPTIONS, **_WRITE_OPTIONS)
+    writer = rows.write.options(**_CSV_OPTIONS, **_WRITE_OPTIONS).partitionBy(*partition_by)
     writer.csv(folder.for_output(), "overwrite", lineSep="\n")
 
 
@@ -66,6 +66,12 @@ def read_csv(folder: Folder, schema: StructType, **options: str) -> DataFrame:
     return reader.csv(folder.path, schema, multiLine=True, enforceSchema=False)
 
 
+def read_first_column(folder: Folder, name: str) -> DataFrame:
+    """The first value of every CSV record below a folder, as text, whatever each file's header."""
+    reader = folder.spark.read.options(**_CSV_OPTIONS, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(folder.path, StructType().add(name, TEXT), pathGlobFilter="*.csv")
+
+
 def read_delivered_csv(folder: Folder, needed: StructType) -> DataFrame:
     """Read the needed columns, wherever they stand in the header, plus ``UNPARSED``."""
     header = folder.spark.read.options(**_CSV_OPTIONS).csv(folder.path).columns

@@ -90,13 +90,16 @@ def test_backfill_keeps_the_values_that_rows_already_have(table, responses):
     assert bag(history.read().select("hub", "response_id")) == bag([("own", None), ("South", 2)])
 
 
-def test_purge_leaves_no_trace_in_any_file(spark, table):
+def test_purge_rewrites_once_and_leaves_no_trace_in_any_file(spark, table, monkeypatch):
     history = table("history", [history_row(vanid, "01/01/2021") for vanid in (1, 1, 2, 4, None)])
     errors = table("errors", [(2, "earlier"), (None, "earlier")], ERRORS)
     statuses = {1: 404, 2: 404, 3: 404, 4: 500}
     answers = spark.createDataFrame([(*pair, None, None) for pair in statuses.items()], ANSWERS)
 
+    rewrites, rewrite = [], history.rewrite
+    monkeypatch.setattr(history, "rewrite", lambda rows: rewrites.append(rewrite(rows)))
     assert maintenance.purge_deleted(history, errors, answers) == (2, 3)
+    assert len(rewrites) == 1
     files = Path(history.location.path).rglob("*.parquet")
     stored = {vanid for file in files for vanid in pq.read_table(file)["vanid"].to_pylist()}
     assert stored == {4, None}

@@ -13,7 +13,9 @@ from pyspark import TaskContext
 from enrichflow.mapping import STANDARD_FIELDS, CustomField, ProfileMapping
 from enrichflow.plans.enrichment import enrich_lookups
 from enrichflow.plans.file_sync import Delivery, sync_files
+from enrichflow.plans.maintenance import undo_run
 from enrichflow.plans.sync import Sync
+from enrichflow.reports.retention import folders_holding
 from enrichflow.schemas import ERRORS, HISTORY, TEXT, record
 from enrichflow.sources.api import ClientApi
 from enrichflow.sources.clients import Answer
@@ -108,10 +110,15 @@ def test_task_lost_in_the_middle_of_fetching_loses_and_repeats_no_row(spark, syn
     assert bag(sync.history.read().select("vanid")) == bag((vanid,) for vanid in ids)
 
 
-def test_run_id_cannot_be_reused_with_another_date(spark, sync):
-    sync.start(lambda: edits(spark, [1]), "run", DAY)
-    with pytest.raises(ValueError, match="other settings"):
-        sync.run(edits(spark, [1]), "run", date(2021, 7, 2))
+def test_run_id_cannot_be_reused_with_another_date_cap_or_mapping(spark, sync):
+    contacts = edits(spark, [1])
+    sync.start(lambda: contacts, "run", DAY, cap=5)
+    with pytest.raises(ValueError, match="other settings: run_date"):
+        sync.run(contacts, "run", date(2021, 7, 2), cap=5)
+    with pytest.raises(ValueError, match="other settings: cap"):
+        sync.run(contacts, "run", DAY, cap=None)
+    with pytest.raises(ValueError, match="other settings: race_rules"):
+        replace(sync, mapping=ProfileMapping(race_rules=())).run(contacts, "run", DAY, cap=5)
 
 
 def test_added_field_widens_the_history_with_null_in_old_rows(spark, sync):
@@ -121,11 +128,14 @@ def test_added_field_widens_the_history_with_null_in_old_rows(spark, sync):
     assert bag(sync.history.read()) == bag([(*RESULTS[0], None), (*RESULTS[1], "1")])
 
 
-def test_drain_ends_although_contacts_edited_today_stay_due(spark, sync, calls):
+def test_drain_ends_although_contacts_edited_today_stay_due(spark, sync, calls, monkeypatch):
     contacts = edits(spark, ANSWERS, "2021-07-01 09:00")
+    scans, scan = [], sync.history.read_stamps
+    monkeypatch.setattr(sync.history, "read_stamps", lambda name: scans.append(name) or scan(name))
     for _ in range(2):
         assert [run.size for run in sync.drain(contacts, "job", DAY, cap=3)] == [3, 1]
     assert calls() == {1: 1, 2: 1, 3: 1, 4: 1}
+    assert len(scans) == 1
     assert sync.due(contacts).count() == 2
 
 
@@ -138,6 +148,43 @@ def test_redrive_readmits_only_recovered_contacts(spark, sync, calls):
     assert (bag(sync.history.read()), calls()) == (bag(RESULTS[:1]), {1: 1, 3: 1})
 
 
+def test_redrive_takes_further_statuses(spark, sync):
+    refusals = [(1, "401 Unauthorized"), (2, "403 Forbidden")]
+    sync.errors.append(spark.createDataFrame(refusals, ERRORS), "wrong-key")
+    assert sync.redrive("again", DAY, statuses=[401]).counts == (1, 0, 0)
+    assert bag(sync.errors.read()) == bag(refusals[1:])
+
+
+def test_undo_removes_exactly_one_run_even_if_it_stops_midway(spark, sync, calls):
+    sync.run(edits(spark, ANSWERS), "faulty", DAY)
+    sync.history.append(spark.createDataFrame(RESULTS[:1], HISTORY), "equal-row")
+    with pytest.raises(ValueError, match="no run equal-row"):
+        undo_run(sync.runs, "equal-row", sync.history, sync.errors)
+    sync.history.retract("faulty")
+
+    for _ in range(2):
+        undo_run(sync.runs, "faulty", sync.history, sync.errors)
+        assert bag(sync.history.read_by_key()) == bag(RESULTS[:1]) and sync.errors.read().isEmpty()
+    assert bag(sync.due(edits(spark, ANSWERS)).select("vanid")) == bag([(2,), (3,), (4,)])
+    assert calls() == {1: 1, 2: 1, 3: 1, 4: 1}
+
+
+def test_undo_changes_nothing_once_a_rewrite_has_absorbed_the_run(spark, sync):
+    sync.run(edits(spark, ANSWERS), "faulty", DAY)
+    sync.errors.rewrite(sync.errors.read())
+    with pytest.raises(ValueError, match="rewritten"):
+        undo_run(sync.runs, "faulty", sync.history, sync.errors)
+    assert bag(sync.history.read()) == bag(RESULTS)
+
+
+def test_folders_of_real_runs_are_searched_for_purged_contacts(spark, folder, sync):
+    exporting = replace(sync, exports=folder / "csv")
+    exporting.run(edits(spark, [1, 3, 4]), "first", DAY)
+    exporting.run(edits(spark, [2]), "second", DAY)
+    found = folders_holding(sync.runs, exporting.exports, edits(spark, [1, 3, 3, 99]))
+    assert bag(found) == bag([("staged", "first", 3, 2, 2), ("export", "first", 3, 2, 2)])
+
+
 def test_lookups_fetch_each_contact_once_and_land_in_two_outputs(spark, folder, sync, calls):
     named = [("1", None), ("01", "vanid"), ("A", "dwid"), ("B", "dwid"), ("3", None), ("1.0", None)]
     lookups = spark.createDataFrame(
