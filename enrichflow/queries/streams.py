@@ -18,7 +18,7 @@ def stream_sync_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync continuously, fetching each contact once an edit makes it due; returns the outcomes."""
     work = Workspace(spark, data_dir)
     edits, sync = run_together(spark, lambda: _feed(work, "contacts", EDITS), work.installation)
-    job = sync_edits(edits.stream, sync, RUN_DATE, work.folder / "state")
+    job = sync_edits(edits.stream, sync, work.folder / "state", lambda: RUN_DATE)
     replay(job, work.folder / "checkpoint", edits)
 
     outcomes = [(sync.runs / run_id / "outcomes").path for run_id in sync.runs.names()]
@@ -31,7 +31,8 @@ def stream_load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     responses = _feed(work, "person_responses", RESPONSES)
     history, errors = work.table("history"), work.table("errors")
-    replay(load_responses(responses.stream, history, errors), work.folder / "checkpoint", responses)
+    job = load_responses(responses.stream, history, errors, work.folder / "ledger")
+    replay(job, work.folder / "checkpoint", responses)
 
     synced = history.read().withColumn("outcome", F.lit(SYNCED))
     failed = errors.read().withColumnRenamed("vanid", "requested_id")

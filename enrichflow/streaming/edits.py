@@ -1,48 +1,111 @@
 """Jobs on the stream of contact edits, which may arrive weeks late and carry any time."""
 
+import logging
+from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from enrichflow.operators.changes import distinct_ids, is_due, last_modified, last_synced
 from enrichflow.operators.timelines import join_bursts, partial_bursts
+from enrichflow.plans.run import STARTED
 from enrichflow.plans.sync import Sync
-from enrichflow.schemas import ID, record
+from enrichflow.schemas import EDITS
 from enrichflow.session import run_together
 from enrichflow.sources.folders import Folder
 from enrichflow.sources.tables import FolderTable
 from enrichflow.streaming.jobs import Batch, StreamJob
 from enrichflow.streaming.merging import MergedTable
 
+log = logging.getLogger(__name__)
 
-def sync_edits(edits: DataFrame, sync: Sync, run_date: date, state: Folder) -> StreamJob:
-    """Sync each contact as soon as an edit shows it to be due, and at most once for ``state``.
+# A batch with at most this many contacts looks them up by key. A larger one joins whole tables.
+MAX_LOOKUPS = 1_000
 
-    Edits are judged against the tables as they were when the job first started. Its own appends
+
+def sync_edits(
+    edits: DataFrame, sync: Sync, state: Folder, today: Callable[[], date] = date.today
+) -> StreamJob:
+    """Sync each contact as soon as an edit shows it to be due, and at most once a day.
+
+    Edits are judged against the tables as they were at the day's first batch. The day's own appends
     must not count: a merged contact's row is filed under another id, and whether that id is
-    requested would then depend on the order of arrival.
+    requested would then depend on the order of arrival. An edit that may have followed its
+    contact's fetch is judged again by the first batch of the next day.
     """
-    synced = FolderTable(state / "synced")
-    closed = MergedTable(FolderTable(state / "closed"), lambda ids: ids.distinct())
     sync.create_tables()
-    closed.table.create(record(vanid=ID))
-    snapshots = [lambda: synced.append(last_synced(sync.history.read()), "start")]
-    if sync.errors is not None:
-        failed = distinct_ids(sync.errors.read())
-        snapshots.append(lambda: closed.table.append(failed, "start"))
-    run_together(state.spark, *snapshots)
 
     def write(batch: Batch) -> None:
-        def newly_due() -> DataFrame:
-            edited = last_modified(batch.rows).join(synced.read_by_key(), "vanid", "left")
-            return edited.where(is_due()).join(closed.read(), "vanid", "left_anti")
+        # A batch that is repeated after midnight keeps the date of its first attempt.
+        started = (sync.runs / batch.load_id).read_note(STARTED)
+        day = date.fromisoformat(started["run_date"]) if started else today()
+        _Day(sync, state, day).add(batch)
+
+    return StreamJob(edits.select(EDITS.names), write)
+
+
+class _Day:
+    """The sync's state at the start of a day, and the edits that have been found due since."""
+
+    def __init__(self, sync: Sync, state: Folder, day: date) -> None:
+        self._sync, self._state, self._day = sync, state, day
+        self._folder = state / "days" / day.isoformat()
+        by_id = partial(FolderTable, sort_by="vanid")
+        self._synced, self._failed = by_id(self._folder / "synced"), by_id(self._folder / "failed")
+        self._due = MergedTable(by_id(self._folder / "due"), _latest_edits)
+
+    def add(self, batch: Batch) -> None:
+        def relevant(table: FolderTable) -> DataFrame:
+            return table.read_by_key() if ids is None else table.read_keys(ids)
+
+        def not_yet_requested() -> DataFrame:
+            return due.join(relevant(self._due.table), "vanid", "left_anti")
+
+        self._take_snapshots()
+        edits = last_modified(self._with_carried_edits(batch))
+        edits, seen = batch.stage(edits, F.count("*").alias("contacts"))
+        ids = [row.vanid for row in edits.collect()] if seen["contacts"] <= MAX_LOOKUPS else None
+        changed = edits.join(relevant(self._synced), "vanid", "left").where(is_due())
+        due = changed.join(relevant(self._failed), "vanid", "left_anti")
+
+        run = self._sync.start(not_yet_requested, batch.load_id, self._day)
+        # Counting fixes the work list, which recording the batch's edits would otherwise empty.
+        log.info("Batch %d requests %d contacts", batch.number, run.size)
+        run_together(
+            self._folder.spark,
+            partial(self._sync.finish, run),
+            partial(self._due.merge, due.select(edits.columns).toDF(*EDITS.names), batch),
+        )
+
+    def _take_snapshots(self) -> None:
+        if self._due.table.exists():
+            return
+        spark, history, errors = self._folder.spark, self._sync.history, self._sync.errors
+        failed = spark.range(0).toDF("vanid") if errors is None else errors.read_ids()
+        run_together(
+            spark,
+            partial(self._synced.append, last_synced(history.read_stamps("date_updated")), "start"),
+            partial(self._failed.append, distinct_ids(failed), "start"),
+        )
+        self._due.table.create(EDITS)
+
+    def _with_carried_edits(self, batch: Batch) -> DataFrame:
+        """The batch's edits and, if it is the day's first, those found due on the day before."""
+        if self._folder.read_note("first.json") is None:
+            self._folder.write_note("first.json", {"load_id": batch.load_id})
+        if self._folder.read_note("first.json")["load_id"] != batch.load_id:
+            return batch.rows
+        days = map(date.fromisoformat, (self._state / "days").names())
+        previous = max((day for day in days if day < self._day), default=None)
+        if previous is None:
+            return batch.rows
+        return batch.rows.unionByName(_Day(self._sync, self._state, previous)._due.read())
 
-        run = sync.start(newly_due, batch.load_id, run_date)
-        requested = run.requests.select("vanid")
-        run_together(state.spark, lambda: sync.finish(run), lambda: closed.merge(requested, batch))
 
-    return StreamJob(edits.select("vanid", "datemodified"), write)
+def _latest_edits(edits: DataFrame) -> DataFrame:
+    return last_modified(edits).toDF(*EDITS.names)
 
 
 class EditBursts:

@@ -1,24 +1,16 @@
 """Reading, starting and resuming streams."""
 
-import threading
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from enrichflow.session import task_slots
 from enrichflow.sources.folders import Folder, scratch_folder, stage
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-_STARTING = threading.Lock()
-
 
 def file_stream(inbox: Folder, schema: StructType, max_bytes: int = 64 << 30) -> DataFrame:
     """The Parquet files that arrive below a folder, at most ``max_bytes`` of them per batch."""
@@ -45,7 +37,7 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and how to write each batch's new or changed rows. That must be safe to repeat."""
+    """A stream, and how to write each batch's rows. That must be safe to repeat."""
 
     rows: DataFrame
     write: Callable[[Batch], None]
@@ -61,38 +53,11 @@ class StreamJob:
         def write(rows: DataFrame, number: int) -> None:
             self.write(Batch(rows, number, f"stream-{stream_id}-{number}", scratch))
 
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(write)
+        writer = self.rows.writeStream.foreachBatch(write)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _STARTING, _state_settings(self.rows.sparkSession):
-            return writer.start(checkpointLocation=checkpoint.path)
+        return writer.start(checkpointLocation=checkpoint.path)
 
     def catch_up(self, checkpoint: Folder) -> None:
         """Process all that has arrived since the last stop, then stop again."""
         self.start(checkpoint, availableNow=True).awaitTermination()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Change the session just while a starting query copies it.
-
-    State without a watermark only grows, so it goes to disk unless the user has chosen a store.
-    Each state partition costs a commit per batch and Spark cannot merge them, so there is one per
-    task slot. The checkpoint keeps both choices for later starts.
-    """
-    wanted = {
-        f"{_STATE_STORE}.providerClass": spark.conf.get(f"{_STATE_STORE}.providerClass", _ROCKSDB),
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(task_slots(spark)),
-    }
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    for name, value in wanted.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

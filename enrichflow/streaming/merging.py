@@ -30,8 +30,6 @@ class MergedTable:
     def merge(self, changes: DataFrame, batch: Batch) -> None:
         """Apply a batch's changes once, however often the batch is retried."""
         if self.table.has_load(batch.load_id):
-            # Stateful operators upstream only commit their state if the batch is read.
-            batch.rows.write.save(format="noop", mode="overwrite")
             return
         if batch.number > 0 and batch.number % self.fold_every == 0:
             self.table.rewrite(self.read())

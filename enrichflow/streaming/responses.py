@@ -8,97 +8,84 @@ from pyspark.sql import functions as F
 from enrichflow.functions.statuses import NOT_FOUND, THROTTLED, is_failure
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
 from enrichflow.operators.outcomes import error_rows, is_synced
-from enrichflow.operators.ranking import greatest_row
 from enrichflow.operators.responses import CALL_ORDER, latest_calls, response_outcomes
 from enrichflow.session import run_together
 from enrichflow.sources.folders import Folder
 from enrichflow.sources.tables import FolderTable, Table
-from enrichflow.streaming.days import day_number, on_days
 from enrichflow.streaming.jobs import Batch, StreamJob
+from enrichflow.streaming.ledger import ResponseLedger
 from enrichflow.streaming.merging import MergedTable
 
-# How many tasks the copies of one response can be shared among.
-COPY_SALTS = 256
-
 
 def load_responses(
-    responses: DataFrame, history: Table, errors: Table, mapping: ProfileMapping = STANDARD_MAPPING
+    responses: DataFrame,
+    history: Table,
+    errors: Table,
+    ledger: Folder,
+    mapping: ProfileMapping = STANDARD_MAPPING,
 ) -> StreamJob:
     """Append each response exactly once, to the history or the errors, with its ``response_id``.
 
-    A repeat may come at any time, so no streaming state could ever forget an id. The tables are the
-    memory instead: a batch is checked against their rows for the days on which its calls were made.
+    The ids that have been loaded are kept in ``ledger``, so a batch never reads the two tables.
     """
 
     def synced(outcomes: DataFrame) -> DataFrame:
-        origin = ("response_id", "requested_id", "day_no")
-        return outcomes.where(is_synced()).select(*mapping.columns, *origin)
+        return outcomes.where(is_synced()).select(*mapping.columns, "response_id", "requested_id")
 
     def failed(outcomes: DataFrame) -> DataFrame:
-        return error_rows(outcomes, keep=["response_id", "outcome", "day_no"])
-
-    def write(batch: Batch) -> None:
-        once_each = batch.rows.dropDuplicates(["response_id"])
-        outcomes, seen = batch.stage(once_each, F.collect_set("day_no").alias("days"))
-
-        def append_unseen(table: Table, rows: DataFrame) -> None:
-            loaded = on_days(table.read(), seen["days"])
-            table.append(rows.join(loaded, "response_id", "left_anti"), batch.load_id)
+        return error_rows(outcomes, keep=["response_id", "outcome"])
 
+    def append(new: DataFrame, batch: Batch) -> None:
         run_together(
-            outcomes.sparkSession,
-            lambda: append_unseen(history, synced(outcomes)),
-            lambda: append_unseen(errors, failed(outcomes)),
+            new.sparkSession,
+            partial(history.append, synced(new), batch.load_id),
+            partial(errors.append, failed(new), batch.load_id),
         )
 
     # Flattening comes first, so that the shuffle carries short rows and not payloads.
-    flattened = response_outcomes(responses, mapping).select("*", day_number("fetched_at"))
+    flattened = response_outcomes(responses, mapping)
     history.create(synced(flattened).schema)
     errors.create(failed(flattened).schema)
-    return StreamJob(flattened, write)
-
-
-def first_deliveries(responses: DataFrame) -> DataFrame:
-    """Each response of a stream once; the state keeps every id for good.
-
-    Streaming deduplication does not combine rows before its shuffle. So it is done twice: the first
-    pass shares a response's copies among several tasks, and the second sees one from each at most.
-    """
-    salted = responses.withColumn("_salt", F.pmod(F.spark_partition_id(), COPY_SALTS))
-    few_copies = salted.dropDuplicates(["response_id", "_salt"]).drop("_salt")
-    return few_copies.dropDuplicates(["response_id"])
+    return ResponseLedger(ledger).follow(flattened, append)
 
 
 class ErrorRates:
     """Responses, failures and throttled calls in sliding windows.
 
-    A late response may change any window. There are only a few per day, so all stay in the state.
+    A late response may change any window, so each batch adds its new responses' counts to a table.
     """
 
     def __init__(self, location: Folder, length: str = "24 hours", slide: str = "6 hours") -> None:
-        # A window's counts only grow, so its row with the most responses is its latest.
-        latest = partial(greatest_row, keys=["window_start"], by=["responses"])
-        self._table = MergedTable(FolderTable(location, key="window_start", buckets=1), latest)
+        windows = FolderTable(location / "windows", key="window_start", buckets=1)
+        self._table = MergedTable(windows, _summed_counts)
+        self._ledger = ResponseLedger(location / "ledger")
         self._window = F.window("fetched_at", length, slide)
 
     def follow(self, responses: DataFrame) -> StreamJob:
-        """The job that merges the windows that each batch has changed into the table."""
-        status = F.col("status")
-        windows = (
-            first_deliveries(responses.select("response_id", "fetched_at", "status"))
-            .groupBy(self._window["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("responses"),
-                F.count_if(is_failure(status)).alias("failures"),
-                F.count_if(status == THROTTLED).alias("throttled"),
-            )
-        )
-        return self._table.follow(windows, lambda changed: changed)
+        """The job that adds a stream of responses to the windows."""
+        calls = responses.select("response_id", "fetched_at", "status")
+        self._table.table.create(self._counts(calls).schema)
+        return self._ledger.follow(calls, self._add)
 
     def read(self) -> DataFrame:
         """Every window that has a response so far, with its ``failure_rate``."""
         return self._table.read().withColumn("failure_rate", F.col("failures") / F.col("responses"))
 
+    def _add(self, calls: DataFrame, batch: Batch) -> None:
+        self._table.merge(self._counts(calls), batch)
+
+    def _counts(self, calls: DataFrame) -> DataFrame:
+        return calls.groupBy(self._window["start"].alias("window_start")).agg(
+            F.count("*").alias("responses"),
+            F.count_if(is_failure(F.col("status"))).alias("failures"),
+            F.count_if(F.col("status") == THROTTLED).alias("throttled"),
+        )
+
+
+def _summed_counts(counts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("responses", "failures", "throttled"))
+    return counts.groupBy("window_start").agg(*totals)
+
 
 class LiveProfiles:
     """Current profiles: a valid document sets one, a 404 deletes it and the latest call decides.

@@ -13,10 +13,11 @@ from enrichflow.sources.api import StoredApi
 from enrichflow.sources.tables import FolderTable
 from enrichflow.streaming.edits import EditBursts, sync_edits
 from enrichflow.streaming.jobs import file_stream
+from enrichflow.streaming.ledger import ResponseLedger
 from enrichflow.streaming.matching import FetchMatches
 from enrichflow.streaming.merging import MergedTable
 from enrichflow.streaming.responses import ErrorRates, LiveProfiles, load_responses
-from tests.support import at, bag, person
+from tests.support import at, bag, leave_half_written, person, physical_plan
 
 
 class Inbox:
@@ -40,12 +41,21 @@ def responses(folder):
 
 
 @pytest.fixture
-def process(folder):
-    """Run a job so that it crashes after writing its batch, then restart it to repeat the batch."""
+def process(folder, tmp_path):
+    """Run a job so that it crashes, then restart it to repeat the batch.
+
+    A test's first crash comes in the middle of committing each load, and later ones after that.
+    """
+    crashes = []
 
     def crash_and_restart(job):
         def write_and_crash(batch):
             job.write(batch)
+            if not crashes:
+                for load in tmp_path.rglob(f"blue/{batch.load_id}"):
+                    leave_half_written(load)
+                (tmp_path / "runs" / batch.load_id / "finished.json").unlink(missing_ok=True)
+            crashes.append(batch.number)
             raise RuntimeError("power cut")
 
         with pytest.raises(StreamingQueryException, match="power cut"):
@@ -59,9 +69,9 @@ def response(response_id, time, status=200, vanid=1, hub=None):
     return (response_id, vanid, at(time), status, 5, person(vanid, hub), None)
 
 
-def test_responses_load_once_however_late_their_repeats(folder, responses, process):
+def test_responses_load_once_however_late_their_repeats(spark, folder, responses, process):
     history, errors = FolderTable(folder / "history"), FolderTable(folder / "errors")
-    job = load_responses(responses.stream, history, errors)
+    job = load_responses(responses.stream, history, errors, folder / "ledger")
     early = [response(1, "2020-01-01"), response(2, "2020-01-01", 500)]
     for other in (response(3, "2021-06-01"), response(4, "2019-01-01")):
         responses.receive(*early, *early, other)
@@ -70,6 +80,13 @@ def test_responses_load_once_however_late_their_repeats(folder, responses, proce
     assert bag(history.read().select("response_id")) == bag([(1,), (3,), (4,)])
     assert bag(errors.read().select("response_id")) == bag([(2,)])
 
+    ledger = spark.read.parquet(f"{folder}/ledger")
+    assert bag(ledger.select("response_id")) == bag([(1,), (2,), (3,), (4,)])
+    day_no = ledger.where("response_id = 3").first().day_no
+    look_back = ResponseLedger(folder / "ledger").handled([day_no], "next")
+    assert len(look_back.inputFiles()) == 1 < len(ledger.inputFiles())
+    assert "PartitionFilters: [isnotnull(load_id" in physical_plan(look_back)
+
 
 def test_late_document_neither_overwrites_nor_revives_a_profile(folder, responses, process):
     profiles = LiveProfiles(folder / "profiles")
@@ -132,11 +149,28 @@ def test_streamed_sync_asks_once_per_id_and_ignores_its_own_rows(spark, folder,
     sync = Sync(history, errors, StoredApi(answers), folder / "runs")
     for ids in ([1, 3], [1, 2, 3]):
         edits.receive(*((vanid, at("2021-06-01")) for vanid in ids))
-        process(sync_edits(edits.stream, sync, date(2021, 7, 1), folder / "state"))
+        process(sync_edits(edits.stream, sync, folder / "state", lambda: date(2021, 7, 1)))
     assert bag(history.read().select("vanid")) == bag([(2,), (2,)])
     assert bag(errors.read()) == bag([(3, "404 Not Found")])
 
 
+def test_streamed_sync_rolls_over_to_each_new_day(spark, folder, edits):
+    answers = spark.createDataFrame([(n, 200, person(n), None) for n in (1, 2, 3)], ANSWERS)
+    history = FolderTable(folder / "history")
+    sync = Sync(history, None, StoredApi(answers), folder / "runs")
+    arrivals = {
+        date(2021, 7, 1): [(1, "2021-06-30"), (2, "2021-07-01 09:00"), (3, "2021-06-30")],
+        date(2021, 7, 9): [(1, "2021-07-08"), (3, "2021-06-29")],
+    }
+    for day, arrived in arrivals.items():
+        edits.receive(*((vanid, at(time)) for vanid, time in arrived))
+        job = sync_edits(edits.stream, sync, folder / "state", lambda today=day: today)
+        job.catch_up(folder / "checkpoint")
+    assert bag(history.read().select("vanid", "date_updated")) == bag(
+        [*((vanid, "07/01/2021") for vanid in (1, 2, 3)), (1, "07/09/2021"), (2, "07/09/2021")]
+    )
+
+
 def test_folding_during_a_retried_batch_counts_nothing_twice(folder, edits, process):
     def totals(rows):
         return rows.groupBy("vanid").agg(F.sum("count").alias("count"))
