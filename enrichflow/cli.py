@@ -11,20 +11,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrichflow.mapping import STANDARD_MAPPING, CustomField, ProfileMapping
+from enrichflow.mapping import STANDARD_MAPPING, ColumnNames, CustomField, ProfileMapping
 from enrichflow.operators.changes import RUN_CAP
-from enrichflow.plans import archive, maintenance
+from enrichflow.operators.lookups import lookup_requests
+from enrichflow.plans import archive, maintenance, warehouse
+from enrichflow.plans.fetching import fetch_requests
 from enrichflow.plans.file_sync import Delivery, sync_files
-from enrichflow.plans.run import Run
+from enrichflow.plans.run import Run, next_job_id
+from enrichflow.plans.selection import sync_selected
 from enrichflow.plans.sync import Sync
 from enrichflow.queries.catalog import all_queries
+from enrichflow.reports.retention import folders_holding
 from enrichflow.schemas import EDITS, RESPONSES
 from enrichflow.session import build_session
 from enrichflow.sources.api import Api, ClientApi, StoredApi
 from enrichflow.sources.clients import HttpClient, RetryPolicy
 from enrichflow.sources.database import Database, DatabaseTable
 from enrichflow.sources.folders import Folder, checked_name
-from enrichflow.sources.tables import CatalogTable, FolderTable, Table
+from enrichflow.sources.tables import CatalogTable, FolderTable, RenamedTable, Table
 from enrichflow.streaming.edits import sync_edits
 from enrichflow.streaming.jobs import StreamJob, file_stream
 from enrichflow.streaming.responses import load_responses
@@ -44,13 +48,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _sync(spark: SparkSession, args: Arguments) -> None:
     """Sync the most urgent of the new and changed contacts."""
     sync, contacts = _installation(spark, args), _contacts(spark, args)
-    _report(sync.run(contacts, _run_id(args), args.run_date, args.cap or None))
+    _report(sync.run(contacts, _run_id(sync.runs, args), args.run_date, args.cap or None))
 
 
 def _drain(spark: SparkSession, args: Arguments) -> None:
     """Repeat capped runs until the backlog is empty."""
     sync, contacts = _installation(spark, args), _contacts(spark, args)
-    _report(*sync.drain(contacts, _run_id(args), args.run_date, args.cap or None))
+    _report(*sync.drain(contacts, _run_id(sync.runs, args), args.run_date, args.cap or None))
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
@@ -59,26 +63,57 @@ def _catch_up(spark: SparkSession, args: Arguments) -> None:
     _report(*sync.catch_up(contacts, args.first_date, args.run_date, args.cap or None))
 
 
+def _sync_selected(spark: SparkSession, args: Arguments) -> None:
+    """Sync the contacts that --query selects from the tables contacts, history and errors."""
+    sync, contacts = _installation(spark, args), _stored_contacts(spark, args)
+    run_id = _run_id(sync.runs, args)
+    _report(sync_selected(sync, contacts, args.query, run_id, args.run_date, _names(args)))
+
+
 def _redrive(spark: SparkSession, args: Arguments) -> None:
-    """Retry the contacts that only transient errors exclude."""
-    _report(_installation(spark, args).redrive(_run_id(args), args.run_date))
+    """Retry the contacts that only transient errors, or those of --statuses, exclude."""
+    sync = _installation(spark, args)
+    _report(sync.redrive(_run_id(sync.runs, args), args.run_date, args.statuses))
+
+
+def _undo(spark: SparkSession, args: Arguments) -> None:
+    """Take the rows of one run back out of the history and error tables."""
+    tables = _folder_tables(spark, *filter(None, (args.history, args.errors)))
+    maintenance.undo_run(Folder(spark, args.runs), args.run_id, *tables)
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
-    """Sync each contact once for the run date, as its edits arrive in the --contacts folder."""
-    sync = _installation(spark, args)
-    state = sync.runs / checked_name(_run_id(args))
-    edits = file_stream(Folder(spark, args.contacts), EDITS)
-    _keep_running(sync_edits(edits, sync, args.run_date, state), state / "checkpoint", args)
+    """Sync each contact at most once a day, as its edits arrive in the --contacts folder."""
+    sync, names = _installation(spark, args), _names(args)
+    state = sync.runs / checked_name(args.run_id)
+    schema = names.from_standard(spark.createDataFrame([], EDITS)).schema
+    edits = names.to_standard(file_stream(Folder(spark, args.contacts), schema))
+    job = sync_edits(edits, sync, state, lambda: args.run_date or date.today())
+    _keep_running(job, state / "checkpoint", args)
+
+
+def _fetch(spark: SparkSession, args: Arguments) -> None:
+    """Answer a table of lookups by native or external id, and store the answers."""
+    requests = lookup_requests(spark.read.parquet(args.lookups))
+    fetch_requests(requests, _client_api(args), Folder(spark, args.output), args.run_id)
 
 
 def _load_stream(spark: SparkSession, args: Arguments) -> None:
     """Load the responses that arrive in a folder into a history and an error table."""
     responses = file_stream(Folder(spark, args.responses), RESPONSES)
-    job = load_responses(responses, *_folder_tables(spark, args.history, args.errors), args.mapping)
+    history, errors = _folder_tables(spark, args.history, args.errors)
+    ledger = Folder(spark, args.ledger) if args.ledger else history.location / "ledger"
+    job = load_responses(responses, history, errors, ledger, args.mapping)
     _keep_running(job, Folder(spark, args.checkpoint), args)
 
 
+def _load_warehouse(spark: SparkSession, args: Arguments) -> None:
+    """Append Parquet results and failures to tables in a SQL warehouse, altering them to fit."""
+    sources = {args.history: args.results, args.errors: args.failures}
+    loads = {table: spark.read.parquet(path) for table, path in sources.items()}
+    warehouse.load_tables(_database(spark, args), loads, args.load_id, args.distribution)
+
+
 def _append(spark: SparkSession, args: Arguments) -> None:
     """Append Parquet rows to a table, for instance to bring in an existing history."""
     table = FolderTable(Folder(spark, args.table), buckets=args.buckets)
@@ -90,7 +125,8 @@ def _sync_files(spark: SparkSession, args: Arguments) -> None:
     inputs = (args.contacts, args.history, args.errors, args.answers)
     delivery = Delivery(*(Folder(spark, path) for path in inputs))
     output = Folder(spark, args.output)
-    _report(sync_files(delivery, output, _run_id(args), args.run_date, mapping=args.mapping))
+    run_id = _run_id(output, args)
+    _report(sync_files(delivery, output, run_id, args.run_date, mapping=args.mapping))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -117,6 +153,20 @@ def _purge(spark: SparkSession, args: Arguments) -> None:
     print(json.dumps(maintenance.purge_deleted(history, errors, answers)._asdict()))
 
 
+def _find_purged(spark: SparkSession, args: Arguments) -> None:
+    """List the run folders and exports that still hold a vanid of the --purged table."""
+    locations = Folder(spark, args.runs), Folder(spark, args.exports)
+    found = folders_holding(*locations, spark.read.parquet(args.purged))
+    for folder in found.orderBy("kind", "run_id").toLocalIterator():
+        print(json.dumps(folder.asDict()))
+
+
+def _rebucket(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a table that has outgrown its bucket count."""
+    (table,) = _folder_tables(spark, args.table)
+    table.rewrite(table.read(), args.buckets)
+
+
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
     """Rebuild a history table, or some days of it, from archived responses."""
     responses, output = spark.read.parquet(args.responses), Folder(spark, args.output)
@@ -140,16 +190,37 @@ def _installation(spark: SparkSession, args: Arguments) -> Sync:
 
 
 def _table(spark: SparkSession, args: Arguments, name: str) -> Table:
+    names = _names(args)
     if args.jdbc_url_variable:
-        return DatabaseTable(Database(spark, os.environ[args.jdbc_url_variable]), name)
-    if args.catalog:
-        return CatalogTable(spark, name, buckets=args.buckets)
-    return FolderTable(Folder(spark, name), buckets=args.buckets)
+        stored = DatabaseTable(_database(spark, args), name, names.vanid, args.distribution)
+    elif args.catalog:
+        stored = CatalogTable(spark, name, names.vanid, args.buckets)
+    else:
+        stored = FolderTable(Folder(spark, name), names.vanid, args.buckets)
+    return stored if names == ColumnNames() else RenamedTable(stored, names._asdict())
+
+
+def _names(args: Arguments) -> ColumnNames:
+    return ColumnNames(args.id_column, args.modified_column, args.synced_column)
+
+
+def _database(spark: SparkSession, args: Arguments) -> Database:
+    url, properties = os.environ[args.jdbc_url_variable], dict(args.jdbc_property)
+    return Database(spark, url, properties, args.connections, args.widening)
 
 
 def _contacts(spark: SparkSession, args: Arguments, *per: str) -> DataFrame:
+    """The edits under the standard names. A warehouse sends only each contact's latest."""
+    names = _names(args)
     if args.jdbc_url_variable:
-        return _table(spark, args, args.contacts).read_greatest("datemodified", *per)
+        table = DatabaseTable(_database(spark, args), args.contacts, names.vanid)
+        return names.to_standard(table.read_greatest(names.datemodified, *per))
+    return names.to_standard(_stored_contacts(spark, args))
+
+
+def _stored_contacts(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.jdbc_url_variable:
+        return _database(spark, args).read(args.contacts, args.id_column)
     return spark.table(args.contacts) if args.catalog else spark.read.parquet(args.contacts)
 
 
@@ -158,13 +229,16 @@ def _folder_tables(spark: SparkSession, *locations: str) -> list[FolderTable]:
 
 
 def _api(spark: SparkSession, args: Arguments) -> Api:
-    if args.answers:
-        return StoredApi(spark.read.parquet(args.answers))
+    return StoredApi(spark.read.parquet(args.answers)) if args.answers else _client_api(args)
+
+
+def _client_api(args: Arguments) -> ClientApi:
     if not args.credentials_variable:
         raise SystemExit("--api-url needs --credentials-variable")
     connect = partial(HttpClient, args.api_url, args.credentials_variable)
     retries = RetryPolicy(args.max_calls, args.wait_seconds)
-    return ClientApi(connect, args.simultaneous_calls, retries, args.calls_per_second)
+    limits = args.calls_per_second, args.requests_per_chunk
+    return ClientApi(connect, args.simultaneous_calls, retries, *limits)
 
 
 def _keep_running(job: StreamJob, checkpoint: Folder, args: Arguments) -> None:
@@ -174,13 +248,13 @@ def _keep_running(job: StreamJob, checkpoint: Folder, args: Arguments) -> None:
         job.catch_up(checkpoint)
 
 
-def _run_id(args: Arguments) -> str:
-    return args.run_id or f"{args.command}-{args.run_date}"
+def _run_id(runs: Folder, args: Arguments) -> str:
+    return args.run_id or next_job_id(runs, f"{args.command}-{args.run_date}")
 
 
 def _report(*runs: Run) -> None:
     for run in runs:
-        print(json.dumps({"run_id": run.id, **run.counts._asdict()}))
+        print(json.dumps({"run_id": run.id, **run.counts._asdict(), "left_over": run.left_over}))
 
 
 def _parser() -> Parser:
@@ -197,24 +271,40 @@ def _parser() -> Parser:
             add_options(sub)
         return sub
 
-    installed = (_run_options, _mapping_option, _installation_options)
-    command("sync", _sync, "contacts", *installed, _cap_option)
-    command("drain", _drain, "contacts", *installed, _cap_option)
-    sub = command("catch-up", _catch_up, "contacts", *installed, _cap_option)
+    installed = (_installation_options, _errors_option, _store_options, _column_options)
+    command("sync", _sync, "contacts", _run_options, *installed, _cap_option)
+    command("drain", _drain, "contacts", _run_options, *installed, _cap_option)
+    sub = command("catch-up", _catch_up, "contacts", *installed, partial(_cap_option, default=0))
     sub.add_argument("--first-date", type=date.fromisoformat, required=True)
-    command("redrive", _redrive, "", *installed)
-    command("follow", _follow, "contacts", *installed, _trigger_option)
+    sub.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    command("sync-selected", _sync_selected, "contacts query", _run_options, *installed)
+    sub = command("follow", _follow, "contacts", *installed, _trigger_option)
+    sub.add_argument("--run-id", default="follow", help="the folder under --runs for its state")
+    sub.add_argument("--run-date", type=date.fromisoformat, help="by default, each batch's own day")
+
+    # Redriving rewrites the error table, which only a table in a folder does atomically.
+    sub = command("redrive", _redrive, "errors", _run_options, _installation_options)
+    sub.add_argument("--statuses", type=int, nargs="+", default=[], help="such as 401 403")
+    columns = dict(zip(("id_column", "modified_column", "synced_column"), ColumnNames()))
+    sub.set_defaults(catalog=False, jdbc_url_variable=None, **columns)
+    command("undo", _undo, "history runs run-id", _errors_option)
+    command("fetch", _fetch, "lookups api-url output run-id", _client_options)
+    tables = "results failures history errors load-id jdbc-url-variable"
+    command("load-warehouse", _load_warehouse, tables, _database_options)
 
     folders = "contacts history errors answers output"
     command("sync-files", _sync_files, folders, _run_options, _mapping_option)
     folders = "responses history errors checkpoint"
-    command("load-stream", _load_stream, folders, _mapping_option, _trigger_option)
+    sub = command("load-stream", _load_stream, folders, _mapping_option, _trigger_option)
+    sub.add_argument("--ledger", help="a folder for the ids loaded; by default inside --history")
     sub = command("rebuild", _rebuild, "responses output", _mapping_option)
     sub.add_argument("--days", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"))
 
     command("append", _append, "rows table load-id", _buckets_option)
     command("compact", _compact, "history quarantine")
     command("purge", _purge, "history errors answers")
+    command("find-purged", _find_purged, "runs exports purged")
+    command("rebucket", _rebucket, "table").add_argument("--buckets", type=int, required=True)
     command("relabel", _relabel, "history", _mapping_option)
     sub = command("backfill", _backfill, "history responses column")
     sub.add_argument("--field-id", type=int, required=True)
@@ -227,11 +317,11 @@ def _parser() -> Parser:
 
 def _run_options(sub: Parser) -> None:
     sub.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    sub.add_argument("--run-id", help="repeat it to resume; by default the command and the date")
+    sub.add_argument("--run-id", help="by default the day's unfinished run, or else a new one")
 
 
-def _cap_option(sub: Parser) -> None:
-    sub.add_argument("--cap", type=int, default=RUN_CAP, help="contacts per run; 0 for all")
+def _cap_option(sub: Parser, default: int = RUN_CAP) -> None:
+    sub.add_argument("--cap", type=int, default=default, help="contacts per run; 0 for all")
 
 
 def _buckets_option(sub: Parser) -> None:
@@ -253,22 +343,44 @@ def _mapping_option(sub: Parser) -> None:
 
 def _installation_options(sub: Parser) -> None:
     sub.add_argument("--history", required=True)
-    sub.add_argument("--errors", help="the error table; without it, failures exclude nobody")
     sub.add_argument("--runs", required=True, help="the folder in which runs keep their progress")
     sub.add_argument("--exports", help="a folder for CSV copies of each run's rows")
-    _buckets_option(sub)
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--answers", help="a Parquet table of stored answers")
+    source.add_argument("--api-url", help="the API's base URL")
+    for add_options in (_buckets_option, _mapping_option, _client_options):
+        add_options(sub)
+
 
+def _errors_option(sub: Parser) -> None:
+    sub.add_argument("--errors", help="the error table; without one, failures exclude nobody")
+
+
+def _column_options(sub: Parser) -> None:
+    for option, standard in zip(("id", "modified", "synced"), ColumnNames()):
+        sub.add_argument(f"--{option}-column", default=standard, help="by default %(default)s")
+
+
+def _store_options(sub: Parser) -> None:
     store = sub.add_mutually_exclusive_group()
     store.add_argument("--catalog", action="store_true", help="tables are in Spark's catalog")
     store.add_argument(
         "--jdbc-url-variable", help="tables are in the database whose URL this variable holds"
     )
+    _database_options(sub)
 
-    source = sub.add_mutually_exclusive_group(required=True)
-    source.add_argument("--answers", help="a Parquet table of stored answers")
-    source.add_argument("--api-url", help="the API's base URL")
+
+def _database_options(sub: Parser) -> None:
+    sub.add_argument("--jdbc-property", nargs=2, action="append", default=[], help="name and value")
+    sub.add_argument("--connections", type=int, default=Database.connections)
+    sub.add_argument("--distribution", default="", help="ends CREATE TABLE, as in 'DISTKEY({key})'")
+    sub.add_argument("--widening", default=Database.widening, help="by default '%(default)s'")
+
+
+def _client_options(sub: Parser) -> None:
     sub.add_argument("--credentials-variable", help="the executors' variable that holds user:key")
     sub.add_argument("--simultaneous-calls", type=int, default=8)
     sub.add_argument("--calls-per-second", type=float, help="the quota of the whole cluster")
     sub.add_argument("--max-calls", type=int, default=1, help="calls per contact, with retries")
     sub.add_argument("--wait-seconds", type=float, default=1.0, help="before the first retry")
+    sub.add_argument("--requests-per-chunk", type=int, default=ClientApi.requests_per_chunk)

@@ -7,6 +7,8 @@ import pytest
 from enrichflow.cli import main
 from enrichflow.queries.changes_sql import DUE_CONTACTS
 from enrichflow.queries.sync_sql import HISTORY_AFTER_UNCAPPED_RUN
+from enrichflow.sources.database import Database, DatabaseTable
+from enrichflow.sources.embedded import embedded_database
 from enrichflow.sources.tables import FolderTable
 from tests.support import assert_matches_sql, bag
 
@@ -95,3 +97,83 @@ def test_streams_and_rebuild_start_from_folders(spark, command, small_tables, fo
 def test_query_is_run_by_name(spark, command, small_tables, folder):
     command("query", "detect_changes", data=small_tables, output=folder / "due")
     assert_matches_sql(spark.read.parquet(f"{folder}/due"), DUE_CONTACTS, small_tables)
+
+
+def test_only_sync_is_capped_and_each_start_takes_the_next_batch(spark, command, folder):
+    ids = spark.range(10_500).toDF("vanid")
+    edited = "TIMESTAMP_NTZ '2021-06-01 00:00:00'"
+    contacts = ids.selectExpr("vanid", f"{edited} AS datemodified", f"{edited} AS loaded_at")
+    contacts.write.parquet(f"{folder}/contacts")
+    answer = ("200 AS status", "to_json(named_struct('vanId', vanid)) AS payload", "'' AS error")
+    ids.selectExpr("vanid", *answer).write.parquet(f"{folder}/answers")
+
+    def counts(name, installation, **options):
+        paths = {part: folder / installation / part for part in ("history", "runs")}
+        inputs = {part: folder / part for part in ("contacts", "answers")}
+        (run,) = command(name, run_date="2021-07-01", **paths, **inputs, **options)
+        return run["run_id"], run["synced"], run["left_over"]
+
+    assert counts("sync", "a") == ("sync-2021-07-01", 10_000, 500)
+    assert counts("sync", "a") == ("sync-2021-07-01.2", 500, 0)
+    with pytest.raises(ValueError, match="other settings: cap"):
+        counts("sync", "a", run_id="sync-2021-07-01", cap=0)
+    assert counts("catch-up", "b", first_date="2021-07-01") == ("2021-07-01", 10_500, 0)
+
+    command("undo", history=folder / "a/history", runs=folder / "a/runs", run_id="sync-2021-07-01")
+    command("rebucket", table=folder / "a/history", buckets=5)
+    assert FolderTable(folder / "a/history").read_by_key().count() == 500
+
+
+def test_own_query_selects_on_tables_with_own_column_names(spark, command, small_tables, folder):
+    contacts = spark.read.parquet(f"{small_tables}/contacts.parquet")
+    renamed = contacts.selectExpr("vanid AS member", "datemodified AS edited")
+    renamed.write.parquet(f"{folder}/export")
+    installation = {
+        **{name: folder / name for name in ("history", "errors", "runs")},
+        **{"contacts": folder / "export", "answers": f"{small_tables}/person_api.parquet"},
+        **{"id_column": "member", "modified_column": "edited", "synced_column": "seen"},
+    }
+    with pytest.raises(ValueError, match="must return the column member"):
+        command("sync-selected", query="SELECT edited FROM contacts", **installation)
+    assert folder.names() == ["export"]
+
+    query = "SELECT member FROM contacts WHERE member RLIKE '[02468]{1}$';"
+    runs = command("sync-selected", query=query, **installation) + command("sync", **installation)
+    first, second = (spark.read.parquet(f"{folder}/runs/{run['run_id']}/outcomes") for run in runs)
+    ids = contacts.select("vanid").dropna().distinct()
+    assert bag(first.select("requested_id")) == bag(ids.where("vanid % 2 = 0"))
+    settled = first.selectExpr("coalesce(vanid, requested_id)")
+    assert bag(second.select("requested_id")) == bag(ids.subtract(settled))
+    assert {"member", "seen"} <= set(FolderTable(folder / "history").read().columns)
+    assert FolderTable(folder / "errors").read().columns == ["member", "error"]
+
+
+def test_warehouse_wording_and_settings_are_passed_on(spark, command, small_tables, monkeypatch):
+    created, create = {}, Database.create
+
+    def record_clause(self, table, schema, **options):
+        # The stand-in database has no distribution clause, so it is only recorded.
+        clause = options.pop("createTableOptions", None)
+        created[table] = (clause, self.connections, self.properties)
+        create(self, table, schema, **options)
+
+    monkeypatch.setattr(Database, "create", record_clause)
+    with embedded_database(spark) as database:
+        monkeypatch.setenv("WAREHOUSE_URL", database.url)
+        database.execute('CREATE TABLE failed ("vanid" BIGINT, "error" VARCHAR(5))')
+        command(
+            *("load-warehouse", "--jdbc-property", "batchsize", "50"),
+            results=f"{small_tables}/sync_history.parquet",
+            failures=f"{small_tables}/sync_errors.parquet",
+            history="synced",
+            errors="failed",
+            load_id="first",
+            jdbc_url_variable="WAREHOUSE_URL",
+            connections=2,
+            distribution="DISTKEY({key})",
+            widening="ALTER {column} SET DATA TYPE VARCHAR(9000)",
+        )
+        assert created["synced"] == ('DISTKEY("vanid")', 2, {"batchsize": "50"})
+        assert database.text_widths("failed") == {"error": 9000}
+        errors = spark.read.parquet(f"{small_tables}/sync_errors.parquet")
+        assert bag(DatabaseTable(database, "failed").read()) == bag(errors)
