@@ -1,27 +1,25 @@
 """Building requests and getting them answered, by a client or from stored tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichflow.functions.statuses import call_outcome, is_failure, truncate_error
 from enrichflow.operators.changes import distinct_ids
-from enrichflow.operators.documents import list_lengths
+from enrichflow.operators.documents import list_lengths, parse_answers
 from enrichflow.operators.lookups import lookup_requests, serve_sections, sync_requests
 from enrichflow.operators.responses import answer_from_archive, recorded_calls
 from enrichflow.plans.enrichment import enrich_lookups
-from enrichflow.plans.fetching import fetch_answers
+from enrichflow.plans.fetching import fetch_answers, fetch_requests
 from enrichflow.queries.changes import backlog
 from enrichflow.queries.workspace import RUN_DATE, RUN_ID, Workspace
 from enrichflow.session import task_slots
-from enrichflow.sources.api import ClientApi, ReplayedApi, StoredApi
-from enrichflow.sources.clients import HttpClient, ReplayClient, RetryPolicy
+from enrichflow.sources.api import ClientApi, ReplayedApi, StoredApi, StoredLookups
+from enrichflow.sources.clients import ReplayClient, RetryPolicy, SectionReplayClient
 from enrichflow.sources.dataset import Dataset
-from enrichflow.sources.folders import stage
+from enrichflow.sources.folders import stage, stage_in_scratch
 
-API_SETTINGS = "spark.enrichflow.api"
-REHEARSED_CALLS_PER_TASK_SECOND = 5_000
+# A replayed call costs no quota, so its chunks can be large.
+REPLAYS_PER_TASK = 100_000
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +38,7 @@ def select_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch and store every contact's raw answer, through a client that replays ``person_api``."""
     work = Workspace(spark, data_dir)
-    api = ReplayedApi(ClientApi(ReplayClient, task_slots(spark)), work.api())
+    api = ReplayedApi(_replaying(spark, ReplayClient), work.api())
     contacts = distinct_ids(work["contacts"])
     answers = fetch_answers(sync_requests(contacts), api, work.folder, RUN_ID)
     return answers.select("vanid", "path", "status", "payload", "error")
@@ -51,7 +49,7 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     retries = RetryPolicy(max_calls=3, wait_seconds=0)
     recorded = recorded_calls(work["person_responses"], retries.max_calls)
-    api = ClientApi(ReplayClient, task_slots(spark), retries)
+    api = _replaying(spark, ReplayClient, retries)
     answers = fetch_answers(
         sync_requests(recorded, "recorded"), api, work.folder, RUN_ID, work.table("errors")
     )
@@ -66,34 +64,22 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fetch_from_live_api(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the due contacts within one request quota for the whole cluster.
-
-    The session's settings under ``spark.enrichflow.api`` give the ``url``, the
-    ``credentialsVariable``, the ``callsPerSecond`` and the ``simultaneousCalls``. Without a URL
-    nothing is called: the job is rehearsed on ``person_api``, and the column ``source`` says so.
-    """
+def fetch_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send all lookups through a client, by native or external id, and describe what each got."""
     work = Workspace(spark, data_dir)
-
-    def setting(name: str, *default: str) -> str:
-        return spark.conf.get(f"{API_SETTINGS}.{name}", *default)
-
-    url, tasks = setting("url", ""), int(setting("simultaneousCalls", str(task_slots(spark))))
-    if url:
-        connect = partial(HttpClient, url, setting("credentialsVariable"))
-        api = ClientApi(connect, tasks, RetryPolicy(max_calls=3), float(setting("callsPerSecond")))
-    else:
-        rate = float(setting("callsPerSecond", str(tasks * REHEARSED_CALLS_PER_TASK_SECOND)))
-        api = ReplayedApi(ClientApi(ReplayClient, tasks, calls_per_second=rate), work.api())
-    answers = fetch_answers(sync_requests(backlog(work)), api, work.folder, RUN_ID)
-    source = F.lit("live" if url else "rehearsal").alias("source")
-    return answers.select("vanid", "path", "status", "payload", "error", "calls", source)
+    stand_in = StoredLookups(work["person_api"], work["external_ids"])
+    api = ReplayedApi(_replaying(spark, SectionReplayClient), stand_in)
+    answered = fetch_requests(lookup_requests(work["lookup_requests"]), api, work.folder, RUN_ID)
+    call = ("request_id", "path", "expand", "status", "error", "verdict")
+    delivered = parse_answers(answered).select(*call, "document.*")
+    return delivered.select(*call, "vanid", "dateofbirth", *list_lengths())
 
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each due contact with its stored answer, or with a 404 if there is none."""
     data = Dataset(spark, data_dir)
-    return StoredApi(data["person_api"]).answer(backlog(data).select("vanid"))
+    due = stage_in_scratch(backlog(data).select("vanid"), "due")
+    return StoredApi(data["person_api"]).answer(due)
 
 
 def lookup_stored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +94,10 @@ def enrich_by_any_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_lookups(
         work["lookup_requests"], work["external_ids"], work.api(), work.folder, RUN_ID, RUN_DATE
     )
+
+
+def _replaying(
+    spark: SparkSession, client: type[ReplayClient], retries: RetryPolicy = RetryPolicy()
+) -> ClientApi:
+    tasks = task_slots(spark)
+    return ClientApi(client, tasks, retries, requests_per_chunk=tasks * REPLAYS_PER_TASK)

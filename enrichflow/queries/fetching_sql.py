@@ -7,6 +7,7 @@ from enrichflow.queries.shared_sql import (
     answers_to,
     due,
     outcomes_of,
+    parsed,
 )
 
 _IS_NATIVE = "coalesce(id_type, 'vanid') = 'vanid'"
@@ -60,9 +61,34 @@ SELECT vanid, 'people/' || vanid AS path, status, payload, error FROM {answers_t
 
 BACKLOG_ANSWERS = f"SELECT * FROM {answers_to(due())}"
 
-REHEARSED_ANSWERS = f"""
-SELECT vanid, 'people/' || vanid AS path, status, payload, error, 1 AS calls, 'rehearsal' AS source
-FROM {answers_to(due())}
+ANSWERED_REQUESTS = f"""
+WITH requests AS (
+    SELECT *, path[8:] AS person, strpos(person, ':') AS colon, string_split(expand, ',') AS items
+    FROM ({REQUESTS})
+), owners AS (
+    SELECT id_type, external_id, min(vanid) AS owner FROM external_ids
+    GROUP BY ALL HAVING count(DISTINCT vanid) = 1
+), resolved AS (
+    SELECT requests.*,
+        IF(regexp_full_match(person, '[0-9]{{1,18}}'), try_cast(person AS BIGINT), owner) AS vanid
+    FROM requests LEFT JOIN owners
+        ON colon > 0 AND id_type = left(person, colon - 1) AND external_id = person[colon + 1:]
+), delivered AS (
+    SELECT request_id, path, expand, vanid,
+        IF(path IS NULL, NULL, coalesce(api.status, 404)) AS status,
+        IF(path IS NOT NULL AND api.status IS NULL, '404 Not Found', error) AS error,
+        CASE WHEN try(json_type(api.payload)) = 'OBJECT' THEN json_merge_patch(
+            api.payload,
+            IF('reportedDemographics' IN items, '{{}}',
+                '{{"selfReportedRaces": null, "selfReportedGenders": null}}'),
+            IF('customFields' IN items, '{{}}', '{{"customFields": null}}')
+        )::VARCHAR END AS payload
+    FROM resolved LEFT JOIN person_api api USING (vanid)
+)
+SELECT request_id, path, expand, status, error, IF(status < 400, verdict, NULL) AS verdict,
+    vanid, dateofbirth, len(selfreportedraces)::INT AS race_count,
+    len(selfreportedgenders)::INT AS gender_count, len(customfields)::INT AS field_count
+FROM {parsed("delivered")}
 """
 
 LAST_CALLS = f"""

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import sync_date
-from enrichflow.mapping import STANDARD_FIELDS, CustomField, ProfileMapping
+from enrichflow.mapping import STANDARD_FIELDS, ColumnNames, CustomField, ProfileMapping
 from enrichflow.operators.changes import distinct_ids, due_contacts
 from enrichflow.operators.history import current_profiles
 from enrichflow.operators.outcomes import is_synced
 from enrichflow.plans.file_sync import Delivery, sync_files
-from enrichflow.plans.maintenance import upsert_profiles
+from enrichflow.plans.maintenance import undo_run, upsert_profiles
 from enrichflow.plans.run import Run
+from enrichflow.plans.selection import sync_selected
 from enrichflow.plans.sync import Sync
 from enrichflow.queries.workspace import RUN_DATE, RUN_ID, Workspace
 from enrichflow.schemas import BASIC_HISTORY, HISTORY_COLUMNS
@@ -23,6 +24,12 @@ from enrichflow.sources.database import DatabaseTable
 from enrichflow.sources.embedded import embedded_database
 from enrichflow.sources.files import write_csv, write_json_lines
 from enrichflow.sources.folders import stage
+from enrichflow.sources.tables import FolderTable, RenamedTable
+
+RACE_UNKNOWN = """
+    SELECT DISTINCT contact_id FROM contacts
+    EXCEPT SELECT DISTINCT contact_id FROM history WHERE race <> ''
+"""
 
 
 def sync_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +78,21 @@ def sync_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.outcomes.where(is_synced()).select("requested_id", *mapping.columns)
 
 
+def sync_selected_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync everyone whose race is unknown, chosen by SQL on tables with their own column names."""
+    work, names = Workspace(spark, data_dir), ColumnNames("contact_id", "modified_at", "synced_on")
+
+    def own_table(name: str) -> RenamedTable:
+        table = RenamedTable(FolderTable(work.folder / name, names.vanid), names._asdict())
+        table.append(work[name], "initial")
+        return table
+
+    tables = run_together(spark, *(partial(own_table, n) for n in ("sync_history", "sync_errors")))
+    sync, contacts = Sync(*tables, work.api(), work.folder / "runs"), work["contacts"]
+    run = sync_selected(sync, names.from_standard(contacts), RACE_UNKNOWN, RUN_ID, RUN_DATE, names)
+    return names.from_standard(run.outcomes.drop("verdict"))
+
+
 def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's rows after a run has stopped between its appends and been submitted twice more."""
     work = Workspace(spark, data_dir)
@@ -137,6 +159,28 @@ def sync_consecutive_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, requested)
 
 
+def undo_sync_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make three daily runs and undo the first; show what each id loses and whether it is due."""
+    work = Workspace(spark, data_dir)
+    sync, contacts = work.installation(), work["contacts"]
+    faulty, *_ = sync.catch_up(contacts, RUN_DATE - timedelta(2), RUN_DATE)
+    before = _rows_per_id(sync).drop("last_sync").toDF("vanid", "history_before", "errors_before")
+    before = stage(before, work.folder / "before")
+
+    undo_run(sync.runs, faulty.id, sync.history, sync.errors)
+    return (
+        before.join(_rows_per_id(sync), "vanid", "left")
+        .join(sync.due(contacts).select("vanid", F.lit(True).alias("due")), "vanid", "left")
+        .fillna({"history_rows": 0, "error_rows": 0, "due": False})
+        .select(
+            "vanid",
+            (F.col("history_before") - F.col("history_rows")).alias("removed_history"),
+            (F.col("errors_before") - F.col("error_rows")).alias("removed_errors"),
+            *("history_rows", "error_rows", "last_sync", "due"),
+        )
+    )
+
+
 def redrive_failed_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry the contacts that only transient errors exclude; show what became of each failed id."""
     work = Workspace(spark, data_dir)

@@ -99,14 +99,43 @@ WITH {_BEFORE_RUNS},
 SELECT * FROM requested_5
 """
 
-DAILY_REQUESTS = f"""
-WITH {_BEFORE_RUNS},
+_THREE_DAYS = f"""{_BEFORE_RUNS},
     {_run(1, _due_at_noon(1, "2021-06-29"), "06/29/2021")},
     {_run(2, _due_at_noon(2, "2021-06-30"), "06/30/2021")},
-    {_run(3, _due_at_noon(3, "2021-07-01"), "07/01/2021")}
+    {_run(3, _due_at_noon(3, "2021-07-01"), "07/01/2021")}"""
+
+DAILY_REQUESTS = f"""
+WITH {_THREE_DAYS}
 SELECT DATE '2021-06-28' + run_no AS run_date, requested_id, synced FROM requested_3
 """
 
+ROWS_AFTER_UNDO = f"""
+WITH {_THREE_DAYS},
+kept_history AS (FROM history_3 EXCEPT ALL SELECT vanid, '06/29/2021' FROM run_1 WHERE synced),
+kept_errors AS (FROM errors_3 EXCEPT ALL SELECT requested_id FROM run_1 WHERE NOT synced)
+SELECT vanid,
+    count(*) FILTER (synced AND NOT kept) AS removed_history,
+    count(*) FILTER (NOT synced AND NOT kept) AS removed_errors,
+    count(*) FILTER (synced AND kept) AS history_rows,
+    count(*) FILTER (NOT synced AND kept) AS error_rows,
+    max(day) AS last_sync,
+    vanid IN (SELECT vanid FROM {due("contacts", "kept_history", "kept_errors")}) AS due
+FROM (
+    SELECT vanid, true AS synced, true AS kept, {readable("date_updated")} AS day FROM kept_history
+    UNION ALL SELECT vanid, false, true, NULL FROM kept_errors
+    UNION ALL SELECT coalesce(vanid, requested_id), synced, false, NULL FROM run_1
+)
+WHERE vanid IS NOT NULL
+GROUP BY vanid
+"""
+
+UNKNOWN_RACE_OUTCOMES = f"""
+WITH unknown AS (
+    SELECT vanid FROM {EVERY_CONTACT} ANTI JOIN (FROM sync_history WHERE race <> '') USING (vanid)
+)
+SELECT * RENAME (vanid AS contact_id, date_updated AS synced_on) FROM {outcomes_of("unknown")}
+"""
+
 REDRIVEN_CONTACTS = f"""
 WITH transient AS (
     SELECT vanid FROM sync_errors WHERE vanid IS NOT NULL GROUP BY vanid

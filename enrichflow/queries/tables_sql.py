@@ -75,3 +75,33 @@ FROM (
 PURGED_HISTORY = """
 SELECT * FROM sync_history ANTI JOIN (FROM person_api WHERE status = 404) USING (vanid)
 """
+
+WAREHOUSE_TEXT_COLUMNS = f"""
+WITH cells AS (
+    SELECT 'history' AS table_name, column_name, value
+    FROM sync_history UNPIVOT INCLUDE NULLS (value FOR column_name IN ({ATTRIBUTES}, date_updated))
+    UNION ALL SELECT 'errors', 'error', error FROM sync_errors
+)
+SELECT table_name, column_name, count(*) AS stored_rows, count(*) - count(value) AS null_rows,
+    coalesce(sum(length(value)), 0)::BIGINT AS total_chars,
+    coalesce(max(length(value)), 0)::INT AS max_chars,
+    CASE WHEN column_name IN ('dob', 'race', 'active', 'date_updated')
+        THEN greatest(256, max(strlen(value))) END::INT AS width
+FROM cells GROUP BY table_name, column_name
+"""
+
+FOLDERS_WITH_PURGED_CONTACTS = f"""
+WITH stored AS (
+    SELECT 'staged' AS kind, fetched_at::DATE::VARCHAR AS run_id, [requested_id, vanid] AS ids
+    FROM {parsed("(SELECT DISTINCT * FROM person_responses)")}
+    UNION ALL
+    SELECT 'export', coalesce(({readable("date_updated")})::VARCHAR, 'undated'), [vanid]
+    FROM sync_history
+), held AS (
+    SELECT *, list_intersect(ids, (SELECT list(vanid) FROM person_api WHERE status = 404)) AS purged
+    FROM stored
+)
+SELECT kind, run_id, count(*) AS stored_rows, count(*) FILTER (len(purged) > 0) AS purged_rows,
+    len(list_distinct(flatten(list(purged)))) AS purged_contacts
+FROM held GROUP BY kind, run_id HAVING purged_rows > 0
+"""
