@@ -50,7 +50,8 @@ def write_index(captures: DataFrame, folder: Folder, block_lines: int) -> None:
         with MemberWriter(uri, ".cdxj.gz") as shard:
             directory = []
             for block in batched(chain([first], rows), block_lines):
-                place = shard.add("".join(f"{row['key']} {row['json']}\n" for row in block).encode())
+                text = "".join(f"{row['key']} {row['json']}\n" for row in block)
+                place = shard.add(text.encode())
                 directory.append({"first": block[0]["key"], "last": block[-1]["key"], **place})
             place = shard.add(json.dumps(directory).encode())
         yield {"first": directory[0]["first"], "last": directory[-1]["last"], **place}

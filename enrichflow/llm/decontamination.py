@@ -54,7 +54,7 @@ class WindowIndex:
             self.by_length.append((PatternSet(patterns), holders, offsets_of(np.bincount(numbers))))
 
     def search(self, texts: Texts) -> Columns:
-        """Each text's ``n_words``, the positions of its ``hit_words`` and the ``item_ids`` found."""
+        """Each text's ``n_words``, the positions of its ``hit_words`` and their ``item_ids``."""
         words = Words(texts, ALPHANUMERIC)
         vocabulary = words.coded.dictionary.to_numpy(zero_copy_only=False)
         known = np.array([self.codes.get(word, -1) for word in vocabulary], np.int32)
@@ -117,7 +117,8 @@ def _search(
     first, *others = _shares(items.distinct(), rule.bytes_per_scan)
 
     def scan(rows: DataFrame, share: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return map_texts(rows, WindowIndex(share.toArrow(), rule.window_words).search, _HITS, columns)
+        index = WindowIndex(share.toArrow(), rule.window_words)
+        return map_texts(rows, index.search, _HITS, columns)
 
     carried = list(dict.fromkeys([*keep, "text"])) if others else keep
     searched = scan(spread(docs, "doc_id"), first, carried)

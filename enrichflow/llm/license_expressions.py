@@ -39,7 +39,7 @@ FAMILIES = {
 }
 
 # Exceptions that let other code link to a copyleft work, as their SPDX identifiers begin.
-LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "linux-syscall-note", "font-exception")
+LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "linux-syscall-note")
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(rb"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?)")

@@ -93,8 +93,9 @@ def _scan(docs: DataFrame, notices: Mapping[str, str], keep: Sequence[str]) -> D
     def scan(texts: Texts) -> Columns:
         words = Words(texts, ALPHANUMERIC)
         places = _places(automaton, words)
-        found = [_findings(texts, words, number, places[number], labels) for number in range(len(texts))]
-        return {"n_words": words.counts, **dict(zip(("notices", "labels", "terms", "score"), zip(*found)))}
+        found = [_findings(texts, words, n, places[n], labels) for n in range(len(texts))]
+        columns = zip(("notices", "labels", "terms", "score"), zip(*found))
+        return {"n_words": words.counts, **dict(columns)}
 
     return map_texts(spread(docs, "doc_id"), scan, _FINDINGS, keep)
 

@@ -2,7 +2,7 @@
 
 1. Equal lines are merged by a 64-bit digest, in the aggregate that takes their MinHash signature.
 2. Lines that agree on a whole band of the signature share a bucket.
-3. Each line of a bucket is compared with the bucket's most central line, its pivot, by exact Jaccard
+3. Each line of a bucket is compared with its most central line, the pivot, by exact Jaccard
    similarity. That settles a group of near copies, however large, in linear time.
 4. A line that fails is still compared with the pivot's other lines, so no link is lost. This needs
    only what each of the two differs from the pivot in, not their texts.
@@ -85,10 +85,10 @@ def line_report(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
 
     A null text stays null and has no lines. A text that loses every line becomes empty.
     """
-    counts = {"n_lines": F.split("row.text", "\n"), "n_removed": F.col("line_numbers")}
     return _cut(docs, rule, ["doc_id", "text"]).select(
         "row.doc_id",
-        *(F.coalesce(F.array_size(of), F.lit(0)).cast("bigint").alias(n) for n, of in counts.items()),
+        F.zeroifnull(F.array_size(F.split("row.text", "\n"))).cast("bigint").alias("n_lines"),
+        F.zeroifnull(F.array_size("line_numbers")).cast("bigint").alias("n_removed"),
         "text",
     )
 
@@ -265,13 +265,15 @@ def _stray_links(compared: DataFrame, rule: LineRule) -> DataFrame:
     different = F.size("stray.changes") + F.size("mate.changes") - 2 * shared
     sizes = F.col("stray.size") + F.col("mate.size")
     is_open = F.expr("stray.group != mate.group AND (mate.matches OR mate.digest < stray.digest)")
-    may_be_similar = _is_similar(sizes, F.abs(F.size("stray.changes") - F.size("mate.changes")), rule)
+    least_different = F.abs(F.size("stray.changes") - F.size("mate.changes"))
+    may_be_similar = _is_similar(sizes, least_different, rule)
     same_tile = F.expr(
         "stray.pivot = mate.pivot AND stray.tile = mate.other_tile AND stray.other_tile = mate.tile"
     )
     linked = same_tile & is_open & may_be_similar & _is_similar(sizes, different, rule)
     strays = followers.where("NOT matches").alias("stray")
-    return strays.join(followers.alias("mate").hint("merge"), linked).select("stray.group", "mate.group")
+    mates = followers.alias("mate").hint("merge")
+    return strays.join(mates, linked).select("stray.group", "mate.group")
 
 
 def _is_similar(sizes: Column, different: Column, rule: LineRule) -> Column:

@@ -42,7 +42,8 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> C
 
 def cycling_weights(weights: Sequence[float]) -> Column:
     """Deal weights to the sources in turn, by code point and with the null source last."""
-    return F.get(F.lit([float(w) for w in weights]), ((F.col("source_no") - 1) % len(weights)).cast("int"))
+    turn = (F.col("source_no") - 1) % len(weights)
+    return F.get(F.lit([float(weight) for weight in weights]), turn.cast("int"))
 
 
 def plan_mix(docs: DataFrame, weight: Column, rule: MixRule = MixRule()) -> DataFrame:
@@ -79,7 +80,8 @@ def plan_mix(docs: DataFrame, weight: Column, rule: MixRule = MixRule()) -> Data
     offset = F.pmod(F.xxhash64(F.lit(rule.seed), "source"), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS
     crossed = F.floor(offset + expected * (earlier + 1)) - F.floor(offset + expected * earlier)
     copies = F.when(F.col("size") > 0, F.least(crossed, F.lit(math.ceil(rule.max_epochs))))
-    return planned.select(*sized.columns, "source_size", "target", copies.otherwise(0).alias("copies"))
+    copies = copies.otherwise(0).alias("copies")
+    return planned.select(*sized.columns, "source_size", "target", copies)
 
 
 def mix_sources(docs: DataFrame, weight: Column, rule: MixRule = MixRule()) -> DataFrame:

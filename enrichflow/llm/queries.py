@@ -101,7 +101,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     data = Dataset(spark, data_dir)
     return find_overlaps(data["documents"], data["benchmark"]).select(
         "doc_id",

@@ -73,7 +73,8 @@ def _encoding_of(token: Column) -> Column:
         return F.struct(*(F.lit(value).alias(name) for name, value in encoding._asdict().items()))
 
     def narrower(wider: Column, encoding: Encoding) -> Column:
-        return F.when(token.rlike(f"^[{encoding.alphabet}]+$"), described(encoding)).otherwise(wider)
+        fits = token.rlike(f"^[{encoding.alphabet}]+$")
+        return F.when(fits, described(encoding)).otherwise(wider)
 
     return reduce(narrower, reversed(ENCODINGS[:-1]), described(ENCODINGS[-1]))
 

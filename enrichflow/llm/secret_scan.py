@@ -128,7 +128,9 @@ def _running_sums(values: Column) -> Column:
 
     def sums_from(start: Column, addends: Column) -> Column:
         return F.aggregate(
-            addends, F.array(start), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x)
+            addends,
+            F.array(start),
+            lambda sums, addend: F.array_append(sums, F.element_at(sums, -1) + addend),
         )
 
     def in_blocks(whole: Column) -> Column:

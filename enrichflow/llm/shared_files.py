@@ -39,7 +39,7 @@ class MemberWriter:
         self._stream.close()
 
     def add(self, content: bytes) -> dict:
-        """Append a member that can be read alone; return its ``file``, ``offset`` and ``length``."""
+        """Append a member that can be read alone; give its ``file``, ``offset`` and ``length``."""
         member = zlib.compress(content, _LEVEL, _GZIP)
         self._stream.write(member)
         self.size += len(member)

@@ -91,7 +91,7 @@ def simhash_components(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> Da
         keep=["doc_id", "doc_key"],
     )
     signed = run_step(signed.select("row.*", "fingerprint"), "fingerprints").rows
-    points = run_step(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "points")
+    points = run_step(signed.select("fingerprint").distinct(), "points")
 
     roots = find_roots(_links(points, rule)).withColumnRenamed("node", "fingerprint")
     rooted = signed.join(roots, "fingerprint", "left")
@@ -144,7 +144,7 @@ def _links(points: Step, rule: SimHashRule) -> DataFrame:
         return pa.table({"a": signed[parents[linked]], "b": signed[linked]})
 
     schema = "view int, shard int, at_home boolean, fingerprint bigint"
-    dealt = map_batches(points.rows.select("fingerprint"), deal, schema)
+    dealt = map_batches(points.rows, deal, schema)
     # Shards are small in bytes and costly to search, so Spark must not merge their tasks by size.
     tasks = max(task_slots(dealt.sparkSession), len(trees) * points.size // rule.shard_size)
     shards = dealt.repartition(tasks, "view", "shard").groupBy("view", "shard")
@@ -158,7 +158,7 @@ def _sample(points: Step, rule: SimHashRule) -> np.ndarray:
     if points.size <= shard_size:
         return np.empty(0, np.uint64)
     one_in = 1 + max(shard_size // _SAMPLED_PER_SHARD, points.size // rule.max_sample)
-    drawn = points.rows.select("fingerprint").where(F.xxhash64("fingerprint") % one_in == 0)
+    drawn = points.rows.where(F.xxhash64("fingerprint") % one_in == 0)
     return np.sort(drawn.limit(rule.max_sample).toArrow()["fingerprint"].to_numpy().view(np.uint64))
 
 

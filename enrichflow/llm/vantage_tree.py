@@ -134,5 +134,6 @@ def _best_split(points: np.ndarray, view: View) -> tuple[Split, float]:
             # Where nothing can be pruned, the most even split wins.
             costs = shares + on_one_side / 10
             radius = int(np.argmin(costs))
-            options.append((costs[radius], Split(int(vantage), mask, reach, radius), shares[radius]))
+            split = Split(int(vantage), mask, reach, radius)
+            options.append((costs[radius], split, shares[radius]))
     return min(options)[1:]

@@ -119,7 +119,7 @@ def read_archive(urls: DataFrame, folder: Folder) -> DataFrame:
 def _with_originals(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
     """Give each page that revisits another the id and URL of that ``original``."""
     firsts = (
-        pages.where(F.col("page_id").isNotNull() & (F.length("payload") >= layout.min_revisit_bytes))
+        pages.where(F.isnotnull("page_id") & (F.length("payload") >= layout.min_revisit_bytes))
         .groupBy("digest")
         .agg(F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last_id"))
         .where(F.col("original.page_id") < F.col("last_id"))

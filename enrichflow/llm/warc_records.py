@@ -8,6 +8,7 @@ from urllib.parse import quote
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 _END = b"\r\n\r\n"
 
 
@@ -53,7 +54,7 @@ def page_record(page: Mapping, record_no: str, date: str) -> bytes:
         fields["WARC-Profile"] = REVISIT_PROFILE
         fields["WARC-Refers-To-Target-URI"] = _target(original["url"])
         fields["WARC-Refers-To-Date"] = date
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
+    http = f"{_HTTP_HEAD}\r\nContent-Length: {len(payload)}"
     return _record(fields, http.encode() + _END + (b"" if original else payload))
 
 
