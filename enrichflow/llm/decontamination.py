@@ -13,10 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichflow.llm.steps import run_step
+from enrichflow.llm.steps import run_step, spread_small
 from enrichflow.llm.texts import ALPHANUMERIC, Columns, Texts, Words, map_texts, offsets_of, ranges
 from enrichflow.llm.wu_manber import PatternSet
-from enrichflow.operators.balance import spread
 
 _HITS = "n_words bigint, hit_words array<int>, item_ids array<string>"
 
@@ -121,7 +120,7 @@ def _search(
         return map_texts(rows, index.search, _HITS, columns)
 
     carried = list(dict.fromkeys([*keep, "text"])) if others else keep
-    searched = scan(spread(docs, "doc_id"), first, carried)
+    searched = scan(spread_small(docs), first, carried)
     for share in others:
         so_far = run_step(searched, "overlaps").rows.withColumn("text", F.col("row.text"))
         searched = scan(so_far, share, ["row", "hit_words", "item_ids"]).select(

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrichflow.llm.license_expressions import FAMILIES, Terms, evaluate
+from enrichflow.llm.steps import spread_small
 from enrichflow.llm.texts import ALPHANUMERIC, Columns, Texts, Words, map_texts
-from enrichflow.operators.balance import spread
 
 # The commonest licences by name, and the family that each stands for.
 COMMON_NAMES = {
@@ -97,7 +97,7 @@ def _scan(docs: DataFrame, notices: Mapping[str, str], keep: Sequence[str]) -> D
         columns = zip(("notices", "labels", "terms", "score"), zip(*found))
         return {"n_words": words.counts, **dict(columns)}
 
-    return map_texts(spread(docs, "doc_id"), scan, _FINDINGS, keep)
+    return map_texts(spread_small(docs), scan, _FINDINGS, keep)
 
 
 def _places(automaton: ahocorasick.Automaton, words: Words) -> dict[int, list[tuple]]:

@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichflow.functions.evaluation import let
-from enrichflow.llm.steps import Step, document_key, packed, run_step, with_new_text
-from enrichflow.operators.balance import spread
+from enrichflow.llm.steps import Step, document_key, packed, run_step, spread_small, with_new_text
 from enrichflow.operators.graphs import find_roots
 from enrichflow.session import task_slots
 
@@ -54,7 +53,7 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     repeats within a document go too. Blank lines and rows without an id are left alone. Rows that
     share an id do not compete with each other, and equal ones get the same result.
     """
-    lines = _lines(spread(docs.select("doc_id", "text"), "doc_id"))
+    lines = _lines(spread_small(docs.select("doc_id", "text")))
     distinct = run_step(_signatures(lines, rule), "signatures").rows
     roots = _components(lines, distinct, rule)
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.evaluation import let
 from enrichflow.llm.compact_windows import join_intervals, min_hash_intervals
-from enrichflow.llm.steps import document_key, packed, run_step, with_new_text
+from enrichflow.llm.steps import document_key, packed, run_step, spread_small, with_new_text
 from enrichflow.llm.texts import (
     SPACED,
     Columns,
@@ -34,7 +34,6 @@ from enrichflow.llm.texts import (
     scramble,
     window_hashes,
 )
-from enrichflow.operators.balance import spread
 
 _ALPHABET = SPACED.lower()
 _INTERVALS = "signature bigint, doc_id bigint, start int, end int"
@@ -73,7 +72,7 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     rows share one result. Rows without an id and texts shorter than a passage have no spans.
     """
     known = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    intervals = run_step(_signed_intervals(spread(known, "doc_id"), rule), "intervals").rows
+    intervals = run_step(_signed_intervals(spread_small(known), rule), "intervals").rows
     candidates = run_step(_candidate_excerpts(intervals), "candidates").rows
     judged = run_step(_judged_passages(_with_excerpts(candidates, known), rule), "passages").rows
 
@@ -91,8 +90,8 @@ def passage_report(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     return _cut(docs, rule, ["doc_id"]).select(
         "row.doc_id",
         F.col("spans").isNotNull().alias("has_repeats"),
-        F.coalesce(F.array_size("spans"), F.lit(0)).cast("bigint").alias("n_spans"),
-        F.coalesce(F.col("chars") - F.length("text"), F.lit(0)).cast("bigint").alias("removed_chars"),
+        F.zeroifnull(F.array_size("spans")).cast("bigint").alias("n_spans"),
+        F.zeroifnull(F.col("chars") - F.length("text")).cast("bigint").alias("removed_chars"),
         F.array_min("spans.source_id").alias("source_doc_id"),
         "text",
     )
@@ -112,10 +111,10 @@ def _cut(docs: DataFrame, rule: PassageRule, keep: Sequence[str]) -> DataFrame:
     def between_spans(data: Column) -> Column:
         starts = F.array_prepend("spans.end", 0)
         ends = F.array_append("spans.start", F.length(data))
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-        return F.array_join(parts, "")
+        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a))
+        return F.array_join(parts.cast("array<string>"), "")
 
-    left = F.when(F.col("spans").isNull(), whole).otherwise(let(whole.cast("binary"), between_spans))
+    left = F.when(F.isnull("spans"), whole).otherwise(let(whole.cast("binary"), between_spans))
     return (
         docs.select(packed(list(dict.fromkeys([*keep, "text"]))), *document_key())
         .join(spans, ["doc_id", "text_hash"], "left")
@@ -190,7 +189,8 @@ def _with_excerpts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """Cut both sides of each candidate out of their texts. A first holder gets no ``source``."""
 
     def excerpt(start: str, end: str) -> Column:
-        return F.substring(F.col("text").cast("binary"), F.col(start) + 1, F.col(end) - F.col(start))
+        data = F.col("text").cast("binary")
+        return F.substring(data, F.col(start) + 1, F.col(end) - F.col(start))
 
     # The hint keeps Spark from broadcasting texts, whose size it guesses from compressed files.
     texts = docs.hint("merge")

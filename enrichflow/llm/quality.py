@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from enrichflow.llm.steps import run_step
+from enrichflow.llm.steps import run_step, spread_small
 from enrichflow.llm.text_measures import FEATURES, MEASURES, measure, ngram_features
 from enrichflow.llm.texts import SPACED, Columns, Texts, Words, map_batches, map_texts, offsets_of
-from enrichflow.operators.balance import spread
 
 # One labelled row in this many is held out to calibrate the probabilities.
 _HELD_OUT = 5
@@ -124,7 +123,7 @@ def _judge(
         return {**counts, "base_failed": failed, "kept": kept, "probability": probability}
 
     schema = f"{MEASURES}, base_failed boolean, kept boolean, probability double"
-    return map_texts(spread(docs, "doc_id"), judge, schema, keep)
+    return map_texts(spread_small(docs), judge, schema, keep)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

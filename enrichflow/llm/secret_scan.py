@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.evaluation import let
 from enrichflow.llm.randomness import judge_token
-from enrichflow.llm.steps import run_step
-from enrichflow.operators.balance import spread
+from enrichflow.llm.steps import run_step, spread_small
 
 # Spans that start at the same place are listed in this order.
 KINDS = ("assign", "access", "hex", "random")
@@ -51,7 +50,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         _as_spans(_matches(text, HEX_RUN), "hex"),
     )
     tokens = F.transform(_matches(text, TOKEN), _tested)
-    scanned = spread(docs.select("doc_id", "text"), "doc_id").select(
+    scanned = spread_small(docs.select("doc_id", "text")).select(
         "doc_id", shaped.alias("shaped"), tokens.alias("tokens")
     )
     scanned = run_step(scanned, "secrets").rows

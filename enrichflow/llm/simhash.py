@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from enrichflow.llm.steps import Step, identified, run_step, with_decisions
+from enrichflow.llm.steps import Step, identified, run_step, spread_small, with_decisions
 from enrichflow.llm.texts import (
     SPACED,
     Columns,
@@ -26,7 +26,6 @@ from enrichflow.llm.texts import (
     ranges,
 )
 from enrichflow.llm.vantage_tree import close_pairs, grow_shard_tree, route, views
-from enrichflow.operators.balance import spread
 from enrichflow.operators.graphs import find_roots
 from enrichflow.session import task_slots
 
@@ -83,7 +82,7 @@ def simhash_components(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> Da
     without an id link like others; where they reach no id, only the ``root``, a fingerprint, names
     the component. Equal rows get equal results, and all texts without words link to each other.
     """
-    keyed = spread(identified(docs, _IDENTITY), "doc_id")
+    keyed = spread_small(identified(docs, _IDENTITY))
     signed = map_texts(
         keyed,
         lambda texts: {"fingerprint": fingerprints(texts, rule.shingle_words)},

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from enrichflow.session import task_slots
 from enrichflow.sources.folders import scratch_folder, stage_and_count
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -13,6 +14,9 @@ _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A table of up to this many rows of a few numbers each takes under 32 MB, and may be broadcast.
 BROADCAST_ROWS = 500_000
 
+# A table in more partitions than this is never shuffled just to occupy the cluster.
+_FEW_PARTITIONS = 32
+
 
 class Step(NamedTuple):
     """Rows that have been written to the shared scratch folder, and their number."""
@@ -39,6 +43,17 @@ def run_step(rows: DataFrame, label: str) -> Step:
         spark.conf.set(_DROP_SHUFFLES, before)
 
 
+def spread_small(docs: DataFrame) -> DataFrame:
+    """Deal a table that lies in very few partitions out to the cluster; leave any other as it lies.
+
+    Finding out reads no column, and stops at the first row beyond those partitions.
+    """
+    slots = task_slots(docs.sparkSession)
+    partitions = docs.select(F.spark_partition_id().alias("number"))
+    is_small = partitions.where(F.col("number") >= min(slots // 2, _FEW_PARTITIONS)).isEmpty()
+    return docs.repartition(slots) if is_small else docs
+
+
 def packed(names: Sequence[str]) -> Column:
     """The named columns as one struct ``row``, where they cannot clash with working columns."""
     return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in names)).alias("row")

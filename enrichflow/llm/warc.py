@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from enrichflow.llm.capture_index import has_index, look_up, url_key, write_index
 from enrichflow.llm.shared_files import MemberReader, MemberWriter
-from enrichflow.llm.steps import run_step
+from enrichflow.llm.steps import run_step, spread_small
 from enrichflow.llm.texts import map_rows
 from enrichflow.llm.warc_records import info_record, page_record, parse_record
-from enrichflow.operators.balance import spread
 from enrichflow.session import task_slots
 from enrichflow.sources.folders import Folder
 
@@ -56,7 +55,7 @@ def write_archive(
     if has_index(folder / "index"):
         raise FileExistsError(f"{folder} already holds an archive")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digested = spread(pages, "page_id").select(
+    digested = spread_small(pages).select(
         F.col("page_id").cast("bigint"),
         "url",
         payload.alias("payload"),
