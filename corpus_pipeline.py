@@ -5,6 +5,8 @@ works on all that the stage before it kept. Cheap filters come first and the mix
 targets count only words that will be trained on.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from enrichflow.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from enrichflow.llm.quality import drop_low_quality, train_quality_model
 from enrichflow.llm.queries import SOURCE_WEIGHTS
 from enrichflow.llm.simhash import drop_near_duplicates
 from enrichflow.llm.steps import run_step
+from enrichflow.session import build_session
 from enrichflow.sources.dataset import Dataset
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = run_step(stage(spark, docs, sf_dir), name).rows
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write the mix to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
