@@ -5,4 +5,4 @@ changed, fetches their documents, flattens them and appends them to a history ta
 that table in order and reports on it.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
