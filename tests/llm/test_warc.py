@@ -1,10 +1,13 @@
 """Web archives: exact round trips, and lookups that read only what they need."""
 
 import gzip
+import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
+from enrichflow.llm import warc
 from enrichflow.llm.capture_index import url_key
 from enrichflow.llm.queries import warc_round_trip
 from enrichflow.llm.queries_sql import ARCHIVED_PAGES
@@ -73,6 +76,23 @@ def test_lookup_touches_only_its_own_file_and_notices_damage(spark, folder):
         read_archive(pages(spark, rows), folder).collect()
 
 
+def test_task_lost_while_writing_loses_and_repeats_no_record(spark, folder, tmp_path, monkeypatch):
+    page_record = warc.page_record
+
+    def dying_once(page, *rest):
+        if page["page_id"] == 150 and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "lost").touch()
+            os._exit(1)
+        return page_record(page, *rest)
+
+    monkeypatch.setattr(warc, "page_record", dying_once)
+    rows = pages(spark, [(n, f"http://a.example/{n}", prose(n, 99)) for n in range(200)])
+    write_archive(rows, folder, layout=SMALL_PARTS)
+    assert (tmp_path / "lost").exists()
+    found = read_archive(rows, folder).selectExpr("page_id", "string(payload)")
+    assert bag(found) == bag(rows.select("page_id", "html"))
+
+
 def test_empty_table(spark, folder):
     write_archive(pages(spark, []), folder)
     assert read_archive(pages(spark, [(1, "http://a.example", None)]), folder).isEmpty()
