@@ -220,7 +220,7 @@ def _contacts(spark: SparkSession, args: Arguments, *per: str) -> DataFrame:
 
 def _stored_contacts(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.jdbc_url_variable:
-        return _database(spark, args).read(args.contacts, args.id_column)
+        return DatabaseTable(_database(spark, args), args.contacts, args.id_column).read()
     return spark.table(args.contacts) if args.catalog else spark.read.parquet(args.contacts)
 
 

@@ -213,3 +213,11 @@ def test_warehouse_sends_each_id_and_readable_stamp_once(spark, database):
     table.append(spark.createDataFrame(stamps, "vanid bigint, date_updated string"), "first")
     assert table.exists() and bag(table.read_ids()) == bag([(1,), (2,)])
     assert bag(table.read_stamps("date_updated")) == bag([(1, "07/01/2021")])
+
+
+def test_hot_warehouse_key_is_read_over_all_connections(spark, database):
+    rows = [(7, "x" * (number % 20)) for number in range(100)]
+    table = DatabaseTable(database, "history")
+    table.append(spark.createDataFrame(rows, NARROW), "first")
+    shares = table.read().groupBy(F.spark_partition_id()).count()
+    assert bag(shares.select("count")) == bag([(25,)] * database.connections)
