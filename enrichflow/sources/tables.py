@@ -186,6 +186,13 @@ class FolderTable(Table):
         live_load = self.location / layout.live / checked_name(load_id)
         return live_load.is_complete() or self._is_absorbed(load_id) or load_id in layout.retracted
 
+    def since_rewrite(self) -> tuple[int, float]:
+        """How many loads have come since the last rewrite, and their share of the table's bytes."""
+        layout = self._layout()
+        files, loads = self.location / layout.live, self._published_loads(layout)
+        appended = sum((files / load).size() for load in loads)
+        return len(loads), appended and appended / files.size()
+
     def can_retract(self, load_id: str) -> bool:
         """Whether no rewrite has mixed this load's rows with the others."""
         return not self._is_absorbed(checked_name(load_id))

@@ -15,12 +15,15 @@ class MergedTable:
 
     ``fold`` reduces stored rows and changes, in any order, to the rows that count. Changes are
     appended and folded in when the table is read. Every ``fold_every`` batches, the table is
-    rewritten as its folded rows, which bounds both the files and the work of a read.
+    rewritten as its folded rows if changes have come to ``fold_share`` of its bytes, so the cost of
+    rewrites follows that of the changes. ``max_loads`` bounds the files however small those are.
     """
 
     table: FolderTable
     fold: Callable[[DataFrame], DataFrame]
     fold_every: int = 50
+    fold_share: float = 0.2
+    max_loads: int = 2000
 
     def follow(self, stream: DataFrame, to_changes: Callable[[DataFrame], DataFrame]) -> StreamJob:
         """The job that turns each batch of a stream into changes and merges them."""
@@ -32,7 +35,9 @@ class MergedTable:
         if self.table.has_load(batch.load_id):
             return
         if batch.number > 0 and batch.number % self.fold_every == 0:
-            self.table.rewrite(self.read())
+            loads, share = self.table.since_rewrite()
+            if share >= self.fold_share or loads >= self.max_loads:
+                self.table.rewrite(self.read())
         self.table.append(changes, batch.load_id)
 
     def read(self) -> DataFrame:

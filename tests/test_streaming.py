@@ -12,7 +12,7 @@ from enrichflow.schemas import ANSWERS, EDITS, RESPONSES
 from enrichflow.sources.api import StoredApi
 from enrichflow.sources.tables import FolderTable
 from enrichflow.streaming.edits import EditBursts, sync_edits
-from enrichflow.streaming.jobs import file_stream
+from enrichflow.streaming.jobs import Batch, file_stream
 from enrichflow.streaming.ledger import ResponseLedger
 from enrichflow.streaming.matching import FetchMatches
 from enrichflow.streaming.merging import MergedTable
@@ -182,3 +182,13 @@ def test_folding_during_a_retried_batch_counts_nothing_twice(folder, edits, proc
         process(job)
     assert bag(counts.read()) == bag([(1, 6)])
     assert bag(counts.table.read()) == bag([(1, 4), (1, 2)])
+
+
+def test_large_table_is_not_rewritten_for_small_changes(spark, folder):
+    merged = MergedTable(FolderTable(folder), lambda rows: rows.distinct(), 1, max_loads=2)
+    merged.table.rewrite(spark.range(50_000).selectExpr("xxhash64(id) AS vanid"))
+    change, waiting = spark.range(1).toDF("vanid"), []
+    for number in (1, 2, 3):
+        merged.merge(change, Batch(change, number, f"batch-{number}", folder))
+        waiting.append(merged.table.since_rewrite()[0])
+    assert waiting == [1, 2, 1] and merged.read().count() == 50_001
