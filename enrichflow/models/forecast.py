@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import midnight
 
-# The weekly rhythm is stable and is learned from many weeks. The level drifts, so it uses few.
-RHYTHM_WEEKS = 26
-LEVEL_WEEKS = 6
-
 
 def daily_load(contacts: DataFrame, first: date, days: int) -> DataFrame:
     """For each ``day`` from ``first`` on, the number of distinct contacts edited: its ``load``."""
@@ -28,20 +24,23 @@ def daily_load(contacts: DataFrame, first: date, days: int) -> DataFrame:
     )
 
 
-def forecast_load(contacts: DataFrame, first: date, days: int = 28) -> DataFrame:
+def forecast_load(
+    contacts: DataFrame, first: date, days: int = 28, rhythm_weeks: int = 26, level_weeks: int = 6
+) -> DataFrame:
     """The ``forecast`` load of each day from ``first`` on, beside the ``actual`` one.
 
     The forecast is the recent level times the weekday's usual share of its week. Both are medians
-    over earlier weeks, so the surge after a campaign does not carry over into it.
+    over earlier weeks, so the surge after a campaign does not carry over into it. The weekly rhythm
+    is stable and is learnt from ``rhythm_weeks``; the level drifts, so it uses ``level_weeks``.
     """
-    past_days = 7 * RHYTHM_WEEKS
+    past_days = 7 * rhythm_weeks
     loads = daily_load(contacts, first - timedelta(past_days), past_days + days)
     week = F.floor(F.datediff("day", F.lit(first)) / 7)
     known_load = F.when(week < 0, F.col("load"))
 
     # These windows see one row per day of the period, whatever the number of edits.
     weekly = loads.withColumn("week_mean", F.avg(known_load).over(Window.partitionBy(week)))
-    recent_mean = F.when(week >= -LEVEL_WEEKS, F.col("week_mean"))
+    recent_mean = F.when(week >= -level_weeks, F.col("week_mean"))
     level = F.median(recent_mean).over(Window.partitionBy())
     rhythm = F.median(F.try_divide(known_load, "week_mean")).over(
         Window.partitionBy(F.weekday("day"))

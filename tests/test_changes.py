@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from enrichflow.operators import changes
+from enrichflow.queries.changes import limit_batch
 from tests.support import at, bag
 
 
@@ -72,3 +73,10 @@ def test_cap_takes_the_most_urgent_by_either_method(spark, monkeypatch, largest_
     assert bag(changes.most_urgent(due, 111)) == bag(queue[:111])
     planned = [(*row, place + 1, place // 40 + 1) for place, row in enumerate(queue)]
     assert bag(changes.plan_batches(due, 40)) == bag(planned)
+
+
+def test_scheduled_batch_is_the_10000_most_urgent(spark, tables, folder):
+    contacts = spark.range(100, 10_600).selectExpr("id AS vanid", "localtimestamp() datemodified")
+    for name, rows in zip(("contacts", "sync_history", "sync_errors"), (contacts, *tables[1:])):
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    assert bag(limit_batch(spark, folder.path).select("vanid")) == bag(spark.range(100, 10_100))
