@@ -11,7 +11,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
 from urllib.parse import quote, unquote
@@ -29,6 +29,10 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # How GPT-2's byte-level BPE, and others like it, split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Merging slows down with the square of an unbroken run, so text is encoded in slices. They end
+# before a word's space, where tokens end anyway; only a run longer than a slice is cut elsewhere.
+_SLICE = re.compile(r".{1,4096}(?= \S|\Z)|.{4096}", re.DOTALL)
+
 _PART = "conv_id bigint, section bigint, part int"
 
 
@@ -169,8 +173,7 @@ def _assemble(turns: list[dict], tokenizer: tiktoken.Encoding, loss_role: str) -
     segments, strings = [], []
     for turn in turns:
         header, text = quote(turn["role"]) + "\n", escape(turn["text"])
-        segments += [[start, *tokenizer.encode_ordinary(header)], tokenizer.encode_ordinary(text)]
-        segments.append(closing)
+        segments += [[start, *_encode(header, tokenizer)], _encode(text, tokenizer), closing]
         strings += [TURN_START, header, text, TURN_END, "\n"]
 
     offsets = offsets_of([len(segment) for segment in segments])
@@ -185,6 +188,10 @@ def _assemble(turns: list[dict], tokenizer: tiktoken.Encoding, loss_role: str) -
     }
 
 
+def _encode(text: str, tokenizer: tiktoken.Encoding) -> list[int]:
+    return list(chain.from_iterable(map(tokenizer.encode_ordinary, _SLICE.findall(text))))
+
+
 def _take_apart(ids: np.ndarray, mask: np.ndarray, tokenizer: tiktoken.Encoding) -> Iterator[dict]:
     start, end = map(tokenizer.encode_single_token, (TURN_START, TURN_END))
     for first, last in zip(np.flatnonzero(ids == start), np.flatnonzero(ids == end), strict=True):

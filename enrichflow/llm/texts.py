@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from enrichflow.llm.steps import packed
 
 # A task works on pieces of about this size, which bounds its memory and fits the CPU's caches.
-# A longer text is never cut: it is a piece of its own.
+# A longer text is never cut: it makes its piece that much larger.
 PIECE_BYTES = 1 << 19
 PIECE_ROWS = 4096
 

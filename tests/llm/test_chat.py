@@ -72,6 +72,14 @@ def test_odd_and_huge_conversations_read_back_exactly(spark, tokenizer):
     assert dict(lengths.collect()) == {key: row.formatted_chars for key, row in digests.items()}
 
 
+def test_long_prose_gets_its_usual_tokens_and_endless_runs_still_encode(spark, tokenizer):
+    long, runs = prose("long", 9000).replace("a", "  \n "), " " * 1_100_000 + "a" * 200_000
+    rows = [(1, 0, "assistant", long), (2, 0, "assistant", runs)]
+    formatted = sorted(format_conversations(conversations(spark, rows), tokenizer).collect())
+    first, second = (list(compress(row.input_ids, row.loss_mask)) for row in formatted)
+    assert first == tokenizer.encode_ordinary(long) and tokenizer.decode(second) == runs
+
+
 def test_empty_table(spark, tokenizer):
     formatted = format_conversations(conversations(spark, []), tokenizer)
     assert transcript_digests(read_turns(formatted, tokenizer)).isEmpty()
