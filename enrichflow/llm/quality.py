@@ -78,6 +78,7 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
     """The slope and shift that turn held-out margins into log odds (Platt, 1999).
 
     The labels are softened by the size of their class, so separable margins give a finite slope.
+    A few unlucky rows must not turn the ranking round, so a falling line is replaced by no change.
     """
     good, bad = labels.sum(), (1 - labels).sum()
     targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
@@ -86,7 +87,7 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
         guesses = _logistic(inputs @ line)
         curvature = (inputs.T * guesses * (1 - guesses)) @ inputs + 1e-6 * np.eye(2)
         line -= np.linalg.solve(curvature, inputs.T @ (guesses - targets))
-    return float(line[0]), float(line[1])
+    return (float(line[0]), float(line[1])) if line[0] > 0 else (1.0, 0.0)
 
 
 def quality_report(

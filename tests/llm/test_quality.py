@@ -67,6 +67,7 @@ def test_platt_scaling_recovers_the_true_odds():
     assert platt_scaling(margins, labels.astype(float)) == pytest.approx((0.5, 1), abs=0.05)
     slope, _ = platt_scaling(np.array([-9.0, -8, 8, 9]), np.array([0.0, 0, 1, 1]))
     assert 0 < slope < 1
+    assert platt_scaling(np.array([-1.0, 1]), np.array([1.0, 0])) == (1, 0)
 
 
 def test_filter_keeps_whole_rows_and_takes_empty_tables(spark):
