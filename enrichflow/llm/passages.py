@@ -79,7 +79,8 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     unmatched = judged.where(F.col("source_id").isNull()).drop("source_id")
     verbatim = _with_first_holder(unmatched).where(F.col("source_id") < F.col("doc_id"))
     found = judged.where(F.col("source_id").isNotNull()).unionByName(verbatim)
-    return _merge_overlaps(found, ["doc_id", "text_hash"], F.min("source_id").alias("source_id"))
+    spans = _merge_overlaps(found, ["doc_id", "text_hash"], F.min("source_id").alias("source_id"))
+    return run_step(spans, "spans").rows
 
 
 def passage_report(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -153,7 +154,7 @@ def _with_first_holder(rows: DataFrame) -> DataFrame:
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     )
     shared = run_step(holders.where("source_id < last_id").drop("last_id"), "shared")
-    return rows.join(shared.as_lookup(), "signature")
+    return rows.join(shared.rows, "signature")
 
 
 def _candidate_excerpts(intervals: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def _candidate_excerpts(intervals: DataFrame) -> DataFrame:
         .agg(F.min("start").alias("source_start"), F.min("end").alias("source_end"))
     )
     return _merge_overlaps(
-        shared.join(run_step(origins, "origins").as_lookup(), "signature"),
+        shared.join(run_step(origins, "origins").rows, "signature"),
         ["doc_id", "source_id"],
         F.min("source_start").alias("source_start"),
         F.max("source_end").alias("source_end"),
