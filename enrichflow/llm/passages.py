@@ -200,9 +200,11 @@ def _with_excerpts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("text_hash"),
         excerpt("start", "end").alias("excerpt"),
     )
-    source = F.when(F.col("source_id") < F.col("doc_id"), excerpt("source_start", "source_end"))
-    return own.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id").select(
-        "doc_id", "text_hash", "source_id", "start", "excerpt", source.alias("source")
+    source = F.when(F.col("source_id") < F.col("own.doc_id"), excerpt("source_start", "source_end"))
+    # With no column of the texts renamed, both joins read the same shuffle of them.
+    both = own.alias("own").join(texts.alias("other"), F.col("source_id") == F.col("other.doc_id"))
+    return both.select(
+        "own.doc_id", "text_hash", "source_id", "start", "excerpt", source.alias("source")
     )
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
+from enrichflow.llm import passages
 from enrichflow.llm.compact_windows import compact_windows, join_intervals, min_hash_intervals
 from enrichflow.llm.passages import passage_report, remove_repeated_passages
 from enrichflow.llm.queries import substring_dedup
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
     prose,
     spaced_words,
 )
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 TEXTS = np.array([[0, 400], [400, 405], [409, 409], [420, 1000]])
 
@@ -99,5 +100,13 @@ def test_every_verbatim_repeat_is_cut_and_nothing_original(spark, small_tables):
     assert not texts and 10 < repeats < 60
 
 
+def test_both_excerpts_come_from_one_shuffle_of_the_texts(spark, small_tables):
+    ranges = ("0 AS start", "9 AS end", "0 AS source_start", "9 AS source_end")
+    candidates = spark.range(1, 9).selectExpr("id AS doc_id", "id - 1 AS source_id", *ranges)
+    texts = Dataset(spark, small_tables)["documents"].select("doc_id", "text")
+    pairs = passages._with_excerpts(candidates, texts)
+    assert len(pairs.collect()) == 8 and "ReusedExchange" in physical_plan(pairs)
+
+
 def test_empty_table(spark):
     assert passage_report(documents(spark, [])).isEmpty()
