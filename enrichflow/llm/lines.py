@@ -5,7 +5,8 @@
 3. Each line of a bucket is compared with its most central line, the pivot, by exact Jaccard
    similarity. That settles a group of near copies, however large, in linear time.
 4. A line that fails is still compared with the pivot's other lines, so no link is lost. This needs
-   only what each of the two differs from the pivot in, not their texts.
+   only what each of the two differs from the pivot in, not their texts. It is the one step that
+   can grow faster than the input: with the product of a pivot's failures and its lines.
 5. A distributed union-find joins the matches, and the first line of each component stays.
 """
 
@@ -247,19 +248,23 @@ def _stray_links(compared: DataFrame, rule: LineRule) -> DataFrame:
     """The links between two followers of a pivot, at least one of which does not match it.
 
     Lines that match the same pivot elsewhere are connected already, and are not compared. The
-    others differ in just those changes that they do not share. A pivot with many followers is
-    worked off in tiles, so that no task gets more than a bounded share of them.
+    others differ in just those changes that they do not share. Such strays and all followers
+    are each cut into tiles, so that no task gets more than a bounded share of a pivot's work.
     """
     best_match = F.max(F.struct("followers", "pivot"))["pivot"].alias("group")
     groups = compared.where("matches").groupBy("digest").agg(best_match)
-    tiles = F.ceil(F.col("followers") / _LINES_PER_TILE)
+    stray_counts = compared.where("followers > 1 AND NOT matches").groupBy("pivot").count()
     followers = (
-        compared.where("followers > 1")
+        compared.join(run_step(stray_counts.toDF("pivot", "strays"), "strays").as_lookup(), "pivot")
         .join(run_step(groups, "groups").as_lookup(), "digest", "left")
         .withColumn("group", F.coalesce("group", "digest"))
-        .withColumn("tile", F.pmod("digest", tiles))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     )
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_tiles, other_tiles = (F.ceil(F.col(count) / _LINES_PER_TILE) for count in (own, other))
+        every_other = F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias("other_tile")
+        return rows.select("*", F.pmod("digest", own_tiles).alias("tile"), every_other)
+
     shared = F.size(F.array_intersect("stray.changes", "mate.changes"))
     different = F.size("stray.changes") + F.size("mate.changes") - 2 * shared
     sizes = F.col("stray.size") + F.col("mate.size")
@@ -270,8 +275,8 @@ def _stray_links(compared: DataFrame, rule: LineRule) -> DataFrame:
         "stray.pivot = mate.pivot AND stray.tile = mate.other_tile AND stray.other_tile = mate.tile"
     )
     linked = same_tile & is_open & may_be_similar & _is_similar(sizes, different, rule)
-    strays = followers.where("NOT matches").alias("stray")
-    mates = followers.alias("mate").hint("merge")
+    strays = in_tiles(followers.where("NOT matches"), "strays", "followers").alias("stray")
+    mates = in_tiles(followers, "followers", "strays").alias("mate").hint("merge")
     return strays.join(mates, linked).select("stray.group", "mate.group")
 
 

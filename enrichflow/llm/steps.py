@@ -11,7 +11,7 @@ from enrichflow.sources.folders import scratch_folder, stage_and_count
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A table of up to this many rows of a few numbers each takes under 32 MB, and may be broadcast.
+# A table of up to this many rows of a few numbers each takes about 50 MB, and may be broadcast.
 BROADCAST_ROWS = 500_000
 
 # A table in more partitions than this is never shuffled just to occupy the cluster.
