@@ -4,9 +4,8 @@
 2. Lines that agree on a whole band of the signature share a bucket.
 3. Each line of a bucket is compared with its most central line, the pivot, by exact Jaccard
    similarity. That settles a group of near copies, however large, in linear time.
-4. A line that fails is still compared with the pivot's other lines, so no link is lost. This needs
-   only what each of the two differs from the pivot in, not their texts. It is the one step that
-   can grow faster than the input: with the product of a pivot's failures and its lines.
+4. A line that fails may still match another of the pivot's lines. ``stray_lines`` finds those
+   through the rare shingles in which both differ from the pivot, so no link is lost.
 5. A distributed union-find joins the matches, and the first line of each component stays.
 """
 
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.evaluation import let
 from enrichflow.llm.steps import Step, document_key, packed, run_step, spread_small, with_new_text
+from enrichflow.llm.stray_lines import stray_links
 from enrichflow.operators.graphs import find_roots
 from enrichflow.session import task_slots
 
@@ -28,7 +28,6 @@ from enrichflow.session import task_slots
 _CHAR_BYTES = 4
 _SHINGLES_PER_ROW = 24
 _PAIRS_PER_TASK = 20_000
-_LINES_PER_TILE = 1000
 
 _WHITE_SPACE = " \t\v\f\r"
 
@@ -46,6 +45,21 @@ class LineRule:
     bands: int = 10
     hashes_per_band: int = 4
 
+    def __post_init__(self) -> None:
+        if min(self.shingle_chars, self.bands, self.hashes_per_band) < 1:
+            raise ValueError("A shingle needs a character, and a signature a band with a hash")
+        if not 0 < self.similarity <= 1:
+            raise ValueError("The similarity must be in (0, 1]")
+
+    @property
+    def prices(self) -> tuple[int, int]:
+        """The similarity in whole numbers: the cost of a difference, and a shingle's allowance.
+
+        Two lines match if the shingles that only one has cost no more than both are allowed.
+        """
+        part, whole = Fraction(self.similarity).limit_denominator().as_integer_ratio()
+        return whole + part, whole - part
+
 
 def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """The lines to drop: ``doc_id``, ``text_hash`` and their ``line_numbers``, from 0.
@@ -183,8 +197,10 @@ def _components(lines: DataFrame, distinct: DataFrame, rule: LineRule) -> Step:
     texts = lines.join(wanted, ["digest", "doc_id"]).select("digest", "line").distinct()
     compared = _compared(_with_pivots(candidates.rows), run_step(texts, "lines").rows, rule)
 
-    links = compared.where("matches").select("pivot", "digest").union(_stray_links(compared, rule))
-    roots = find_roots(links.toDF("a", "b")).withColumnRenamed("node", "digest")
+    change_cost, _ = rule.prices
+    matches = compared.where("matches").select("pivot", "digest")
+    links = stray_links(compared, change_cost).union(matches)
+    roots = find_roots(links).withColumnRenamed("node", "digest")
     return Step(roots, roots.count())
 
 
@@ -212,8 +228,9 @@ def _with_pivots(candidates: DataFrame) -> Step:
 def _compared(pairs: Step, texts: DataFrame, rule: LineRule) -> DataFrame:
     """Whether each line ``matches`` its pivot, which has so many ``followers``.
 
-    Where it has several, each keeps the ``size`` of its shingle set and its ``changes``: the
-    shingles that either it or the pivot has, but not both.
+    Where it has several, each keeps its ``changes``: the shingles that either it or the pivot has,
+    but not both. What they cost beyond the line's own allowance is its ``excess``, and the line
+    matches if the pivot's ``allowance`` covers that.
     """
 
     def shingles(characters: Column) -> Column:
@@ -228,6 +245,7 @@ def _compared(pairs: Step, texts: DataFrame, rule: LineRule) -> DataFrame:
     # Comparing costs far more than the bytes suggest, by which Spark would size the tasks.
     tasks = max(task_slots(texts.sparkSession), pairs.size // _PAIRS_PER_TASK)
     size, added, removed = F.col("size"), F.size("added"), F.size("removed")
+    cost, allowed = (F.lit(price).cast("bigint") for price in rule.prices)
     compared = (
         rows.repartition(tasks)
         .withColumns({name: let(F.encode(name, "UTF-32"), shingles) for name in ends.values()})
@@ -238,49 +256,9 @@ def _compared(pairs: Step, texts: DataFrame, rule: LineRule) -> DataFrame:
             F.array_except("own", "other").alias("added"),
             F.array_except("other", "own").alias("removed"),
         )
-        .withColumn("matches", _is_similar(2 * size - added + removed, added + removed, rule))
+        .withColumn("excess", cost * (added + removed) - allowed * size)
+        .withColumn("allowance", allowed * (size - added + removed))
+        .withColumn("matches", F.col("excess") <= F.col("allowance"))
         .withColumn("changes", F.when(F.col("followers") > 1, F.concat("added", "removed")))
     )
-    return run_step(compared.drop("added", "removed"), "compared").rows
-
-
-def _stray_links(compared: DataFrame, rule: LineRule) -> DataFrame:
-    """The links between two followers of a pivot, at least one of which does not match it.
-
-    Lines that match the same pivot elsewhere are connected already, and are not compared. The
-    others differ in just those changes that they do not share. Such strays and all followers
-    are each cut into tiles, so that no task gets more than a bounded share of a pivot's work.
-    """
-    best_match = F.max(F.struct("followers", "pivot"))["pivot"].alias("group")
-    groups = compared.where("matches").groupBy("digest").agg(best_match)
-    stray_counts = compared.where("followers > 1 AND NOT matches").groupBy("pivot").count()
-    followers = (
-        compared.join(run_step(stray_counts.toDF("pivot", "strays"), "strays").as_lookup(), "pivot")
-        .join(run_step(groups, "groups").as_lookup(), "digest", "left")
-        .withColumn("group", F.coalesce("group", "digest"))
-    )
-
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_tiles, other_tiles = (F.ceil(F.col(count) / _LINES_PER_TILE) for count in (own, other))
-        every_other = F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias("other_tile")
-        return rows.select("*", F.pmod("digest", own_tiles).alias("tile"), every_other)
-
-    shared = F.size(F.array_intersect("stray.changes", "mate.changes"))
-    different = F.size("stray.changes") + F.size("mate.changes") - 2 * shared
-    sizes = F.col("stray.size") + F.col("mate.size")
-    is_open = F.expr("stray.group != mate.group AND (mate.matches OR mate.digest < stray.digest)")
-    least_different = F.abs(F.size("stray.changes") - F.size("mate.changes"))
-    may_be_similar = _is_similar(sizes, least_different, rule)
-    same_tile = F.expr(
-        "stray.pivot = mate.pivot AND stray.tile = mate.other_tile AND stray.other_tile = mate.tile"
-    )
-    linked = same_tile & is_open & may_be_similar & _is_similar(sizes, different, rule)
-    strays = in_tiles(followers.where("NOT matches"), "strays", "followers").alias("stray")
-    mates = in_tiles(followers, "followers", "strays").alias("mate").hint("merge")
-    return strays.join(mates, linked).select("stray.group", "mate.group")
-
-
-def _is_similar(sizes: Column, different: Column, rule: LineRule) -> Column:
-    """Jaccard similarity, from two sets' total size and how many elements are in only one."""
-    part, whole = Fraction(rule.similarity).limit_denominator().as_integer_ratio()
-    return different.cast("bigint") * (whole + part) <= sizes.cast("bigint") * (whole - part)
+    return run_step(compared.drop("size", "added", "removed"), "compared").rows

@@ -3,10 +3,14 @@
 import random
 import re
 from itertools import combinations
+from string import ascii_letters
 
-from enrichflow.llm import lines
+import pytest
+
+from enrichflow.llm import lines, stray_lines
 from enrichflow.llm.lines import LineRule, line_report, remove_repeated_lines
 from enrichflow.llm.queries import line_dedup
+from enrichflow.llm.steps import Step
 from tests.llm.corpus import assert_columns_kept, components, documents, edited, prose
 from tests.support import bag, physical_plan
 
@@ -19,6 +23,15 @@ def is_similar(one, other):
     return 5 * len(one & other) >= 4 * len(one | other)
 
 
+def links_around_first(spark, texts, rule):
+    """The links that are found where the first text is the pivot of all others."""
+    pairs = spark.range(1, len(texts)).selectExpr("0L AS pivot", "id AS digest")
+    numbered = spark.createDataFrame(list(enumerate(texts)), "digest bigint, line string")
+    compared = lines._compared(Step(pairs, len(texts) - 1), numbered, rule)
+    matches = compared.where("matches").select("pivot", "digest")
+    return stray_lines.stray_links(compared, rule.prices[0]).union(matches).collect()
+
+
 def test_crowd_of_near_copies_loses_no_link_and_needs_no_python(spark, monkeypatch):
     plans, run_step = [], lines.run_step
 
@@ -27,7 +40,8 @@ def test_crowd_of_near_copies_loses_no_link_and_needs_no_python(spark, monkeypat
         return run_step(rows, label)
 
     monkeypatch.setattr(lines, "run_step", recording)
-    monkeypatch.setattr(lines, "_LINES_PER_TILE", 16)
+    monkeypatch.setattr(stray_lines, "run_step", recording)
+    monkeypatch.setattr(stray_lines, "_STRAYS_PER_TILE", 16)
     # Each line is an edit of an earlier one, so most are unlike any one pivot.
     draw, texts = random.Random(0), [prose("first", 50)]
     for _ in range(250):
@@ -43,6 +57,41 @@ def test_crowd_of_near_copies_loses_no_link_and_needs_no_python(spark, monkeypat
     assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans))
 
 
+@pytest.mark.parametrize("percent, most_edits", [(60, 22), (80, 9), (100, 2)])
+def test_prefix_filter_keeps_every_link_even_at_the_threshold(spark, percent, most_edits):
+    # Small sets of few letters share many changes by chance, and often just reach the similarity.
+    draw, sets = random.Random(percent), [set(ascii_letters[:26])]
+    for _ in range(300):
+        edits = draw.sample(ascii_letters, draw.randint(most_edits // 3, most_edits))
+        sets.append(draw.choice(sets) ^ set(edits))
+    links = [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if 100 * len(one & other) >= percent * len(one | other)
+    ]
+    expected = components(range(len(sets)), links)
+    assert 20 < len(set(expected.values())) < 250
+
+    texts = ["".join(sorted(letters)) for letters in sets]
+    found = links_around_first(spark, texts, LineRule(shingle_chars=1, similarity=percent / 100))
+    assert components(range(len(sets)), found) == expected
+
+
+def test_crowd_of_lines_that_are_only_alike_is_not_compared_in_pairs(spark, monkeypatch):
+    sizes, run_step = [], stray_lines.run_step
+
+    def recording(rows, label):
+        step = run_step(rows, label)
+        sizes.extend([step.size] if label in ("meetings", "ends") else [])
+        return step
+
+    monkeypatch.setattr(stray_lines, "run_step", recording)
+    draw, template = random.Random(0), prose("template", 40)
+    texts = [template, *(edited(template, *draw.sample(range(40), 8)) for _ in range(2000))]
+    found = links_around_first(spark, [*texts, edited(texts[7], 3)], LineRule())
+    assert found == [(7, 2001)] and 0 < sum(sizes) < len(texts)
+
+
 def test_default_bands_find_pairs_at_the_threshold_and_verification_rejects_the_rest(spark, folder):
     rows = []
     for number in range(600):
@@ -74,5 +123,11 @@ def test_first_of_each_line_stays_and_odd_rows_pass(spark):
     assert_columns_kept(result, docs)
 
 
+@pytest.mark.parametrize("setting", [{"shingle_chars": 0}, {"bands": 0}, {"similarity": 80}])
+def test_rule_that_could_find_nothing_is_refused(setting):
+    with pytest.raises(ValueError):
+        LineRule(**setting)
+
+
 def test_empty_table(spark):
     assert line_report(documents(spark, [])).isEmpty()
