@@ -1,13 +1,14 @@
 """Cutting a long job into steps whose results outlive executors."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrichflow.session import task_slots
-from enrichflow.sources.folders import scratch_folder, stage_and_count
+from enrichflow.sources.folders import Folder, scratch_folder, stage_and_count
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -43,6 +44,21 @@ def run_step(rows: DataFrame, label: str) -> Step:
         spark.conf.set(_DROP_SHUFFLES, before)
 
 
+def lasting_step(folder: Folder, compute: Callable[[], DataFrame]) -> Step:
+    """A step that outlives the application, and is computed only if no attempt has finished it.
+
+    Each attempt writes a folder of its own and a note names the finished one, so nothing is ever
+    written over, and the files of a stopped attempt are never read.
+    """
+    done = folder.read_note("done.json")
+    if done is None:
+        attempt = uuid.uuid4().hex
+        _, size = stage_and_count(compute(), folder / attempt)
+        done = {"attempt": attempt, "rows": size}
+        folder.write_note("done.json", done)
+    return Step(folder.spark.read.parquet((folder / done["attempt"]).path), done["rows"])
+
+
 def spread_small(docs: DataFrame) -> DataFrame:
     """Deal a table that lies in very few partitions out to the cluster; leave any other as it lies.
 
