@@ -6,6 +6,7 @@ targets count only words that will be trained on.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,12 @@ from enrichflow.llm.mixing import cycling_weights, mix_sources
 from enrichflow.llm.quality import drop_low_quality, train_quality_model
 from enrichflow.llm.queries import SOURCE_WEIGHTS
 from enrichflow.llm.simhash import drop_near_duplicates
-from enrichflow.llm.steps import run_step
+from enrichflow.llm.steps import Step, lasting_step, run_step
 from enrichflow.session import build_session
 from enrichflow.sources.dataset import Dataset
+from enrichflow.sources.folders import Folder
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +35,10 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates."""
+    """Keep one row, that with the smallest id, of each group of near duplicates.
+
+    Repeated rows are such a group, and so are all texts without words.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -62,13 +69,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, Step]:
+    """Like ``run``, but keep each stage's rows in ``work_dir`` and skip the stages finished there.
+
+    Returns the rows and their number for every stage. A folder that was begun with tables at
+    another place or of another size is refused.
+    """
+    work = Folder(spark, work_dir)
+    tables = [Folder(spark, sf_dir) / f"{name}.parquet" for name in INPUTS]
+    inputs = {table.uri: table.size() for table in tables}
+    if (begun_with := work.read_note("inputs.json")) is None:
+        work.write_note("inputs.json", inputs)
+    elif begun_with != inputs:
+        raise ValueError(f"{work} holds the stages of other inputs: {begun_with}")
+
+    docs, steps = Dataset(spark, sf_dir)["documents"], {}
+    for name, stage in STAGES:
+        steps[name] = lasting_step(work / name, partial(stage, spark, docs, sf_dir))
+        docs = steps[name].rows
+    return steps
+
+
 def main() -> None:
     """Run the pipeline on a folder of tables and write the mix to a new folder."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("tables")
     parser.add_argument("output")
-    args = parser.parse_args()
-    run(build_session(), args.tables).write.parquet(args.output)
+    parser.add_argument("--work", help="keep the stages here, so that a stopped run can go on")
+    args, spark = parser.parse_args(), build_session()
+    if args.work:
+        *_, last = resume(spark, args.tables, args.work).values()
+        last.rows.write.parquet(args.output)
+    else:
+        run(spark, args.tables).write.parquet(args.output)
 
 
 if __name__ == "__main__":
