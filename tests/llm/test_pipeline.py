@@ -2,8 +2,11 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, assert_columns_kept, documents, prose
 
 
 def test_each_stage_takes_its_case_and_clean_documents_reach_the_mix(spark, folder, monkeypatch):
@@ -42,3 +45,53 @@ def test_each_stage_takes_its_case_and_clean_documents_reach_the_mix(spark, fold
     assert survivors.keys() == {*clean, None}
     assert [doc_id for doc_id, text in survivors.items() if "footer" in text] == [0]
     assert copies.keys() == survivors.keys() and sum(copies.values()) in (46, 47)
+
+
+@pytest.mark.parametrize(
+    "name, ids_left",
+    [
+        ("line_dedup", [1, 1, 2, 3, 4, None]),
+        ("simhash_dedup", [1, 2, None]),
+        ("decontamination", [1, 1, 2, 3, 4, None]),
+    ],
+)
+def test_later_stages_take_the_odd_rows_that_the_first_drops(spark, small_tables, name, ids_left):
+    rows = [*[(1, prose("long", 20_000))] * 2, (2, None), (3, ""), (4, " \n"), (None, "no id")]
+    docs = documents(spark, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_tables)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids_left)
+    assert_columns_kept(result, docs)
+
+
+def test_empty_corpus_passes_every_stage(spark, folder):
+    docs = documents(spark, [], ", source string")
+    tables = {
+        "documents": docs,
+        "labels": spark.createDataFrame([], "doc_id bigint, quality int"),
+        "benchmark": spark.createDataFrame([], "item_id bigint, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    steps = corpus_pipeline.resume(spark, folder.path, f"{folder}/work")
+    assert [step.size for step in steps.values()] == [0] * 5
+    assert steps["source_mix"].rows.columns == [*docs.columns, "copy_no"]
+
+
+def test_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, small_tables, medium_tables, folder, monkeypatch
+):
+    calls = []
+
+    def halve(spark, docs, sf_dir):
+        calls.append(docs.count())
+        stops = F.assert_true(F.lit(len(calls) != 2), "stopped while writing")
+        return docs.orderBy("doc_id").limit(calls[-1] // 2).where(stops.isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(Exception, match="stopped while writing"):
+        corpus_pipeline.resume(spark, small_tables, folder.path)
+    steps = corpus_pipeline.resume(spark, small_tables, folder.path)
+    assert calls == [calls[0], calls[0] // 2, calls[0] // 2]
+    assert steps["second"].size == steps["second"].rows.count() == calls[0] // 4
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.resume(spark, medium_tables, folder.path)
