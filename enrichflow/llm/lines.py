@@ -70,7 +70,9 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """
     lines = _lines(spread_small(docs.select("doc_id", "text")))
     distinct = run_step(_signatures(lines, rule), "signatures").rows
-    roots = _components(lines, distinct, rule)
+    candidates = _candidates(distinct)
+    suspects = _suspects(lines, distinct, candidates)
+    roots = _components(suspects, candidates, rule)
 
     repeated = (
         distinct.drop("buckets")
@@ -84,7 +86,7 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
 
     in_document = Window.partitionBy("doc_id", "text_hash", "root").orderBy("line_no")
     return (
-        lines.drop("line")
+        suspects.drop("line")
         .join(fates.as_lookup(), "digest")
         .repartition("doc_id", "text_hash")
         .withColumn("place", F.rank().over(in_document))
@@ -190,12 +192,23 @@ def _min_hash(hashes: Iterable[str], band: int, row: int, rule: LineRule) -> Col
     return F.expr(f"min(least({ranks}))")
 
 
-def _components(lines: DataFrame, distinct: DataFrame, rule: LineRule) -> Step:
+def _suspects(lines: DataFrame, distinct: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every place of a line that has copies or shares a bucket, so no later step reads all lines.
+
+    Only the first document of a candidate keeps the ``line`` itself.
+    """
+    copied = distinct.where("copies > 1").select("digest")
+    either = candidates.select("digest", "doc_id").unionByName(copied, allowMissingColumns=True)
+    wanted = run_step(either.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "wanted")
+    line = F.when(F.col("doc_id") == F.col("first_id"), F.col("line"))
+    suspects = lines.join(wanted.as_lookup(), "digest").withColumn("line", line)
+    return run_step(suspects.drop("first_id"), "suspects").rows
+
+
+def _components(suspects: DataFrame, candidates: DataFrame, rule: LineRule) -> Step:
     """The ``root`` of each ``digest`` that matches another."""
-    candidates = _candidates(distinct)
-    wanted = candidates._replace(rows=candidates.rows.select("digest", "doc_id")).as_lookup()
-    texts = lines.join(wanted, ["digest", "doc_id"]).select("digest", "line").distinct()
-    compared = _compared(_with_pivots(candidates.rows), run_step(texts, "lines").rows, rule)
+    texts = suspects.where(F.col("line").isNotNull()).select("digest", "line").distinct()
+    compared = _compared(_with_pivots(candidates), run_step(texts, "lines").rows, rule)
 
     change_cost, _ = rule.prices
     matches = compared.where("matches").select("pivot", "digest")
@@ -204,7 +217,7 @@ def _components(lines: DataFrame, distinct: DataFrame, rule: LineRule) -> Step:
     return Step(roots, roots.count())
 
 
-def _candidates(distinct: DataFrame) -> Step:
+def _candidates(distinct: DataFrame) -> DataFrame:
     """The lines that share ``buckets``, and with how many ``mates`` in all."""
     banded = distinct.select("digest", "doc_id", "copies", F.explode("buckets").alias("bucket"))
     shared = run_step(banded.groupBy("bucket").count().where("count > 1"), "buckets")
@@ -213,7 +226,7 @@ def _candidates(distinct: DataFrame) -> Step:
         .groupBy("digest", "doc_id", "copies")
         .agg(F.sum(F.col("count") - 1).alias("mates"), F.collect_list("bucket").alias("buckets"))
     )
-    return run_step(candidates, "candidates")
+    return run_step(candidates, "candidates").rows
 
 
 def _with_pivots(candidates: DataFrame) -> Step:
