@@ -7,6 +7,7 @@ searches its shard with the rest of the tree, and a distributed union-find joins
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -137,7 +138,7 @@ def _links(points: Step, rule: SimHashRule) -> DataFrame:
         signed, at_home = shard["fingerprint"].to_numpy(), shard["at_home"].to_numpy()
         sides = np.flatnonzero(at_home), np.flatnonzero(~at_home)
         view, parents = all_views[shard["view"][0].as_py()], np.arange(len(signed))
-        for a, b in close_pairs(signed.view(np.uint64), *sides, view):
+        for a, b in close_pairs(signed.view(np.uint64), *sides, view, partial(_find, parents)):
             _unite(parents, a, b)
         linked = parents != np.arange(len(signed))
         return pa.table({"a": signed[parents[linked]], "b": signed[linked]})

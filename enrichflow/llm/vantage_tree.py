@@ -7,9 +7,12 @@ near the boundary need to visit the other side as guests, and every other branch
 Distances over all 64 bits crowd around 32, which puts most points near any boundary. There is
 therefore one tree per *view*, a part of the bits with a small reach of its own. Two fingerprints
 that are close in all are within reach in at least one view, so the search stays exact.
+
+No bound prunes a crowd of near copies, whose points are all close. Most of them are connected after
+a few comparisons, though, and from then on meet only the points that are not.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -19,11 +22,15 @@ _ALL_BITS = 2**64 - 1
 _VANTAGE_TRIES = 4
 _JUDGED_POINTS = 512
 _LEAF_POINTS = 256
+_CELLS_AT_FIRST = 1 << 13
 _CELLS_AT_ONCE = 1 << 20
 
 # Inside a task, a split is made only if it leaves at most this share of the pairs to compare.
 _USEFUL_SPLIT = 0.9
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+Labelling = Callable[[np.ndarray], np.ndarray]
+
 
 class View(NamedTuple):
     """Pairs within ``max_distance`` bits in all, and within ``reach`` bits under ``mask``."""
@@ -98,9 +105,17 @@ def route(points: np.ndarray, tree: Branch | int) -> Iterator[tuple[int, np.ndar
 
 
 def close_pairs(
-    points: np.ndarray, homes: np.ndarray, guests: np.ndarray, view: View
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A shard's pairs within ``max_distance``, as blocks of indices. One end is always a home."""
+    points: np.ndarray,
+    homes: np.ndarray,
+    guests: np.ndarray,
+    view: View,
+    component_of: Labelling = np.asarray,
+) -> Pairs:
+    """A shard's pairs within ``max_distance``, as blocks of indices. One end is always a home.
+
+    A caller that joins the pairs as they come can say which component each index is in by now.
+    Pairs within one component may then be left out. By default every pair is listed.
+    """
     pending = [(homes, guests)] if len(homes) else []
     while pending:
         homes, guests = pending.pop()
@@ -109,12 +124,49 @@ def close_pairs(
             if share <= _USEFUL_SPLIT:
                 pending += split.divide(points, homes, guests)
                 continue
-        queries, step = np.concatenate([homes, guests]), 1 + _CELLS_AT_ONCE // len(homes)
-        for some in np.split(queries, range(step, len(queries), step)):
-            close = np.bitwise_count(points[some, None] ^ points[homes]) <= view.max_distance
-            rows, columns = np.divmod(np.flatnonzero(close), len(homes))
-            distinct = some[rows] != homes[columns]
-            yield some[rows[distinct]], homes[columns[distinct]]
+        yield from _search_leaf(points, homes, guests, view.max_distance, component_of)
+
+
+def _search_leaf(
+    points: np.ndarray, homes: np.ndarray, guests: np.ndarray, limit: int, component_of: Labelling
+) -> Pairs:
+    """Compare a leaf's points with its homes, in doubling batches.
+
+    Members of the largest component go first, which makes it grow. They never meet each other, and
+    one link to any of them is enough for an outsider.
+    """
+    waiting, batch = np.concatenate([homes, guests]), 1 + _CELLS_AT_FIRST // len(homes)
+    while len(waiting):
+        components = component_of(homes)
+        names, sizes = np.unique(components, return_counts=True)
+        largest = names[sizes.argmax()]
+        insiders, outsiders = homes[components == largest], homes[components != largest]
+        is_member = component_of(waiting) == largest
+        members, others = waiting[is_member], waiting[~is_member]
+        room = max(0, batch - len(members))
+        yield from _compare(points, outsiders, members[:batch], limit, once=True)
+        yield from _compare(points, others[:room], insiders, limit, once=True)
+        yield from _compare(points, others[:room], outsiders, limit, once=False)
+        waiting, batch = np.concatenate([members[batch:], others[room:]]), 2 * batch
+
+
+def _compare(
+    points: np.ndarray, queries: np.ndarray, targets: np.ndarray, limit: int, once: bool
+) -> Pairs:
+    """Each query with every other target within ``limit`` bits, or only ``once``."""
+    if not len(targets):
+        return
+    step = 1 + _CELLS_AT_ONCE // len(targets)
+    for start in range(0, len(queries), step):
+        some = queries[start : start + step]
+        close = np.bitwise_count(points[some, None] ^ points[targets]) <= limit
+        if once:
+            rows = np.flatnonzero(close.any(axis=1))
+            columns = close[rows].argmax(axis=1)
+        else:
+            rows, columns = np.divmod(np.flatnonzero(close), len(targets))
+        distinct = some[rows] != targets[columns]
+        yield some[rows[distinct]], targets[columns[distinct]]
 
 
 def _best_split(points: np.ndarray, view: View) -> tuple[Split, float]:

@@ -1,5 +1,6 @@
 """SimHash components, against comparing all pairs."""
 
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -58,6 +59,30 @@ def test_sharded_trees_find_exactly_the_close_pairs(max_distance):
     assert placements < 0.3 * len(points) * len(views(max_distance))
 
 
+@pytest.mark.parametrize("max_distance", [1, 4])
+def test_crowds_are_connected_alike_without_listing_their_pairs(max_distance):
+    # As in near copies, a few bits of each crowd flip often and the others rarely.
+    draw, crowds = np.random.default_rng(max_distance), []
+    for size in (20_000, 3000, 300):
+        flips = draw.random((size, 64)) < draw.permutation(0.5 * 0.85 ** np.arange(64))
+        crowds.append(np.packbits(flips).view(np.uint64) ^ draw.integers(2**64, dtype=np.uint64))
+    points = draw.permutation(np.unique(np.concatenate(crowds)))
+    homes, guests = np.split(np.arange(len(points)), [len(points) * 3 // 4])
+
+    def search(view, skipping):
+        parents, listed = np.arange(len(points)), 0
+        component_of = partial(simhash._find, parents) if skipping else np.asarray
+        for a, b in close_pairs(points, homes, guests, view, component_of):
+            simhash._unite(parents, a, b)
+            listed += len(a)
+        return simhash._find(parents, np.arange(len(points))), listed
+
+    for view in views(max_distance):
+        (expected, all_pairs), (found, listed) = search(view, False), search(view, True)
+        assert np.array_equal(found, expected) and len(set(found)) > len(crowds)
+        assert listed < max(all_pairs / 4, 10 * len(points))
+
+
 def test_report_equals_the_definition_on_odd_texts(spark, folder):
     base = prose("base", 400)
     near = [edited(base, *range(0, 20 * steps, 20)) for steps in range(12)]
