@@ -21,10 +21,11 @@ COMMON_NAMES = {
     "mit license": "mit",
 }
 
-# Those, with further names and the opening words of well-known notices.
+# Those, with further names and spellings, links to licences, and the opening words of notices.
 NOTICES = {
     **COMMON_NAMES,
     "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "gnu free documentation license": "gfdl",
     "mozilla public license": "mpl",
@@ -35,8 +36,18 @@ NOTICES = {
     "permission is hereby granted free of charge": "mit",
     "creative commons attribution": "cc-by",
     "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
     "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
     "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
+    "creative commons attribution no derivative works": "cc-by-nd",
+    "creativecommons org licenses by": "cc-by",
+    "creativecommons org licenses by sa": "cc-by-sa",
+    "creativecommons org licenses by nc": "cc-by-nc",
+    "creativecommons org licenses by nd": "cc-by-nd",
+    "creativecommons org publicdomain zero": "cc0",
     "cc by sa": "cc-by-sa",
     "cc by nc": "cc-by-nc",
     "cc by nd": "cc-by-nd",
@@ -73,9 +84,14 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     return found.select("row.doc_id", *found.columns[1:])
 
 
-def drop_restricted(docs: DataFrame, most: Terms = Terms.PERMISSIVE) -> DataFrame:
-    """The rows that name no licence or none stricter than ``most``, with all their columns."""
-    found = _scan(docs, NOTICES, docs.columns)
+def drop_restricted(
+    docs: DataFrame, most: Terms = Terms.PERMISSIVE, notices: Mapping[str, str] = NOTICES
+) -> DataFrame:
+    """The rows that name no licence or none stricter than ``most``, with all their columns.
+
+    A phrase whose label is no known family has the strictest terms. Null and empty texts stay.
+    """
+    found = _scan(docs, notices, docs.columns)
     return found.where(F.col("terms").isNull() | (F.col("terms") <= int(most))).select("row.*")
 
 

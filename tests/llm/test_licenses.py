@@ -77,3 +77,22 @@ def test_tags_outrank_phrases_and_decide_the_filter(spark):
     assert bag(drop_restricted(docs).select("doc_id")) == bag([(0,), (1,), (2,)])
     assert_columns_kept(drop_restricted(docs), docs)
     assert scan_licenses(documents(spark, [])).isEmpty()
+
+
+def test_older_spellings_links_and_own_phrases_are_not_taken_for_permissive(spark):
+    stays = {
+        "Creative Commons Attribution 3.0": True,
+        "Creative Commons Attribution-NoDerivs 3.0": False,
+        "Creative Commons Attribution-No Derivative Works 3.0": False,
+        "Creative Commons Attribution Non-Commercial": False,
+        "Creative Commons Attribution-Share Alike 3.0": False,
+        "https://creativecommons.org/licenses/by/4.0/": True,
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": False,
+        "https://creativecommons.org/publicdomain/zero/1.0/": True,
+        "For members only.": True,
+        None: True,
+    }
+    docs = documents(spark, enumerate(stays))
+    assert bag(drop_restricted(docs).select("text")) == bag((t,) for t in stays if stays[t])
+    kept = drop_restricted(docs, notices={"members only": "house"})
+    assert bag(kept.select("text")) == bag((t,) for t in stays if t != "For members only.")
