@@ -3,7 +3,7 @@
 Lines ``key json`` are sorted by a key that starts with the reversed host, so that a site's pages
 lie together. Each task writes one range of them as a shard of compressed blocks, followed by a
 sparse directory with the first and last key of each block. A lookup searches the list of shards,
-then a directory, then one block, all by bisection, and reads nothing else.
+then a directory, then the blocks of its range of keys, all by bisection, and reads nothing else.
 """
 
 import json
@@ -39,6 +39,17 @@ def url_key(url: Column) -> Column:
     return F.regexp_replace(key, r"[\x00-\x20]", "%20")
 
 
+def site_ranges(host: Column) -> Column:
+    """The ranges of keys, ``low`` to ``high``, of a host, of its subdomains and of its ports."""
+    name = F.regexp_extract(url_key(host), "^[^:)]*", 0)
+
+    def going_on_with(mark: str) -> Column:
+        low, high = (F.concat(name, F.lit(end)) for end in (mark, chr(ord(mark) + 1)))
+        return F.struct(low.alias("low"), high.alias("high"))
+
+    return F.array(*map(going_on_with, "),:"))
+
+
 def write_index(captures: DataFrame, folder: Folder, block_lines: int) -> None:
     """Index rows of a ``key`` and a struct ``capture``. Many captures of a key span many blocks."""
     folder.make()
@@ -66,8 +77,8 @@ def has_index(folder: Folder) -> bool:
     return (folder / "shards").is_complete()
 
 
-def look_up(keys: DataFrame, folder: Folder, capture_type: str) -> DataFrame:
-    """The ``key`` and ``capture`` of every line under one of the keys, each once."""
+def look_up(ranges: DataFrame, folder: Folder, capture_type: str) -> DataFrame:
+    """The ``key`` and ``capture`` of every line from a ``low`` key to its ``high``, each once."""
     uri = folder.uri
     # One row for each task that wrote the index.
     shards = sorted(
@@ -79,29 +90,35 @@ def look_up(keys: DataFrame, folder: Folder, capture_type: str) -> DataFrame:
         loaded, directory = None, []
         with MemberReader(uri) as reader:
             for row in rows:
-                for shard in _covering(shards, row["key"]):
+                for shard in _covering(shards, **row):
                     if shard is not loaded:
                         loaded, directory = shard, json.loads(reader.read(*_place(shard)))
-                    yield from ({**block, **row} for block in _covering(directory, row["key"]))
+                    yield from ({**block, **row} for block in _covering(directory, **row))
 
     def find_lines(rows: Iterable[dict]) -> Iterator[dict]:
         with MemberReader(uri) as reader:
             for place, wanted in groupby(rows, _place):
                 lines = reader.read(*place).decode().split("\n")[:-1]
-                for key in map(itemgetter("key"), wanted):
-                    # A space ends the key, and sorts before every character of a longer one.
-                    own = lines[bisect_left(lines, f"{key} ") : bisect_left(lines, f"{key}!")]
-                    yield from ({"key": key, "json": line[len(key) + 1 :]} for line in own)
+                numbers = {n for row in wanted for n in _between(lines, row["low"], row["high"])}
+                for number in sorted(numbers):
+                    key, _, capture = lines[number].partition(" ")
+                    yield {"key": key, "json": capture}
 
     # Sorted ranges of keys let each task load few directories, and each only once.
-    wanted = keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key")
-    blocks = map_rows(wanted, find_blocks, f"key string, {_PLACE}")
+    wanted = ranges.select("low", "high").distinct()
+    wanted = wanted.repartitionByRange("low").sortWithinPartitions("low")
+    blocks = map_rows(wanted, find_blocks, f"low string, high string, {_PLACE}")
     by_block = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset")
     found = map_rows(by_block, find_lines, "key string, json string")
     return found.select("key", F.from_json("json", capture_type).alias("capture"))
 
 
-def _covering(parts: list[dict], key: str) -> list[dict]:
-    """Those of some sorted shards or blocks whose range of keys includes this one."""
-    start = bisect_left(parts, key, key=itemgetter("last"))
-    return parts[start : bisect_right(parts, key, key=itemgetter("first"))]
+def _covering(parts: list[dict], low: str, high: str) -> list[dict]:
+    """Those of some sorted shards or blocks whose keys reach into this range."""
+    start = bisect_left(parts, low, key=itemgetter("last"))
+    return parts[start : bisect_right(parts, high, key=itemgetter("first"))]
+
+
+def _between(lines: list[str], low: str, high: str) -> range:
+    """The numbers of the lines in a range. A space ends a key, and sorts before any longer key."""
+    return range(bisect_left(lines, f"{low} "), bisect_left(lines, f"{high}!"))

@@ -1,4 +1,4 @@
-"""Web archives: write pages as indexed WARC files, and read any of them back by URL."""
+"""Web archives: write pages as indexed WARC files, and read them back by URL or by site."""
 
 import hashlib
 from collections.abc import Iterable, Iterator
@@ -9,7 +9,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrichflow.llm.capture_index import has_index, look_up, url_key, write_index
+from enrichflow.llm.capture_index import has_index, look_up, site_ranges, url_key, write_index
 from enrichflow.llm.shared_files import MemberReader, MemberWriter
 from enrichflow.llm.steps import run_step, spread_small
 from enrichflow.llm.texts import map_rows
@@ -86,9 +86,22 @@ def read_archive(urls: DataFrame, folder: Folder) -> DataFrame:
     its response, and the response's page id in ``refers_to``. All come from the WARC files, and a
     payload that does not match its record's digest fails the job.
     """
+    keys = urls.select(url_key(F.col("url")).alias("low"))
+    return _read_ranges(keys.withColumn("high", F.col("low")), folder)
+
+
+def read_sites(hosts: DataFrame, folder: Folder) -> DataFrame:
+    """Like ``read_archive``, for every record of each ``host`` and its subdomains, on any port.
+
+    Repeated and nested hosts give a record once. A null or empty host selects nothing.
+    """
+    named = hosts.where(F.col("host") != "")
+    return _read_ranges(named.select(F.inline(site_ranges(F.col("host")))), folder)
+
+
+def _read_ranges(ranges: DataFrame, folder: Folder) -> DataFrame:
     uri = (folder / "records").uri
-    keys = urls.select(url_key(F.col("url")).alias("key"))
-    found = run_step(look_up(keys, folder / "index", _CAPTURE).select("capture.*"), "captures")
+    found = run_step(look_up(ranges, folder / "index", _CAPTURE).select("capture.*"), "captures")
 
     def read(captures: Iterable[dict]) -> Iterator[dict]:
         with MemberReader(uri) as reader:

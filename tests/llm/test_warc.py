@@ -11,7 +11,7 @@ from enrichflow.llm import warc
 from enrichflow.llm.capture_index import url_key
 from enrichflow.llm.queries import warc_round_trip
 from enrichflow.llm.queries_sql import ARCHIVED_PAGES
-from enrichflow.llm.warc import ArchiveLayout, read_archive, write_archive
+from enrichflow.llm.warc import ArchiveLayout, read_archive, read_sites, write_archive
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 from tests.support import assert_matches_sql, bag, evaluate, settings
 
@@ -76,6 +76,21 @@ def test_lookup_touches_only_its_own_file_and_notices_damage(spark, folder):
         read_archive(pages(spark, rows), folder).collect()
 
 
+def test_site_is_read_with_its_subdomains_and_ports_but_without_its_neighbours(spark, folder):
+    own = ["shop.example", "www.Shop.example", "a.b.shop.example", "shop.example:8080"]
+    others = ["shops.example", "shop-a.example", "myshop.example", "shop.example.org", "example"]
+    urls = [f"https://{host}/{n}" for n in range(20) for host in own + others] + [None]
+    rows = [(n, url, prose(n % 50, 30)) for n, url in enumerate(urls)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_archive(pages(spark, rows), folder, layout=SMALL_PARTS)
+
+    hosts = ["SHOP.example", "shop.example", "b.shop.example", "none.example", "", None]
+    wanted = with_clashes(spark.createDataFrame([(host,) for host in hosts], "host string"))
+    found = read_sites(wanted, folder).selectExpr("page_id", "url", "string(payload)")
+    assert bag(found) == bag(row for row in rows[:-1] if row[1].split("/")[2] in own)
+    assert read_sites(wanted.limit(0), folder).isEmpty()
+
+
 def test_task_lost_while_writing_loses_and_repeats_no_record(spark, folder, tmp_path, monkeypatch):
     page_record = warc.page_record
 
