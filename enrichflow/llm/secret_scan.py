@@ -1,14 +1,16 @@
 """Finding credentials in text by their shape and by their randomness, with built-in functions only.
 
-Texts are read once and never shuffled. Only positions are kept, so no secret is written anywhere.
+Texts are scanned where they lie. Only positions are staged, so no scratch table holds a secret.
 """
 
+from codecs import BOM_UTF32_BE
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrichflow.functions.evaluation import let
+from enrichflow.functions.evaluation import computed_once, let
 from enrichflow.llm.randomness import judge_token
-from enrichflow.llm.steps import run_step, spread_small
+from enrichflow.llm.steps import packed, run_step, spread_small, with_new_text
 
 # Spans that start at the same place are listed in this order.
 KINDS = ("assign", "access", "hex", "random")
@@ -24,6 +26,9 @@ TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 _MATCHES = "array<struct<start: int, end: int, text: string>>"
 _SUMS_PER_BLOCK = 128
 
+# Texts are cut in UTF-32, where a character is found by its position instead of by a scan.
+_CHAR_BYTES = 4
+
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, each with ``kind``, ``start`` and ``end``.
@@ -40,28 +45,79 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     only passed on, so null and repeated ones are fine.
     """
     text = F.coalesce("text", F.lit(""))
+    scanned = spread_small(docs.select("doc_id", "text")).select(
+        "doc_id", _shaped(text).alias("shaped"), _tokens(text).alias("tokens")
+    )
+    scanned = run_step(scanned, "secrets").rows
+    needed = _evidence_needed(scanned.select(F.inline("tokens")), false_discovery_rate)
+    return scanned.select("doc_id", _spans(F.col("shaped"), F.col("tokens"), needed).alias("spans"))
+
+
+def mask_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.05, mask: str = "[SECRET]"
+) -> DataFrame:
+    """All rows and columns of the documents, with ``mask`` for the spans of ``find_secrets``.
+
+    Spans that overlap or touch get one mask. Null and empty texts stay as they are, and equal texts
+    get equal results. The texts are scanned twice, for the thresholds and for the masks, which
+    spares them a join.
+    """
+    rows = spread_small(docs).select(packed(docs.columns))
+    text = F.coalesce("row.text", F.lit(""))
+    needed = _evidence_needed(rows.select(F.inline(_tokens(text))), false_discovery_rate)
+
+    def masked(spans: Column) -> Column:
+        joined = F.array_join(_between(text, spans), mask)
+        return F.when(F.size(spans) > 0, joined).otherwise(F.col("row.text"))
+
+    spans = _spans(_shaped(text), _tokens(text), needed)
+    return with_new_text(rows.select("row", computed_once(let(spans, masked)).alias("text")))
+
+
+def _shaped(text: Column) -> Column:
+    """The spans that are secrets by their shape alone."""
     assignments = F.filter(
         _matches(text, ASSIGNMENT),
         lambda match: F.length(F.regexp_extract(match["text"], ASSIGNMENT, 2)) >= MIN_ASSIGNED,
     )
-    shaped = F.concat(
+    return F.concat(
         _as_spans(assignments, "assign"),
         _as_spans(_matches(text, ACCESS_KEY), "access"),
         _as_spans(_matches(text, HEX_RUN), "hex"),
     )
-    tokens = F.transform(_matches(text, TOKEN), _tested)
-    scanned = spread_small(docs.select("doc_id", "text")).select(
-        "doc_id", shaped.alias("shaped"), tokens.alias("tokens")
-    )
-    scanned = run_step(scanned, "secrets").rows
 
-    needed = _evidence_needed(scanned.select(F.inline("tokens")), false_discovery_rate)
-    discoveries = F.filter("tokens", lambda token: token["evidence"] >= needed[token["group"]])
-    spans = F.transform(
-        F.sort_array(F.concat("shaped", _as_spans(discoveries, "random"))),
+
+def _tokens(text: Column) -> Column:
+    return F.transform(_matches(text, TOKEN), _tested)
+
+
+def _spans(shaped: Column, tokens: Column, needed: Column) -> Column:
+    """The shaped spans and the tokens that have the evidence ``needed``, in order."""
+    discoveries = F.filter(tokens, lambda token: token["evidence"] >= needed[token["group"]])
+    return F.transform(
+        F.sort_array(F.concat(shaped, _as_spans(discoveries, "random"))),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
     )
-    return scanned.select("doc_id", spans.alias("spans"))
+
+
+def _between(text: Column, spans: Column) -> Column:
+    """The pieces of a text before, between and after its spans; null between spans that meet.
+
+    With starts and ends sorted apart, no span covers the stretch from one end to the next start.
+    """
+    ends = F.array_prepend(F.sort_array(spans["end"]), -1)
+    starts = F.array_append(F.sort_array(spans["start"]), F.length(text) + 1)
+
+    def pieces(characters: Column) -> Column:
+        def piece(end: Column, start: Column) -> Column:
+            first = F.greatest(end, F.lit(0))
+            cut = F.substring(characters, _CHAR_BYTES * first + 1, _CHAR_BYTES * (start - first))
+            # Decoding drops one leading byte order mark, which must not be the text's own.
+            return F.when(end < start, F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32"))
+
+        return F.zip_with(ends, starts, piece)
+
+    return let(F.encode(text, "UTF-32"), pieces)
 
 
 def _tested(match: Column) -> Column:

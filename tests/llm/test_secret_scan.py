@@ -3,13 +3,14 @@
 import hashlib
 import random
 import re
+from itertools import groupby
 from string import ascii_letters, ascii_lowercase, digits
 
 from enrichflow.llm import secret_scan
 from enrichflow.llm.queries import secret_scan as secret_report
 from enrichflow.llm.randomness import ENCODINGS, judge_token
-from enrichflow.llm.secret_scan import find_secrets
-from tests.llm.corpus import ODD_TEXTS, documents
+from enrichflow.llm.secret_scan import find_secrets, mask_secrets
+from tests.llm.corpus import ODD_TEXTS, assert_columns_kept, documents
 from tests.support import bag, evaluate, physical_plan
 
 ASSIGNED = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
@@ -76,6 +77,32 @@ def test_random_tokens_are_found_among_readable_ones_with_few_false_discoveries(
     assert all(found[doc_id][1:] == (4, 4 + len(secrets[doc_id])) for doc_id in true)
 
 
+def test_masks_cover_exactly_the_spans_that_are_found(spark):
+    token = "".join(random.Random(3).choices(ascii_letters + digits, k=48))
+    texts = [
+        *ODD_TEXTS,
+        f"\ufeff🌱 see {token}\ufeff and token=aa{'0' * 16}zz{'1' * 16}zz, é",
+        "f" * 16 + "AKIA" + "X" * 14,
+        "".join(f"é {number:016x}" for number in range(500)),
+    ]
+    rows = [*enumerate(texts), *[(None, texts[-2])] * 2]
+    docs = documents(spark, [(*row, len(row[1] or "")) for row in rows], ", n_chars bigint")
+    spans = dict(find_secrets(docs).collect())
+    assert {span.kind for some in spans.values() for span in some} == set(secret_scan.KINDS)
+
+    def masked(doc_id, text):
+        hidden = {place for span in spans[doc_id] for place in range(span.start, span.end)}
+        runs = groupby(enumerate(text or ""), lambda item: item[0] in hidden)
+        left = "".join("***" if secret else "".join(one for _, one in run) for secret, run in runs)
+        return doc_id, text and left, len(left)
+
+    result = mask_secrets(docs, mask="***")
+    assert bag(result.select("doc_id", "text", "n_chars")) == bag(masked(*row) for row in rows)
+    assert_columns_kept(result, docs)
+    assert not re.search("EvalPython|InArrow|InPandas", physical_plan(result))
+    assert mask_secrets(docs.limit(0)).isEmpty()
+
+
 def test_each_test_of_the_battery_rejects_its_own_pattern(spark):
     symbols = random.Random(1).choices(digits + "abcdef", k=96)
     low, high = ([one for one in symbols if (one < "8") == side] for side in (True, False))
