@@ -7,9 +7,12 @@
 3. The paired excerpts are compared, passage by passage, by exact Jaccard similarity.
 4. A signature's first holder may share only part of a passage. Candidates that fail against it are
    therefore matched among themselves, word for word.
+5. Intervals that are still not cut whole are *strays*. An exact search compares them with all
+   earlier holders of their signatures, in all their places (``stray_passages``).
 
-Every verbatim repeat is found. With the default bands, a passage whose similarity is just 0.8
-shares a signature with its source 19 times in 20, and a longer copy has many such passages.
+Every verbatim repeat is found, and every near one that shares a signature with its source. With the
+default bands, a passage whose similarity is just 0.8 does so 19 times in 20, and a longer copy has
+many such passages.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,8 +27,8 @@ from pyspark.sql import functions as F
 from enrichflow.functions.evaluation import let
 from enrichflow.llm.compact_windows import join_intervals, min_hash_intervals
 from enrichflow.llm.steps import document_key, packed, run_step, spread_small, with_new_text
+from enrichflow.llm.stray_passages import ALPHABET, stray_spans
 from enrichflow.llm.texts import (
-    SPACED,
     Columns,
     Texts,
     Words,
@@ -35,8 +38,7 @@ from enrichflow.llm.texts import (
     window_hashes,
 )
 
-_ALPHABET = SPACED.lower()
-_INTERVALS = "signature bigint, doc_id bigint, start int, end int"
+_INTERVALS = "signature bigint, doc_id bigint, start int, end int, text_hash bigint"
 _PASSAGES_AT_ONCE = 4096
 
 
@@ -73,14 +75,15 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     """
     known = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
     intervals = run_step(_signed_intervals(spread_small(known), rule), "intervals").rows
-    candidates = run_step(_candidate_excerpts(intervals), "candidates").rows
+    shared = run_step(_with_first_holder(intervals), "shared-intervals").rows
+    candidates = run_step(_candidate_excerpts(shared), "candidates").rows
     judged = run_step(_judged_passages(_with_excerpts(candidates, known), rule), "passages").rows
 
     unmatched = judged.where(F.col("source_id").isNull()).drop("source_id")
     verbatim = _with_first_holder(unmatched).where(F.col("source_id") < F.col("doc_id"))
     found = judged.where(F.col("source_id").isNotNull()).unionByName(verbatim)
-    spans = _merge_overlaps(found, ["doc_id", "text_hash"], F.min("source_id").alias("source_id"))
-    return run_step(spans, "spans").rows
+    spans = _as_spans(found)
+    return _as_spans(spans.unionByName(stray_spans(_stray_excerpts(shared, spans, known), rule)))
 
 
 def passage_report(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -129,7 +132,7 @@ def _signed_intervals(docs: DataFrame, rule: PassageRule) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for piece in (piece for batch in batches for piece in pieces(batch, batch["text"])):
             texts = Texts(piece["text"])
-            words = Words(texts, _ALPHABET)
+            words = Words(texts, ALPHABET)
             tokens = window_hashes(words.hashes, rule.shingle_words)
             bounds = np.column_stack([words.firsts[:-1], words.firsts[1:] - rule.shingle_words + 1])
             for band in range(rule.bands):
@@ -140,12 +143,12 @@ def _signed_intervals(docs: DataFrame, rule: PassageRule) -> DataFrame:
                 owners = words.owners[firsts]
                 yield {
                     "signature": signatures.view(np.int64),
-                    "doc_id": piece["doc_id"].take(owners),
+                    **{name: piece[name].take(owners) for name in ("doc_id", "text_hash")},
                     "start": words.starts[firsts] - texts.offsets[owners],
                     "end": words.ends[lasts + rule.words - 1] - texts.offsets[owners],
                 }
 
-    return map_batches(docs, run, _INTERVALS)
+    return map_batches(docs.select(*document_key(), "text"), run, _INTERVALS)
 
 
 def _with_first_holder(rows: DataFrame) -> DataFrame:
@@ -157,9 +160,8 @@ def _with_first_holder(rows: DataFrame) -> DataFrame:
     return rows.join(shared.rows, "signature")
 
 
-def _candidate_excerpts(intervals: DataFrame) -> DataFrame:
+def _candidate_excerpts(shared: DataFrame) -> DataFrame:
     """Ranges of a document, each with the range of its source that has the same signatures."""
-    shared = run_step(_with_first_holder(intervals), "shared-intervals").rows
     origins = (
         shared.where("doc_id = source_id")
         .groupBy("signature")
@@ -173,6 +175,35 @@ def _candidate_excerpts(intervals: DataFrame) -> DataFrame:
     )
 
 
+def _stray_excerpts(shared: DataFrame, spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``text`` of the intervals that no span covers, and of earlier ones of their signature."""
+    key = ["doc_id", "text_hash"]
+    covers = F.expr(
+        "own.doc_id = cut.doc_id AND own.text_hash = cut.text_hash"
+        " AND cut.start <= own.start AND own.end <= cut.end"
+    )
+    later = shared.where("source_id < doc_id").drop("source_id").alias("own")
+    strays = run_step(later.join(spans.alias("cut"), covers, "left_anti"), "strays").rows
+    sought = run_step(strays.groupBy("signature").agg(F.max("doc_id").alias("last_id")), "sought")
+    holders = shared.join(sought.rows, "signature").where("doc_id < last_id").select(strays.columns)
+    marked = strays.withColumns({"stray_start": F.col("start"), "stray_end": F.col("end")})
+    wanted = _merge_overlaps(
+        marked.unionByName(holders, allowMissingColumns=True),
+        key,
+        F.min("stray_start").alias("stray_start"),
+        F.max("stray_end").alias("stray_end"),
+    )
+    texts = docs.select(*document_key(), F.col("text").cast("binary").alias("text"))
+    excerpts = texts.join(run_step(wanted, "wanted").as_lookup(), key)
+    return excerpts.withColumn("text", F.expr("substring(text, start + 1, end - start)"))
+
+
+def _as_spans(found: DataFrame) -> DataFrame:
+    """Each document's ranges, merged where they overlap, with the smallest of their sources."""
+    spans = _merge_overlaps(found, ["doc_id", "text_hash"], F.min("source_id").alias("source_id"))
+    return run_step(spans, "spans").rows
+
+
 def _merge_overlaps(spans: DataFrame, keys: list[str], *summaries: Column) -> DataFrame:
     """Merge overlapping ranges ``start:end``. A key's ranges lie in one document, so are few."""
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
@@ -216,12 +247,12 @@ def _judged_passages(pairs: DataFrame, rule: PassageRule) -> DataFrame:
             for piece in pieces(batch, batch["excerpt"], batch["source"]):
                 yield from _judge(piece, rule)
 
-    return map_batches(pairs, run, f"{_INTERVALS}, text_hash bigint, source_id bigint")
+    return map_batches(pairs, run, f"{_INTERVALS}, source_id bigint")
 
 
 def _judge(pairs: pa.RecordBatch, rule: PassageRule) -> Iterator[Columns]:
     texts = Texts(pairs["excerpt"])
-    own, source = Words(texts, _ALPHABET), Words(Texts(pairs["source"]), _ALPHABET)
+    own, source = Words(texts, ALPHABET), Words(Texts(pairs["source"]), ALPHABET)
     starts = own.window_starts(rule.words)
     repeats, firsts, lasts = _verify(own, source, starts, rule)
     shifts = pairs["start"].to_numpy() - texts.offsets[:-1]

@@ -1,5 +1,6 @@
 """Substring deduplication, against planted copies and a search of every passage."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -8,8 +9,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from enrichflow.llm import passages
 from enrichflow.llm.compact_windows import compact_windows, join_intervals, min_hash_intervals
-from enrichflow.llm.passages import passage_report, remove_repeated_passages
+from enrichflow.llm.passages import PassageRule, passage_report, remove_repeated_passages
 from enrichflow.llm.queries import substring_dedup
+from enrichflow.llm.stray_passages import stray_spans
 from enrichflow.llm.texts import scramble
 from enrichflow.sources.dataset import Dataset
 from tests.llm.corpus import (
@@ -110,3 +112,79 @@ def test_both_excerpts_come_from_one_shuffle_of_the_texts(spark, small_tables):
 
 def test_empty_table(spark):
     assert passage_report(documents(spark, [])).isEmpty()
+
+
+def shingle_sets(text, rule):
+    words = spaced_words(lower(text))
+    shingles = list(zip(*(words[step:] for step in range(rule.shingle_words))))
+    return [set(shingles[at : at + rule.shingles]) for at in range(len(words) - rule.words + 1)]
+
+
+def similar_passages(texts, rule):
+    """Every passage with every similar one of an earlier text, as (id, word, source id, word)."""
+    sets = [(n, *found) for n, text in texts for found in enumerate(shingle_sets(text, rule))]
+    return [
+        (doc_id, at, source_id, there)
+        for doc_id, at, ours in sets
+        for source_id, there, theirs in sets
+        if source_id < doc_id and len(ours & theirs) / len(ours | theirs) >= rule.similarity
+    ]
+
+
+def test_near_copies_are_cut_although_other_documents_hold_their_signatures_first(spark):
+    texts = []
+    for seed in range(12):
+        passage = prose(f"shadowed {seed}", 50)
+        near = edited(passage, 25)
+        # Each of these differs from both in two places, and together they have all their shingles.
+        shadows = [edited(passage, *places) for places in ((5, 11), (17, 32), (38, 44))]
+        texts += enumerate([*shadows, passage, near], 10 * seed)
+    rule, docs = PassageRule(), documents(spark, texts)
+    signatures = defaultdict(set)
+    for row in passages._signed_intervals(docs.select("doc_id", "text"), rule).collect():
+        signatures[row.doc_id].add(row.signature)
+    similar = {(doc_id, source_id) for doc_id, _, source_id, _ in similar_passages(texts, rule)}
+    expected = [(a, b, "") for a, b in similar if signatures[a] & signatures[b]]
+
+    cut = passage_report(docs).where("has_repeats").select("doc_id", "source_doc_id", "text")
+    assert len(expected) >= 10 and bag(cut) == bag(expected)
+
+
+def test_near_copy_of_a_later_place_in_the_first_holder_is_cut(spark):
+    passage = prose("later place", 50)
+    shadows = [edited(passage, *places) for places in ((5, 11), (17, 32), (38, 44))]
+    first = " ".join(f"{part} {prose(part, 80)}" for part in [*shadows, passage])
+    report = passage_report(documents(spark, [(1, first), (2, edited(passage, 25))]))
+    assert bag(report.select("doc_id", "text")) == bag([(1, first), (2, "")])
+
+
+@pytest.mark.parametrize(
+    ("rule", "vocabulary", "edits"),
+    [(PassageRule(), 500, 4), (PassageRule(12, 2, 0.7), 3, 25), (PassageRule(6, 1, 1.0), 9, 25)],
+)
+def test_stray_search_finds_what_comparing_all_passages_finds(spark, rule, vocabulary, edits):
+    draw = random.Random(0)
+    template = " ".join(draw.choices(prose("template", vocabulary).split(), k=130))
+    variants = [edited(template, *draw.sample(range(130), edits)) for _ in range(20)]
+    texts = [(n, text.split(" ", n % 7)[-1]) for n, text in enumerate([*variants, variants[6]])]
+    excerpts = spark.createDataFrame(
+        [(n, 0, 0, 0, 10_000, text.encode()) for n, text in texts],
+        "doc_id bigint, text_hash bigint, start int, stray_start int, stray_end int, text binary",
+    )
+    cut = defaultdict(set)
+    for row in stray_spans(excerpts, rule).collect():
+        data = texts[row.doc_id][1].encode()
+        first, last = (data[:limit].count(b" ") for limit in (row.start, row.end))
+        cut[row.doc_id].update(range(first, last + 1))
+
+    sets, extents = {n: shingle_sets(text, rule) for n, text in texts}, defaultdict(list)
+    for doc_id, at, source_id, there in similar_passages(texts, rule):
+        words, width = texts[doc_id][1].split(), rule.shingle_words
+        places = range(at, at + rule.shingles)
+        common = [n for n in places if tuple(words[n : n + width]) in sets[source_id][there]]
+        extents[doc_id, at].append(set(range(common[0], common[-1] + width)))
+    repeated = defaultdict(set)
+    for (doc_id, _), choices in extents.items():
+        assert any(extent <= cut[doc_id] for extent in choices)
+        repeated[doc_id].update(*choices)
+    assert len(extents) > 100 and all(words <= repeated[n] for n, words in cut.items())
