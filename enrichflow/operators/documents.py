@@ -6,6 +6,7 @@ from functools import lru_cache
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from enrichflow.functions.custom_fields import (
     decoded_value,
@@ -15,8 +16,9 @@ from enrichflow.functions.custom_fields import (
     raw_value,
 )
 from enrichflow.functions.dates import date_prefix, sync_stamp
-from enrichflow.functions.evaluation import computed_once
+from enrichflow.functions.evaluation import computed_once, let
 from enrichflow.functions.labels import join_labels, replace_terms
+from enrichflow.functions.requests import SYNC_SECTIONS, expand_parameter
 from enrichflow.functions.statuses import is_failure
 from enrichflow.functions.strict_json import parse_object
 from enrichflow.mapping import STANDARD_MAPPING, CustomField, LabelRules, ProfileMapping
@@ -29,6 +31,18 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     The verdict is ``valid``, ``malformed`` or ``no_id``, and only a valid answer has a document.
     An HTTP failure is not parsed and has neither, nor has a row without a status.
     """
+    return _with_verdict(answers, _parsed_payload(answers.sparkSession.sparkContext))
+
+
+def parse_requested(answers: DataFrame) -> DataFrame:
+    """``parse_answers`` for only the sections in each row's ``expand``; the others are null.
+
+    Those are not read at all, so a wrong type in one of them does not make the answer malformed.
+    """
+    return _with_verdict(answers, _requested_payload(answers.sparkSession.sparkContext))
+
+
+def _with_verdict(answers: DataFrame, document: Column) -> DataFrame:
     parsed = F.col("_parsed")
     verdict = (
         F.when(F.isnull("status") | is_failure(F.col("status")), F.lit(None))
@@ -36,8 +50,7 @@ def parse_answers(answers: DataFrame) -> DataFrame:
         .when(parsed["vanid"].isNull(), "no_id")
         .otherwise("valid")
     )
-    payload = computed_once(_parsed_payload(answers.sparkSession.sparkContext))
-    return answers.select("*", payload.alias("_parsed")).select(
+    return answers.select("*", computed_once(document).alias("_parsed")).select(
         *answers.columns,
         verdict.alias("verdict"),
         F.when(parsed["vanid"].isNotNull(), parsed).alias("document"),
@@ -117,7 +130,7 @@ def option_count() -> Column:
     return F.coalesce(total, F.lit(0))
 
 
-# These two expressions are large and every run or micro-batch needs them again. They belong to the
+# These expressions are large and every run or micro-batch needs them again. They belong to the
 # JVM that they were built in, hence the context in the cache key.
 @lru_cache(maxsize=4)
 def _parsed_payload(context: SparkContext) -> Column:
@@ -125,6 +138,29 @@ def _parsed_payload(context: SparkContext) -> Column:
     return F.when(~is_failure(F.col("status")), document)
 
 
+@lru_cache(maxsize=4)
+def _requested_payload(context: SparkContext) -> Column:
+    def parsed_without(withheld: Sequence[str]) -> Column:
+        read = StructType([member for member in PERSON if member.name.lower() not in withheld])
+
+        def filled(found: Column) -> Column:
+            members = [found[name] if name in read.names else F.lit(None) for name in PERSON.names]
+            return F.when(found.isNotNull(), F.struct(*members).cast(DOCUMENTS))
+
+        return let(parse_object(F.col("payload"), read), filled)
+
+    def chosen(sections: Sequence[str], withheld: Sequence[str]) -> Column:
+        if not sections:
+            return parsed_without(withheld)
+        section, *others = sections
+        spelled = expand_parameter(F.array(F.lit(section)), F.lit(None))
+        asked = F.array_contains(F.split("expand", ","), spelled)
+        without = chosen(others, [*withheld, *SYNC_SECTIONS[section]])
+        return F.when(asked, chosen(others, withheld)).otherwise(without)
+
+    return F.when(~is_failure(F.col("status")), chosen(list(SYNC_SECTIONS), []))
+
+
 @lru_cache(maxsize=16)
 def _attribute_columns(context: SparkContext, mapping: ProfileMapping) -> dict[str, Column]:
     races = F.col("selfreportedraces.reportedracename")

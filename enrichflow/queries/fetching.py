@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.statuses import call_outcome, is_failure, truncate_error
 from enrichflow.operators.changes import distinct_ids
-from enrichflow.operators.documents import list_lengths, parse_answers
+from enrichflow.operators.documents import list_lengths, parse_requested
 from enrichflow.operators.lookups import lookup_requests, serve_sections, sync_requests
 from enrichflow.operators.responses import answer_from_archive, recorded_calls
 from enrichflow.plans.enrichment import enrich_lookups
@@ -14,7 +14,7 @@ from enrichflow.queries.changes import backlog
 from enrichflow.queries.workspace import RUN_DATE, RUN_ID, Workspace
 from enrichflow.session import task_slots
 from enrichflow.sources.api import ClientApi, ReplayedApi, StoredApi, StoredLookups
-from enrichflow.sources.clients import ReplayClient, RetryPolicy, SectionReplayClient
+from enrichflow.sources.clients import ReplayClient, RetryPolicy
 from enrichflow.sources.dataset import Dataset
 from enrichflow.sources.folders import stage, stage_in_scratch
 
@@ -68,10 +68,10 @@ def fetch_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send all lookups through a client, by native or external id, and describe what each got."""
     work = Workspace(spark, data_dir)
     stand_in = StoredLookups(work["person_api"], work["external_ids"])
-    api = ReplayedApi(_replaying(spark, SectionReplayClient), stand_in)
+    api = ReplayedApi(_replaying(spark, ReplayClient), stand_in)
     answered = fetch_requests(lookup_requests(work["lookup_requests"]), api, work.folder, RUN_ID)
     call = ("request_id", "path", "expand", "status", "error", "verdict")
-    delivered = parse_answers(answered).select(*call, "document.*")
+    delivered = parse_requested(answered).select(*call, "document.*")
     return delivered.select(*call, "vanid", "dateofbirth", *list_lengths())
 
 

@@ -11,12 +11,15 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.sql import functions as F
 
+from enrichflow.operators.documents import list_lengths, parse_answers
 from enrichflow.operators.lookups import lookup_requests, sync_requests
 from enrichflow.plans.fetching import fetch_answers, fetch_requests
+from enrichflow.queries import fetching
 from enrichflow.schemas import ANSWERS
 from enrichflow.sources import clients
 from enrichflow.sources.api import ClientApi, StoredApi
-from enrichflow.sources.clients import Answer, HttpClient, Quota, RetryPolicy, SectionReplayClient
+from enrichflow.sources.clients import Answer, HttpClient, Quota, RetryPolicy
+from tests.section_replay import SectionReplayClient
 from tests.support import bag
 
 
@@ -169,6 +172,52 @@ def test_replay_withholds_sections_only_from_whole_objects(stored, delivered):
     assert SectionReplayClient()(request, 1).payload == (delivered or stored)
 
 
+def test_lookups_replay_whole_answers_and_read_only_their_sections(spark, tmp_path, monkeypatch):
+    # These answers are made up for the test; all but the first are damaged on purpose.
+    payloads = [
+        '{"vanId":0,"selfReportedRaces":[{}],"selfReportedGenders":[],"customFields":[{},{}]}',
+        '{"vanId":1,"selfReportedRaces":[{}],"customFields":7}',
+        '{"vanId":2,"selfReportedGenders":"x","customFields":[{}]}',
+        '{"vanId":3,"customFields":[NaN]}',
+        '{"customFields":7}',
+    ]
+    sections = ["custom_fields", "reported_demographics"]
+    choices = [None, [], sections[:1], sections[1:], sections]
+    asked = [(str(n), "vanid", choice, 1) for n in range(len(payloads)) for choice in choices]
+    tables = {
+        "person_api": ([(n, 200, payload, None) for n, payload in enumerate(payloads)], ANSWERS),
+        "external_ids": ([], "vanid bigint, id_type string, external_id string"),
+        "lookup_requests": (
+            [(n, *lookup) for n, lookup in enumerate(asked)],
+            "request_id long, id string, id_type string, expand_fields array<string>, db_code int",
+        ),
+    }
+    for name, table in tables.items():
+        spark.createDataFrame(*table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    fetched = []
+
+    def recording(*arguments):
+        answered = fetch_requests(*arguments)
+        fetched.extend(answered.select("request_id", "expand", "payload").collect())
+        return answered
+
+    monkeypatch.setattr(fetching, "fetch_requests", recording)
+    result = fetching.fetch_lookup_requests(spark, str(tmp_path))
+    assert len(fetched) == len(asked) and {row.payload for row in fetched} == set(payloads)
+
+    def served(request_id, expand, payload):
+        request = {"expand": expand, "recorded": [{"status": 200, "payload": payload}]}
+        return request_id, 200, SectionReplayClient()(request, 1).payload
+
+    answers = [served(*row) for row in fetched]
+    expected = (
+        parse_answers(spark.createDataFrame(answers, "request_id long, status int, payload string"))
+        .select("request_id", "verdict", "document.*")
+        .select("request_id", "verdict", "vanid", *list_lengths())
+    )
+    assert bag(result.select(expected.columns)) == bag(expected)
+
+
 class Connection:
     """Stands in for an HTTPS connection: it records requests and gives prepared responses."""
 
