@@ -9,6 +9,7 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,3 +100,17 @@ def leave_half_written(load: object) -> None:
     files = sorted(Path(str(load)).glob("part-*"))
     for lost in [*files[1::2], Path(str(load), "_SUCCESS")]:
         lost.unlink()
+
+
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task makes."""
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def largest_writer(folder: object) -> int:
+    """The most rows that one task of one job has written below a folder."""
+    rows = Counter()
+    for file in Path(str(folder)).rglob("part-*.parquet"):
+        task_and_job = tuple(file.name.split("-")[1:3])
+        rows[task_and_job] += pq.read_metadata(file).num_rows
+    return max(rows.values())

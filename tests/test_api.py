@@ -3,6 +3,7 @@
 import base64
 import io
 import json
+import re
 import time
 from collections import Counter
 from email.message import Message
@@ -20,13 +21,23 @@ from enrichflow.sources import clients
 from enrichflow.sources.api import ClientApi, StoredApi
 from enrichflow.sources.clients import Answer, HttpClient, Quota, RetryPolicy
 from tests.section_replay import SectionReplayClient
-from tests.support import bag
+from tests.support import bag, largest_task, physical_plan
 
 
 def requests_for(spark, count):
     return sync_requests(spark.range(count).toDF("vanid"))
 
 
+def stored_api(spark, count):
+    """Answers the ids from 1 to below ``count`` with the id as the payload."""
+    answers = spark.range(1, count).selectExpr("id", "200", "string(id)", "string(NULL)")
+    return StoredApi(answers.toDF(*ANSWERS.names))
+
+
+def answers_for(count):
+    return [(0, 404, None, "404 Not Found"), *((n, 200, str(n), None) for n in range(1, count))]
+
+
 def test_http_failure_becomes_a_row_whatever_the_parallelism(spark):
     def client(request, call_no):
         if request["vanid"] == 1:
@@ -64,6 +75,17 @@ def test_stored_answers_must_be_unique(spark):
         StoredApi(stored).answer(requests_for(spark, 2)).collect()
 
 
+@pytest.mark.parametrize("per_task", [100, 10_000])
+def test_no_task_holds_stored_payloads(spark, monkeypatch, per_task):
+    monkeypatch.setattr("enrichflow.sources.api.REQUESTS_PER_TASK", per_task, raising=False)
+    answers = stored_api(spark, 3000).answer(requests_for(spark, 2000))
+    steps = physical_plan(answers).split("\n\n")
+    holding = [step for step in steps if re.match(r"\(\d+\) (Sort|Window|BroadcastExchange)", step)]
+    assert holding and not any("payload" in step for step in holding)
+    assert largest_task(answers) < 1.5 * per_task
+    assert bag(answers.select(ANSWERS.names)) == bag(answers_for(2000))
+
+
 @pytest.mark.parametrize(
     ("answers", "last_status", "waits"),
     [
