@@ -16,12 +16,12 @@ from enrichflow.plans.file_sync import Delivery, sync_files
 from enrichflow.plans.maintenance import undo_run
 from enrichflow.plans.sync import Sync
 from enrichflow.reports.retention import folders_holding
-from enrichflow.schemas import ERRORS, HISTORY, TEXT, record
-from enrichflow.sources.api import ClientApi
+from enrichflow.schemas import BASIC_HISTORY, ERRORS, HISTORY, TEXT, record
+from enrichflow.sources.api import ClientApi, StoredApi
 from enrichflow.sources.clients import Answer
 from enrichflow.sources.files import MissingColumns, read_csv
 from enrichflow.sources.tables import FolderTable
-from tests.support import at, bag, history_row, person
+from tests.support import at, bag, history_row, largest_writer, person
 
 DAY = date(2021, 7, 1)
 ANSWERS = {
@@ -238,3 +238,15 @@ def test_file_sync_writes_nothing_if_a_column_is_missing(folder, delivery):
     with pytest.raises(MissingColumns, match="date_updated"):
         sync_files(delivery, folder / "out", "run", DAY)
     assert not (folder / "out").exists()
+
+
+def test_large_run_into_a_basic_history_is_shared_among_small_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr("enrichflow.sources.api.REQUESTS_PER_TASK", 50, raising=False)
+    stored = [(vanid, 200, person(vanid, "North"), None) for vanid in range(900)]
+    stored = spark.createDataFrame(stored, "vanid bigint, status int, payload string, error string")
+    history = FolderTable(folder / "history")
+    history.create(BASIC_HISTORY)
+    sync = Sync(history, None, StoredApi(stored), folder / "runs")
+    run = sync.run(edits(spark, range(900)), "run", DAY, cap=None)
+    assert largest_writer(run.folder / "outcomes") < 75
+    assert bag(history.read().select("vanid", "hub")) == bag((n, "North") for n in range(900))
