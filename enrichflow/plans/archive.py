@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.statuses import MAX_ERROR_LENGTH, is_failure, truncate_error
 from enrichflow.mapping import STANDARD_MAPPING, ProfileMapping
+from enrichflow.operators.balance import MANY_DOCUMENTS
+from enrichflow.operators.copies import without_copies
 from enrichflow.operators.documents import parse_answers
 from enrichflow.operators.outcomes import error_rows, is_synced
 from enrichflow.operators.responses import latest_calls, response_outcomes
-from enrichflow.session import run_together, task_slots
+from enrichflow.session import run_together, splits_of_at_most, task_slots
 from enrichflow.sources.folders import (
     Folder,
     checked_name,
@@ -23,6 +25,9 @@ from enrichflow.sources.folders import (
 )
 from enrichflow.sources.tables import Table
 
+# Payloads unpack to some thirty times their files, and a wide shuffle buffers a whole split.
+PAYLOAD_SPLIT_BYTES = 16 << 20
+
 
 class ParsedArchive(NamedTuple):
     """The two tables that ``parse_archive`` writes."""
@@ -37,16 +42,18 @@ def parse_archive(responses: DataFrame, output: Folder, load_id: str) -> ParsedA
     ``verdict=valid`` is the table of typed documents. The other verdicts make up the quarantine,
     and only they keep the raw payload.
     """
-    successes = responses.where(~is_failure(F.col("status"))).dropDuplicates(["response_id"])
+    calls = responses.select("response_id", "vanid", "status", "payload")
+    successes = calls.where(~is_failure(F.col("status")))
     valid = F.col("verdict") == "valid"
-    rows = parse_answers(successes).select(
+    rows = parse_answers(without_copies(successes, ["response_id"], MANY_DOCUMENTS)).select(
         "response_id",
         F.col("vanid").alias("requested_id"),
         "document.*",
         F.when(~valid, F.col("payload")).alias("payload"),
         "verdict",
     )
-    written = stage_routed(rows, "verdict", output / checked_name(load_id))
+    with splits_of_at_most(responses.sparkSession, PAYLOAD_SPLIT_BYTES):
+        written = stage_routed(rows, "verdict", output / checked_name(load_id))
     quarantine = written.where(~valid).select("response_id", "requested_id", "verdict", "payload")
     return ParsedArchive(written.where(valid).drop("payload", "verdict"), quarantine)
 

@@ -12,7 +12,7 @@ from enrichflow.plans.run import Run
 from enrichflow.schemas import ANSWERS, DOCUMENTS, ERRORS, HISTORY, RESPONSES
 from enrichflow.sources.api import StoredApi
 from enrichflow.sources.tables import FolderTable
-from tests.support import at, bag, history_row, person
+from tests.support import at, bag, history_row, largest_writer, person
 
 
 @pytest.fixture
@@ -129,6 +129,17 @@ def test_parsing_writes_typed_documents_and_quarantines_raw_payloads(folder, res
     assert bag(parsed.quarantine) == bag([(4, 1, "malformed", '{"vanId":1')])
 
 
+def test_large_archive_is_parsed_once_in_small_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(archive, "MANY_DOCUMENTS", 100, raising=False)
+    rows = [(n, n, at("2021-01-01"), 200, 5, person(n), None) for n in range(2000)]
+    responses = spark.createDataFrame([*rows, *rows[:50], *rows[7:8] * 500], RESPONSES)
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    parsed = archive.parse_archive(responses, folder, "load")
+    assert largest_writer(folder / "load") < 150
+    assert bag(parsed.documents.select("response_id", "vanid")) == bag(row[:2] for row in rows)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+
+
 def test_each_response_is_either_a_dead_letter_or_passed_on(spark, folder, responses):
     dead_letters = FolderTable(folder / "dead")
     archive.split_failures(responses, dead_letters, folder / "passed", "load")
