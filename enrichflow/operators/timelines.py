@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.dates import time_slot
 from enrichflow.functions.nulls import filled
-from enrichflow.operators.balance import salted_join
+from enrichflow.operators.balance import in_tasks, salted_join
 
 MATCH_SLOT_SECONDS = 60
 
@@ -57,11 +57,14 @@ def with_nearest_days(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return salted_join(rows, nearest.where("asked").drop("mark", "asked"), ["vanid", "day"])
 
 
-def match_next_event(starts: DataFrame, events: DataFrame, within: timedelta) -> DataFrame:
+def match_next_event(
+    starts: DataFrame, events: DataFrame, within: timedelta, row_count: int = 0
+) -> DataFrame:
     """Pair each start with its contact's first event from then to ``within`` later.
 
     Both inputs have ``vanid`` and a non-null ``time``, and must already be rid of mass repeats.
-    The result is the starts with ``matched``, which is null without such an event.
+    The result is the starts with ``matched``, which is null without such an event. A known
+    ``row_count`` of both inputs sizes the tasks.
     """
     moments = (
         events.select("vanid", "time", F.col("time").alias("event"))
@@ -71,20 +74,21 @@ def match_next_event(starts: DataFrame, events: DataFrame, within: timedelta) ->
 
     next_event = F.min("event").over(Window.partitionBy("vanid", "slot").orderBy(F.desc("time")))
     in_time = F.col("next_event") - F.col("time") <= _interval(within)
+    later = _events_after_slots(moments, within, row_count)
     return (
-        moments.unionByName(_events_after_slots(moments, within), allowMissingColumns=True)
+        in_tasks(moments.unionByName(later, allowMissingColumns=True), ["vanid", "slot"], row_count)
         .withColumn("next_event", next_event)
         .where("is_start")
         .select(*starts.columns, F.when(in_time, F.col("next_event")).alias("matched"))
     )
 
 
-def _events_after_slots(moments: DataFrame, within: timedelta) -> DataFrame:
+def _events_after_slots(moments: DataFrame, within: timedelta, row_count: int) -> DataFrame:
     """For each slot with a start, the first event of a later slot that may still be in time.
 
     Time is cut into periods of at least ``within``, so a slot need only see its own and the next.
     """
-    slots = moments.groupBy("vanid", "slot").agg(
+    slots = in_tasks(moments, ["vanid", "slot"], row_count).groupBy("vanid", "slot").agg(
         F.min("event").alias("event"), F.bool_or("is_start").alias("has_start")
     )
     own = F.floor(F.col("slot") / (int(within.total_seconds()) // MATCH_SLOT_SECONDS + 1))
@@ -95,7 +99,7 @@ def _events_after_slots(moments: DataFrame, within: timedelta) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        slots.withColumn("period", F.explode(seen_from))
+        in_tasks(slots.withColumn("period", F.explode(seen_from)), ["vanid", "period"], row_count)
         .withColumn("event", F.min("event").over(later_slots))
         .where(F.col("has_start") & (F.col("period") == own) & filled("event"))
         .select("vanid", "slot", "event", F.col("event").alias("time"))

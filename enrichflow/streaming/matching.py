@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.nulls import filled
 from enrichflow.functions.statuses import is_failure
+from enrichflow.operators.balance import ROWS_PER_TASK
+from enrichflow.operators.copies import without_copies
 from enrichflow.operators.timelines import match_next_event
 from enrichflow.schemas import ID, INT, TIME, record
 from enrichflow.session import run_together
@@ -30,8 +32,9 @@ class FetchMatches:
 
     def __init__(self, location: Folder, within: timedelta = timedelta(hours=24)) -> None:
         by_day = partial(FolderTable, sort_by="day_no")
-        self._edits = MergedTable(by_day(location / "edits"), _earliest_matches)
-        self._fetches = MergedTable(by_day(location / "fetches"), lambda rows: rows.distinct())
+        by_moment = partial(MergedTable, keys=("vanid", "time"))
+        self._edits = by_moment(by_day(location / "edits"), _earliest_matches)
+        self._fetches = by_moment(by_day(location / "fetches"), lambda rows: rows.distinct())
         self._within = within
 
     def follow(self, edits: DataFrame, responses: DataFrame) -> StreamJob:
@@ -55,8 +58,9 @@ class FetchMatches:
 
     def _write(self, batch: Batch) -> None:
         is_fetch, day = F.col("is_fetch"), F.col("day_no")
+        distinct = without_copies(batch.rows, batch.rows.columns, ROWS_PER_TASK)
         new, days = batch.stage(
-            batch.rows.distinct().select("*", day_number("time")),
+            distinct.select("*", day_number("time")),
             F.collect_set(F.when(~is_fetch, day)).alias("edited"),
             F.collect_set(F.when(is_fetch, day)).alias("fetched"),
         )
@@ -71,7 +75,9 @@ class FetchMatches:
 
         edits = new_edits.withColumn("is_new", F.lit(True))
         edits = edits.unionByName(old_edits, allowMissingColumns=True)
-        matches = match_next_event(edits, new_fetches.unionByName(old_fetches), self._within)
+        fetches = new_fetches.unionByName(old_fetches)
+        size = edits.select().union(fetches.select()).count()
+        matches = match_next_event(edits, fetches, self._within, size)
         changes = matches.where(F.col("is_new") | F.col("matched").isNotNull()).drop("is_new")
         run_together(
             new.sparkSession,

@@ -1,10 +1,11 @@
 """A table into which a stream merges its changes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from enrichflow.operators.balance import ROWS_PER_TASK, in_tasks
 from enrichflow.sources.tables import FolderTable
 from enrichflow.streaming.jobs import Batch, StreamJob
 
@@ -17,6 +18,7 @@ class MergedTable:
     appended and folded in when the table is read. Every ``fold_every`` batches, the table is
     rewritten as its folded rows if changes have come to ``fold_share`` of its bytes, so the cost of
     rewrites follows that of the changes. ``max_loads`` bounds the files however small those are.
+    ``fold`` combines only rows that agree on ``keys``.
     """
 
     table: FolderTable
@@ -24,6 +26,7 @@ class MergedTable:
     fold_every: int = 50
     fold_share: float = 0.2
     max_loads: int = 2000
+    keys: Sequence[str] = ("vanid",)
 
     def follow(self, stream: DataFrame, to_changes: Callable[[DataFrame], DataFrame]) -> StreamJob:
         """The job that turns each batch of a stream into changes and merges them."""
@@ -41,5 +44,11 @@ class MergedTable:
         self.table.append(changes, batch.load_id)
 
     def read(self) -> DataFrame:
-        """The table with all merged changes applied."""
+        """The table with all merged changes applied.
+
+        Buckets grow with their table, so a large one is dealt out anew by its ``keys``.
+        """
+        rows = self.table.read()
+        if (size := rows.count()) > ROWS_PER_TASK:
+            return self.fold(in_tasks(rows, self.keys, size))
         return self.fold(self.table.read_by_key())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from enrichflow.operators.balance import spread
+from enrichflow.operators.balance import in_tasks, spread
 from enrichflow.sources.folders import Folder
 from enrichflow.streaming.jobs import StreamJob, file_stream
 
@@ -21,7 +21,8 @@ class Feed:
         rows = scan.select(*schema.names, F.col("_metadata.row_index").alias("_row"))
         longest_file = rows.agg(F.max("_row") + 1).scalar()
         # Each delivery needs enough files of its own to keep the cluster busy.
-        cut = spread(rows, "_row", splits_per_slot=deliveries).select(
+        rows = spread(rows, "_row", splits_per_slot=deliveries)
+        cut = in_tasks(rows, rows.columns, scan.count()).select(
             *schema.names, F.floor(F.col("_row") * deliveries / longest_file).alias("delivery")
         )
         cut.write.partitionBy("delivery").parquet(self._waiting.path)

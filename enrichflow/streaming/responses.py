@@ -57,7 +57,7 @@ class ErrorRates:
 
     def __init__(self, location: Folder, length: str = "24 hours", slide: str = "6 hours") -> None:
         windows = FolderTable(location / "windows", key="window_start", buckets=1)
-        self._table = MergedTable(windows, _summed_counts)
+        self._table = MergedTable(windows, _summed_counts, keys=("window_start",))
         self._ledger = ResponseLedger(location / "ledger")
         self._window = F.window("fetched_at", length, slide)
 

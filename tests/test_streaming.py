@@ -1,7 +1,7 @@
 """Streams with late rows, repeats, crashes and restarts."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +17,15 @@ from enrichflow.streaming.ledger import ResponseLedger
 from enrichflow.streaming.matching import FetchMatches
 from enrichflow.streaming.merging import MergedTable
 from enrichflow.streaming.responses import ErrorRates, LiveProfiles, load_responses
-from tests.support import at, bag, leave_half_written, person, physical_plan
+from tests.support import (
+    at,
+    bag,
+    largest_task,
+    largest_writer,
+    leave_half_written,
+    person,
+    physical_plan,
+)
 
 
 class Inbox:
@@ -127,6 +135,20 @@ def test_late_edit_joins_two_bursts(folder, edits, process):
     )
 
 
+def test_many_edits_are_matched_and_read_in_small_tasks(folder, edits, responses, monkeypatch):
+    for module in ("operators.balance", "streaming.matching", "streaming.merging"):
+        monkeypatch.setattr(f"enrichflow.{module}.ROWS_PER_TASK", 200, raising=False)
+    matches, fetch = FetchMatches(folder / "matches"), at("2021-02-01")
+    times = [at("2021-01-01") + timedelta(hours=n) for n in range(2000)]
+    edits.receive(*((1, time) for time in [*times, *times[:1] * 300]))
+    responses.receive(response(1, "2021-02-01"))
+    matches.follow(edits.stream, responses.stream).catch_up(folder / "checkpoint")
+
+    assert largest_writer(folder / "matches") < 300 and largest_task(matches.read()) < 300
+    served = {time: fetch for time in times if fetch - timedelta(1) <= time <= fetch}
+    assert bag(matches.read()) == bag((1, t, served.get(t), t not in served) for t in times)
+
+
 def test_edits_and_fetches_meet_whichever_arrives_first(folder, edits, responses, process):
     matches = FetchMatches(folder / "matches")
     job = matches.follow(edits.stream, responses.stream)
