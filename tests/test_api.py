@@ -18,10 +18,10 @@ from enrichflow.plans.fetching import fetch_answers, fetch_requests
 from enrichflow.queries import fetching
 from enrichflow.schemas import ANSWERS
 from enrichflow.sources import clients
-from enrichflow.sources.api import ClientApi, StoredApi
+from enrichflow.sources.api import ClientApi, ReplayedApi, StoredApi
 from enrichflow.sources.clients import Answer, HttpClient, Quota, RetryPolicy
 from tests.section_replay import SectionReplayClient
-from tests.support import bag, largest_task, physical_plan
+from tests.support import bag, largest_task, largest_writer, physical_plan
 
 
 def requests_for(spark, count):
@@ -150,6 +150,15 @@ def test_late_failure_repeats_only_the_unfinished_chunk(spark, folder, tmp_path)
     assert repeated <= last_chunk and len(last_chunk) < 130
 
 
+def test_chunks_that_carry_documents_are_listed_by_small_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr("enrichflow.sources.api.MANY_DOCUMENTS", 100, raising=False)
+    calls = ClientApi(clients.ReplayClient, 2, requests_per_chunk=700)
+    api = ReplayedApi(calls, stored_api(spark, 3000))
+    answers = fetch_answers(requests_for(spark, 2000), api, folder, "run")
+    assert largest_writer(folder / "run/calls/requests") < 150
+    assert bag(answers.select(ANSWERS.names)) == bag(answers_for(2000))
+
+
 def test_any_request_table_is_fetched_with_one_call_per_path_and_sections(spark, folder, tmp_path):
     def client(request, call_no):
         with (tmp_path / "calls").open("a") as calls:
