@@ -29,6 +29,11 @@ _CHAR_BYTES = 4
 _SHINGLES_PER_ROW = 24
 _PAIRS_PER_TASK = 20_000
 
+# A line's ceiling lets about this many of its shingles pass, and this share of them besides.
+_SHINGLES_BELOW_CEILING = 12
+_SHARE_BELOW_CEILING = 0.005
+_NO_CEILING = 2**63 - 1
+
 _WHITE_SPACE = " \t\v\f\r"
 
 
@@ -68,10 +73,10 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     repeats within a document go too. Blank lines and rows without an id are left alone. Rows that
     share an id do not compete with each other, and equal ones get the same result.
     """
-    lines = _lines(spread_small(docs.select("doc_id", "text")))
-    distinct = run_step(_signatures(lines, rule), "signatures").rows
+    docs = spread_small(docs.select("doc_id", "text"))
+    distinct = _distinct_lines(docs, rule)
     candidates = _candidates(distinct)
-    suspects = _suspects(lines, distinct, candidates)
+    suspects = _suspects(_lines(docs), distinct, candidates)
     roots = _components(suspects, candidates, rule)
 
     repeated = (
@@ -151,45 +156,88 @@ def _last_start(characters: Column, rule: LineRule) -> Column:
     return F.greatest(F.length(characters) - _CHAR_BYTES * rule.shingle_chars + 1, F.lit(1))
 
 
-def _signatures(lines: DataFrame, rule: LineRule) -> DataFrame:
+def _distinct_lines(docs: DataFrame, rule: LineRule) -> DataFrame:
     """Each distinct ``digest`` with its first ``doc_id``, its ``copies`` and its ``buckets``.
 
+    A running minimum costs most when it changes, so each starts at a ceiling that few shingles
+    undercut. A line whose ceiling proves too low is signed again without one, from its first
+    document. So no signature depends on the ceiling.
+    """
+    signed = run_step(_signatures(_lines(docs), _likely_ceiling(rule), rule), "signatures").rows
+    unsigned = run_step(signed.where("NOT is_whole").drop("buckets", "is_whole"), "unsigned")
+    signed = signed.where("is_whole").drop("is_whole")
+    if not unsigned.size:
+        return signed
+
+    docs = docs.select(*document_key(), "text")
+    holders = docs.join(unsigned.as_lookup(), "doc_id", "left_semi")
+    lines = _lines(holders).join(unsigned.as_lookup(), ["doc_id", "digest"], "left_semi")
+    again = _signatures(lines, F.lit(_NO_CEILING), rule).select("digest", "buckets")
+    again = again.join(unsigned.as_lookup(), "digest")
+    return signed.unionByName(run_step(again, "signatures").rows)
+
+
+def _likely_ceiling(rule: LineRule) -> Column:
+    """A rank that all minima of a ``line`` are likely to stay below, judged by its ``last`` start.
+
+    A line whose start recurs may have few distinct shingles for its length, and gets none.
+    """
+    share = _CHAR_BYTES * _SHINGLES_BELOW_CEILING / F.col("last") + _SHARE_BELOW_CEILING
+    rank = F.when(share < 0.5, ((share - 0.5) * 2.0**64).cast("bigint"))
+    opening = F.substring("line", 1, 2 * rule.shingle_chars)
+    recurs = F.substr("line", F.lit(2)).contains(opening)
+    return F.coalesce(F.when(~recurs, rank), F.lit(_NO_CEILING))
+
+
+def _signatures(lines: DataFrame, ceiling: Column, rule: LineRule) -> DataFrame:
+    """As ``_distinct_lines``, but a signature ``is_whole`` only if the ceiling hides no minimum.
+
     Spark interprets array lambdas but compiles generators and aggregates. So shingles flow into the
     aggregate as rows, a few to each, and only one row per line and task reaches the shuffle.
     """
     characters, start, last = F.col("characters"), F.col("start"), F.col("last")
-    starts = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
+    stride = _CHAR_BYTES * _SHINGLES_PER_ROW
+    # The last piece overlaps the one before it, which changes no minimum.
+    piece_start = F.greatest(F.least(start, last - (stride - _CHAR_BYTES)), F.lit(1))
+    piece = F.substring(characters, piece_start, stride + _CHAR_BYTES * (rule.shingle_chars - 1))
     hashes = {
-        f"hash_{n}": _shingle(characters, F.least(start + _CHAR_BYTES * n, last), rule)
+        f"hash_{n}": _shingle(F.col("piece"), F.least(F.lit(1 + _CHAR_BYTES * n), last), rule)
         for n in range(_SHINGLES_PER_ROW)
     }
-    buckets = [
-        F.xxhash64(*(_min_hash(hashes, band, row, rule) for row in range(rule.hashes_per_band)))
+    bands = [
+        {f"min_{band}_{row}": (band, row) for row in range(rule.hashes_per_band)}
         for band in range(rule.bands)
     ]
+    places = reduce(or_, bands)
+    is_whole = (F.col("ceiling") == _NO_CEILING) | ~F.col("ceiling").isin(*map(F.col, places))
+    buckets = F.array(*(F.xxhash64(*band) for band in bands))
     return (
         lines.withColumn("characters", F.encode("line", "UTF-32"))
         .withColumn("last", _last_start(characters, rule))
-        .withColumn("start", F.explode(starts))
+        .withColumn("ceiling", ceiling)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(stride))))
+        .withColumn("piece", piece)
         .withColumns(hashes)
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.count_if(start == 1).alias("copies"),
-            F.array(*buckets).alias("buckets"),
+            F.min("ceiling").alias("ceiling"),
+            *(_min_hash(hashes, *place, rule).alias(name) for name, place in places.items()),
         )
+        .select("digest", "doc_id", "copies", buckets.alias("buckets"), is_whole.alias("is_whole"))
     )
 
 
 def _min_hash(hashes: Iterable[str], band: int, row: int, rule: LineRule) -> Column:
-    """The aggregate for one place of the signature.
+    """The aggregate for one place of the signature, or the ``ceiling`` if that is lower.
 
     Each shingle is hashed only once. The rows of a band rank the hashes by different bits, and the
     bands by their nearness under XOR to evenly spaced points, as in one-permutation hashing.
     """
     shift, point = 48 * row // rule.hashes_per_band, 2**64 * band // rule.bands - 2**63 + 1
     ranks = ", ".join(f"shiftleft({name}, {shift}) ^ {point}L" for name in hashes)
-    return F.expr(f"min(least({ranks}))")
+    return F.expr(f"min(least(ceiling, {ranks}))")
 
 
 def _suspects(lines: DataFrame, distinct: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -243,7 +291,8 @@ def _compared(pairs: Step, texts: DataFrame, rule: LineRule) -> DataFrame:
 
     Where it has several, each keeps its ``changes``: the shingles that either it or the pivot has,
     but not both. What they cost beyond the line's own allowance is its ``excess``, and the line
-    matches if the pivot's ``allowance`` covers that.
+    matches if the pivot's ``allowance`` covers that. Its ``full_reach`` is the greatest excess of
+    another line that it could make up for, if that shared all of its changes.
     """
 
     def shingles(characters: Column) -> Column:
@@ -271,6 +320,7 @@ def _compared(pairs: Step, texts: DataFrame, rule: LineRule) -> DataFrame:
         )
         .withColumn("excess", cost * (added + removed) - allowed * size)
         .withColumn("allowance", allowed * (size - added + removed))
+        .withColumn("full_reach", cost * (added + removed) + allowed * size)
         .withColumn("matches", F.col("excess") <= F.col("allowance"))
         .withColumn("changes", F.when(F.col("followers") > 1, F.concat("added", "removed")))
     )

@@ -31,9 +31,9 @@ _MAY_MATCH = (
 def stray_links(compared: DataFrame, change_cost: int) -> DataFrame:
     """Links ``a``-``b`` between the families of the followers that match each other.
 
-    ``compared`` has a row for each ``digest`` and ``pivot``, with the line's ``changes`` and
-    ``excess``, whether it ``matches``, and the pivot's ``followers`` and ``allowance``. Each change
-    adds ``change_cost`` to the excess.
+    ``compared`` has a row for each ``digest`` and ``pivot``, with the line's ``changes``,
+    ``excess`` and ``full_reach``, whether it ``matches``, and the pivot's ``followers`` and
+    ``allowance``. Each change adds ``change_cost`` to the excess.
     """
     followers = _beside_strays(compared)
     prefixes = _prefixes(followers, change_cost)
@@ -58,15 +58,27 @@ def stray_links(compared: DataFrame, change_cost: int) -> DataFrame:
 
 
 def _beside_strays(compared: DataFrame) -> DataFrame:
-    """The followers of the pivots that have strays, each as a ``line`` of a ``family``.
+    """The followers that could link with a stray, each as a ``line`` of a ``family``.
 
     A family is named after the most followed pivot that its lines match, or is a single line.
     """
     most_followed = F.max(F.struct("followers", "pivot"))["pivot"].alias("family")
     families = compared.where("matches").groupBy("digest").agg(most_followed)
-    pivots = compared.where("followers > 1 AND NOT matches").select("pivot").distinct()
+    pivots = (
+        compared.where("followers > 1")
+        .groupBy("pivot")
+        .agg(
+            F.count_if(~F.col("matches")).alias("strays"),
+            F.min(F.when(~F.col("matches"), F.col("excess"))).alias("least_excess"),
+            F.max(F.when(F.col("matches"), F.col("full_reach"))).alias("best_reach"),
+        )
+        .where("strays > 1 OR best_reach >= least_excess")
+        .select("pivot", "least_excess")
+    )
     followers = (
         compared.join(run_step(pivots, "strays").as_lookup(), "pivot")
+        .where("full_reach >= least_excess")
+        .drop("full_reach", "least_excess")
         .join(run_step(families, "families").as_lookup(), "digest", "left")
         .withColumn("family", F.coalesce("family", "digest"))
         .withColumn("line", F.xxhash64("pivot", "digest"))

@@ -6,6 +6,7 @@ from itertools import combinations
 from string import ascii_letters
 
 import pytest
+from pyspark.sql import functions as F
 
 from enrichflow.llm import lines, stray_lines
 from enrichflow.llm.lines import LineRule, line_report, remove_repeated_lines
@@ -32,6 +33,61 @@ def links_around_first(spark, texts, rule):
     return stray_lines.stray_links(compared, rule.prices[0]).union(matches).collect()
 
 
+def step_sizes(monkeypatch, module):
+    """The rows of each step that a module runs from now on, by label."""
+    sizes, run_step = {}, module.run_step
+
+    def recording(rows, label):
+        step = run_step(rows, label)
+        sizes[label] = step.size
+        return step
+
+    monkeypatch.setattr(module, "run_step", recording)
+    return sizes
+
+
+def plain_buckets(rule):
+    """The buckets of a ``line``, from the ranks of all its shingles."""
+    starts = f"sequence(1, greatest(length(line) - {rule.shingle_chars} + 1, 1))"
+    shingle = f"xxhash64(encode(substring(line, start, {rule.shingle_chars}), 'UTF-32'))"
+
+    def minimum(band, row):
+        shift, point = 48 * row // rule.hashes_per_band, 2**64 * band // rule.bands - 2**63 + 1
+        rank = f"shiftleft({shingle}, {shift}) ^ {point}L"
+        return F.expr(f"array_min(transform({starts}, start -> {rank}))")
+
+    rows = range(rule.hashes_per_band)
+    return F.array(*(F.xxhash64(*(minimum(n, row) for row in rows)) for n in range(rule.bands)))
+
+
+@pytest.mark.parametrize("rule", [LineRule(), LineRule(5, bands=3, hashes_per_band=2)])
+def test_ceiling_settles_ordinary_lines_at_once_and_changes_no_signature(spark, monkeypatch, rule):
+    sizes = step_sizes(monkeypatch, lines)
+    ordinary = [prose(n, 200).replace(" ", "🌱")[:n] for n in [*range(1, 60), 200, 500]]
+    # Made up to have few distinct shingles. Only the first shows that by its start.
+    repetitive = ["ab" * 500, "x" + "a" * 1000, "y" + "é" * 1000]
+    texts = [*ordinary, *repetitive]
+    docs = documents(spark, [*enumerate(texts), (100, "\n".join(texts[-5:] * 2))])
+    expected = (
+        docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+        .groupBy("line")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .select(F.xxhash64("line"), "doc_id", "copies", F.posexplode(plain_buckets(rule)))
+    )
+    found = lines._distinct_lines(docs, rule)
+    assert bag(found.select("digest", "doc_id", "copies", F.posexplode("buckets"))) == bag(expected)
+    assert sizes["unsigned"] == 2
+
+
+def test_near_copies_out_of_reach_of_every_stray_are_not_searched(spark, monkeypatch):
+    sizes, line = step_sizes(monkeypatch, stray_lines), prose("line", 60)
+    copies = [edited(line, place) for place in range(20)]
+    strays = [edited(line, *range(30)), edited(line, *range(30)) + "!"]
+    found = links_around_first(spark, [line, *copies, *strays], LineRule())
+    assert bag(found) == bag([*((0, number) for number in range(1, 21)), (21, 22)])
+    assert sizes["followers"] == len(strays)
+
+
 def test_crowd_of_near_copies_loses_no_link_and_needs_no_python(spark, monkeypatch):
     plans, run_step = [], lines.run_step
 
